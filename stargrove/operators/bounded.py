@@ -1,0 +1,37 @@
+"""Moving small tables out of and into Spark, always behind a check of their size."""
+
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 * 2**20
+
+
+def collect_at_most(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
+    """All the rows, or an error if there are more than expected."""
+    table = rows.limit(max_rows + 1).toArrow()
+    if table.num_rows > max_rows:
+        raise ValueError(f"expected at most {max_rows:,} {what}")
+    return table
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
+    """The rows, computed and marked for broadcast, or None if they are too large for that."""
+    table = rows.limit(BROADCAST_ROWS + 1).toArrow()
+    if table.num_rows > BROADCAST_ROWS or table.nbytes > BROADCAST_BYTES:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+
+
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A DataFrame of a few rows. They travel as Arrow, so reading them starts no Python worker."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

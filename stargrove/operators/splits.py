@@ -1,0 +1,163 @@
+"""Exact regression splits, found with aggregations alone."""
+
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
+
+from stargrove.functions.metrics import split_gain
+from stargrove.functions.text import sql_string
+from stargrove.operators.bounded import local_frame
+from stargrove.operators.features import EVERY_ROW, vector_slots, vector_values
+from stargrove.sources.storage import materialize
+
+LEAST_GAIN = 1e-6
+# Gains this close to the best, relative to it, count as equal.
+TIE_TOLERANCE = 1e-9
+# The splits of a term tree are spelled out in one expression, so their number is limited.
+DEEPEST_TERM_TREE = 12
+
+TERM_TREE_SCHEMA = "node_no int, depth int, n_rows bigint, mean_stars double, split_term string"
+
+
+def best_split_of_each_slot(rows: DataFrame) -> DataFrame:
+    """For rows with ``stars`` and ``counts``, the count in each slot that best divides the stars.
+
+    One pass gives the label sums per slot and count; the rest works on that small table.
+    """
+    slots = F.array_append(vector_slots("counts"), EVERY_ROW)
+    counts = F.array_append(vector_values("counts").cast("array<int>"), 0)
+    cells = materialize(
+        rows.select("stars", F.inline(F.arrays_zip(slots, counts)).alias("slot", "count"))
+        .groupBy("slot", "count")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.sum("stars").alias("total"),
+            F.var_pop("stars").alias("variance"),
+        )
+    )
+    whole = cells.where(F.col("slot") == EVERY_ROW).select("n_rows", "total", "variance").first()
+    n_rows, total, variance = map(F.lit, whole or (0, 0.0, 0.0))
+
+    by_count = Window.partitionBy("slot").orderBy(F.desc("count"))
+    right_rows, right_total = F.col("right_rows"), F.col("right_total")
+    candidates = cells.select(
+        "slot",
+        F.lead("count", 1, 0).over(by_count).alias("max_count"),
+        F.sum("n_rows").over(by_count).alias("right_rows"),
+        F.sum("total").over(by_count).alias("right_total"),
+    ).where(right_rows < n_rows)
+    gain = split_gain(n_rows, total, right_rows, right_total)
+    split = F.struct(
+        "max_count",
+        (n_rows - right_rows).alias("left_rows"),
+        "right_rows",
+        ((total - right_total) / (n_rows - right_rows)).alias("left_mean"),
+        (right_total / right_rows).alias("right_mean"),
+        F.greatest(variance - gain / n_rows, F.lit(0.0)).alias("remaining_variance"),
+    )
+    best = F.min_by(split, F.struct(F.negative(gain), "max_count"))
+    return candidates.groupBy("slot").agg(best.alias("best")).select("slot", "best.*")
+
+
+class _Labels(NamedTuple):
+    """How many rows a node has, and the sum of their stars."""
+
+    n_rows: int
+    total: float
+
+
+def grow_term_tree(rows: DataFrame, max_depth: int) -> DataFrame:
+    """Grow a regression tree on whether rows hold a term, and list its nodes.
+
+    Every term of the corpus is a candidate at every node. The label sums per node and term stay
+    distributed. After a split only the smaller child's rows are summed again, and the larger child
+    gets its parent's sums less those.
+    """
+    if max_depth > DEEPEST_TERM_TREE:
+        raise ValueError(f"a term tree is at most {DEEPEST_TERM_TREE} deep")
+    rows = materialize(rows.select("stars", F.array_distinct("terms").alias("terms")))
+    root = _Labels(*rows.agg(F.count("*"), F.sum("stars")).first())
+    nodes, split_terms = {1: root} if root.n_rows else {}, {}
+    changes = _term_labels(rows.withColumn("node_no", F.lit(1)))
+
+    for _ in range(max_depth):
+        sums = materialize(
+            changes.groupBy("node_no", "term")
+            .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
+            .where(F.col("n_rows") > 0)
+        )
+        smaller_children = []
+        for node_no, (term, n_rows, total) in _best_terms(sums, nodes):
+            parent, left, right = nodes[node_no], 2 * node_no, 2 * node_no + 1
+            nodes[left] = _Labels(parent.n_rows - n_rows, parent.total - total)
+            nodes[right] = _Labels(n_rows, total)
+            split_terms[node_no] = term
+            smaller_children.append(min(left, right, key=nodes.get))
+        if not smaller_children:
+            break
+        changes = _changes_after_split(rows, sums, split_terms, smaller_children)
+
+    listed = [
+        (node_no, node_no.bit_length() - 1, n_rows, total / n_rows, split_terms.get(node_no))
+        for node_no, (n_rows, total) in sorted(nodes.items())
+    ]
+    return local_frame(rows.sparkSession, listed, TERM_TREE_SCHEMA)
+
+
+def _term_labels(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        "node_no",
+        F.explode("terms").alias("term"),
+        F.lit(1).alias("n_rows"),
+        F.col("stars").alias("total"),
+    )
+
+
+def _best_terms(sums: DataFrame, nodes: Mapping[int, _Labels]) -> list[Row]:
+    """Each node's winning term. What is broadcast and collected is one row per tree node."""
+    known = [(node_no, *labels) for node_no, labels in nodes.items()]
+    totals = local_frame(sums.sparkSession, known, "node_no int, all_rows bigint, all_total double")
+    gain = split_gain(*map(F.col, ("all_rows", "all_total", "n_rows", "total")))
+    gains = sums.join(F.broadcast(totals), "node_no").withColumn("gain", gain)
+    best = gains.groupBy("node_no").agg(F.max("gain").alias("best_gain"))
+    return (
+        gains.join(F.broadcast(best.where(F.col("best_gain") > LEAST_GAIN)), "node_no")
+        .where(F.col("gain") >= F.col("best_gain") * (1 - TIE_TOLERANCE))
+        .groupBy("node_no")
+        .agg(F.min(F.struct("term", "n_rows", "total")))
+        .collect()
+    )
+
+
+def _changes_after_split(
+    rows: DataFrame, sums: DataFrame, split_terms: Mapping[int, str], smaller_children: list[int]
+) -> DataFrame:
+    """Signed amounts that add up to the children's sums. ``child ^ 1`` is a child's sibling."""
+    flows = [
+        flow
+        for child in smaller_children
+        for flow in ((child, child, 1), (child // 2, child ^ 1, 1), (child, child ^ 1, -1))
+    ]
+    routes = local_frame(rows.sparkSession, flows, "node_no int, target int, sign int")
+    smaller_child = F.expr(_route_sql(1, split_terms, set(smaller_children)))
+    return (
+        _term_labels(rows.withColumn("node_no", F.explode(smaller_child)))
+        .unionByName(sums)
+        .join(F.broadcast(routes), "node_no")
+        .select(
+            F.col("target").alias("node_no"),
+            "term",
+            (F.col("sign") * F.col("n_rows")).alias("n_rows"),
+            (F.col("sign") * F.col("total")).alias("total"),
+        )
+    )
+
+
+def _route_sql(node_no: int, split_terms: Mapping[int, str], wanted: set[int]) -> str:
+    """SQL for an array that holds a row's leaf if that leaf is wanted, and for null otherwise."""
+    if node_no not in split_terms:
+        return f"array({node_no})" if node_no in wanted else "NULL"
+    without, holding = (_route_sql(2 * node_no + side, split_terms, wanted) for side in (0, 1))
+    return f"if(array_contains(terms, {sql_string(split_terms[node_no])}), {holding}, {without})"

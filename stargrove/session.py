@@ -1,0 +1,19 @@
+"""The Spark session that the command line uses."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.checkpoint.compress": "true",
+    # Recording the Python call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or join a session. Master, memory and parallelism are left to ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name)
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()

@@ -1,0 +1,66 @@
+"""Regression models stored as the two tables ``model_nodes`` and ``model_slots``."""
+
+import math
+from collections import defaultdict
+from collections.abc import Mapping
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession
+
+from stargrove.operators.bounded import collect_at_most, local_frame
+from stargrove.sources.reports import replacing
+from stargrove.sources.tables import SCHEMAS, read_table, table_path
+from stargrove.trees.blocks import MOST_SLOTS
+from stargrove.trees.model import LEAF, Forest, Node, Tree
+from stargrove.trees.training import MOST_NODES
+
+
+def load_models(spark: SparkSession, folder: str) -> dict[str, Forest]:
+    """All models in a folder, by name. They share one set of slot weights."""
+    slots = collect_at_most(read_table(spark, folder, "model_slots"), MOST_SLOTS, "slots")
+    slots = slots.sort_by("slot")
+    if not np.array_equal(slots["slot"].to_numpy(), np.arange(slots.num_rows)):
+        raise ValueError(f"the slots in {folder} must count from 0 without gaps")
+    weights = slots["weight"].to_numpy()
+
+    nodes = collect_at_most(read_table(spark, folder, "model_nodes"), MOST_NODES, "tree nodes")
+    by_tree = defaultdict(dict)
+    for model, tree_no, node_no, slot, threshold, value in zip(*nodes.to_pydict().values()):
+        # No feature is at most a missing threshold, so such a node sends every row to the right.
+        test = () if slot is None else (slot, math.nan if threshold is None else threshold)
+        by_tree[model, tree_no][node_no] = Node(node_no, [value], *test)
+
+    trees = defaultdict(list)
+    for (model, tree_no), own in sorted(by_tree.items()):
+        if not _is_whole_tree(own, len(weights)):
+            raise ValueError(f"tree {tree_no} of {model} in {folder} lacks a node or a slot")
+        trees[model].append(Tree.of(tree_no, own.values()))
+    return {model: Forest(own, weights) for model, own in trees.items()}
+
+
+def save_forest(spark: SparkSession, folder: str, name: str, forest: Forest) -> None:
+    """Store a regression model so that :func:`load_models` finds it under the name."""
+    nodes = [
+        (name, tree.tree_no, node_no, *((None, None) if slot == LEAF else (slot, threshold)), value)
+        for tree in forest.trees
+        for node_no, slot, threshold, (value,) in zip(
+            tree.node_no.tolist(), tree.slot.tolist(), tree.threshold.tolist(), tree.value.tolist()
+        )
+    ]
+    save_model_tables(
+        folder,
+        local_frame(spark, nodes, SCHEMAS["model_nodes"]).coalesce(1),
+        local_frame(spark, enumerate(forest.weights.tolist()), SCHEMAS["model_slots"]).coalesce(1),
+    )
+
+
+def save_model_tables(folder: str, nodes: DataFrame, slots: DataFrame) -> None:
+    """Store models that are already in table form."""
+    replacing(nodes).parquet(table_path(folder, "model_nodes"))
+    replacing(slots).parquet(table_path(folder, "model_slots"))
+
+
+def _is_whole_tree(nodes: Mapping[int, Node], width: int) -> bool:
+    splits = [node for node in nodes.values() if node.slot != LEAF]
+    needed = {1} | {2 * node.node_no + side for node in splits for side in (0, 1)}
+    return needed <= nodes.keys() and all(0 <= node.slot < width for node in splits)

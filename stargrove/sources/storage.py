@@ -1,0 +1,71 @@
+"""Paths on any Hadoop file system, and the shared folder for intermediate results."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+COMPLETE_MARKER = "_COMPLETE"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
+
+    Only a session that runs on one machine falls back to a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="stargrove-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
+    """The folder that the caller chose, or else a new one in the shared folder."""
+    return output or f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Record that everything in the folder has been written."""
+    file_system, marker = _locate(spark, f"{folder}/{COMPLETE_MARKER}")
+    file_system.create(marker).close()
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether :func:`mark_complete` has been called for the folder."""
+    return exists(spark, f"{folder}/{COMPLETE_MARKER}")
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create the folder and its parents where they are missing."""
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that does not exist yet."""
+    file_system, location = _locate(spark, source)
+    if not file_system.rename(location, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
