@@ -12,7 +12,7 @@ from stargrove.catalog import all_queries
 from stargrove.jobs.series import STANDARD_SERIES, run_ladder, run_series
 from stargrove.jobs.subsets import LADDER, plan_subsets, write_subset
 from stargrove.jobs.training import HASHED, VOCABULARY, run_training
-from stargrove.session import get_session
+from stargrove.runtime.session import get_session
 from stargrove.sources.reports import store_table
 from stargrove.sources.review_lines import read_numbered_lines
 

@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stargrove.functions.metrics import rmse
-from stargrove.operators.bounded import local_frame
 from stargrove.operators.features import Features
-from stargrove.settings import Settings
-from stargrove.sources.models import load_models, save_forest
-from stargrove.sources.tables import FOREST
+from stargrove.runtime.bounded import local_frame
+from stargrove.settings import FOREST, Settings
 from stargrove.sources.versions import VersionedTable, Versions
 from stargrove.trees.model import Forest, ModelSpec
+from stargrove.trees.store import load_models, save_forest
 from stargrove.trees.training import TrainingSet
 
 TREES_PER_ROUND = 10

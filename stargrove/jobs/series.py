@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stargrove.jobs.subsets import LADDER, plan_subsets, write_subset
 from stargrove.jobs.training import TOTAL_SECONDS, run_training
-from stargrove.operators.bounded import local_frame
+from stargrove.runtime.bounded import local_frame
 from stargrove.settings import DEFAULT, LARGE, Settings
 from stargrove.sources.reports import read_metrics, write_metrics
 

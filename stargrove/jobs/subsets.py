@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargrove.operators.ranking import nth_smallest
+from stargrove.runtime.storage import exists
 from stargrove.sources.reports import replacing
 from stargrove.sources.review_lines import read_lines
-from stargrove.sources.storage import exists
 
 logger = logging.getLogger(__name__)
 

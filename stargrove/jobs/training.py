@@ -11,20 +11,27 @@ from pyspark.sql import functions as F
 
 from stargrove.functions.draws import random_side
 from stargrove.functions.metrics import METRICS, metrics
-from stargrove.operators.bounded import local_frame
 from stargrove.operators.features import Features, hashed_features, vocabulary_features
 from stargrove.operators.pairs import SAMPLE_SIZE, with_rounded_pair, worst_first
 from stargrove.operators.ranking import top_per_group
 from stargrove.operators.skew import task_count, with_row_key
 from stargrove.operators.terms import with_terms
-from stargrove.settings import DEFAULT, FULL_VOCABULARY, Settings
+from stargrove.runtime.bounded import local_frame
+from stargrove.runtime.storage import exists, materialize
+from stargrove.settings import (
+    CLASSIFIERS,
+    DEFAULT,
+    FOREST,
+    FULL_VOCABULARY,
+    REGRESSORS,
+    TREE,
+    Settings,
+)
 from stargrove.sources.reports import METRICS_FOLDER, write_metrics, write_predictions, write_sample
 from stargrove.sources.review_lines import kept_reviews, parse_lines, read_lines
-from stargrove.sources.storage import exists, materialize
-from stargrove.sources.tables import CLASSIFIERS, FOREST, REGRESSORS, TREE
 from stargrove.trees.learners import fit, standard_specs
+from stargrove.trees.model import Fitted
 from stargrove.trees.scoring import with_predictions
-from stargrove.trees.training import Fitted
 
 logger = logging.getLogger(__name__)
 

@@ -9,11 +9,13 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stargrove.functions.draws import TEST, TRAIN
-from stargrove.operators.bounded import collect_at_most
+from stargrove.functions.draws import TEST
+from stargrove.functions.vectors import vector_slots
+from stargrove.operators.examples import train_side
 from stargrove.operators.terms import LARGEST_VOCABULARY, inverse_frequency, learn_vocabulary
-from stargrove.sources.storage import materialize
-from stargrove.trees.blocks import MOST_SLOTS
+from stargrove.runtime.bounded import collect_at_most
+from stargrove.runtime.storage import materialize
+from stargrove.settings import MOST_SLOTS
 
 # A made-up slot that every row holds, so that its frequency is the number of rows.
 EVERY_ROW = -1
@@ -38,11 +40,6 @@ class Features(NamedTuple):
         return self.rows.where(F.col("side") == TEST)
 
 
-def train_side(rows: DataFrame) -> DataFrame:
-    """The rows that weights, vocabularies and models may be fitted on."""
-    return rows.where(F.col("side") == TRAIN)
-
-
 def hashed_features(rows: DataFrame, width: int) -> Features:
     """Replace ``terms`` by hashed ``counts``, computed once, and fit their IDF."""
     counted = materialize(hashed_counts(rows, width))
@@ -94,16 +91,6 @@ def with_tfidf(rows: DataFrame, weights: np.ndarray) -> DataFrame:
     return product.transform(rows)
 
 
-def vector_slots(vector: str) -> Column:
-    """The filled slots of a sparse vector, ascending."""
-    return F.unwrap_udt(vector)["indices"]
-
-
-def vector_values(vector: str) -> Column:
-    """The values of a sparse vector's filled slots."""
-    return F.unwrap_udt(vector)["values"]
-
-
 def slot_frequencies(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``doc_freq``, the rows that hold each ``slot``, including ``EVERY_ROW``. Works on streams."""
     slot = F.explode(F.array_append(vector_slots("counts"), EVERY_ROW)).alias("slot")

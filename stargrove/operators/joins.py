@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargrove.operators.bounded import broadcast_if_small
 from stargrove.operators.skew import count_copies, repeat_rows, shuffle_width
-from stargrove.sources.storage import materialize
+from stargrove.runtime.bounded import broadcast_if_small
+from stargrove.runtime.storage import materialize
 
 LOOKUP_SALTS = 64
 # A key with more rows than this on either side of a many-to-many join is hot.

@@ -13,7 +13,7 @@ from stargrove.functions.stars import STARS, rounded_stars
 from stargrove.operators.joins import join_ordinary_keys, lookup, many_to_many
 from stargrove.operators.ranking import top_per_group, with_rows_below
 from stargrove.operators.skew import count_copies
-from stargrove.sources.tables import FOREST, REGRESSORS, TREE
+from stargrove.settings import FOREST, REGRESSORS, TREE
 
 PAIR_KEYS = ("run_id", "review_id")
 SAMPLE_SIZE = 20

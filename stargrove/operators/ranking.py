@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from stargrove.operators.skew import shuffle_width
-from stargrove.sources.storage import materialize
+from stargrove.runtime.storage import materialize
 
 RANGES_PER_PARTITION = 4
 MOST_RANGES = 10_000

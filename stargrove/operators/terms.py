@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stargrove.functions import text
 from stargrove.operators.ranking import nth_smallest
-from stargrove.sources.storage import materialize
+from stargrove.runtime.storage import materialize
 
 # A vocabulary is collected and broadcast, so its size is limited.
 LARGEST_VOCABULARY = 2**21

@@ -14,8 +14,8 @@ from stargrove.operators.pairs import (
     worst_pairs,
 )
 from stargrove.operators.ranking import latest_per_key, with_previous, with_value_range
+from stargrove.runtime.storage import materialize, output_folder
 from stargrove.sources.reports import SAMPLE_FORMATS, write_sample
-from stargrove.sources.storage import materialize, output_folder
 from stargrove.sources.tables import read_table, usable_predictions
 
 

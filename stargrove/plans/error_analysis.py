@@ -20,13 +20,8 @@ from stargrove.functions.text import word_count
 from stargrove.functions.utc import utc_month
 from stargrove.operators.ranking import latest_per_key, top_per_group
 from stargrove.operators.terms import each_distinct_term, with_terms
-from stargrove.sources.tables import (
-    FOREST,
-    REGRESSORS,
-    read_stop_words,
-    read_table,
-    usable_predictions,
-)
+from stargrove.settings import FOREST, REGRESSORS
+from stargrove.sources.tables import read_stop_words, read_table, usable_predictions
 
 # The least number of words in each class of review length.
 LENGTH_CLASSES = (0, 10, 25, 50, 100, 200, 400)

@@ -19,10 +19,10 @@ from stargrove.functions.stars import (
 )
 from stargrove.jobs.merges import merge_predictions, prediction_store
 from stargrove.operators.ranking import with_rows_below
-from stargrove.settings import DEFAULT
+from stargrove.runtime.storage import materialize, output_folder
+from stargrove.settings import CLASSIFIERS, DEFAULT, REGRESSORS
 from stargrove.sources.reports import METRICS_FOLDER, read_predictions, replacing, write_predictions
-from stargrove.sources.storage import materialize, output_folder
-from stargrove.sources.tables import CLASSIFIERS, REGRESSORS, read_table, usable_predictions
+from stargrove.sources.tables import read_table, usable_predictions
 
 RUN_AND_MODEL = ("run_id", "model")
 

@@ -16,23 +16,18 @@ from stargrove.functions.metrics import mae, metrics, rmse
 from stargrove.functions.stars import STARS
 from stargrove.functions.utc import utc_year
 from stargrove.jobs.forest_growth import grow_until_stable
-from stargrove.operators.bounded import collect_at_most, local_frame
+from stargrove.operators.examples import examples, side_by_record
 from stargrove.operators.features import (
     SlotFrequencies,
     hashed_counts,
     hashed_features,
     vocabulary_features,
 )
-from stargrove.plans.inputs import examples, side_by_record, tokenized
-from stargrove.settings import CLASSIFIER, DEFAULT, Settings
-from stargrove.sources.storage import materialize, output_folder
-from stargrove.sources.tables import (
-    FOREST,
-    FOREST_CLASSIFIER,
-    REGRESSORS,
-    rated_reviews,
-    whole_star_reviews,
-)
+from stargrove.plans.inputs import tokenized
+from stargrove.runtime.bounded import collect_at_most, local_frame
+from stargrove.runtime.storage import materialize, output_folder
+from stargrove.settings import CLASSIFIER, DEFAULT, FOREST, FOREST_CLASSIFIER, REGRESSORS, Settings
+from stargrove.sources.tables import rated_reviews, whole_star_reviews
 from stargrove.trees.learners import fit, fit_forest, forests, standard_specs
 from stargrove.trees.model import ModelSpec
 from stargrove.trees.scoring import with_predictions

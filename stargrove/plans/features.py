@@ -7,26 +7,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargrove.functions.draws import TEST
+from stargrove.functions.vectors import vector_slots, vector_values
+from stargrove.operators.examples import examples, side_by_id, train_side
 from stargrove.operators.features import (
     collect_vocabulary,
     hashed_counts,
     hashed_features,
     slot_frequencies,
     slot_weights,
-    train_side,
-    vector_slots,
-    vector_values,
     vocabulary_counts,
     with_slot,
     with_tfidf,
 )
-from stargrove.operators.splits import best_split_of_each_slot
 from stargrove.operators.terms import commonest_term, learn_vocabulary, term_occurrences
-from stargrove.plans.inputs import examples, side_by_id, tokenized
+from stargrove.plans.inputs import tokenized
+from stargrove.runtime.storage import materialize, output_folder
 from stargrove.settings import DEFAULT, FULL_VOCABULARY, LARGE, Settings
 from stargrove.sources.reports import store_table
-from stargrove.sources.storage import materialize, output_folder
 from stargrove.sources.tables import rated_reviews, written_reviews
+from stargrove.trees.stumps import best_split_of_each_slot
 
 HASH_WIDTHS = (DEFAULT.num_features, LARGE.num_features)
 VOCABULARY_SIZES = (*HASH_WIDTHS, FULL_VOCABULARY.num_features)

@@ -8,6 +8,7 @@ from stargrove.functions.stars import is_whole_star
 from stargrove.functions.text import fingerprint, word_count
 from stargrove.jobs.merges import fill_review_store, merge_delivery, review_store
 from stargrove.operators.skew import spread
+from stargrove.runtime.storage import materialize, output_folder
 from stargrove.sources.reports import store_table
 from stargrove.sources.review_lines import (
     kept_reviews,
@@ -16,7 +17,6 @@ from stargrove.sources.review_lines import (
     stage_lines,
     write_quarantine,
 )
-from stargrove.sources.storage import materialize, output_folder
 from stargrove.sources.tables import rated_reviews, read_table
 
 

@@ -1,13 +1,10 @@
-"""The first steps that many queries share."""
+"""The first step that all queries on review text share."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from stargrove.functions.draws import random_side, stable_side
 from stargrove.functions.text import sparing_negations
 from stargrove.operators.skew import spread
 from stargrove.operators.terms import with_terms
-from stargrove.settings import Settings
 from stargrove.sources.tables import read_stop_words
 
 
@@ -17,19 +14,3 @@ def tokenized(reviews: DataFrame, data_dir: str, keep_negations: bool = False) -
     if keep_negations:
         stop_words = sparing_negations(stop_words)
     return with_terms(spread(reviews, "record_no"), stop_words)
-
-
-def examples(reviews: DataFrame, side: Column) -> DataFrame:
-    """Tokenized reviews reduced to what training needs. The ``row_key`` is the record number."""
-    row_key, label = F.col("record_no").alias("row_key"), F.col("stars").alias("label")
-    return reviews.select(row_key, side.alias("side"), label, "terms")
-
-
-def side_by_record(settings: Settings) -> Column:
-    """A side drawn for every record on its own."""
-    return random_side(settings.train_fraction, settings.seed, "record_no")
-
-
-def side_by_id(settings: Settings) -> Column:
-    """A side shared by all records of a review."""
-    return stable_side("review_id", settings.train_fraction, settings.seed)

@@ -8,28 +8,29 @@ from pyspark.sql import functions as F
 from stargrove.functions.draws import TEST, TRAIN
 from stargrove.functions.numbers import is_finite
 from stargrove.functions.stars import rounded_stars
-from stargrove.operators.bounded import local_frame
+from stargrove.operators.examples import examples, side_by_record
 from stargrove.operators.features import Features, hashed_features, vocabulary_features, with_slot
-from stargrove.operators.splits import grow_term_tree
 from stargrove.operators.terms import commonest_term, term_occurrences
-from stargrove.plans.inputs import examples, side_by_record, tokenized
-from stargrove.settings import CLASSIFIER, DEFAULT, Settings
-from stargrove.sources.models import load_models, save_forest
-from stargrove.sources.reports import store_table
-from stargrove.sources.storage import output_folder
-from stargrove.sources.tables import (
+from stargrove.plans.inputs import tokenized
+from stargrove.runtime.bounded import local_frame
+from stargrove.runtime.storage import output_folder
+from stargrove.settings import (
+    CLASSIFIER,
+    DEFAULT,
     FOREST,
     FOREST_CLASSIFIER,
     TREE,
     TREE_CLASSIFIER,
-    rated_reviews,
-    whole_star_reviews,
-    written_reviews,
+    Settings,
 )
+from stargrove.sources.reports import store_table
+from stargrove.sources.tables import rated_reviews, whole_star_reviews, written_reviews
 from stargrove.sources.versions import Versions
 from stargrove.trees.learners import fit, fit_forest, standard_specs
 from stargrove.trees.model import Forest
 from stargrove.trees.scoring import with_predictions
+from stargrove.trees.store import load_models, save_forest
+from stargrove.trees.term_tree import grow_term_tree
 
 logger = logging.getLogger(__name__)
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from stargrove.functions.numbers import DIGITS, parse_decimal, parse_integer
 from stargrove.jobs.training import TOTAL_SECONDS
 from stargrove.operators.ranking import median_per_group, top_per_group
-from stargrove.settings import DEEPEST_TREE, DEFAULT
+from stargrove.runtime.storage import output_folder
+from stargrove.settings import DEEPEST_TREE, DEFAULT, REGRESSORS
 from stargrove.sources.reports import store_table
-from stargrove.sources.storage import output_folder
-from stargrove.sources.tables import REGRESSORS, read_table
+from stargrove.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 

@@ -5,23 +5,15 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargrove.operators.bounded import local_frame
 from stargrove.operators.features import hashed_counts, with_slot
 from stargrove.operators.pairs import with_rounded_pair
 from stargrove.operators.terms import each_occurrence
 from stargrove.plans.inputs import tokenized
-from stargrove.settings import DEFAULT
-from stargrove.sources.models import load_models, save_model_tables
+from stargrove.runtime.bounded import local_frame
+from stargrove.runtime.storage import output_folder
+from stargrove.settings import DEFAULT, FOREST, REGRESSORS
 from stargrove.sources.reports import store_table
-from stargrove.sources.storage import output_folder
-from stargrove.sources.tables import (
-    FOREST,
-    REGRESSORS,
-    rated_reviews,
-    read_table,
-    table_path,
-    written_reviews,
-)
+from stargrove.sources.tables import rated_reviews, read_table, table_path, written_reviews
 from stargrove.sources.versions import Versions
 from stargrove.trees.model import Forest
 from stargrove.trees.scoring import (
@@ -30,6 +22,7 @@ from stargrove.trees.scoring import (
     slot_contributions,
     with_predictions,
 )
+from stargrove.trees.store import load_models, save_model_tables
 
 LEAST_CONTRIBUTION = 1e-6
 

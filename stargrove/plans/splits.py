@@ -7,10 +7,10 @@ from stargrove.functions.draws import TEST, TRAIN
 from stargrove.functions.metrics import metrics
 from stargrove.functions.text import fingerprint
 from stargrove.operators.classes import class_weight_table
-from stargrove.plans.inputs import side_by_id, side_by_record
+from stargrove.operators.examples import side_by_id, side_by_record
+from stargrove.runtime.storage import output_folder
 from stargrove.settings import DEFAULT, Settings
 from stargrove.sources.reports import store_table
-from stargrove.sources.storage import output_folder
 from stargrove.sources.tables import rated_reviews, whole_star_reviews
 
 

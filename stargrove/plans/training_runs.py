@@ -15,9 +15,9 @@ from stargrove.jobs.series import (
 )
 from stargrove.jobs.subsets import LADDER, plan_subsets, write_subset
 from stargrove.jobs.training import HASHED, VOCABULARY, Variant, run_training
+from stargrove.runtime.storage import output_folder
 from stargrove.settings import DEFAULT, LARGE, Settings
 from stargrove.sources.review_lines import stage_lines
-from stargrove.sources.storage import output_folder
 from stargrove.sources.tables import read_stop_words, read_table
 
 _SIZES = ("reviews", "train", "test")

@@ -6,11 +6,17 @@ from dataclasses import astuple, dataclass, fields, replace
 
 from stargrove.functions.numbers import DECIMAL, INTEGER
 
+# What the four models are called in tables, metrics files and folder names.
+TREE, FOREST = REGRESSORS = ("dt", "rf")
+TREE_CLASSIFIER, FOREST_CLASSIFIER = CLASSIFIERS = ("dt_class", "rf_class")
+
 # What the settings are called on the command line and in metrics files, in argument order.
 SETTING_KEYS = ("numFeatures", "trainFraction", "maxDepth", "numTrees", "seed")
 
 # Node numbers double with every level and must fit 32 bits.
 DEEPEST_TREE = 30
+# Slot weights are collected and broadcast, so a feature vector's width is limited.
+MOST_SLOTS = 2**24
 
 
 @dataclass(frozen=True)

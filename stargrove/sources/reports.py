@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from stargrove.functions.stars import rounded_stars
-from stargrove.operators.bounded import collect_at_most, local_frame
-from stargrove.sources.storage import exists
+from stargrove.runtime.bounded import collect_at_most, local_frame
+from stargrove.runtime.storage import exists
 
 METRICS_FOLDER = "metrics"
 SAMPLE_FOLDER = "sample_predictions"

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from stargrove.functions.json_objects import parse_object
 from stargrove.functions.numbers import parse_decimal
 from stargrove.operators.joins import lookup
+from stargrove.runtime.storage import is_complete, mark_complete, materialize
 from stargrove.sources.reports import replacing
-from stargrove.sources.storage import is_complete, mark_complete, materialize
 
 # Stars are declared as text because deliveries hold both 4 and "4".
 REVIEW_SCHEMA = "struct<review_id: string, text: string, stars: string>"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stargrove.functions.numbers import is_finite
 from stargrove.functions.stars import is_whole_star
-from stargrove.operators.bounded import collect_at_most
+from stargrove.runtime.bounded import collect_at_most
 
 SCHEMAS = {
     "reviews": (
@@ -26,10 +26,6 @@ SCHEMAS = {
     ),
 }
 
-# What the four models are called in tables, metrics files and folder names.
-TREE, FOREST = REGRESSORS = ("dt", "rf")
-TREE_CLASSIFIER, FOREST_CLASSIFIER = CLASSIFIERS = ("dt_class", "rf_class")
-
 MOST_STOP_WORDS = 50_000
 
 

@@ -12,8 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from stargrove.operators.bounded import local_frame
-from stargrove.sources.storage import is_complete, mark_complete
+from stargrove.runtime.bounded import local_frame
+from stargrove.runtime.storage import is_complete, mark_complete
 
 
 class Versions:

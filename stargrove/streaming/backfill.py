@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from stargrove.functions.draws import random_group
+from stargrove.runtime.storage import exists, is_complete, make_folder, mark_complete, move
 from stargrove.settings import DEFAULT
 from stargrove.sources.reports import replacing
-from stargrove.sources.storage import exists, is_complete, make_folder, mark_complete, move
 
 DELIVERIES = 3
 DELIVERIES_PER_START = 2

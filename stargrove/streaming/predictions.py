@@ -11,8 +11,9 @@ from stargrove.functions.utc import utc_hour
 from stargrove.operators.joins import many_to_many
 from stargrove.operators.pairs import PAIR_KEYS, SAMPLE_SIZE
 from stargrove.operators.ranking import top_per_group
-from stargrove.sources.storage import output_folder
-from stargrove.sources.tables import FOREST, REGRESSORS, TREE, read_table
+from stargrove.runtime.storage import output_folder
+from stargrove.settings import FOREST, REGRESSORS, TREE
+from stargrove.sources.tables import read_table
 from stargrove.sources.versions import VersionedTable
 from stargrove.streaming.backfill import Inbox, backfill
 from stargrove.streaming.sinks import SMALL_STATE, started_with, write_versions

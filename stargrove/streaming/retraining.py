@@ -15,14 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 from stargrove.functions.draws import TEST, TRAIN
 from stargrove.functions.metrics import rmse
 from stargrove.functions.numbers import is_finite
-from stargrove.operators.bounded import local_frame
+from stargrove.operators.examples import examples, side_by_id
 from stargrove.operators.features import Features, fit_slot_weights, hashed_counts
 from stargrove.operators.terms import with_terms
-from stargrove.plans.inputs import examples, side_by_id
-from stargrove.settings import DEFAULT, Settings
-from stargrove.sources.models import load_models, save_forest
-from stargrove.sources.storage import output_folder
-from stargrove.sources.tables import FOREST, read_stop_words
+from stargrove.runtime.bounded import local_frame
+from stargrove.runtime.storage import output_folder
+from stargrove.settings import DEFAULT, FOREST, Settings
+from stargrove.sources.tables import read_stop_words
 from stargrove.sources.versions import VersionedTable, Versions
 from stargrove.streaming.backfill import backfill
 from stargrove.streaming.reviews import review_inbox
@@ -30,6 +29,7 @@ from stargrove.streaming.sinks import write_versions
 from stargrove.trees.learners import fit_forest
 from stargrove.trees.model import Forest
 from stargrove.trees.scoring import with_predictions
+from stargrove.trees.store import load_models, save_forest
 
 # Retraining waits until the train rows have grown by this factor. All retrainings together then
 # cost a fixed multiple of the last one, however many batches there are.

@@ -15,11 +15,10 @@ from stargrove.functions.utc import utc_day
 from stargrove.operators.features import hashed_counts, slot_frequencies, slot_weights
 from stargrove.operators.skew import spread, task_count
 from stargrove.operators.terms import with_terms
-from stargrove.settings import DEFAULT
-from stargrove.sources.models import load_models
+from stargrove.runtime.storage import output_folder
+from stargrove.settings import DEFAULT, FOREST
 from stargrove.sources.review_lines import kept_reviews, parse_lines, rejected_lines
-from stargrove.sources.storage import output_folder
-from stargrove.sources.tables import FOREST, read_stop_words, read_table
+from stargrove.sources.tables import read_stop_words, read_table
 from stargrove.sources.versions import VersionedTable
 from stargrove.streaming.backfill import Inbox, backfill
 from stargrove.streaming.sinks import (
@@ -31,6 +30,7 @@ from stargrove.streaming.sinks import (
 )
 from stargrove.trees.model import Forest
 from stargrove.trees.scoring import with_predictions
+from stargrove.trees.store import load_models
 
 INGESTED_SCHEMA = "review_id string, text string, label double"
 SCORES_SCHEMA = "record_no bigint, received_at timestamp, stars double, prediction double"

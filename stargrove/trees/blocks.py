@@ -10,9 +10,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from stargrove.settings import MOST_SLOTS
+
 # A slot, a count and a row number share one 63-bit sort key.
-SLOT_BITS, COUNT_BITS, ROW_BITS = 24, 23, 16
-MOST_SLOTS, MOST_COUNT, BLOCK_ROWS = 2**SLOT_BITS, 2**COUNT_BITS - 1, 2**ROW_BITS
+SLOT_BITS, ROW_BITS = (MOST_SLOTS - 1).bit_length(), 16
+COUNT_BITS = 63 - SLOT_BITS - ROW_BITS
+MOST_COUNT, BLOCK_ROWS = 2**COUNT_BITS - 1, 2**ROW_BITS
 
 
 class CountBlock(NamedTuple):

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 
 from stargrove.operators.classes import fit_class_weights
 from stargrove.operators.features import Features
-from stargrove.settings import Settings
-from stargrove.sources.tables import CLASSIFIERS, FOREST, FOREST_CLASSIFIER
+from stargrove.settings import CLASSIFIERS, FOREST, FOREST_CLASSIFIER, Settings
 from stargrove.trees.mllib import fit_with_mllib
-from stargrove.trees.model import Forest, ModelSpec
-from stargrove.trees.training import Fitted, fit_sparse
+from stargrove.trees.model import Fitted, Forest, ModelSpec
+from stargrove.trees.training import fit_sparse
 
 LEARNER_SETTING = "spark.stargrove.learner"
 LEARNERS = {"sparse": fit_sparse, "mllib": fit_with_mllib}

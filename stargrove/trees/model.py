@@ -12,7 +12,10 @@ from stargrove.functions.stars import STARS
 from stargrove.settings import Settings
 from stargrove.trees.blocks import COUNT_BITS, MOST_COUNT, CountBlock
 
+# The slot of a node that tests nothing.
 LEAF = -1
+# Models are collected and broadcast, so their size is limited.
+MOST_NODES = 4_000_000
 
 _DRAW_BITS = 12
 _TIMES_DRAWN = np.searchsorted(POISSON_CDF, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS)
@@ -187,3 +190,10 @@ class Forest:
             np.add.at(gains, tree.slot[tree.slot != LEAF], tree.gain[tree.slot != LEAF])
         used = np.flatnonzero(gains)
         return dict(zip(used.tolist(), (gains[used] / gains.sum()).tolist()))
+
+
+class Fitted(NamedTuple):
+    """A trained model and the seconds spent on it."""
+
+    forest: Forest
+    seconds: float

@@ -7,12 +7,11 @@ from collections.abc import Mapping
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from stargrove.operators.bounded import collect_at_most, local_frame
+from stargrove.runtime.bounded import collect_at_most, local_frame
+from stargrove.settings import MOST_SLOTS
 from stargrove.sources.reports import replacing
 from stargrove.sources.tables import SCHEMAS, read_table, table_path
-from stargrove.trees.blocks import MOST_SLOTS
-from stargrove.trees.model import LEAF, Forest, Node, Tree
-from stargrove.trees.training import MOST_NODES
+from stargrove.trees.model import LEAF, MOST_NODES, Forest, Node, Tree
 
 
 def load_models(spark: SparkSession, folder: str) -> dict[str, Forest]:

@@ -28,10 +28,8 @@ from stargrove.trees.histograms import (
     histogram,
     merge,
 )
-from stargrove.trees.model import LEAF, Forest, ModelSpec, Node, Tree
+from stargrove.trees.model import LEAF, MOST_NODES, Fitted, Forest, ModelSpec, Node, Tree
 
-# Models are collected and broadcast, so their size is limited.
-MOST_NODES = 4_000_000
 # A task sums up this many input partitions before anything is shuffled.
 PARTITIONS_PER_TASK = 16
 # A level whose histograms would not fit a task's memory is done in several passes.
@@ -59,13 +57,6 @@ _SPLIT_SCHEMA = (
 )
 
 
-class Fitted(NamedTuple):
-    """A trained model and the seconds spent on it."""
-
-    forest: Forest
-    seconds: float
-
-
 def fit_sparse(rows: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str, Fitted]:
     """Train the named models together; see :class:`TrainingSet` for the columns."""
     with TrainingSet(rows) as training:

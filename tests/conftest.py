@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from stargrove.session import get_session
+from stargrove.runtime.session import get_session
 from tests import awkward_tables
 from tests.helpers import write_tables
 
