@@ -1,15 +1,14 @@
 """From review text to words and bigrams."""
 
-import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stargrove.functions.numbers import as_column
 
-# The words that turn a statement around, written so that Java and Python read the pattern alike.
-NEGATION = r"(?:no|nor|not|cannot|[^ ]*n't)"
+# The words that turn a statement around, and the ending that does so.
+NEGATIONS, NEGATING_SUFFIX = ("no", "nor", "not", "cannot"), "n't"
 
 
 def words(text: Column | str) -> Column:
@@ -30,18 +29,29 @@ def without_words(column_name: str, unwanted: Sequence[str]) -> Column:
     if not unwanted:
         return F.col(column_name)
     # One SQL expression, since ``isin`` makes several calls into the JVM for every word.
-    listed = ", ".join(map(sql_string, unwanted))
+    # Hexadecimal literals need no escaping, whatever the words and the parser's settings.
+    listed = ", ".join(f"CAST(X'{word.encode().hex()}' AS STRING)" for word in unwanted)
     return F.expr(f"filter(`{column_name}`, word -> word NOT IN ({listed}))")
 
 
+def sparing_negations(stop_words: Sequence[str]) -> list[str]:
+    """The stop words that are not negations, so that phrases like "not good" survive."""
+    return [w for w in stop_words if w not in NEGATIONS and not w.endswith(NEGATING_SUFFIX)]
+
+
 def bigrams(unigrams: Column | str) -> Column:
     """Each two neighbouring words, joined by one space."""
-    pairs = F.greatest(F.size(unigrams) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(unigrams, 1, pairs),
-        F.slice(unigrams, 2, pairs),
-        lambda first, second: F.concat(first, F.lit(" "), second),
-    )
+    return _for_neighbours(unigrams, _joined)
+
+
+def negated_bigrams(unigrams: Column | str) -> Column:
+    """The bigrams of a negation and a word that is not empty."""
+
+    def if_negated(first: Column, second: Column) -> Column:
+        negates = first.isin(*NEGATIONS) | first.endswith(NEGATING_SUFFIX)
+        return F.when(negates & (second != ""), _joined(first, second))
+
+    return F.array_compact(_for_neighbours(unigrams, if_negated))
 
 
 def word_count(text: Column | str) -> Column:
@@ -54,11 +64,10 @@ def fingerprint(text: Column | str) -> Column:
     return F.unhex(F.sha2(text, 256))
 
 
-def sql_string(value: str) -> str:
-    """SQL for a constant string. Hexadecimal needs no escaping, whatever the parser's settings."""
-    return f"CAST(X'{value.encode().hex()}' AS STRING)"
+def _for_neighbours(unigrams: Column | str, combine: Callable[[Column, Column], Column]) -> Column:
+    pairs = F.greatest(F.size(unigrams) - 1, F.lit(0))
+    return F.zip_with(F.slice(unigrams, 1, pairs), F.slice(unigrams, 2, pairs), combine)
 
 
-def sparing_negations(stop_words: Sequence[str]) -> list[str]:
-    """The stop words that are not negations, so that phrases like "not good" survive."""
-    return [word for word in stop_words if not re.fullmatch(NEGATION, word)]
+def _joined(first: Column, second: Column) -> Column:
+    return F.concat(first, F.lit(" "), second)

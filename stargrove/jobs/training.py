@@ -9,15 +9,16 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargrove.functions.draws import random_side
+from stargrove.functions.draws import TEST, TRAIN, random_side
 from stargrove.functions.metrics import METRICS, metrics
 from stargrove.operators.features import Features, hashed_features, vocabulary_features
 from stargrove.operators.pairs import SAMPLE_SIZE, with_rounded_pair, worst_first
 from stargrove.operators.ranking import top_per_group
-from stargrove.operators.skew import task_count, with_row_key
+from stargrove.operators.skew import with_row_key
 from stargrove.operators.terms import with_terms
 from stargrove.runtime.bounded import local_frame
 from stargrove.runtime.storage import exists, materialize
+from stargrove.runtime.threads import concurrently
 from stargrove.settings import (
     CLASSIFIERS,
     DEFAULT,
@@ -28,7 +29,7 @@ from stargrove.settings import (
     Settings,
 )
 from stargrove.sources.reports import METRICS_FOLDER, write_metrics, write_predictions, write_sample
-from stargrove.sources.review_lines import kept_reviews, parse_lines, read_lines
+from stargrove.sources.review_lines import kept_reviews, parse_lines, read_lines, without_filler
 from stargrove.trees.learners import fit, standard_specs
 from stargrove.trees.model import Fitted
 from stargrove.trees.scoring import with_predictions
@@ -44,13 +45,29 @@ _REPORT_SCHEMA = (
 )
 
 
+def split_by_content(lines: DataFrame, settings: Settings) -> DataFrame:
+    """The usable lines with a ``row_key`` and a ``side`` that are the same on any cluster."""
+    reviews = kept_reviews(parse_lines(with_row_key(without_filler(lines))), "row_key")
+    side = random_side(settings.train_fraction, settings.seed, "row_key")
+    return reviews.withColumn("side", side)
+
+
+def split_by_position(lines: DataFrame, settings: Settings) -> DataFrame:
+    """The same with the sides of ``randomSplit``, which repeat only for the same file splits."""
+    shares = [settings.train_fraction, 1 - settings.train_fraction]
+    train, test = kept_reviews(parse_lines(lines)).randomSplit(shares, settings.seed)
+    both = train.withColumn("side", F.lit(TRAIN)).union(test.withColumn("side", F.lit(TEST)))
+    return both.withColumn("row_key", F.xxhash64(*train.columns))
+
+
 @dataclass(frozen=True)
 class Variant:
-    """How a run builds its features, which models it trains, and its default settings."""
+    """How a run builds its features, which models it trains, its default settings and its split."""
 
     featurize: Callable[[DataFrame, int], Features]
     models: Sequence[str]
     defaults: Settings
+    split: Callable[[DataFrame, Settings], DataFrame] = split_by_content
 
 
 HASHED = Variant(hashed_features, REGRESSORS, DEFAULT)
@@ -116,11 +133,9 @@ def run_training(
     if stop_words is None:
         stop_words = StopWordsRemover.loadDefaultStopWords("english")
 
-    lines = read_lines(spark, input_path)
-    parsed = parse_lines(lines.coalesce(tasks) if tasks else lines)
-    reviews = with_terms(with_row_key(kept_reviews(parsed), tasks or task_count(lines)), stop_words)
-    side = random_side(settings.train_fraction, settings.seed, "row_key").alias("side")
-    examples = reviews.select("row_key", "review_id", "label", side, "terms")
+    reviews = variant.split(read_lines(spark, input_path), settings)
+    reviews = with_terms(reviews.coalesce(tasks) if tasks else reviews, stop_words)
+    examples = reviews.select("row_key", "review_id", "label", "side", "terms")
     features = variant.featurize(examples, settings.num_features)
     models = fit(features.train, standard_specs(features, settings, variant.models))
 
@@ -151,9 +166,12 @@ def _write_results(scored: DataFrame, report: RunReport, output: str) -> None:
     if exists(spark, f"{output}/{METRICS_FOLDER}"):
         # Otherwise a stop from here on would leave old metrics vouching for half-replaced files.
         write_metrics(spark, {"input": report.input_path}, output)
-    for name in report.models:
-        own = scored.withColumnRenamed(f"pred_{name}", "prediction")
-        write_predictions(own, output, f"predictions_{name}")
+
+    def export(model: str) -> None:
+        own = scored.withColumnRenamed(f"pred_{model}", "prediction")
+        write_predictions(own, output, f"predictions_{model}")
+
+    concurrently(spark, export, report.models)
     worst = top_per_group(scored.where(F.isnotnull("review_id")), [], worst_first(), SAMPLE_SIZE)
     write_sample(with_rounded_pair(worst), output)
     write_metrics(spark, report.by_key(), output)

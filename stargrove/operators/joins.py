@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargrove.operators.skew import count_copies, repeat_rows, shuffle_width
+from stargrove.operators.skew import hot_keys, number_copies, shuffle_width
 from stargrove.runtime.bounded import broadcast_if_small
 from stargrove.runtime.storage import materialize
 
-LOOKUP_SALTS = 64
+# A hot key of a lookup is cut into parts of about this many rows.
+ROWS_PER_SALT = 50_000
 # A key with more rows than this on either side of a many-to-many join is hot.
 HOT_KEY_ROWS = 256
 
@@ -17,15 +18,24 @@ HOT_KEY_ROWS = 256
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of distinct facts, whose keys may be hot, to a table with few rows per key.
 
-    A small table is broadcast. A large one is replicated, and each key's facts are salted over the
-    replicas.
+    A small table is broadcast. For a large one, the facts of each hot key are salted, and only that
+    key's rows of the table are replicated.
     """
+    keys = list(keys)
     small = broadcast_if_small(table)
     if small is not None:
-        return facts.join(small, list(keys))
-    salts = F.lit(LOOKUP_SALTS)
-    salted = facts.withColumn("salt", _one_part(facts.columns, salts))
-    return salted.join(table.withColumn("salt", _every_part(salts)), [*keys, "salt"]).drop("salt")
+        return facts.join(small, keys)
+    hot = hot_keys(facts, keys, ROWS_PER_SALT)
+    salts = F.ceil(F.coalesce("key_rows", F.lit(1)) / ROWS_PER_SALT)
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(hot, keys, "left").withColumn("salt", salt).drop("key_rows")
+
+    return (
+        salted(facts, _one_part(facts.columns, salts))
+        .join(salted(table, _every_part(salts)), [*keys, "salt"])
+        .drop("salt")
+    )
 
 
 def join_ordinary_keys(
@@ -60,7 +70,7 @@ def many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
         return ordinary
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        numbered = repeat_rows(count_copies(side), shuffle_width(side.sparkSession))
+        numbered = number_copies(side, shuffle_width(side.sparkSession))
         own_tiles, other_tiles = (
             F.floor(F.col(f"{name}_rows") / HOT_KEY_ROWS) + 1 for name in (own, other)
         )

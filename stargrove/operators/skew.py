@@ -1,9 +1,16 @@
-"""Keeping work spread over the cluster when one file or repeated row dominates."""
+"""Keeping work spread over the cluster when one file, key or repeated row dominates."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stargrove.runtime.bounded import collect_at_most
+
+MOST_HOT_KEYS = 100_000
 COPIES_PER_CHUNK = 10_000
+# A row that comes this often gets a separate key for each copy.
+LEAST_NUMBERED_COPIES = 4
 
 
 def task_count(scan: DataFrame) -> int:
@@ -23,18 +30,32 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if task_count(scan) < 2 * cores else scan
 
 
-def count_copies(rows: DataFrame, name: str = "copies") -> DataFrame:
-    """One row for each set of identical rows, with their number."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+def hot_keys(rows: DataFrame, keys: Sequence[str], least_rows: int) -> DataFrame:
+    """The keys that stand out, with their ``key_rows``, computed and marked for broadcast.
+
+    Among the keys with at least ``least_rows`` rows, a hot one holds at least one part in
+    ``MOST_HOT_KEYS`` of the rows, so there cannot be more than that many.
+    """
+    key_rows = F.col("key_rows")
+    large = rows.groupBy(*keys).agg(F.count("*").alias("key_rows")).where(key_rows >= least_rows)
+    hot = large.where(key_rows >= large.agg(F.sum(key_rows) / MOST_HOT_KEYS).scalar())
+    table = collect_at_most(hot, MOST_HOT_KEYS, "hot keys")
+    return F.broadcast(rows.sparkSession.createDataFrame(table, hot.schema))
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """One row for each set of identical rows, with their number as ``copies``."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def repeat_rows(rows: DataFrame, tasks: int) -> DataFrame:
-    """Turn each row into ``copies`` rows, numbered from 1 by ``copy_no``.
+def number_copies(rows: DataFrame, tasks: int) -> DataFrame:
+    """Add ``copy_no``, which counts identical rows from 1.
 
-    The copies are dealt out in chunks before they are made, so that no task makes all of a row's.
+    The copies are collapsed before the shuffle and made again in chunks that many tasks share, so
+    no task ever holds all copies of a row, as it would in a window.
     """
     chunk_starts = F.sequence(F.lit(1), "copies", F.lit(COPIES_PER_CHUNK))
-    chunks = rows.withColumn("first_copy", F.explode(chunk_starts))
+    chunks = count_copies(rows).withColumn("first_copy", F.explode(chunk_starts))
     last_copy = F.least(F.col("first_copy") + (COPIES_PER_CHUNK - 1), "copies")
     return (
         chunks.repartition(tasks, *chunks.columns)
@@ -43,7 +64,16 @@ def repeat_rows(rows: DataFrame, tasks: int) -> DataFrame:
     )
 
 
-def with_row_key(rows: DataFrame, tasks: int) -> DataFrame:
-    """Add ``row_key``, a hash that tells even identical rows apart and ignores file layout."""
-    numbered = repeat_rows(count_copies(rows), tasks)
-    return numbered.select(*rows.columns, F.xxhash64(*numbered.columns).alias("row_key"))
+def with_row_key(scan: DataFrame) -> DataFrame:
+    """Add ``row_key``, a hash to draw by that follows from the rows alone, not from their files.
+
+    A row and its redelivery share their key, and so their side. A much repeated row must not, or a
+    single draw would place a large part of the data. Only the keys of a large scan are shuffled.
+    """
+    keyed = scan.withColumn("row_key", F.xxhash64(*scan.columns))
+    repeated = hot_keys(keyed, ["row_key"], LEAST_NUMBERED_COPIES)
+    if repeated.isEmpty():
+        return spread(keyed, "row_key")
+    copies = number_copies(keyed.join(repeated, "row_key", "semi"), task_count(scan))
+    told_apart = copies.withColumn("row_key", F.xxhash64("row_key", "copy_no")).drop("copy_no")
+    return spread(keyed, "row_key").join(repeated, "row_key", "anti").unionByName(told_apart)

@@ -1,17 +1,19 @@
 """A review's terms, and how often terms occur in a corpus."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargrove.functions import text
-from stargrove.operators.ranking import nth_smallest
 from stargrove.runtime.storage import materialize
 
 # A vocabulary is collected and broadcast, so its size is limited.
 LARGEST_VOCABULARY = 2**21
 
+_STEP_RATIO = 1.1
+
 
 def with_terms(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     """Add ``words``, ``unigrams`` (no stop words), their ``bigrams``, and ``terms``: both of those.
@@ -38,19 +40,18 @@ def each_distinct_term(rows: DataFrame, *kept: str) -> DataFrame:
     return rows.select(*kept, F.explode(F.array_distinct("terms")).alias("term"))
 
 
-def each_term_twice(rows: DataFrame, *kept: str) -> DataFrame:
-    """Each row's distinct terms, flagged ``is_presence``, followed by all its occurrences.
+def each_flagged_occurrence(rows: DataFrame, *kept: str) -> DataFrame:
+    """One row for every occurrence of a ``term``, with ``is_first`` true once per row and term.
 
     One aggregation over this counts both rows and occurrences, without a shuffle by row. Every row
-    also shows the null term as present, so that the same aggregation counts all rows.
+    also yields the null term once, so that the same aggregation counts all rows.
     """
-    present = F.array_append(F.array_distinct("terms"), F.lit(None).cast("string"))
-    both = F.posexplode(F.concat("present", "terms")).alias("position", "term")
+    shifted = F.array_prepend("terms", F.lit(None).cast("string"))
+    is_first = F.coalesce(F.col("term") != F.col("term_before"), F.lit(True))
     return (
-        rows.select(*kept, "terms", present.alias("present"))
-        .withColumn("n_present", F.size("present"))
-        .select(*kept, "n_present", both)
-        .select(*kept, "term", (F.col("position") < F.col("n_present")).alias("is_presence"))
+        rows.select(*kept, F.sort_array("terms").alias("terms"))
+        .select(*kept, F.inline(F.arrays_zip("terms", shifted)).alias("term", "term_before"))
+        .select(*kept, "term", is_first.alias("is_first"))
     )
 
 
@@ -72,33 +73,43 @@ def inverse_frequency(all_rows: Column) -> Column:
 def learn_vocabulary(rows: DataFrame, size: int) -> DataFrame:
     """The ``size`` commonest terms with ``term_index``, ``occurrences``, ``doc_freq`` and ``idf``.
 
-    Ties go to the first term by code point, so the vocabulary is repeatable. The least count that
-    makes it in is found first, so that only the winners, and ties with the last, are ever sorted.
+    Ties go to the first term by code point, so the vocabulary is repeatable.
     """
     if size > LARGEST_VOCABULARY:
         raise ValueError(f"a vocabulary holds at most {LARGEST_VOCABULARY:,} terms")
     counts = materialize(
-        each_term_twice(rows)
+        each_flagged_occurrence(rows)
         .groupBy("term")
-        .agg(
-            F.count_if(~F.col("is_presence")).alias("occurrences"),
-            F.count_if("is_presence").alias("doc_freq"),
-        )
+        .agg(F.count("term").alias("occurrences"), F.count_if("is_first").alias("doc_freq"))
     )
-    all_rows = counts.agg(F.max("doc_freq")).scalar()
-    terms = counts.where(F.isnotnull("term")).withColumn("rarity", F.negative("occurrences"))
-    (last_rarity,) = nth_smallest(terms, "rarity", [size])
-    if last_rarity is not None:
-        terms = terms.where(F.col("rarity") <= last_rarity)
-    term_index = F.row_number().over(Window.orderBy("rarity", "term")) - 1
+    all_rows, least_occurrences = _rows_and_entry_bar(counts, size)
+    commonest_first = [F.desc("occurrences"), "term"]
     return (
-        terms.orderBy("rarity", "term")
+        counts.where(F.col("occurrences") >= least_occurrences)
+        .orderBy(*commonest_first)
         .limit(size)
         .select(
             "term",
-            term_index.alias("term_index"),
+            (F.row_number().over(Window.orderBy(*commonest_first)) - 1).alias("term_index"),
             "occurrences",
             "doc_freq",
-            inverse_frequency(all_rows).alias("idf"),
+            inverse_frequency(F.lit(all_rows).cast("bigint")).alias("idf"),
         )
     )
+
+
+def _rows_and_entry_bar(counts: DataFrame, size: int) -> tuple[int, int]:
+    """The number of rows, and a number of occurrences that the ``size`` commonest terms all reach.
+
+    Without that bar, every partition would send its own ``size`` commonest terms to the final sort.
+    It is read off a logarithmic histogram, which has a few hundred steps for any corpus.
+    """
+    steps = counts.groupBy(F.floor(F.log(_STEP_RATIO, F.col("occurrences") + 1))).agg(
+        F.min("occurrences").alias("least"),
+        F.count("term").alias("n_terms"),
+        F.max("doc_freq").alias("most_rows"),
+    )
+    from_top = sorted(steps.collect(), reverse=True)
+    terms_so_far = accumulate(step.n_terms for step in from_top)
+    bar = next((step.least for step, n in zip(from_top, terms_so_far) if n >= size), 1)
+    return max((step.most_rows for step in from_top), default=0), bar

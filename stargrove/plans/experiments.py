@@ -1,12 +1,13 @@
 """Experiments that train several models to answer one question.
 
-Models that share their features are trained in the same passes over the reviews.
+Models that share their features are trained in the same passes over the reviews. Those with
+different features are trained side by side.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
-from itertools import product
+from itertools import chain, product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from stargrove.operators.features import (
 from stargrove.plans.inputs import tokenized
 from stargrove.runtime.bounded import collect_at_most, local_frame
 from stargrove.runtime.storage import materialize, output_folder
+from stargrove.runtime.threads import concurrently
 from stargrove.settings import CLASSIFIER, DEFAULT, FOREST, FOREST_CLASSIFIER, REGRESSORS, Settings
 from stargrove.sources.tables import rated_reviews, whole_star_reviews
 from stargrove.trees.learners import fit, fit_forest, forests, standard_specs
@@ -91,7 +93,7 @@ def parameter_search(
 
     results = local_frame(
         spark,
-        [result for width in widths for result in results_at(width)],
+        chain.from_iterable(concurrently(spark, results_at, widths)),
         "num_features int, max_depth int, num_trees int, reviews bigint, test bigint, "
         "rmse double, mae double",
     )
@@ -123,7 +125,7 @@ def feature_set_comparison(
             *metrics("label"),
         )
 
-    return reduce(DataFrame.union, map(result_of, feature_sets))
+    return reduce(DataFrame.union, concurrently(spark, result_of, feature_sets))
 
 
 def cross_validated_predictions(

@@ -95,7 +95,7 @@ def review_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the training data by label: imbalance, labels off the scale and review length."""
     # Reviews have few different lengths, so the exact median comes from a small histogram.
-    lengths = (
+    lengths = materialize(
         rated_reviews(spark, data_dir)
         .groupBy("stars", word_count("text").alias("n_words"))
         .agg(F.count("*").alias("reviews"))
@@ -105,7 +105,7 @@ def rating_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return lengths.groupBy("stars").agg(
         is_whole_star("stars").alias("on_scale"),
         n_rows.alias("n_rows"),
-        (n_rows / F.sum(n_rows).over(Window.partitionBy())).alias("share"),
+        (n_rows / lengths.agg(n_rows).scalar()).alias("share"),
         F.sum(F.when(n_words == 0, reviews).otherwise(0)).alias("wordless"),
         (F.sum(n_words * reviews) / n_rows).alias("mean_words"),
         F.percentile(n_words, 0.5, reviews).alias("median_words"),

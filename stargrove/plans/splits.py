@@ -8,7 +8,7 @@ from stargrove.functions.metrics import metrics
 from stargrove.functions.text import fingerprint
 from stargrove.operators.classes import class_weight_table
 from stargrove.operators.examples import side_by_id, side_by_record
-from stargrove.runtime.storage import output_folder
+from stargrove.runtime.storage import materialize, output_folder
 from stargrove.settings import DEFAULT, Settings
 from stargrove.sources.reports import store_table
 from stargrove.sources.tables import rated_reviews, whole_star_reviews
@@ -38,14 +38,14 @@ def split_label_balance(
     reviews = rated_reviews(spark, data_dir).withColumn("text", fingerprint("text"))
     # Copies of a text have collapsed to one row per label by the time that they meet.
     in_train = F.max(TRAIN).over(Window.partitionBy("text")) > 0
-    labels = (
+    labels = materialize(
         _rows_per_side(reviews, settings, "text", "stars")
         .withColumn("test_seen", F.when(in_train, F.col(TEST)).otherwise(0))
         .groupBy("stars")
         .agg(*(F.sum(name).alias(name) for name in (TRAIN, TEST, "test_seen")))
     )
     shares = [
-        F.try_divide(side, F.sum(side).over(Window.partitionBy())).alias(f"{side}_share")
+        F.try_divide(side, labels.agg(F.sum(side)).scalar()).alias(f"{side}_share")
         for side in (TRAIN, TEST)
     ]
     both_sides = (F.col(TRAIN) + F.col(TEST)).alias("reviews")
@@ -56,10 +56,9 @@ def mean_baseline_metrics(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
     """Score the train mean as a prediction for every test row: the bar that a model must beat."""
-    labels = _rows_per_side(rated_reviews(spark, data_dir), settings, "stars")
-    all_labels = Window.partitionBy()
-    train_total = F.sum(F.col("stars") * F.col(TRAIN)).over(all_labels)
-    train_mean = F.try_divide(train_total, F.sum(TRAIN).over(all_labels))
+    labels = materialize(_rows_per_side(rated_reviews(spark, data_dir), settings, "stars"))
+    train_total = F.sum(F.col("stars") * F.col(TRAIN))
+    train_mean = labels.agg(F.try_divide(train_total, F.sum(TRAIN))).scalar()
     return labels.withColumn("prediction", train_mean).agg(
         *(F.zeroifnull(F.sum(side)).alias(side) for side in (TRAIN, TEST)),
         F.max("prediction").alias("prediction"),

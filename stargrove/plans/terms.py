@@ -7,7 +7,7 @@ from stargrove.functions import text
 from stargrove.functions.stars import STARS
 from stargrove.operators.ranking import top_per_group
 from stargrove.operators.skew import spread
-from stargrove.operators.terms import each_distinct_term, each_term_twice
+from stargrove.operators.terms import each_distinct_term, each_flagged_occurrence
 from stargrove.plans.inputs import tokenized
 from stargrove.sources.tables import rated_reviews, whole_star_reviews, written_reviews
 
@@ -39,16 +39,15 @@ def review_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 def negation_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings that go with phrases like "not good", which the usual stop words destroy."""
     reviews = tokenized(rated_reviews(spark, data_dir), data_dir, keep_negations=True)
-    negated = F.filter("bigrams", lambda bigram: bigram.rlike(rf"\A{text.NEGATION} [^ ]"))
-    is_presence = F.col("is_presence")
+    negated = reviews.withColumn("terms", text.negated_bigrams("unigrams"))
     return (
-        each_term_twice(reviews.withColumn("terms", negated), "stars")
+        each_flagged_occurrence(negated, "stars")
         .where(F.isnotnull("term"))
         .groupBy(F.col("term").alias("bigram"))
         .agg(
-            F.count_if(~is_presence).alias("occurrences"),
-            F.count_if(is_presence).alias("n_rows"),
-            F.avg(F.when(is_presence, F.col("stars"))).alias("mean_stars"),
+            F.count("*").alias("occurrences"),
+            F.count_if("is_first").alias("n_rows"),
+            F.avg(F.when(F.col("is_first"), F.col("stars"))).alias("mean_stars"),
         )
     )
 

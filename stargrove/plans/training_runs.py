@@ -16,6 +16,7 @@ from stargrove.jobs.series import (
 from stargrove.jobs.subsets import LADDER, plan_subsets, write_subset
 from stargrove.jobs.training import HASHED, VOCABULARY, Variant, run_training
 from stargrove.runtime.storage import output_folder
+from stargrove.runtime.threads import concurrently
 from stargrove.settings import DEFAULT, LARGE, Settings
 from stargrove.sources.review_lines import stage_lines
 from stargrove.sources.tables import read_stop_words, read_table
@@ -46,8 +47,7 @@ def subset_ladder(
     lines = read_table(spark, data_dir, "review_lines")
     output = output_folder(spark, output, "subsets")
     subsets = plan_subsets(lines, sizes)
-    for subset in subsets:
-        write_subset(lines, subset, output)
+    concurrently(spark, lambda subset: write_subset(lines, subset, output), subsets)
     held_by = F.array_compact(F.array(*(F.when(s.holds_line(), s.size) for s in subsets)))
     largest = lines.where(subsets[-1].holds_line())
     return largest.select(F.explode(held_by).alias("subset_size"), "line_no", "line")
@@ -71,7 +71,7 @@ def run_series_with_restart(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Do the small run alone as a trial, then start the whole series, which reuses it."""
-    input_path, output, stop_words = _staged(spark, data_dir, output, "series")
+    input_path, output, stop_words = _staged(spark, data_dir, output, "series", reuse=True)
     trial = next(iter(STANDARD_SERIES))
     run_series(spark, input_path, output, only=trial, stop_words=stop_words)
     return run_series(spark, input_path, output, stop_words=stop_words)
@@ -100,9 +100,9 @@ def _train(
 
 
 def _staged(
-    spark: SparkSession, data_dir: str, output: str | None, purpose: str
+    spark: SparkSession, data_dir: str, output: str | None, purpose: str, reuse: bool = False
 ) -> tuple[str, str, list[str]]:
     """The folder's lines as JSON Lines files, the output folder, and the stop words."""
     output = output_folder(spark, output, purpose)
-    input_path = stage_lines(read_table(spark, data_dir, "review_lines"), output)
+    input_path = stage_lines(read_table(spark, data_dir, "review_lines"), output, reuse)
     return input_path, output, read_stop_words(spark, data_dir)

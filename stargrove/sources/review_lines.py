@@ -43,15 +43,20 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return lookup(lines, splits, split).select(line_no.alias("line_no"), "file_name", "line")
 
 
-def stage_lines(lines: DataFrame, output: str) -> str:
-    """Write a table's lines as files to ``<output>/input``, unless they are there already."""
+def stage_lines(lines: DataFrame, output: str, reuse: bool = False) -> str:
+    """Write a table's lines as files to ``<output>/input``, or ``reuse`` a finished copy."""
     spark, folder = lines.sparkSession, f"{output}/input"
-    if not is_complete(spark, folder):
-        lines.select("line").write.mode("overwrite").text(folder)
+    if not (reuse and is_complete(spark, folder)):
+        replacing(lines.select("line")).text(folder)
         mark_complete(spark, folder)
     return folder
 
 
+def without_filler(lines: DataFrame) -> DataFrame:
+    """The lines that could hold a review, told without parsing them."""
+    return lines.where(F.col("line").contains("{") & F.col("line").contains(":"))
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add ``review_id``, ``text``, ``label`` and the ``outcome`` of reading each line."""
     # Filters cannot be pushed below a generator, where each of them would parse the line again.
@@ -74,9 +79,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def kept_reviews(parsed: DataFrame) -> DataFrame:
-    """Id, text and label of the usable lines."""
-    return parsed.where(F.col("outcome") == KEPT).select("review_id", "text", "label")
+def kept_reviews(parsed: DataFrame, *more: str) -> DataFrame:
+    """Id, text, label and any ``more`` columns of the usable lines."""
+    return parsed.where(F.col("outcome") == KEPT).select("review_id", "text", "label", *more)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:

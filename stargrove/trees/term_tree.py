@@ -1,62 +1,60 @@
-"""A regression tree on whole terms, grown with aggregations alone."""
+"""A regression tree on whole terms, grown with aggregations alone.
 
+Every term of the corpus is a candidate at every node, so the label sums per node and term are a
+distributed table. Only a few values per tree node are ever collected.
+"""
+
+import json
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargrove.functions.metrics import split_gain
-from stargrove.functions.text import sql_string
 from stargrove.runtime.bounded import local_frame
 from stargrove.runtime.storage import materialize
 
 LEAST_GAIN = 1e-6
 # Gains this close to the best, relative to it, count as equal.
 TIE_TOLERANCE = 1e-9
-# The splits of a term tree are spelled out in one expression, so their number is limited.
-DEEPEST_TERM_TREE = 12
+# The tree travels to the tasks as arrays indexed by node number, which double with every level.
+DEEPEST_TERM_TREE = 14
 
 TERM_TREE_SCHEMA = "node_no int, depth int, n_rows bigint, mean_stars double, split_term string"
 
 
 class _Labels(NamedTuple):
-    """How many rows a node has, and the sum of their stars."""
+    """A number of rows and the sum of their stars."""
 
     n_rows: int
     total: float
 
 
 def grow_term_tree(rows: DataFrame, max_depth: int) -> DataFrame:
-    """Grow a regression tree on whether rows hold a term, and list its nodes.
-
-    Every term of the corpus is a candidate at every node. The label sums per node and term stay
-    distributed. After a split only the smaller child's rows are summed again, and the larger child
-    gets its parent's sums less those.
-    """
+    """Grow a tree on whether rows with ``stars`` hold one of their ``terms``; list its nodes."""
     if max_depth > DEEPEST_TERM_TREE:
         raise ValueError(f"a term tree is at most {DEEPEST_TERM_TREE} deep")
     rows = materialize(rows.select("stars", F.array_distinct("terms").alias("terms")))
     root = _Labels(*rows.agg(F.count("*"), F.sum("stars")).first())
     nodes, split_terms = {1: root} if root.n_rows else {}, {}
-    changes = _term_labels(rows.withColumn("node_no", F.lit(1)))
+    placed = rows.withColumn("node_no", F.lit(1))
+    sums = _summed(_term_labels(placed, "n_rows", "total"))
 
     for _ in range(max_depth):
-        sums = materialize(
-            changes.groupBy("node_no", "term")
-            .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
-            .where(F.col("n_rows") > 0)
-        )
-        smaller_children = []
-        for node_no, (term, n_rows, total) in _best_terms(sums, nodes):
+        sums = materialize(sums)
+        smaller_child = {}
+        for node_no, (term, holders) in _best_terms(sums, nodes).items():
             parent, left, right = nodes[node_no], 2 * node_no, 2 * node_no + 1
-            nodes[left] = _Labels(parent.n_rows - n_rows, parent.total - total)
-            nodes[right] = _Labels(n_rows, total)
+            nodes[left] = _Labels(parent.n_rows - holders.n_rows, parent.total - holders.total)
+            nodes[right] = holders
             split_terms[node_no] = term
-            smaller_children.append(min(left, right, key=nodes.get))
-        if not smaller_children:
+            smaller_child[node_no] = min(left, right, key=nodes.get)
+        if not smaller_child:
             break
-        changes = _changes_after_split(rows, sums, split_terms, smaller_children)
+        goes_right = F.array_contains("terms", _of_node(split_terms, "string")).cast("int")
+        placed = placed.withColumn("node_no", 2 * F.col("node_no") + goes_right)
+        sums = _sums_of_children(placed, sums, smaller_child)
 
     listed = [
         (node_no, node_no.bit_length() - 1, n_rows, total / n_rows, split_terms.get(node_no))
@@ -65,58 +63,56 @@ def grow_term_tree(rows: DataFrame, max_depth: int) -> DataFrame:
     return local_frame(rows.sparkSession, listed, TERM_TREE_SCHEMA)
 
 
-def _term_labels(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        "node_no",
-        F.explode("terms").alias("term"),
-        F.lit(1).alias("n_rows"),
-        F.col("stars").alias("total"),
-    )
-
-
-def _best_terms(sums: DataFrame, nodes: Mapping[int, _Labels]) -> list[Row]:
-    """Each node's winning term. What is broadcast and collected is one row per tree node."""
-    known = [(node_no, *labels) for node_no, labels in nodes.items()]
-    totals = local_frame(sums.sparkSession, known, "node_no int, all_rows bigint, all_total double")
-    gain = split_gain(*map(F.col, ("all_rows", "all_total", "n_rows", "total")))
-    gains = sums.join(F.broadcast(totals), "node_no").withColumn("gain", gain)
-    best = gains.groupBy("node_no").agg(F.max("gain").alias("best_gain"))
-    return (
-        gains.join(F.broadcast(best.where(F.col("best_gain") > LEAST_GAIN)), "node_no")
-        .where(F.col("gain") >= F.col("best_gain") * (1 - TIE_TOLERANCE))
+def _best_terms(sums: DataFrame, nodes: Mapping[int, _Labels]) -> dict[int, tuple[str, _Labels]]:
+    """For each node that is worth splitting, its winning term and the rows that hold it."""
+    node = _of_node(nodes, "array<double>")
+    gain = split_gain(node[0], node[1], F.col("n_rows"), F.col("total"))
+    best_gains = sums.groupBy("node_no").agg(F.zeroifnull(F.max(gain))).collect()
+    bars = {no: best * (1 - TIE_TOLERANCE) for no, best in best_gains if best > LEAST_GAIN}
+    winners = (
+        sums.where(gain >= _of_node(bars, "double"))
         .groupBy("node_no")
         .agg(F.min(F.struct("term", "n_rows", "total")))
-        .collect()
     )
+    return {no: (term, _Labels(*labels)) for no, (term, *labels) in winners.collect()}
 
 
-def _changes_after_split(
-    rows: DataFrame, sums: DataFrame, split_terms: Mapping[int, str], smaller_children: list[int]
+def _sums_of_children(
+    placed: DataFrame, sums: DataFrame, smaller_child: Mapping[int, int]
 ) -> DataFrame:
-    """Signed amounts that add up to the children's sums. ``child ^ 1`` is a child's sibling."""
-    flows = [
-        flow
-        for child in smaller_children
-        for flow in ((child, child, 1), (child // 2, child ^ 1, 1), (child, child ^ 1, -1))
-    ]
-    routes = local_frame(rows.sparkSession, flows, "node_no int, target int, sign int")
-    smaller_child = F.expr(_route_sql(1, split_terms, set(smaller_children)))
+    """Sum up the smaller children's rows; a larger child has its parent's sums less those."""
+    parents = {child: [parent] for parent, child in smaller_child.items()}
+    # A generator picks the rows. A filter would be pushed down and repeat the walk to the node.
+    picked = placed.withColumn("node_no", F.explode(_of_node(parents, "array<int>")))
+    both = _term_labels(picked, "small_rows", "small_total").unionByName(sums, True)
+
+    smaller = _of_node(smaller_child, "int")
+    children = F.stack(
+        F.lit(2),
+        *(smaller, F.col("small_rows"), F.col("small_total")),
+        smaller.bitwiseXOR(1),
+        F.col("n_rows") - F.zeroifnull("small_rows"),
+        F.col("total") - F.zeroifnull("small_total"),
+    )
     return (
-        _term_labels(rows.withColumn("node_no", F.explode(smaller_child)))
-        .unionByName(sums)
-        .join(F.broadcast(routes), "node_no")
-        .select(
-            F.col("target").alias("node_no"),
-            "term",
-            (F.col("sign") * F.col("n_rows")).alias("n_rows"),
-            (F.col("sign") * F.col("total")).alias("total"),
-        )
+        _summed(both.where(smaller.isNotNull()))
+        .select("term", children.alias("node_no", "n_rows", "total"))
+        .where(F.col("n_rows") > 0)
     )
 
 
-def _route_sql(node_no: int, split_terms: Mapping[int, str], wanted: set[int]) -> str:
-    """SQL for an array that holds a row's leaf if that leaf is wanted, and for null otherwise."""
-    if node_no not in split_terms:
-        return f"array({node_no})" if node_no in wanted else "NULL"
-    without, holding = (_route_sql(2 * node_no + side, split_terms, wanted) for side in (0, 1))
-    return f"if(array_contains(terms, {sql_string(split_terms[node_no])}), {holding}, {without})"
+def _term_labels(rows: DataFrame, count_name: str, total_name: str) -> DataFrame:
+    labels = F.lit(1).alias(count_name), F.col("stars").alias(total_name)
+    return rows.select("node_no", F.explode("terms").alias("term"), *labels)
+
+
+def _summed(amounts: DataFrame) -> DataFrame:
+    keys = ["node_no", "term"]
+    sums = [F.sum(name).alias(name) for name in amounts.columns if name not in keys]
+    return amounts.groupBy(*keys).agg(*sums)
+
+
+def _of_node(values: Mapping[int, object], data_type: str) -> Column:
+    """The value for a row's ``node_no``, or null. Spark folds the JSON into a constant array."""
+    listed = [values.get(node_no) for node_no in range(max(values, default=0) + 1)]
+    return F.get(F.from_json(F.lit(json.dumps(listed)), f"array<{data_type}>"), "node_no")
