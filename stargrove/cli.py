@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NoReturn
 
 from pyspark.sql import SparkSession
@@ -11,11 +12,21 @@ from pyspark.sql import SparkSession
 from stargrove.catalog import all_queries
 from stargrove.jobs.series import STANDARD_SERIES, run_ladder, run_series
 from stargrove.jobs.subsets import LADDER, plan_subsets, write_subset
-from stargrove.jobs.training import HASHED, VOCABULARY, run_training
+from stargrove.jobs.training import (
+    HASHED,
+    VOCABULARY,
+    Variant,
+    run_training,
+    split_by_content,
+    split_by_position,
+)
 from stargrove.runtime.session import get_session
+from stargrove.settings import LEARNERS, SPARSE
 from stargrove.sources.reports import store_table
 from stargrove.sources.review_lines import read_numbered_lines
 
+_SPLITS = {"content": split_by_content, "position": split_by_position}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Bad arguments print the usage and exit with code 1 before Spark starts."""
@@ -26,8 +37,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    report = run_training(spark, options.input, options.output, options.settings, options.variant)
-    report.to_frame(spark).show()
+    settings = replace(options.settings, learner=options.learner)
+    variant = replace(options.variant, split=_SPLITS[options.split])
+    run_training(spark, options.input, options.output, settings, variant).to_frame(spark).show()
 
 
 def _series(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -46,8 +58,11 @@ def _ladder(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    writes_files = "output" in inspect.signature(options.query).parameters
-    more = {"output": options.output} if writes_files else {}
+    parameters, more = inspect.signature(options.query).parameters, {}
+    if "output" in parameters:
+        more["output"] = options.output
+    if "settings" in parameters:
+        more["settings"] = replace(parameters["settings"].default, learner=options.learner)
     store_table(options.query(spark, options.data_dir, **more), options.output, "result").show()
 
 
@@ -79,10 +94,7 @@ def _parser() -> argparse.ArgumentParser:
         ("train", HASHED, "compare a tree and a forest on hashed features"),
         ("train-vocabulary", VOCABULARY, "compare regressors and classifiers on a vocabulary"),
     ):
-        command = job(name, purpose, run=_train, variant=variant)
-        command.add_argument("settings", nargs="*", action=_ReadSettings, help=argparse.SUPPRESS)
-        settings = " ".join(f"[{key}={value}]" for key, value in variant.defaults.by_key().items())
-        command.usage = f"%(prog)s input output {settings}"
+        _add_training_arguments(job(name, purpose, run=_train, variant=variant), variant)
 
     series = job("series", "do the small and the large run, skipping finished ones", run=_series)
     series.add_argument("--only", choices=STANDARD_SERIES, help="do just this run")
@@ -90,14 +102,45 @@ def _parser() -> argparse.ArgumentParser:
         ("subsets", _subsets, "cut nested subsets of the first lines"),
         ("ladder", _ladder, "train on nested subsets of the first lines"),
     ):
-        job(name, purpose, run=run).add_argument("--sizes", type=int, nargs="+", default=LADDER)
+        command = job(name, purpose, run=run)
+        command.add_argument("--sizes", type=_size, nargs="+", default=LADDER, help="in lines")
+
+    _add_queries(commands.add_parser("query", help="run a named query on a folder of tables"))
+    return parser
+
+
+def _add_training_arguments(command: argparse.ArgumentParser, variant: Variant) -> None:
+    settings = " ".join(f"[{key}={value}]" for key, value in variant.defaults.by_key().items())
+    command.usage = f"%(prog)s input output {settings} [options]"
+    command.add_argument("settings", nargs="*", action=_ReadSettings, help=argparse.SUPPRESS)
+    command.add_argument(
+        "--split",
+        choices=_SPLITS,
+        default="content",
+        help="draw each line's side from its content (default) or with Spark's randomSplit",
+    )
+    _add_learner_option(command)
+
 
-    named = commands.add_parser("query", help="run a named query on a folder of tables")
+def _add_queries(named: argparse.ArgumentParser) -> None:
     queries = named.add_subparsers(metavar="name", required=True)
     for name, query in all_queries().items():
-        purpose = inspect.getdoc(query).replace("%", "%%")
-        command = queries.add_parser(name, help=purpose.splitlines()[0])
+        purpose = inspect.getdoc(query)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        command = queries.add_parser(name, help=summary, description=purpose)
         command.add_argument("data_dir", help="the folder of Parquet tables")
         command.add_argument("output", help="the folder for the result and any other files")
         command.set_defaults(run=_query, query=query)
-    return parser
+        if "settings" in inspect.signature(query).parameters:
+            _add_learner_option(command)
+
+
+def _add_learner_option(command: argparse.ArgumentParser) -> None:
+    purpose = "what grows any trees (default: %(default)s)"
+    command.add_argument("--learner", choices=LEARNERS, default=SPARSE, help=purpose)
+
+
+def _size(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError(f"{text!r} is not a positive whole number")
+    return int(text)

@@ -10,9 +10,10 @@ from stargrove.operators.features import Features
 from stargrove.runtime.bounded import local_frame
 from stargrove.settings import FOREST, Settings
 from stargrove.sources.versions import VersionedTable, Versions
-from stargrove.trees.model import Forest, ModelSpec
+from stargrove.trees.model import Forest
+from stargrove.trees.spec import ModelSpec
 from stargrove.trees.store import load_models, save_forest
-from stargrove.trees.training import TrainingSet
+from stargrove.trees.training import training_set
 
 TREES_PER_ROUND = 10
 MOST_ROUNDS = 5
@@ -40,7 +41,7 @@ def grow_until_stable(
         forest = load_models(spark, saved.path(len(done) - 1)).get(FOREST, forest)
 
     addition = replace(settings, num_trees=TREES_PER_ROUND)
-    with TrainingSet(features.train) as training:
+    with training_set(features.train) as training:
         while len(done) < most_rounds and not _is_stable(done):
             first_tree = len(done) * TREES_PER_ROUND
             spec = ModelSpec(forest.weights, addition, random_forest=True, first_tree=first_tree)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from stargrove.jobs.subsets import LADDER, plan_subsets, write_subset
 from stargrove.jobs.training import TOTAL_SECONDS, run_training
+from stargrove.operators.skew import core_count
 from stargrove.runtime.bounded import local_frame
-from stargrove.settings import DEFAULT, LARGE, Settings
+from stargrove.settings import DEFAULT, LARGE, LEARNER_KEY, SETTING_KEYS, Settings
 from stargrove.sources.reports import read_metrics, write_metrics
 
 logger = logging.getLogger(__name__)
@@ -107,7 +108,7 @@ def run_on_cluster_sizes(
     The session's cores are dealt to the largest number of workers, and a run with fewer workers is
     held to their task slots. The models come out the same every time, so only the times differ.
     """
-    cores, reports = spark.sparkContext.defaultParallelism, []
+    cores, reports = core_count(spark), []
     for size in workers:
         slots = max(round(cores * size / max(workers)), 1)
         folder = f"{output}/runs/workers_{size}"
@@ -123,5 +124,7 @@ def _finished_metrics(
     spark: SparkSession, folder: str, input_path: str, settings: Settings
 ) -> dict[str, str] | None:
     written = read_metrics(spark, folder)
+    keys = ("input", *SETTING_KEYS, LEARNER_KEY)
+    ran_with = {key: written[key] for key in keys if key in written}
     asked_for = {"input": input_path, **settings.by_key()}
-    return written if written.get(TOTAL_SECONDS) and asked_for.items() <= written.items() else None
+    return written if written.get(TOTAL_SECONDS) and ran_with == asked_for else None

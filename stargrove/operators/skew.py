@@ -13,20 +13,25 @@ COPIES_PER_CHUNK = 10_000
 LEAST_NUMBERED_COPIES = 4
 
 
+def core_count(spark: SparkSession) -> int:
+    """The number of tasks that the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
 def task_count(scan: DataFrame) -> int:
     """Enough tasks both for the size of a scan and for the cores of the cluster."""
-    return max(scan.rdd.getNumPartitions(), scan.sparkSession.sparkContext.defaultParallelism)
+    return max(scan.rdd.getNumPartitions(), core_count(scan.sparkSession))
 
 
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into, at least one for every core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)
+    return max(configured, core_count(spark))
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Share a scan of few splits evenly among all cores; a large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    cores = core_count(scan.sparkSession)
     return scan.repartition(cores, key) if task_count(scan) < 2 * cores else scan
 
 
@@ -76,4 +81,5 @@ def with_row_key(scan: DataFrame) -> DataFrame:
         return spread(keyed, "row_key")
     copies = number_copies(keyed.join(repeated, "row_key", "semi"), task_count(scan))
     told_apart = copies.withColumn("row_key", F.xxhash64("row_key", "copy_no")).drop("copy_no")
-    return spread(keyed, "row_key").join(repeated, "row_key", "anti").unionByName(told_apart)
+    others = spread(keyed, "row_key").join(repeated, "row_key", "anti")
+    return others.unionByName(told_apart).select(*keyed.columns)

@@ -31,8 +31,8 @@ from stargrove.runtime.threads import concurrently
 from stargrove.settings import CLASSIFIER, DEFAULT, FOREST, FOREST_CLASSIFIER, REGRESSORS, Settings
 from stargrove.sources.tables import rated_reviews, whole_star_reviews
 from stargrove.trees.learners import fit, fit_forest, forests, standard_specs
-from stargrove.trees.model import ModelSpec
 from stargrove.trees.scoring import with_predictions
+from stargrove.trees.spec import ModelSpec
 
 MOST_YEARS = 1_000
 

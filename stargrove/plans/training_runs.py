@@ -1,6 +1,7 @@
 """The training job and its series, run on the raw lines of a data folder."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,10 +15,10 @@ from stargrove.jobs.series import (
     run_series,
 )
 from stargrove.jobs.subsets import LADDER, plan_subsets, write_subset
-from stargrove.jobs.training import HASHED, VOCABULARY, Variant, run_training
+from stargrove.jobs.training import HASHED, VOCABULARY, Variant, run_training, split_by_position
 from stargrove.runtime.storage import output_folder
 from stargrove.runtime.threads import concurrently
-from stargrove.settings import DEFAULT, LARGE, Settings
+from stargrove.settings import DEFAULT, LARGE, MLLIB, Settings
 from stargrove.sources.review_lines import stage_lines
 from stargrove.sources.tables import read_stop_words, read_table
 
@@ -32,6 +33,15 @@ def train_and_compare(
     return report.select("model", *_SIZES, "trees", "depth", *METRICS)
 
 
+def train_and_compare_mllib(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Train with ``randomSplit`` and MLlib's learners, to reproduce a stock pipeline's numbers."""
+    stock = replace(HASHED, split=split_by_position)
+    report = _train(spark, data_dir, output, replace(settings, learner=MLLIB), stock)
+    return report.select("model", *_SIZES, "trees", "depth", *METRICS)
+
+
 def train_and_compare_vocabulary(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = LARGE
 ) -> DataFrame:

@@ -1,6 +1,7 @@
-"""The Spark session that the command line uses."""
+"""The Spark session and its settings."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,3 +19,19 @@ def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
     """Start or join a session. Master, memory and parallelism are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for a while. Streaming queries started meanwhile keep them for good."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -12,6 +12,10 @@ TREE_CLASSIFIER, FOREST_CLASSIFIER = CLASSIFIERS = ("dt_class", "rf_class")
 
 # What the settings are called on the command line and in metrics files, in argument order.
 SETTING_KEYS = ("numFeatures", "trainFraction", "maxDepth", "numTrees", "seed")
+LEARNER_KEY = "learner"
+
+# Trees are grown either by this library's passes over sparse counts or by MLlib's estimators.
+SPARSE, MLLIB = LEARNERS = ("sparse", "mllib")
 
 # Node numbers double with every level and must fit 32 bits.
 DEEPEST_TREE = 30
@@ -21,23 +25,28 @@ MOST_SLOTS = 2**24
 
 @dataclass(frozen=True)
 class Settings:
-    """Feature width, share of rows that train, depth limit, size of the forest and seed."""
+    """Feature width, share of rows that train, depth limit, size of the forest, seed, learner."""
 
     num_features: int = 2048
     train_fraction: float = 0.8
     max_depth: int = 8
     num_trees: int = 20
     seed: int = 42
+    learner: str = SPARSE
 
     def __post_init__(self) -> None:
-        if self.num_features < 1 or self.num_trees < 1:
-            raise ValueError("numFeatures and numTrees must be at least 1")
+        if not 1 <= self.num_features <= MOST_SLOTS:
+            raise ValueError(f"numFeatures must lie between 1 and {MOST_SLOTS}")
         if not 0 < self.train_fraction < 1:
             raise ValueError("trainFraction must lie strictly between 0 and 1")
         if not 0 <= self.max_depth <= DEEPEST_TREE:
             raise ValueError(f"maxDepth must lie between 0 and {DEEPEST_TREE}")
+        if self.num_trees < 1:
+            raise ValueError("numTrees must be at least 1")
         if not -(2**63) <= self.seed < 2**63:
             raise ValueError("seed must fit 64 bits")
+        if self.learner not in LEARNERS:
+            raise ValueError(f"the learner must be one of {', '.join(LEARNERS)}")
 
     def with_arguments(self, arguments: Sequence[str]) -> "Settings":
         """These settings with the leading ones replaced by command line arguments."""
@@ -51,8 +60,9 @@ class Settings:
         return replace(self, **given)
 
     def by_key(self) -> dict[str, str]:
-        """The settings as a metrics file records them."""
-        return {key: str(value) for key, value in zip(SETTING_KEYS, astuple(self))}
+        """The settings as a metrics file records them. The usual learner goes without saying."""
+        recorded = {key: str(value) for key, value in zip(SETTING_KEYS, astuple(self))}
+        return recorded if self.learner == SPARSE else recorded | {LEARNER_KEY: self.learner}
 
 
 DEFAULT = Settings()

@@ -11,12 +11,13 @@ from stargrove.functions.utc import utc_hour
 from stargrove.operators.joins import many_to_many
 from stargrove.operators.pairs import PAIR_KEYS, SAMPLE_SIZE
 from stargrove.operators.ranking import top_per_group
+from stargrove.runtime.session import session_settings
 from stargrove.runtime.storage import output_folder
 from stargrove.settings import FOREST, REGRESSORS, TREE
 from stargrove.sources.tables import read_table
 from stargrove.sources.versions import VersionedTable
 from stargrove.streaming.backfill import Inbox, backfill
-from stargrove.streaming.sinks import SMALL_STATE, started_with, write_versions
+from stargrove.streaming.sinks import SMALL_STATE, write_versions
 
 # Two predictions pair up if they were made at most one hour apart.
 PAIR_WITHIN_MICROS = 3600 * 10**6
@@ -38,7 +39,7 @@ def start_hourly_metrics(log: DataFrame, output: str) -> list[StreamingQuery]:
         .groupBy("model", utc_hour("scored_at").alias("hour_start"))
         .agg(F.count("*").alias("n_rows"), *metrics())
     )
-    with started_with(log.sparkSession, SMALL_STATE):
+    with session_settings(log.sparkSession, SMALL_STATE):
         return [write_versions(hours, hourly_metrics(log.sparkSession, output), mode="complete")]
 
 

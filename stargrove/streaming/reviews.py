@@ -15,19 +15,14 @@ from stargrove.functions.utc import utc_day
 from stargrove.operators.features import hashed_counts, slot_frequencies, slot_weights
 from stargrove.operators.skew import spread, task_count
 from stargrove.operators.terms import with_terms
+from stargrove.runtime.session import session_settings
 from stargrove.runtime.storage import output_folder
 from stargrove.settings import DEFAULT, FOREST
 from stargrove.sources.review_lines import kept_reviews, parse_lines, rejected_lines
 from stargrove.sources.tables import read_stop_words, read_table
 from stargrove.sources.versions import VersionedTable
 from stargrove.streaming.backfill import Inbox, backfill
-from stargrove.streaming.sinks import (
-    SMALL_STATE,
-    STATE_ON_DISK,
-    append_to_files,
-    started_with,
-    write_versions,
-)
+from stargrove.streaming.sinks import SMALL_STATE, STATE_ON_DISK, append_to_files, write_versions
 from stargrove.trees.model import Forest
 from stargrove.trees.scoring import with_predictions
 from stargrove.trees.store import load_models
@@ -51,7 +46,7 @@ def start_ingest(lines: DataFrame, output: str) -> list[StreamingQuery]:
         .dropDuplicates(["fingerprint"])
         .drop("fingerprint")
     )
-    with started_with(lines.sparkSession, STATE_ON_DISK):
+    with session_settings(lines.sparkSession, STATE_ON_DISK):
         return [
             append_to_files(new_reviews, output, "reviews"),
             append_to_files(rejected_lines(parsed).select("line"), output, "quarantine", "text"),
@@ -65,7 +60,7 @@ def stream_ingest_reviews(
     output = output_folder(spark, output, "stream-ingest")
     lines = read_table(spark, data_dir, "review_lines")
     inbox = Inbox(lines.select("line"), f"{output}/input", "text")
-    with started_with(spark, {"spark.sql.shuffle.partitions": str(task_count(lines))}):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(lines))}):
         backfill(lambda stream: start_ingest(stream, output), inbox)
     return spark.read.schema(INGESTED_SCHEMA).parquet(f"{output}/reviews")
 
@@ -98,7 +93,7 @@ def start_scoring(
             rmse(stars).alias("rmse"),
         )
     )
-    with started_with(spark, SMALL_STATE):
+    with session_settings(spark, SMALL_STATE):
         return [scoring, write_versions(days, daily_scores(spark, output), mode="complete")]
 
 
@@ -124,7 +119,7 @@ def start_idf(
     """Publish new slot weights after every batch. The state is one counter per slot."""
     spark = reviews.sparkSession
     rated = with_terms(reviews.where(F.isnotnull("text") & is_finite("stars")), stop_words)
-    with started_with(spark, SMALL_STATE):
+    with session_settings(spark, SMALL_STATE):
         query = write_versions(
             slot_frequencies(hashed_counts(rated, width)),
             current_weights(spark, output),

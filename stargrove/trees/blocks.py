@@ -12,14 +12,16 @@ import pyarrow as pa
 
 from stargrove.settings import MOST_SLOTS
 
-# A slot, a count and a row number share one 63-bit sort key.
-SLOT_BITS, ROW_BITS = (MOST_SLOTS - 1).bit_length(), 16
-COUNT_BITS = 63 - SLOT_BITS - ROW_BITS
-MOST_COUNT, BLOCK_ROWS = 2**COUNT_BITS - 1, 2**ROW_BITS
+# A slot, a count and a row's number within its block share one 63-bit sort key.
+_SLOT_BITS, _ROW_BITS = (MOST_SLOTS - 1).bit_length(), 16
+_COUNT_BITS = 63 - _SLOT_BITS - _ROW_BITS
+_MOST_COUNT = 2**_COUNT_BITS - 1
+
+BLOCK_ROWS = 2**_ROW_BITS
 
 
 class CountBlock(NamedTuple):
-    """``rows[starts[i]:starts[i + 1]]`` are the rows in ``bins[i]``, a slot with one count."""
+    """``rows[starts[i]:starts[i + 1]]`` are the rows in ``bins[i]``; see :func:`to_bins`."""
 
     size: int
     bins: np.ndarray
@@ -29,23 +31,42 @@ class CountBlock(NamedTuple):
     @classmethod
     def of(cls, vectors: pa.StructArray) -> "CountBlock":
         """Index at most ``BLOCK_ROWS`` sparse vectors."""
-        indices = vectors.field("indices")
-        slots = indices.flatten().to_numpy().astype(np.int64)
-        counts = np.minimum(vectors.field("values").flatten().to_numpy(), MOST_COUNT)
-        rows = np.repeat(np.arange(len(vectors)), indices.value_lengths().to_numpy())
-        keys = np.sort((slots << COUNT_BITS | counts.astype(np.int64)) << ROW_BITS | rows)
-        bins = keys >> ROW_BITS
+        slots, counts = (
+            vectors.field(name).flatten().to_numpy().astype(np.int64)
+            for name in ("indices", "values")
+        )
+        if counts.max(initial=0) > _MOST_COUNT:
+            raise ValueError(f"a review fills one slot more than {_MOST_COUNT:,} times")
+        filled_slots = vectors.field("indices").value_lengths().to_numpy()
+        rows = np.repeat(np.arange(len(vectors)), filled_slots)
+        keys = np.sort(to_bins(slots, counts) << _ROW_BITS | rows)
+        bins = keys >> _ROW_BITS
         starts = run_starts(bins)
         return cls(len(vectors), bins[starts], np.append(starts, len(keys)), keys.astype(np.uint16))
 
     def select(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bins of some slots, the number of rows in each, and those rows bin after bin."""
-        first, end = np.searchsorted(self.bins, [slots << COUNT_BITS, (slots + 1) << COUNT_BITS])
+        first, end = np.searchsorted(self.bins, [to_bins(slots, 0), to_bins(slots + 1, 0)])
         chosen = _ranges(first, end)
         rows = self.rows.take(_ranges(self.starts[first], self.starts[end])).astype(np.intp)
         return self.bins[chosen], self.starts[chosen + 1] - self.starts[chosen], rows
 
 
+def to_bins(slots: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    """A bin is a slot with one count, as an integer that sorts by slot and then by count."""
+    return slots << _COUNT_BITS | counts
+
+
+def slot_of(bins: np.ndarray) -> np.ndarray:
+    """The slots that :func:`to_bins` was given."""
+    return bins >> _COUNT_BITS
+
+
+def count_of(bins: np.ndarray) -> np.ndarray:
+    """The counts that :func:`to_bins` was given."""
+    return bins & _MOST_COUNT
+
+
 def pieces(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
     """The batch in slices that fit a block."""
     return (batch.slice(start, BLOCK_ROWS) for start in range(0, len(batch), BLOCK_ROWS))

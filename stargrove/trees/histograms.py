@@ -5,11 +5,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from stargrove.trees.blocks import COUNT_BITS, MOST_COUNT, CountBlock, run_starts
-from stargrove.trees.model import LEAF, ModelSpec, Tree
+from stargrove.trees.blocks import CountBlock, count_of, run_starts, slot_of, to_bins
+from stargrove.trees.model import LEAF, Tree
+from stargrove.trees.spec import ModelSpec
 
 # Smaller gains are rounding noise in a node whose labels are all equal.
-LEAST_GAIN = 1e-12
+_LEAST_GAIN = 1e-12
 
 
 class TrainingBlock(NamedTuple):
@@ -31,10 +32,11 @@ class Frontier(NamedTuple):
 
 
 class Histogram(NamedTuple):
-    """Summed statistics per frontier node, and per cell that occurs.
+    """Summed statistics: a column of ``totals`` per frontier node, and of ``sums`` per cell.
 
-    A cell is a node, a slot and a non-zero count, packed so that cells sort in that order. Rows
-    without a slot are never visited: they are the node's total less the slot's cells.
+    A cell is a bin within one node, the nodes' slots being numbered on from one node to the next.
+    Only cells that occur are listed. Rows without a slot are never visited for it: they are the
+    node's total less the slot's cells.
     """
 
     totals: np.ndarray
@@ -45,22 +47,21 @@ class Histogram(NamedTuple):
 def histogram(block: TrainingBlock, frontier: Frontier) -> Histogram:
     """Sum up the block's rows that are in the tree's sample and on the frontier."""
     _, spec, tree, node_no = frontier
-    node_at = np.full(len(tree.node_no), -1)
-    node_at[np.searchsorted(tree.node_no, node_no)] = np.arange(len(node_no))
-    node = node_at[tree.leaves(block.counts, spec.weights)]
+    on_frontier = np.full(len(tree.node_no), -1)
+    on_frontier[np.searchsorted(tree.node_no, node_no)] = np.arange(len(node_no))
+    node = on_frontier[tree.leaves(block.counts, spec.weights)]
     times = spec.times_drawn(tree.tree_no, block.row_keys, block.parts) * (node >= 0)
     statistics = spec.statistics(block.labels) * times
 
     bins, sizes, rows = block.counts.select(spec.candidate_slots(tree.tree_no, tree.depth))
-    used = np.flatnonzero((times > 0).take(rows))
-    rows = rows.take(used)
-    place = (node * len(bins)).take(rows) + np.repeat(np.arange(len(bins)), sizes).take(used)
-    places, cell_no = _renumber(place, len(node_no) * len(bins))
-    cell_node, cell_bin = np.divmod(places, max(len(bins), 1))
+    sampled = np.flatnonzero((times > 0).take(rows))
+    rows, bin_no = rows.take(sampled), np.repeat(np.arange(len(bins)), sizes).take(sampled)
+    filled, cell_no = _renumber((node * len(bins)).take(rows) + bin_no, len(node_no) * len(bins))
+    cell_node, cell_bin = np.divmod(filled, max(len(bins), 1))
     return Histogram(
         totals=_sum_by(np.maximum(node, 0), statistics, len(node_no)),
-        cells=(cell_node * len(spec.weights) << COUNT_BITS) + bins[cell_bin],
-        sums=_sum_by(cell_no, [row.take(rows) for row in statistics], len(places)),
+        cells=to_bins(cell_node * len(spec.weights), 0) + bins[cell_bin],
+        sums=_sum_by(cell_no, [statistic.take(rows) for statistic in statistics], len(filled)),
     )
 
 
@@ -70,6 +71,7 @@ def merge(histograms: Sequence[Histogram]) -> Histogram:
         return histograms[0]
     totals, cells, sums = zip(*histograms)
     cells = np.concatenate(cells)
+    # Unlike the sort in ``np.unique``, a stable one profits from the parts being sorted already.
     order = np.argsort(cells, kind="stable")
     is_new = np.diff(cells[order], prepend=-1) != 0
     cell_no = np.empty_like(order)
@@ -79,46 +81,53 @@ def merge(histograms: Sequence[Histogram]) -> Histogram:
 
 
 def best_splits(merged: Histogram, spec: ModelSpec) -> dict[str, np.ndarray]:
-    """For each node, the split that most lowers squared error or weighted Gini impurity.
+    """Each node's ``weight`` and ``value``, and its best split with the values of the two sides.
 
-    Every count that occurs is tried as the least count of the right side. Gains are compared in
-    single precision, so the order of summing cannot decide a tie; the lowest slot and count win.
+    Every count that occurs is tried as the least count of the right side. The gain is the drop in
+    squared error, or in weighted Gini impurity. Gains are compared in single precision, so that the
+    order of summing does not decide a tie; the lowest slot and count win.
     """
-    totals, cells, sums = merged
-    count, node_and_slot = cells & MOST_COUNT, cells >> COUNT_BITS
-    node, slot = np.divmod(node_and_slot, max(len(spec.weights), 1))
-    starts = run_starts(node_and_slot)
-    sizes = np.diff(starts, append=len(cells))
-    count_below = np.roll(count, 1)
-    count_below[starts] = 0
-
-    running = np.cumsum(sums, axis=1)
-    right = np.repeat(running[:, starts + sizes - 1], sizes, axis=1) - running + sums
-    left_weight, left_value = spec.estimate(totals.take(node, axis=1) - right)
-    right_weight, right_value = spec.estimate(right)
-    distance = np.square(left_value - right_value).sum(axis=0)
-    gain = distance * left_weight * right_weight / np.maximum(left_weight + right_weight, 1e-300)
-    gain = gain.astype(np.float32)
-
-    best_gain = np.zeros(totals.shape[1], np.float32)
+    node, slot = np.divmod(slot_of(merged.cells), len(spec.weights))
+    right_sums, greatest_left_count = _right_sides(merged)
+    left_weight, left = spec.estimate(merged.totals.take(node, axis=1) - right_sums)
+    right_weight, right = spec.estimate(right_sums)
+    weight, value = spec.estimate(merged.totals)
+    balance = left_weight * right_weight / np.where(weight > 0, weight, 1.0)[node]
+    gain = (balance * np.square(left - right).sum(axis=0)).astype(np.float32)
+
+    best_gain = np.zeros(len(weight), np.float32)
     np.maximum.at(best_gain, node, gain)
-    winners = np.flatnonzero((gain == best_gain[node]) & (gain > LEAST_GAIN))
+    winners = np.flatnonzero((gain == best_gain[node]) & (gain > _LEAST_GAIN))
     winners = winners[run_starts(node[winners])]
+    threshold = (greatest_left_count[winners] + 0.5) * spec.weights[slot[winners]]
 
-    def per_node(values: np.ndarray, default: float) -> np.ndarray:
-        filled = np.full((len(best_gain), *values.shape[1:]), default, values.dtype)
-        filled[node[winners]] = values
+    def per_node(of_winners: np.ndarray, otherwise: float) -> np.ndarray:
+        filled = np.full((len(weight), *of_winners.shape[1:]), otherwise, of_winners.dtype)
+        filled[node[winners]] = of_winners
         return filled
 
     return {
+        "weight": weight,
+        "value": value.T,
         "gain": best_gain,
         "slot": per_node(slot[winners], LEAF),
-        "threshold": per_node((count_below[winners] + 0.5) * spec.weights[slot[winners]], np.nan),
-        "total": totals.T,
-        "right": per_node(right[:, winners].T, 0.0),
+        "threshold": per_node(threshold, np.nan),
+        "left": per_node(left[:, winners].T, np.nan),
+        "right": per_node(right[:, winners].T, np.nan),
     }
 
 
+def _right_sides(merged: Histogram) -> tuple[np.ndarray, np.ndarray]:
+    """For each cell: the sums over it and its slot's higher counts, and the next lower count."""
+    starts = run_starts(slot_of(merged.cells))
+    sizes = np.diff(starts, append=len(merged.cells))
+    running = np.cumsum(merged.sums, axis=1)
+    after = np.repeat(running[:, starts + sizes - 1], sizes, axis=1) - running
+    next_lower = np.roll(count_of(merged.cells), 1)
+    next_lower[starts] = 0
+    return merged.sums + after, next_lower
+
+
 def _renumber(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """What ``np.unique`` gives with ``return_inverse``, without sorting."""
     occurs = np.zeros(limit, bool)

@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame
 
 from stargrove.operators.classes import fit_class_weights
 from stargrove.operators.features import Features
-from stargrove.settings import CLASSIFIERS, FOREST, FOREST_CLASSIFIER, Settings
+from stargrove.settings import CLASSIFIERS, FOREST, FOREST_CLASSIFIER, MLLIB, SPARSE, Settings
 from stargrove.trees.mllib import fit_with_mllib
-from stargrove.trees.model import Fitted, Forest, ModelSpec
+from stargrove.trees.model import Fitted, Forest
+from stargrove.trees.spec import ModelSpec
 from stargrove.trees.training import fit_sparse
 
-LEARNER_SETTING = "spark.stargrove.learner"
-LEARNERS = {"sparse": fit_sparse, "mllib": fit_with_mllib}
+_FIT_BY_LEARNER = {SPARSE: fit_sparse, MLLIB: fit_with_mllib}
 
 
 def fit(rows: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str, Fitted]:
-    """Train the named models with the learner that the session names, by default the sparse one."""
-    name = rows.sparkSession.conf.get(LEARNER_SETTING, "sparse")
-    if name not in LEARNERS:
-        raise ValueError(f"{LEARNER_SETTING} must be one of {', '.join(LEARNERS)}, not {name!r}")
-    return LEARNERS[name](rows, specs)
+    """Train the named models on the same rows, each with the learner that its settings name."""
+    fitted = {}
+    for learner, fit_all in _FIT_BY_LEARNER.items():
+        if own := {name: spec for name, spec in specs.items() if spec.settings.learner == learner}:
+            fitted |= fit_all(rows, own)
+    return {name: fitted[name] for name in specs}
 
 
 def standard_specs(

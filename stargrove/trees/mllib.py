@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from stargrove.functions.stars import LOWEST, STARS, is_whole_star
 from stargrove.operators.features import with_tfidf
 from stargrove.runtime.storage import output_folder
-from stargrove.trees.model import Fitted, Forest, ModelSpec, Node, Tree
+from stargrove.trees.model import Fitted, Forest, Node, Tree
+from stargrove.trees.spec import ModelSpec
 
 
 def fit_with_mllib(rows: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str, Fitted]:

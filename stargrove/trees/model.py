@@ -1,86 +1,20 @@
-"""What to train, and the trees that come of it."""
+"""Trained trees and forests."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 
-from stargrove.functions.draws import POISSON_CDF
 from stargrove.functions.stars import STARS
-from stargrove.settings import Settings
-from stargrove.trees.blocks import COUNT_BITS, MOST_COUNT, CountBlock
+from stargrove.trees.blocks import CountBlock, count_of, slot_of
 
 # The slot of a node that tests nothing.
 LEAF = -1
 # Models are collected and broadcast, so their size is limited.
 MOST_NODES = 4_000_000
 
-_DRAW_BITS = 12
-_TIMES_DRAWN = np.searchsorted(POISSON_CDF, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS)
-
-
-@dataclass(frozen=True)
-class ModelSpec:
-    """A model to train on the features ``count * weights[slot]``.
-
-    A random forest gives each tree a bootstrap sample of the rows and each split a random choice of
-    slots; otherwise the model is a single tree that sees everything. With ``class_weights`` it
-    classifies whole stars. With ``parts`` it learns only from rows of those parts.
-    """
-
-    weights: np.ndarray
-    settings: Settings
-    random_forest: bool
-    class_weights: Mapping[int, float] | None = None
-    parts: Sequence[int] | None = None
-    first_tree: int = 0
-
-    def tree_numbers(self) -> range:
-        """The trees to grow. A tree's random choices follow from the seed and its number alone."""
-        size = self.settings.num_trees if self.random_forest else 1
-        return range(self.first_tree, self.first_tree + size)
-
-    def slots_per_split(self) -> int:
-        """For a forest, a third of the usable slots, or their square root if it classifies."""
-        usable = int(np.count_nonzero(self.weights))
-        if not self.random_forest:
-            return usable
-        return math.ceil(usable / 3 if self.class_weights is None else math.sqrt(usable))
-
-    def candidate_slots(self, tree_no: int, depth: int) -> np.ndarray:
-        """The slots that one level may split on. Each split on a path thus has a fresh draw."""
-        usable = np.flatnonzero(self.weights)
-        random = self._random(tree_no, depth + 1)
-        return np.sort(random.choice(usable, self.slots_per_split(), replace=False, shuffle=False))
-
-    def times_drawn(self, tree_no: int, row_keys: np.ndarray, parts: np.ndarray) -> np.ndarray:
-        """How often each row is in the tree's sample. Row keys must be hashes."""
-        times = np.ones(len(row_keys), np.int64)
-        if self.random_forest:
-            multiplier = self._random(tree_no, 0).integers(2**64, dtype=np.uint64) | np.uint64(1)
-            times = _TIMES_DRAWN[row_keys * multiplier >> np.uint64(64 - _DRAW_BITS)]
-        return times if self.parts is None else times * np.isin(parts, self.parts)
-
-    def statistics(self, labels: np.ndarray) -> np.ndarray:
-        """What each row adds to a node: one row and its label, or one row of its class."""
-        if self.class_weights is None:
-            return np.stack([np.ones_like(labels), labels])
-        return np.equal.outer(STARS, labels).astype(float)
-
-    def estimate(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weight and the mean label, or the class shares, of each column of statistics."""
-        if self.class_weights is None:
-            weight, totals = sums[0], sums[1:]
-        else:
-            totals = sums * np.array([[self.class_weights.get(star, 0.0)] for star in STARS])
-            weight = totals.sum(axis=0)
-        return weight, totals / np.where(weight > 0, weight, 1.0)
-
-    def _random(self, tree_no: int, stream: int) -> np.random.Generator:
-        return np.random.default_rng([tree_no, stream, self.settings.seed % 2**64])
-
 
 class Node(NamedTuple):
     """Node ``n`` sends a row to ``2n`` if its feature is at most the threshold, else ``2n + 1``."""
@@ -130,7 +64,10 @@ class Tree:
         return Tree(self.tree_no, *(column[kept] for column in columns))
 
     def moves(self, block: CountBlock, weights: np.ndarray) -> Iterator[Move]:
-        """Walk all rows down the tree, giving their positions in its arrays level by level."""
+        """Walk all rows down the tree, giving their positions in its arrays level by level.
+
+        All rows first move as if they lacked their node's slot; the few that hold it are corrected.
+        """
         is_split = self.slot != LEAF
         left = np.searchsorted(self.node_no, 2 * self.node_no)
         if_absent = np.where(is_split, left + ~(self.threshold >= 0), np.arange(len(left)))
@@ -139,9 +76,9 @@ class Tree:
             tested = np.unique(self.slot[is_split & (self.node_no >> depth == 1)])
             bins, sizes, rows = block.select(tested)
             bins = np.repeat(bins, sizes)
-            held = np.flatnonzero(self.slot[before[rows]] == bins >> COUNT_BITS)
+            held = np.flatnonzero(self.slot[before[rows]] == slot_of(bins))
             holders, bins = rows[held], bins[held]
-            feature = (bins & MOST_COUNT) * weights[bins >> COUNT_BITS]
+            feature = count_of(bins) * weights[slot_of(bins)]
             after = if_absent[before]
             after[holders] = left[before[holders]] + ~(feature <= self.threshold[before[holders]])
             yield Move(before, after, holders)

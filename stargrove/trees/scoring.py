@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargrove.trees.blocks import SLOT_BITS, CountBlock, pieces
+from stargrove.trees.blocks import CountBlock, pieces
 from stargrove.trees.model import Forest
 
 # Contributions that differ only by the order of summing must rank as equal.
@@ -43,10 +43,10 @@ def slot_contributions(forest: Forest, size: int, least: float) -> Column:
         for tree in forest.trees:
             for before, after, holders in tree.moves(block, forest.weights):
                 parent, child = before[holders], after[holders]
-                keys.append(holders << SLOT_BITS | tree.slot[parent])
+                keys.append(holders * len(forest.weights) + tree.slot[parent])
                 credits.append(tree.value[child, 0] - tree.value[parent, 0])
         distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
-        row, slot = np.divmod(distinct, 2**SLOT_BITS)
+        row, slot = np.divmod(distinct, len(forest.weights))
         contribution = np.bincount(number, np.concatenate(credits)) / max(len(forest.trees), 1)
 
         ranked = np.lexsort((-np.abs(contribution).round(_RANKED_DECIMALS), row))

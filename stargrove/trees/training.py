@@ -11,6 +11,8 @@ import math
 import time
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,16 +20,20 @@ from pyspark import Accumulator, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stargrove.trees.blocks import BLOCK_ROWS, COUNT_BITS, CountBlock, pieces
-from stargrove.trees.histograms import (
-    Frontier,
-    Histogram,
-    TrainingBlock,
-    best_splits,
-    histogram,
-    merge,
+from stargrove.operators.skew import core_count
+from stargrove.trees.growth import Growth
+from stargrove.trees.histograms import Frontier, Histogram, best_splits, histogram, merge
+from stargrove.trees.model import LEAF, Fitted, Forest
+from stargrove.trees.packing import (
+    BLOCK_SCHEMA,
+    BYTES_PER_ENTRY,
+    HISTOGRAM_SCHEMA,
+    pack_bands,
+    pack_blocks,
+    unpack_bands,
+    unpack_blocks,
 )
-from stargrove.trees.model import LEAF, MOST_NODES, Fitted, Forest, ModelSpec, Node, Tree
+from stargrove.trees.spec import ModelSpec
 
 # A task sums up this many input partitions before anything is shuffled.
 PARTITIONS_PER_TASK = 16
@@ -35,75 +41,64 @@ PARTITIONS_PER_TASK = 16
 CELLS_PER_PASS = 16_000_000
 
 _COUNTS_PER_SLOT = 4
-_SLOTS_PER_FRONTIER = 2**21
-_NODES_PER_FRONTIER = 2**15
-_BLOCK_BYTES = 48 * 2**20
 _UNMERGED_HISTOGRAMS = 8
-
-_BLOCK_TYPES = {
-    "bins": np.int64,
-    "starts": np.int64,
-    "rows": np.uint16,
-    "row_keys": np.uint64,
-    "labels": np.float64,
-    "parts": np.int32,
-}
-_BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
-_HISTOGRAM_SCHEMA = "frontier bigint, band bigint, totals binary, cells binary, sums binary"
 _SPLIT_SCHEMA = (
-    "frontier bigint, node_no bigint, gain float, slot bigint, threshold double, "
-    "total array<double>, right array<double>"
+    "frontier bigint, node_no bigint, weight double, value array<double>, gain float, "
+    "slot bigint, threshold double, left array<double>, right array<double>"
 )
 
 
 def fit_sparse(rows: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str, Fitted]:
-    """Train the named models together; see :class:`TrainingSet` for the columns."""
-    with TrainingSet(rows) as training:
+    """Train the named models together; see :func:`training_set` for the columns."""
+    with training_set(rows) as training:
         return training.fit(specs)
 
 
-class TrainingSet:
-    """Rows with ``row_key``, ``label``, ``counts`` and optionally ``part``, cached for training.
+@contextmanager
+def training_set(rows: DataFrame) -> Iterator["TrainingSet"]:
+    """Cache rows with ``row_key``, ``label``, ``counts`` and optionally ``part`` for training.
 
-    Row keys must be distinct and repeatable. The models then depend on neither the partitioning nor
-    the order of the rows, and a lost block is simply computed again.
+    Bootstrap samples are drawn by row key. The models thus depend on neither the partitioning nor
+    the order of the rows, and the blocks of a lost executor are simply computed again.
     """
-
-    def __init__(self, rows: DataFrame) -> None:
-        self._context = rows.sparkSession.sparkContext
-        partitions = rows.rdd.getNumPartitions()
-        enough = max(self._context.defaultParallelism, partitions // PARTITIONS_PER_TASK)
-        self._tasks = max(min(partitions, enough), 1)
-        part = F.col("part") if "part" in rows.columns else F.lit(0)
-        self._blocks = (
-            rows.select(
-                F.xxhash64("row_key").alias("row_keys"),
-                F.col("label").cast("double").alias("labels"),
-                part.cast("int").alias("parts"),
-                F.unwrap_udt("counts").alias("counts"),
-            )
-            .coalesce(self._tasks)
-            .mapInArrow(_pack_blocks, _BLOCK_SCHEMA)
+    partitions, cores = rows.rdd.getNumPartitions(), core_count(rows.sparkSession)
+    tasks = max(min(partitions, cores), partitions // PARTITIONS_PER_TASK, 1)
+    part = F.col("part") if "part" in rows.columns else F.lit(0)
+    blocks = (
+        rows.select(
+            F.xxhash64("row_key").alias("row_keys"),
+            F.col("label").cast("double").alias("labels"),
+            part.cast("int").alias("parts"),
+            F.unwrap_udt("counts").alias("counts"),
         )
+        .coalesce(tasks)
+        .mapInArrow(pack_blocks, BLOCK_SCHEMA)
+        .persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    )
+    try:
+        (entry_bytes,) = blocks.agg(F.zeroifnull(F.sum(F.length("rows")))).first()
+        yield TrainingSet(blocks, entry_bytes / BYTES_PER_ENTRY / tasks, min(tasks, cores))
+    finally:
+        blocks.unpersist()
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Cached blocks of reviews, the filled slots that a task sees, and the tasks that reduce."""
 
-    def __enter__(self) -> "TrainingSet":
-        self._blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        row_bytes = self._blocks.agg(F.sum(F.length("rows"))).first()[0] or 0
-        self._entries_per_task = row_bytes / np.dtype(_BLOCK_TYPES["rows"]).itemsize / self._tasks
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._blocks.unpersist()
+    blocks: DataFrame
+    entries_per_task: float
+    reducers: int
 
     def fit(self, specs: Mapping[str, ModelSpec]) -> dict[str, Fitted]:
         """Train the models. The time of the shared passes is divided by the work each one took."""
         started = time.monotonic()
-        busy = {model: self._context.accumulator(0.0) for model in specs}
-        growth = _Growth(specs)
-        while frontiers := growth.take_frontiers():
-            for group in self._passes(frontiers):
-                for split in self._find_splits(group, busy):
-                    growth.apply(group[split.frontier], split)
+        busy = {model: self.blocks.sparkSession.sparkContext.accumulator(0.0) for model in specs}
+        growth = Growth(specs)
+        while level := growth.take_frontiers():
+            for frontiers in self._passes(level):
+                for split in self._find_splits(frontiers, busy):
+                    growth.apply(frontiers[split.frontier], split)
         scale = (time.monotonic() - started) / (sum(work.value for work in busy.values()) or 1.0)
         return {model: Fitted(growth.forest(model), busy[model].value * scale) for model in specs}
 
@@ -111,7 +106,7 @@ class TrainingSet:
         """Each row's ``label``, and its ``prediction`` by the trees whose sample left it out."""
 
         def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unpack_blocks(batches):
+            for block in unpack_blocks(batches):
                 total, trees = np.zeros((2, block.counts.size))
                 for tree in forest.trees:
                     left_out = spec.times_drawn(tree.tree_no, block.row_keys, block.parts) == 0
@@ -120,13 +115,14 @@ class TrainingSet:
                 mean = pa.array(total / np.maximum(trees, 1), mask=trees == 0)
                 yield pa.record_batch({"label": block.labels, "prediction": mean})
 
-        return self._blocks.mapInArrow(predict, "label double, prediction double")
+        return self.blocks.mapInArrow(predict, "label double, prediction double")
 
-    def _passes(self, frontiers: Sequence[Frontier]) -> Iterable[list[Frontier]]:
+    def _passes(self, level: Sequence[Frontier]) -> Iterable[list[Frontier]]:
+        """The frontiers in groups whose estimated cells fit a task."""
         passes, cells = defaultdict(list), 0.0
-        for frontier in frontiers:
+        for frontier in level:
             passes[cells // CELLS_PER_PASS].append(frontier)
-            entries_per_slot = self._entries_per_task / max(len(frontier.spec.weights), 1)
+            entries_per_slot = self.entries_per_task / len(frontier.spec.weights)
             cells_per_slot = min(len(frontier.node_no) * _COUNTS_PER_SLOT, entries_per_slot)
             cells += frontier.spec.slots_per_split() * cells_per_slot
         return passes.values()
@@ -134,145 +130,48 @@ class TrainingSet:
     def _find_splits(
         self, frontiers: Sequence[Frontier], busy: Mapping[str, Accumulator]
     ) -> Iterable[Row]:
-        bands = math.ceil(self._tasks / len(frontiers))
+        """One pass over the blocks, giving the best split of every node of the frontiers."""
+        bands = math.ceil(self.reducers / len(frontiers))
 
         def sum_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending = defaultdict(list)
-            for block in _unpack_blocks(batches):
+            for block in unpack_blocks(batches):
                 for number, frontier in enumerate(frontiers):
                     started = time.process_time()
                     _add(pending[number], histogram(block, frontier))
                     busy[frontier.model].add(time.process_time() - started)
             for number in list(pending):
-                yield from _pack_bands(number, frontiers[number], merge(pending.pop(number)), bands)
+                yield from pack_bands(number, frontiers[number], merge(pending.pop(number)), bands)
 
         def choose(
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
-            frontier, pending = frontiers[key[0].as_py()], []
-            for part in _unpack_histograms(batches, len(frontier.node_no)):
+            number, band = (part.as_py() for part in key)
+            frontier, pending = frontiers[number], []
+            for part in unpack_bands(batches, frontier):
                 _add(pending, part)
-            splits = best_splits(merge(pending), frontier.spec)
-            yield pa.record_batch(
-                {"frontier": pa.repeat(key[0], len(frontier.node_no)), "node_no": frontier.node_no}
-                | {name: list(array) if array.ndim > 1 else array for name, array in splits.items()}
-            )
+            columns = {
+                "frontier": np.full(len(frontier.node_no), number),
+                "node_no": frontier.node_no,
+                **best_splits(merge(pending), frontier.spec),
+            }
+            # The first band reports every node, the others only the nodes that they can split.
+            reported = (columns["slot"] != LEAF) | (band == 0)
+            if reported.any():
+                yield pa.record_batch({name: list(c[reported]) for name, c in columns.items()})
 
         candidates = (
-            self._blocks.mapInArrow(sum_labels, _HISTOGRAM_SCHEMA)
-            .repartition(self._tasks, "frontier", "band")
+            self.blocks.mapInArrow(sum_labels, HISTOGRAM_SCHEMA)
+            .repartition(self.reducers, "frontier", "band")
             .groupBy("frontier", "band")
             .applyInArrow(choose, _SPLIT_SCHEMA)
             .collect()
         )
-        candidates.sort(key=lambda split: (split.gain, -split.slot))
-        return {(split.frontier, split.node_no): split for split in candidates}.values()
-
-
-class _Growth:
-    """The nodes found so far, and the leaves that may still split."""
-
-    def __init__(self, specs: Mapping[str, ModelSpec]) -> None:
-        self._specs = specs
-        trees = [(model, no) for model, spec in specs.items() for no in spec.tree_numbers()]
-        self._nodes = {tree: {1: Node(1, [math.nan])} for tree in trees}
-        self._open = {tree: [1] for tree in trees}
-
-    def take_frontiers(self) -> list[Frontier]:
-        if sum(map(len, self._nodes.values())) > MOST_NODES:
-            raise ValueError(f"the models exceed {MOST_NODES:,} nodes; lower maxDepth or numTrees")
-        frontiers = []
-        for (model, tree_no), leaves in sorted(self._open.items()):
-            spec, tree = self._specs[model], Tree.of(tree_no, self._nodes[model, tree_no].values())
-            size = min(_SLOTS_PER_FRONTIER // (spec.slots_per_split() or 1), _NODES_PER_FRONTIER)
-            for node_no in np.array_split(sorted(leaves), math.ceil(len(leaves) / max(size, 1))):
-                frontiers.append(Frontier(model, spec, tree, node_no))
-        self._open = defaultdict(list)
-        return frontiers
-
-    def apply(self, frontier: Frontier, split: Row) -> None:
-        _, node_no, gain, slot, threshold, total, right = split
-        tree = frontier.model, frontier.tree.tree_no
-        sums = np.array([total, np.subtract(total, right), right]).T
-        weights, values = frontier.spec.estimate(sums)
-        if weights[0] == 0:
-            del self._nodes[tree]
-            return
-        own_value, *child_values = values.T.tolist()
-        self._nodes[tree][node_no] = Node(node_no, own_value)
-        max_depth, child_depth = frontier.spec.settings.max_depth, node_no.bit_length()
-        if slot == LEAF or child_depth > max_depth:
-            return
-        self._nodes[tree][node_no] = Node(node_no, own_value, slot, threshold, gain)
-        for child_no, value in enumerate(child_values, 2 * node_no):
-            self._nodes[tree][child_no] = Node(child_no, value)
-            if child_depth < max_depth:
-                self._open[tree].append(child_no)
-
-    def forest(self, model: str) -> Forest:
-        own = {no: nodes for (name, no), nodes in self._nodes.items() if name == model}
-        trees = [Tree.of(tree_no, nodes.values()) for tree_no, nodes in own.items()]
-        return Forest(trees, self._specs[model].weights)
+        best_last = sorted(candidates, key=lambda split: (split.gain, -split.slot))
+        return {(split.frontier, split.node_no): split for split in best_last}.values()
 
 
 def _add(pending: list[Histogram], part: Histogram) -> None:
     pending.append(part)
     if len(pending) > _UNMERGED_HISTOGRAMS:
         pending[:] = [merge(pending)]
-
-
-def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _block_sized(batches):
-        counts = CountBlock.of(batch["counts"])
-        per_row = {name: batch[name].to_numpy() for name in ("row_keys", "labels", "parts")}
-        yield _one_row(bins=counts.bins, starts=counts.starts, rows=counts.rows, **per_row)
-
-
-def _unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[TrainingBlock]:
-    for bins, starts, rows, row_keys, labels, parts in _arrays(batches, _BLOCK_TYPES):
-        yield TrainingBlock(CountBlock(len(labels), bins, starts, rows), row_keys, labels, parts)
-
-
-def _block_sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for piece in (piece for batch in batches for piece in pieces(batch)):
-        too_many = sum(map(len, held)) + len(piece) > BLOCK_ROWS
-        if too_many or sum(batch.nbytes for batch in held) > _BLOCK_BYTES:
-            yield pa.concat_batches(held)
-            held = []
-        held.append(piece)
-    if held:
-        yield pa.concat_batches(held)
-
-
-def _pack_bands(
-    number: int, frontier: Frontier, whole: Histogram, bands: int
-) -> Iterator[pa.RecordBatch]:
-    """Cut a histogram into bands, so that even a single root is reduced by many tasks."""
-    node_slots = len(frontier.node_no) * len(frontier.spec.weights)
-    inner_edges = np.arange(1, bands) * node_slots // bands << COUNT_BITS
-    edges = [0, *np.searchsorted(whole.cells, inner_edges), len(whole.cells)]
-    for band, (first, end) in enumerate(zip(edges, edges[1:])):
-        cells, sums = whole.cells[first:end], whole.sums[:, first:end]
-        yield _one_row(frontier=number, band=band, totals=whole.totals, cells=cells, sums=sums)
-
-
-def _unpack_histograms(batches: Iterator[pa.RecordBatch], nodes: int) -> Iterator[Histogram]:
-    types = {"totals": np.float64, "cells": np.int64, "sums": np.float64}
-    for totals, cells, sums in _arrays(batches, types):
-        totals = totals.reshape(-1, nodes)
-        yield Histogram(totals, cells, sums.reshape(len(totals), len(cells)))
-
-
-def _one_row(**values: np.ndarray | int) -> pa.RecordBatch:
-    """Arrays pass through Spark as binary values, which it copies instead of converting."""
-    cells = {name: v.tobytes() if isinstance(v, np.ndarray) else v for name, v in values.items()}
-    return pa.RecordBatch.from_pylist([cells])
-
-
-def _arrays(
-    batches: Iterator[pa.RecordBatch], types: Mapping[str, type]
-) -> Iterator[list[np.ndarray]]:
-    for batch in batches:
-        for row in range(len(batch)):
-            yield [np.frombuffer(batch[name][row].as_buffer(), t) for name, t in types.items()]
