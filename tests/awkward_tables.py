@@ -128,6 +128,36 @@ def all_tables() -> dict[str, list]:
     }
 
 
+def learnable_reviews(size: int) -> list[dict]:
+    """Reviews of three years whose words follow their stars, among the usual odd rows."""
+    random = Random(3)
+    moods = {1: "awful", 2: "bad", 3: "fine", 4: "good", 5: "superb"}
+
+    def review(number: int) -> dict:
+        stars = _stars(random)
+        words = [moods.get(stars, "odd")] * 3 + [*moods.values(), "soup", "the", "not", ""]
+        text = " ".join(random.choices(words, k=random.randrange(2, 20)))
+        return {
+            "record_no": 3 * number,
+            "review_id": _review_id(random),
+            "stars": stars,
+            "text": random.choice([*TEXTS, None]) if random.random() < 0.1 else text,
+            "posted_at": NEW_YEAR - timedelta(random.choice([0, 366]), 0, random.randrange(2)),
+            "received_at": NEW_YEAR,
+        }
+
+    return [review(number) for number in range(size)]
+
+
+def learnable_lines(size: int) -> list[str]:
+    """Such reviews as JSON Lines."""
+    return list(map(_as_line, learnable_reviews(size)))
+
+
+def _as_line(review: dict) -> str:
+    return json.dumps({key: review[key] for key in ("review_id", "text", "stars")})
+
+
 def _review_id(random: Random) -> str | None:
     unusual = [None, "", "R1", ' a,"b" ', "x\ny\r\nz\\", "#c", "review_id", "é", "🍕", "￿"]
     return random.choice(unusual) if random.random() < 0.1 else f"r{random.randrange(120)}"
@@ -161,10 +191,7 @@ def _reviews(random: Random) -> list[dict]:
 
 
 def _review_lines(random: Random, reviews: list[dict]) -> list[tuple]:
-    resent = [
-        json.dumps({key: review[key] for key in ("review_id", "text", "stars")})
-        for review in random.sample(reviews, 150)
-    ]
+    resent = map(_as_line, random.sample(reviews, 150))
     copies = ['{"review_id": "copy", "text": "good soup", "stars": 5}'] * 120
     lines = [*LINES, *LINES, *resent, *copies]
     numbers = random.sample(range(-(2**61), 2**61), len(lines))

@@ -46,6 +46,17 @@ def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables.all_tables())
 
 
+@pytest.fixture(scope="session")
+def learnable(tmp_path_factory: pytest.TempPathFactory) -> str:
+    lines = [*awkward_tables.LINES, *awkward_tables.learnable_lines(600)]
+    return write_tables(
+        tmp_path_factory.mktemp("learnable"),
+        reviews=awkward_tables.learnable_reviews(900),
+        review_lines=[(5 * number, "a.json", line) for number, line in enumerate(lines)],
+        **awkward_tables.fixed_tables(),
+    )
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **awkward_tables.fixed_tables())

@@ -1,8 +1,11 @@
 """Building small data folders, and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -64,6 +67,25 @@ def write_tables(folder: Path, **rows: Iterable[Mapping | Sequence]) -> str:
     return str(folder)
 
 
+def table_rows(data_dir: str, name: str) -> list[dict]:
+    """All rows of a table in a data folder."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def rated_rows(data_dir: str) -> list[dict]:
+    """The reviews with a text and finite stars."""
+    return [
+        row
+        for row in table_rows(data_dir, "reviews")
+        if None not in (row["text"], row["stars"]) and math.isfinite(row["stars"])
+    ]
+
+
+def stop_words_in(data_dir: str) -> set[str]:
+    """The stop words of a data folder."""
+    return {row["word"] for row in table_rows(data_dir, "stop_words")}
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a data folder."""
     with duckdb.connect() as database:
@@ -90,6 +112,36 @@ def assert_same_rows(found, expected) -> None:
     assert len(found) == len(expected), f"{len(found)} rows instead of {len(expected)}"
 
 
+def assert_fair_share(drawn: int, rows: int, share: float = 0.8) -> None:
+    """The number drawn is no further from its expectation than chance explains."""
+    assert abs(drawn - share * rows) <= 2 * math.sqrt(rows), f"{drawn} of {rows}"
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints, with nothing abridged."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def csv_rows(folder: str | Path, delimiter: str = ",") -> list[dict[str, str]]:
+    """The rows of all part files under a folder, each of which must start with a header."""
+    texts = [StringIO(part.read_bytes().decode(), newline="") for part in part_files(folder)]
+    return [row for text in texts for row in csv.DictReader(text, delimiter=delimiter)]
+
+
+def metrics_in(output: str | Path) -> dict[str, str]:
+    """The ``key=value`` lines of a run, in their order."""
+    return dict(line.split("=", 1) for line in lines_in(f"{output}/metrics"))
+
+
+def write_lines(path: Path, lines: Iterable[str]) -> str:
+    """Write a text file, and any folders above it."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(path)
+
+
 def lines_in(folder: str | Path) -> list[str]:
     """The lines of all part files under a folder, in order of file name."""
     text = b"".join(part.read_bytes() for part in part_files(folder)).decode()
