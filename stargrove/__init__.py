@@ -1,4 +1,4 @@
-"""Predict star ratings from review text on Spark, and judge the predictions."""
+"""Predict star ratings from review text on Spark, and evaluate the predictions."""
 
 import sys
 

@@ -24,6 +24,7 @@ from stargrove.runtime.session import get_session
 from stargrove.settings import LEARNERS, SPARSE
 from stargrove.sources.reports import store_table
 from stargrove.sources.review_lines import read_numbered_lines
+from stargrove.streaming.live import LIVE_JOBS, Arrivals, follow
 
 _SPLITS = {"content": split_by_content, "position": split_by_position}
 
@@ -57,6 +58,11 @@ def _ladder(spark: SparkSession, options: argparse.Namespace) -> None:
     run_ladder(lines, options.output, sizes=options.sizes).show()
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    arrivals = Arrivals(spark, options.input, options.data_dir)
+    follow(options.job, arrivals, options.output, options.once)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     parameters, more = inspect.signature(options.query).parameters, {}
     if "output" in parameters:
@@ -105,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
         command = job(name, purpose, run=run)
         command.add_argument("--sizes", type=_size, nargs="+", default=LADDER, help="in lines")
 
+    _add_streams(commands.add_parser("stream", help="run a streaming job on arriving files"))
     _add_queries(commands.add_parser("query", help="run a named query on a folder of tables"))
     return parser
 
@@ -122,6 +129,15 @@ def _add_training_arguments(command: argparse.ArgumentParser, variant: Variant)
     _add_learner_option(command)
 
 
+def _add_streams(command: argparse.ArgumentParser) -> None:
+    command.add_argument("job", choices=LIVE_JOBS)
+    command.add_argument("input", help="the folder to watch: JSON Lines for ingest, else Parquet")
+    command.add_argument("output", help="the folder for the results and the checkpoints")
+    command.add_argument("--data-dir", default=".", help="where stop words and saved models lie")
+    command.add_argument("--once", action="store_true", help="stop after the files that are there")
+    command.set_defaults(run=_stream)
+
+
 def _add_queries(named: argparse.ArgumentParser) -> None:
     queries = named.add_subparsers(metavar="name", required=True)
     for name, query in all_queries().items():

@@ -157,7 +157,9 @@ def run_training(
         time.monotonic() - started,
     )
     _write_results(scored, report, output)
-    logger.info("finished %s: %s", output, report.by_key())
+    for model, own in report.scores.items():
+        known = (f"{name}={value:.4f}" for name, value in own.items() if value is not None)
+        logger.info("%s on %d test rows: %s", model, report.test, " ".join(known))
     return report
 
 

@@ -66,6 +66,8 @@ def approx_frequent_terms(
             F.count("*").alias("occurrences"),
             F.expr(f"approx_top_k_accumulate(term, {counters})").alias("sketch"),
         )
+        # Combining fails without any sketch, and a group, even a constant one, is never empty.
+        .groupBy(F.lit(True))
         .agg(
             F.sum("occurrences").alias("total_occurrences"),
             F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),

@@ -3,13 +3,16 @@
 from collections.abc import Callable, Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stargrove.functions.draws import random_group
+from stargrove.operators.skew import spread
 from stargrove.runtime.storage import exists, is_complete, make_folder, mark_complete, move
 from stargrove.settings import DEFAULT
 from stargrove.sources.reports import replacing
+from stargrove.sources.tables import read_table
+from stargrove.streaming.sinks import catch_up, running
 
 DELIVERIES = 3
 DELIVERIES_PER_START = 2
@@ -40,6 +43,13 @@ class Inbox:
             move(self._spark, files, f"{self._arrived}/{number}")
 
 
+def review_inbox(spark: SparkSession, data_dir: str, output: str) -> Inbox:
+    """The archive as arriving files, with the columns that the streaming jobs read."""
+    reviews = spread(read_table(spark, data_dir, "reviews"), "record_no")
+    needed = reviews.select("record_no", "review_id", "stars", "text", "received_at")
+    return Inbox(needed, f"{output}/input")
+
+
 def backfill(start: Callable[..., Sequence[StreamingQuery]], *inboxes: Inbox) -> None:
     """Run ``start(*streams)`` until all deliveries are through, each as a batch of its own.
 
@@ -47,13 +57,8 @@ def backfill(start: Callable[..., Sequence[StreamingQuery]], *inboxes: Inbox) ->
     scheduled job would be.
     """
     for numbers in batched(range(DELIVERIES), DELIVERIES_PER_START):
-        queries = start(*(inbox.stream() for inbox in inboxes))
-        try:
+        with running(start(*(inbox.stream() for inbox in inboxes))) as queries:
             for number in numbers:
                 for inbox in inboxes:
                     inbox.deliver(number)
-                for query in queries:
-                    query.processAllAvailable()
-        finally:
-            for query in queries:
-                query.stop()
+                catch_up(queries)

@@ -23,8 +23,7 @@ from stargrove.runtime.storage import output_folder
 from stargrove.settings import DEFAULT, FOREST, Settings
 from stargrove.sources.tables import read_stop_words
 from stargrove.sources.versions import VersionedTable, Versions
-from stargrove.streaming.backfill import backfill
-from stargrove.streaming.reviews import review_inbox
+from stargrove.streaming.backfill import backfill, review_inbox
 from stargrove.streaming.sinks import write_versions
 from stargrove.trees.learners import fit_forest
 from stargrove.trees.model import Forest

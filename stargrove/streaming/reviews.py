@@ -13,7 +13,7 @@ from stargrove.functions.numbers import finite_or_null, is_finite
 from stargrove.functions.text import fingerprint
 from stargrove.functions.utc import utc_day
 from stargrove.operators.features import hashed_counts, slot_frequencies, slot_weights
-from stargrove.operators.skew import spread, task_count
+from stargrove.operators.skew import task_count
 from stargrove.operators.terms import with_terms
 from stargrove.runtime.session import session_settings
 from stargrove.runtime.storage import output_folder
@@ -21,7 +21,7 @@ from stargrove.settings import DEFAULT, FOREST
 from stargrove.sources.review_lines import kept_reviews, parse_lines, rejected_lines
 from stargrove.sources.tables import read_stop_words, read_table
 from stargrove.sources.versions import VersionedTable
-from stargrove.streaming.backfill import Inbox, backfill
+from stargrove.streaming.backfill import Inbox, backfill, review_inbox
 from stargrove.streaming.sinks import SMALL_STATE, STATE_ON_DISK, append_to_files, write_versions
 from stargrove.trees.model import Forest
 from stargrove.trees.scoring import with_predictions
@@ -141,13 +141,6 @@ def stream_slot_idf(
     return weights.latest() if weights.count() else slot_weights(weights.log().drop("idf"), width)
 
 
-def review_inbox(spark: SparkSession, data_dir: str, output: str) -> Inbox:
-    """The archive as arriving files, with the columns that the streaming jobs read."""
-    reviews = spread(read_table(spark, data_dir, "reviews"), "record_no")
-    needed = reviews.select("record_no", "review_id", "stars", "text", "received_at")
-    return Inbox(needed, f"{output}/input")
-
-
 def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     # Streaming deduplication shuffles every row, so a much repeated line would swamp one task.
     for batch in batches:

@@ -1,6 +1,7 @@
 """Sinks that are safe to restart. Checkpoints lie in ``<output>/checkpoints``."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -46,6 +47,22 @@ def write_versions(
     return _writer(rows, output, name).outputMode(mode).foreachBatch(write).start()
 
 
+@contextmanager
+def running(queries: Sequence[StreamingQuery]) -> Iterator[Sequence[StreamingQuery]]:
+    """Stop all queries of a job on the way out, also when one of them has failed."""
+    try:
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def catch_up(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until everything that has arrived is through. A query may feed the one after it."""
+    for query in queries:
+        query.processAllAvailable()
+
+
 def _writer(rows: DataFrame, output: str, name: str) -> DataStreamWriter:
     interval = rows.sparkSession.conf.get(TRIGGER_SETTING, "0 seconds")
     writer = rows.writeStream.trigger(processingTime=interval)

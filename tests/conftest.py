@@ -11,6 +11,10 @@ from stargrove.runtime.session import get_session
 from tests import awkward_tables
 from tests.helpers import write_tables
 
+TURKISH_LOCALE = "-Duser.language=tr -Duser.country=TR"
+# Many short queries gain nothing from the JVM's optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -22,7 +26,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-Duser.language=tr -Duser.country=TR",
+            "spark.driver.extraJavaOptions": f"{TURKISH_LOCALE} {QUICK_COMPILER}",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -1,4 +1,4 @@
-"""Every query whose result SQL can state gives exactly that result."""
+"""Every query whose result SQL can state gives exactly that result; the others run on no rows."""
 
 import importlib
 import importlib.util
@@ -36,3 +36,9 @@ def test_query_matches_its_sql(spark, request, data, name):
     assert [*map(plain_type, found.schema.types)] == [*map(plain_type, expected.schema.types)]
     assert expected.num_rows or data == "empty"
     assert_same_rows(found, expected)
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if name not in STATED])
+def test_query_without_sql_copes_with_empty_tables(spark, empty, name):
+    for row in all_queries()[name](spark, empty).collect():
+        assert row.reviews == 0

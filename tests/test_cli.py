@@ -1,5 +1,6 @@
 """The command line."""
 
+import shutil
 from unittest.mock import Mock
 
 import pytest
@@ -8,7 +9,7 @@ from stargrove import cli
 from stargrove.catalog import all_queries
 from stargrove.settings import MLLIB, Settings
 from tests.awkward_tables import learnable_lines
-from tests.helpers import lines_in, metrics_in, write_lines
+from tests.helpers import lines_in, metrics_in, rows_of, write_lines
 
 
 @pytest.fixture
@@ -73,6 +74,35 @@ def test_a_named_query_stores_its_result_beside_its_files(run, spark, tiny, outp
     assert len(lines_in(f"{output}/metrics")) == 5 * spark.read.parquet(f"{output}/result").count()
 
 
+@pytest.mark.parametrize(
+    "job, table, result",
+    [
+        ("score", "reviews", "daily/v0"),
+        ("idf", "reviews", "weights/v0"),
+        ("retrain", "reviews", "decisions/v0"),
+        ("hourly-metrics", "predictions", "hourly_metrics/v0"),
+        ("worst-errors", "predictions", "worst_errors/v0"),
+        ("pairs", "predictions", "pairs/v0"),
+    ],
+)
+def test_a_streaming_job_takes_in_the_files_that_have_arrived(
+    run, spark, tiny, tmp_path_factory, output, job, table, result
+):
+    inbox = tmp_path_factory.mktemp("inbox")
+    shutil.copy(f"{tiny}/{table}.parquet", inbox)
+    run("stream", job, inbox, output, "--data-dir", tiny, "--once")
+    assert not spark.read.parquet(f"{output}/{result}").isEmpty()
+
+
+def test_a_scheduled_ingest_goes_on_where_it_stopped(run, spark, tmp_path, output):
+    # These reviews are made up.
+    first, second = (f'{{"text": "soup", "stars": {stars}}}' for stars in (1, 2))
+    for name, lines in (("monday", [first]), ("tuesday", [first, second])):
+        write_lines(tmp_path / "inbox" / name, lines)
+        run("stream", "ingest", tmp_path / "inbox", output, "--once")
+    assert rows_of(spark.read.parquet(f"{output}/reviews").select("label")) == [(1.0,), (2.0,)]
+
+
 def test_the_help_lists_every_query(capsys):
     with pytest.raises(SystemExit):
         cli.main(["query", "--help"])
