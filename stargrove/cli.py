@@ -23,7 +23,7 @@ from stargrove.jobs.training import (
 from stargrove.runtime.session import get_session
 from stargrove.settings import LEARNERS, SPARSE
 from stargrove.sources.reports import store_table
-from stargrove.sources.review_lines import read_numbered_lines
+from stargrove.sources.review_lines import read_first_lines
 from stargrove.streaming.live import LIVE_JOBS, Arrivals, follow
 
 _SPLITS = {"content": split_by_content, "position": split_by_position}
@@ -48,13 +48,13 @@ def _series(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _subsets(spark: SparkSession, options: argparse.Namespace) -> None:
-    lines = read_numbered_lines(spark, options.input)
+    lines = read_first_lines(spark, options.input, max(options.sizes))
     for subset in plan_subsets(lines, options.sizes):
         print(write_subset(lines, subset, options.output))
 
 
 def _ladder(spark: SparkSession, options: argparse.Namespace) -> None:
-    lines = read_numbered_lines(spark, options.input)
+    lines = read_first_lines(spark, options.input, max(options.sizes))
     run_ladder(lines, options.output, sizes=options.sizes).show()
 
 

@@ -79,7 +79,8 @@ def with_row_key(scan: DataFrame) -> DataFrame:
     repeated = hot_keys(keyed, ["row_key"], LEAST_NUMBERED_COPIES)
     if repeated.isEmpty():
         return spread(keyed, "row_key")
-    copies = number_copies(keyed.join(repeated, "row_key", "semi"), task_count(scan))
+    (chunks,) = repeated.agg(F.ceil(F.sum("key_rows") / COPIES_PER_CHUNK)).first()
+    copies = number_copies(keyed.join(repeated, "row_key", "semi"), min(chunks, task_count(scan)))
     told_apart = copies.withColumn("row_key", F.xxhash64("row_key", "copy_no")).drop("copy_no")
     others = spread(keyed, "row_key").join(repeated, "row_key", "anti")
     return others.unionByName(told_apart).select(*keyed.columns)

@@ -4,6 +4,9 @@ Files are read as text and parsed against a declared schema. That needs no infer
 keeps the exact line at hand for the quarantine.
 """
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +29,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).toDF("line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Files as a ``review_lines`` table, ordered by file name and then by place in the file."""
+def read_first_lines(spark: SparkSession, path: str, size: int) -> DataFrame:
+    """A ``review_lines`` table of the first files, enough for more than ``size`` lines or all.
+
+    The lines are numbered by file name and then by place in the file.
+    """
     lines = materialize(
-        spark.read.text(path).select(
+        spark.read.text(_first_files(spark, path, size) or path).select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split_start"),
             (F.monotonically_increasing_id() % _ROWS_PER_SPLIT).alias("position"),
@@ -92,3 +98,12 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 def write_quarantine(parsed: DataFrame, output: str) -> None:
     """Set the rejected lines aside as text in ``<output>/quarantine``, a folder for each reason."""
     replacing(rejected_lines(parsed), by=["outcome"]).text(f"{output}/quarantine")
+
+
+def _first_files(spark: SparkSession, path: str, size: int) -> list[str]:
+    # Spark lists files as URIs but takes paths as glob patterns.
+    listed = sorted(spark.read.text(path).inputFiles())
+    files, taken = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri)) for uri in listed], 1
+    while taken < len(files) and spark.read.text(files[:taken]).count() <= size:
+        taken *= 2
+    return files[:taken]

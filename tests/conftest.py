@@ -23,6 +23,7 @@ def spark() -> Iterator[SparkSession]:
         "stargrove tests",
         {
             "spark.master": "local[*]",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.driver.memory": "6g",

@@ -20,7 +20,7 @@ from stargrove.plans.training_runs import (
 from stargrove.runtime.session import session_settings
 from stargrove.settings import MLLIB, REGRESSORS, Settings
 from stargrove.sources.reports import write_metrics
-from stargrove.sources.review_lines import read_numbered_lines
+from stargrove.sources.review_lines import read_first_lines
 from tests.helpers import lines_in, metrics_in, part_files, rows_of, table_rows, write_lines
 
 STUMPS = Settings(num_features=64, max_depth=1, num_trees=2)
@@ -70,8 +70,9 @@ def test_a_missing_source_is_an_error(spark, tmp_path, output):
         subset_ladder(spark, str(tmp_path), output)
 
 
-def test_lines_are_numbered_by_file_and_place_however_the_files_are_split(spark, tmp_path):
-    files = {name: [f"{name} {no}" for no in range(size)] for name, size in (("a", 9), ("b", 900))}
+def test_only_the_first_files_are_numbered_and_in_order_however_they_are_split(spark, tmp_path):
+    sizes = {"a [1] 100%": 9, "b": 900, "c": 5}
+    files = {name: [f"{name} {no}" for no in range(size)] for name, size in sizes.items()}
     for name, lines in files.items():
         write_lines(tmp_path / name, lines)
     small_splits = {
@@ -80,8 +81,8 @@ def test_lines_are_numbered_by_file_and_place_however_the_files_are_split(spark,
     }
 
     with session_settings(spark, small_splits):
-        numbered = rows_of(read_numbered_lines(spark, str(tmp_path)))
-    assert [line for _, _, line in numbered] == files["a"] + files["b"]
+        numbered = rows_of(read_first_lines(spark, str(tmp_path), 100))
+    assert [line for _, _, line in numbered] == files["a [1] 100%"] + files["b"]
 
 
 def test_the_ladder_stops_at_the_first_size_that_takes_all_lines(spark, learnable, output):
