@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stargrove.plans import (
+    calibration,
     comparison,
     error_analysis,
     estimates,
@@ -13,6 +14,7 @@ from stargrove.plans import (
     experiments,
     features,
     ingest,
+    model_checks,
     models,
     runs,
     saved_models,
@@ -32,7 +34,9 @@ _MODULES = (
     models,
     experiments,
     saved_models,
+    model_checks,
     evaluation,
+    calibration,
     comparison,
     error_analysis,
     estimates,

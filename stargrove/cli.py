@@ -119,7 +119,9 @@ def _parser() -> argparse.ArgumentParser:
 def _add_training_arguments(command: argparse.ArgumentParser, variant: Variant) -> None:
     settings = " ".join(f"[{key}={value}]" for key, value in variant.defaults.by_key().items())
     command.usage = f"%(prog)s input output {settings} [options]"
-    command.add_argument("settings", nargs="*", action=_ReadSettings, help=argparse.SUPPRESS)
+    command.add_argument(
+        "settings", nargs="*", default=[], action=_ReadSettings, help=argparse.SUPPRESS
+    )
     command.add_argument(
         "--split",
         choices=_SPLITS,

@@ -15,10 +15,15 @@ def is_whole_star(value: Column | str) -> Column:
     return as_column(value).isin(*STARS)
 
 
+def clamped(prediction: Column | str) -> Column:
+    """The nearest value on the scale. Only for finite values: null and NaN give five stars."""
+    return F.greatest(F.least(prediction, F.lit(HIGHEST)), F.lit(LOWEST))
+
+
 def rounded_stars(prediction: Column | str) -> Column:
     """The prediction rounded half up and clamped to the scale; null unless it is finite."""
-    clamped = F.greatest(F.least(prediction, F.lit(HIGHEST)), F.lit(LOWEST))
-    return F.when(F.abs(prediction) < float("inf"), F.floor(clamped + 0.5).cast("double"))
+    rounded = F.floor(clamped(prediction) + 0.5).cast("double")
+    return F.when(F.abs(prediction) < float("inf"), rounded)
 
 
 def star_bucket(stars: Column | str) -> Column:

@@ -18,9 +18,8 @@ from stargrove.functions.stars import (
     star_bucket,
 )
 from stargrove.jobs.merges import merge_predictions, prediction_store
-from stargrove.operators.ranking import with_rows_below
 from stargrove.runtime.storage import materialize, output_folder
-from stargrove.settings import CLASSIFIERS, DEFAULT, REGRESSORS
+from stargrove.settings import CLASSIFIERS, DEFAULT
 from stargrove.sources.reports import METRICS_FOLDER, read_predictions, replacing, write_predictions
 from stargrove.sources.tables import read_table, usable_predictions
 
@@ -108,29 +107,6 @@ def bucket_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean predicted and actual stars by exact decile of the prediction; ties share a decile."""
-    values = (
-        usable_predictions(spark, data_dir)
-        .where(F.col("model").isin(*REGRESSORS))
-        .groupBy(*RUN_AND_MODEL, "prediction")
-        .agg(F.count("*").alias("rows"), F.sum("actual").alias("actual_sum"))
-    )
-    decile = F.expr("1 + 10 * rows_below DIV group_rows").cast("int")
-    n_rows = F.sum("rows")
-    return (
-        with_rows_below(values, RUN_AND_MODEL, "prediction", "rows")
-        .groupBy(*RUN_AND_MODEL, decile.alias("decile"))
-        .agg(
-            n_rows.alias("n_rows"),
-            F.min("prediction").alias("min_prediction"),
-            F.max("prediction").alias("max_prediction"),
-            (F.sum(F.col("prediction") * F.col("rows")) / n_rows).alias("mean_prediction"),
-            (F.sum("actual_sum") / n_rows).alias("mean_actual"),
-        )
-    )
-
-
 def export_predictions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the predictions as CSV, a folder per run and model, and give what reads back."""
     output = output_folder(spark, output, "export")

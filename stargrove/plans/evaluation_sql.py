@@ -49,16 +49,6 @@ FROM (SELECT run_id, model, {bucket("actual")} AS truth, {bucket(rounded("predic
 GROUP BY run_id, model, bucket
 """
 
-PREDICTION_CALIBRATION = f"""
-SELECT run_id, model, decile, count(*) AS n_rows,
-       min(prediction) AS min_prediction, max(prediction) AS max_prediction,
-       avg(prediction) AS mean_prediction, avg(actual) AS mean_actual
-FROM (SELECT *, (1 + 10 * (rank() OVER (PARTITION BY run_id, model ORDER BY prediction) - 1)
-                     // count(*) OVER (PARTITION BY run_id, model))::INT AS decile
-      FROM {USABLE} WHERE model IN ('dt', 'rf'))
-GROUP BY run_id, model, decile
-"""
-
 EXPORT_PREDICTIONS = f"""
 SELECT run_id, model, review_id, actual, prediction, {rounded("prediction")} AS prediction_rounded
 FROM {USABLE}

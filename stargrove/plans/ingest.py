@@ -7,7 +7,7 @@ from stargrove.functions.json_objects import FIELD_TYPE, field_types
 from stargrove.functions.stars import is_whole_star
 from stargrove.functions.text import fingerprint, word_count
 from stargrove.jobs.merges import fill_review_store, merge_delivery, review_store
-from stargrove.operators.skew import spread
+from stargrove.plans.inputs import delivered_lines
 from stargrove.runtime.storage import materialize, output_folder
 from stargrove.sources.reports import store_table
 from stargrove.sources.review_lines import (
@@ -33,7 +33,7 @@ def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every delivered line: per file, how many are kept and why the others are not."""
     file_lines = F.sum("n_lines").over(Window.partitionBy("file_name"))
     return (
-        parse_lines(_delivery(spark, data_dir))
+        parse_lines(delivered_lines(spark, data_dir))
         .groupBy("file_name", "outcome")
         .agg(*_line_counts())
         .withColumn("share", F.col("n_lines") / file_lines)
@@ -46,7 +46,7 @@ def infer_review_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     # Every object also yields one nameless field, so that the same pass counts the objects.
     fields = F.array_append(field_types("line"), F.lit(None).cast(FIELD_TYPE))
     counts = materialize(
-        _delivery(spark, data_dir)
+        delivered_lines(spark, data_dir)
         .select("line_no", F.inline(fields))
         .groupBy("field_name", "json_type")
         .agg(*_line_counts())
@@ -65,7 +65,7 @@ def merge_review_delivery(
     store = review_store(spark, output)
     if not store.count():
         fill_review_store(store, rated_reviews(spark, data_dir))
-    merge_delivery(store, _delivery(spark, data_dir), output)
+    merge_delivery(store, delivered_lines(spark, data_dir), output)
     return store.latest()
 
 
@@ -113,9 +113,5 @@ def rating_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "review_lines"), "line_no")
-
-
 def _line_counts() -> list[Column]:
     return [F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no")]

@@ -35,6 +35,12 @@ parsed AS (
     FROM review_lines LEFT JOIN records USING (line_no)
 )"""
 
+# The usable lines, under the column names of the archive.
+DELIVERED_REVIEWS = f"""(
+WITH {_PARSED}
+SELECT line_no AS record_no, file_name, text, label AS stars FROM parsed WHERE outcome = 'kept'
+)"""
+
 INGEST_REVIEW_LINES = f"""
 WITH {_PARSED}
 SELECT review_id, text, label FROM parsed WHERE outcome = 'kept'

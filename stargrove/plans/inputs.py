@@ -1,11 +1,13 @@
-"""The first step that all queries on review text share."""
+"""The first steps that the queries on review text share."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stargrove.functions.text import sparing_negations
+from stargrove.operators.features import hashed_counts
 from stargrove.operators.skew import spread
 from stargrove.operators.terms import with_terms
-from stargrove.sources.tables import read_stop_words
+from stargrove.sources.tables import read_stop_words, read_table
+from stargrove.trees.model import Forest
 
 
 def tokenized(reviews: DataFrame, data_dir: str, keep_negations: bool = False) -> DataFrame:
@@ -14,3 +16,14 @@ def tokenized(reviews: DataFrame, data_dir: str, keep_negations: bool = False) -
     if keep_negations:
         stop_words = sparing_negations(stop_words)
     return with_terms(spread(reviews, "record_no"), stop_words)
+
+
+def counted_for(model: Forest, reviews: DataFrame, data_dir: str) -> DataFrame:
+    """The reviews with the ``counts`` that a saved model reads, and their stars as ``label``."""
+    counted = hashed_counts(tokenized(reviews, data_dir), len(model.weights))
+    return counted.withColumnRenamed("stars", "label")
+
+
+def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines of the delivery, shared out for parsing."""
+    return spread(read_table(spark, data_dir, "review_lines"), "line_no")

@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 from stargrove.operators.features import hashed_counts, with_slot
 from stargrove.operators.pairs import with_rounded_pair
 from stargrove.operators.terms import each_occurrence
-from stargrove.plans.inputs import tokenized
+from stargrove.plans.inputs import counted_for, tokenized
 from stargrove.runtime.bounded import local_frame
 from stargrove.runtime.storage import output_folder
 from stargrove.settings import DEFAULT, FOREST, REGRESSORS
 from stargrove.sources.reports import store_table
 from stargrove.sources.tables import rated_reviews, read_table, table_path, written_reviews
 from stargrove.sources.versions import Versions
-from stargrove.trees.model import Forest
 from stargrove.trees.scoring import (
     errors_by_size,
     leaf_totals,
@@ -32,7 +31,7 @@ def score_with_saved_models(
 ) -> DataFrame:
     """Predict every review's stars with the saved tree and forest, and store the scores."""
     models = load_models(spark, data_dir)
-    counted = _counted(written_reviews(spark, data_dir), data_dir, models[FOREST])
+    counted = counted_for(models[FOREST], written_reviews(spark, data_dir), data_dir)
     columns = {f"pred_{model}": models[model] for model in REGRESSORS}
     scores = with_rounded_pair(with_predictions(counted.select("record_no", "counts"), columns))
     return store_table(scores, output_folder(spark, output, "scores"), "scores")
@@ -43,7 +42,7 @@ def forest_size_depth_curve(
 ) -> DataFrame:
     """The saved forest's error with fewer trees and less depth, from one walk through it."""
     forest = load_models(spark, data_dir)[FOREST]
-    counted = _counted(rated_reviews(spark, data_dir), data_dir, forest)
+    counted = counted_for(forest, rated_reviews(spark, data_dir), data_dir)
     shapes = product(range(1, len(forest.trees) + 1), range(max_depth + 1))
     return (
         local_frame(spark, shapes, "num_trees int, max_depth int")
@@ -63,7 +62,7 @@ def refresh_saved_model_nodes(
 ) -> DataFrame:
     """Re-estimate every node's value from current reviews and save that as a new model version."""
     models = load_models(spark, data_dir)
-    counted = _counted(rated_reviews(spark, data_dir), data_dir, models[FOREST])
+    counted = counted_for(models[FOREST], rated_reviews(spark, data_dir), data_dir)
     node = ["model", "tree_no", "node_no"]
     # Rows are counted at their leaves. Halving a leaf's number gives the nodes on its path.
     steps = F.sequence(F.lit(0), F.length(F.bin("node_no")) - 1)
@@ -117,8 +116,3 @@ def explain_forest_predictions(spark: SparkSession, data_dir: str, size: int = 3
         .agg(F.mode("term", deterministic=True).alias("term"))
         .select("record_no", "place", "slot", "term", "contribution")
     )
-
-
-def _counted(reviews: DataFrame, data_dir: str, model: Forest) -> DataFrame:
-    counted = hashed_counts(tokenized(reviews, data_dir), len(model.weights))
-    return counted.withColumnRenamed("stars", "label")

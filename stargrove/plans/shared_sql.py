@@ -6,12 +6,10 @@ to the hash function, so that agreement between the two means something.
 
 WRITTEN = "(SELECT * FROM reviews WHERE text IS NOT NULL)"
 WHOLE_STARS = f"(SELECT * FROM {WRITTEN} WHERE stars IN (1, 2, 3, 4, 5))"
-RATED = f"""(
-    SELECT *,
-           if(('0x' || md5('42:' || coalesce(review_id, ''))[1:8])::BIGINT % 1000 < 800,
-              'train', 'test') AS side
-    FROM {WRITTEN} WHERE isfinite(stars)
-)"""
+SIDE_BY_ID = """
+    if(('0x' || md5('42:' || coalesce(review_id, ''))[1:8])::BIGINT % 1000 < 800, 'train', 'test')
+"""
+RATED = f"(SELECT *, {SIDE_BY_ID} AS side FROM {WRITTEN} WHERE isfinite(stars))"
 USABLE = "(SELECT * FROM predictions WHERE isfinite(actual) AND isfinite(prediction))"
 IS_NEGATION = "(word IN ('no', 'nor', 'not', 'cannot') OR word LIKE '%n''t')"
 WORD_COUNT = r"len(regexp_extract_all(text, '[^\x09-\x0D ]+'))"

@@ -42,6 +42,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders; none if it does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in the folder has been written."""
     file_system, marker = _locate(spark, f"{folder}/{COMPLETE_MARKER}")

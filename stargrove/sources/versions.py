@@ -5,7 +5,7 @@ the previous version readable. A streaming sink uses the batch number as the ver
 a replayed batch harmless. One writer at a time is assumed.
 """
 
-from bisect import bisect_left
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from stargrove.runtime.bounded import local_frame
-from stargrove.runtime.storage import is_complete, mark_complete
+from stargrove.runtime.storage import is_complete, mark_complete, names_in
 
 
 class Versions:
@@ -32,11 +32,10 @@ class Versions:
         return is_complete(self.spark, self.path(version))
 
     def count(self) -> int:
-        """The number of complete versions, found by bisection rather than by listing them."""
-        beyond = 1
-        while self.has(beyond - 1):
-            beyond *= 2
-        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda v: not self.has(v))
+        """How many versions have been completed, including old ones that were since removed."""
+        names = names_in(self.spark, self.folder)
+        present = sorted(int(name[1:]) for name in names if re.fullmatch(r"v[0-9]+", name))
+        return next(filter(self.has, reversed(present)), -1) + 1
 
     @contextmanager
     def writing(self, version: int | None = None) -> Iterator[str]:

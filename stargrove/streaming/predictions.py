@@ -138,7 +138,11 @@ def stream_pair_predictions(
 
 
 def _pairs_with_a_new_row(new: DataFrame, old: DataFrame) -> DataFrame:
-    """Age and period are join keys, so rows that are both old or far apart never meet."""
+    """Age and period are join keys, so rows that are both old or far apart never meet.
+
+    A forest row offers its own two-hour period and age. A tree row asks for the two periods within
+    its reach, and in each for the new forest rows and, if it is new itself, also for the old ones.
+    """
     rows = new.withColumn("is_new", F.lit(True)).union(old.withColumn("is_new", F.lit(False)))
     micros, period = F.col("micros"), 2 * PAIR_WITHIN_MICROS
     first_period = F.floor((micros - PAIR_WITHIN_MICROS) / period)

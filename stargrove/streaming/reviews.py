@@ -13,7 +13,7 @@ from stargrove.functions.numbers import finite_or_null, is_finite
 from stargrove.functions.text import fingerprint
 from stargrove.functions.utc import utc_day
 from stargrove.operators.features import hashed_counts, slot_frequencies, slot_weights
-from stargrove.operators.skew import task_count
+from stargrove.operators.skew import shuffle_width, task_count
 from stargrove.operators.terms import with_terms
 from stargrove.runtime.session import session_settings
 from stargrove.runtime.storage import output_folder
@@ -60,7 +60,8 @@ def stream_ingest_reviews(
     output = output_folder(spark, output, "stream-ingest")
     lines = read_table(spark, data_dir, "review_lines")
     inbox = Inbox(lines.select("line"), f"{output}/input", "text")
-    with session_settings(spark, {"spark.sql.shuffle.partitions": str(task_count(lines))}):
+    state_stores = min(task_count(lines), shuffle_width(spark))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(state_stores)}):
         backfill(lambda stream: start_ingest(stream, output), inbox)
     return spark.read.schema(INGESTED_SCHEMA).parquet(f"{output}/reviews")
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from stargrove.trees.blocks import CountBlock, pieces
 from stargrove.trees.model import Forest
 
-# Contributions that differ only by the order of summing must rank as equal.
-_RANKED_DECIMALS = 12
+# Values that differ only by the order of summing must compare as equal.
+_COMPARED_DECIMALS = 12
 
 
 def with_predictions(rows: DataFrame, models: Mapping[str, Forest]) -> DataFrame:
@@ -31,6 +31,17 @@ def with_predictions(rows: DataFrame, models: Mapping[str, Forest]) -> DataFrame
     return rows.withColumn("predictions", predictions).select(*kept, "predictions.*")
 
 
+def prediction_and_spread(forest: Forest) -> Column:
+    """A regression forest's ``prediction``, and as ``spread`` its trees' standard deviation."""
+
+    def measure(block: CountBlock) -> pa.Array:
+        values = [tree.value[tree.leaves(block, forest.weights), 0] for tree in forest.trees]
+        columns = np.mean(values, axis=0), np.std(values, axis=0).round(_COMPARED_DECIMALS)
+        return pa.StructArray.from_arrays(columns, ["prediction", "spread"])
+
+    return _per_row(measure, "prediction double, spread double")
+
+
 def slot_contributions(forest: Forest, size: int, least: float) -> Column:
     """Up to ``size`` of a row's ``slots`` that moved its score most, and their ``contributions``.
 
@@ -49,7 +60,7 @@ def slot_contributions(forest: Forest, size: int, least: float) -> Column:
         row, slot = np.divmod(distinct, len(forest.weights))
         contribution = np.bincount(number, np.concatenate(credits)) / max(len(forest.trees), 1)
 
-        ranked = np.lexsort((-np.abs(contribution).round(_RANKED_DECIMALS), row))
+        ranked = np.lexsort((-np.abs(contribution).round(_COMPARED_DECIMALS), row))
         place = np.arange(len(row)) - np.searchsorted(row, row)
         top = ranked[(place < size) & (np.abs(contribution[ranked]) > least)]
         offsets = np.searchsorted(row[top], np.arange(block.size + 1))

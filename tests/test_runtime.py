@@ -74,6 +74,13 @@ def test_a_version_counts_only_once_it_is_complete(spark, output):
             assert folder == versions.path(expected)
 
 
+def test_the_newest_snapshot_is_found_without_the_older_ones(spark, output):
+    table = VersionedTable(spark, output, "id bigint")
+    for version in (9, 10):
+        table.write(spark.range(version, version + 1), version)
+    assert (table.count(), rows_of(table.latest())) == (11, [(10,)])
+
+
 def test_a_versioned_table_reads_as_a_snapshot_or_as_a_log(spark, output):
     table = VersionedTable(spark, output, "id bigint")
     assert rows_of(table.latest()) == rows_of(table.log()) == []
