@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stargrove.operators.ranking import nth_smallest
 from stargrove.runtime.storage import exists
-from stargrove.sources.reports import replacing
+from stargrove.sources.reports import replace_folder
 from stargrove.sources.review_lines import read_lines
 
 logger = logging.getLogger(__name__)
@@ -48,5 +48,6 @@ def write_subset(lines: DataFrame, subset: Subset, output: str) -> str:
     if exists(spark, path) and read_lines(spark, path).count() >= subset.size:
         logger.info("%s is complete and stays as it is", path)
     else:
-        replacing(lines.where(subset.holds_line()).orderBy("line_no").select("line")).text(path)
+        in_order = lines.where(subset.holds_line()).orderBy("line_no").select("line")
+        replace_folder(in_order, output, subset.name, "text")
     return path

@@ -12,6 +12,7 @@ from stargrove.runtime.storage import materialize
 
 RANGES_PER_PARTITION = 4
 MOST_RANGES = 10_000
+# A collected histogram has about 2 ** HISTOGRAM_BITS cells.
 HISTOGRAM_BITS = 10
 
 

@@ -20,7 +20,12 @@ from stargrove.functions.stars import (
 from stargrove.jobs.merges import merge_predictions, prediction_store
 from stargrove.runtime.storage import materialize, output_folder
 from stargrove.settings import CLASSIFIERS, DEFAULT
-from stargrove.sources.reports import METRICS_FOLDER, read_predictions, replacing, write_predictions
+from stargrove.sources.reports import (
+    METRICS_FOLDER,
+    read_predictions,
+    replace_folder,
+    write_predictions,
+)
 from stargrove.sources.tables import read_table, usable_predictions
 
 RUN_AND_MODEL = ("run_id", "model")
@@ -48,7 +53,7 @@ def regression_metrics(spark: SparkSession, data_dir: str, output: str | None =
         .select("run_id", F.concat_ws("\n", *lines))
     )
     output = output_folder(spark, output, "metrics")
-    replacing(files, by=["run_id"]).text(f"{output}/{METRICS_FOLDER}")
+    replace_folder(files, output, METRICS_FOLDER, "text", by=["run_id"])
     return scores
 
 
@@ -133,7 +138,10 @@ def upsert_latest_predictions(
 def _confusion(
     log: DataFrame, actual: Column, predicted: Column, classes: Sequence[int]
 ) -> DataFrame:
-    """``n_rows`` for every ``actual`` and ``predicted`` class of each run and model, even 0."""
+    """``n_rows`` for every ``actual`` and ``predicted`` class of each run and model, even 0.
+
+    Rows are counted first, so a group gathers no more than one entry per cell.
+    """
     cell = F.struct(actual.cast("int").alias("actual"), predicted.cast("int").alias("predicted"))
     every_cell = ", ".join(
         f"named_struct('actual', {a}, 'predicted', {p})" for a, p in product(classes, classes)

@@ -75,6 +75,7 @@ def vocabulary_tfidf_features(
     """Store TF-IDF vectors over the train side's vocabulary, and list their entries by term."""
     rows = _split_examples(spark, data_dir, settings)
     vocabulary = materialize(learn_vocabulary(train_side(rows), settings.num_features))
+    # Collecting checks the vocabulary's size, which also makes it safe to broadcast.
     terms, weights = collect_vocabulary(vocabulary)
     return (
         _stored_entries(vocabulary_counts(rows, terms), weights, output, "term_index")

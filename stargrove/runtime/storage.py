@@ -50,10 +50,22 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def claim(spark: SparkSession, output: str, name: str) -> str:
+    """Reserve ``<output>/<name>`` as a folder that jobs may replace, and give its path.
+
+    A folder with files that no job has written is refused, so a wrong ``output`` destroys nothing.
+    """
+    folder, marker = f"{output}/{name}", f"{output}/.{name}.stargrove"
+    if not exists(spark, marker):
+        if names_in(spark, folder):
+            raise FileExistsError(f"{folder} was not written by stargrove; choose another output")
+        _touch(spark, marker)
+    return folder
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in the folder has been written."""
-    file_system, marker = _locate(spark, f"{folder}/{COMPLETE_MARKER}")
-    file_system.create(marker).close()
+    _touch(spark, f"{folder}/{COMPLETE_MARKER}")
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -74,6 +86,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def _touch(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.create(location).close()
+
+
 def _locate(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects, for which PySpark has no wrapper."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

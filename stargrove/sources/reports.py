@@ -6,12 +6,12 @@ Each writer owns one named folder inside the output folder and replaces only tha
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargrove.functions.stars import rounded_stars
 from stargrove.runtime.bounded import collect_at_most, local_frame
-from stargrove.runtime.storage import exists
+from stargrove.runtime.storage import claim, exists
 
 METRICS_FOLDER = "metrics"
 SAMPLE_FOLDER = "sample_predictions"
@@ -39,16 +39,24 @@ _CSV = {
 }
 
 
-def replacing(rows: DataFrame, by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer that replaces all earlier output, with a subfolder for each value of ``by``."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "STATIC")
-    return writer.partitionBy(*by) if by else writer
+def replace_folder(
+    rows: DataFrame,
+    output: str,
+    name: str,
+    file_format: str = "parquet",
+    by: Sequence[str] = (),
+    **options: str | int | bool,
+) -> str:
+    """Write ``<output>/<name>`` anew, with a subfolder for each value of ``by``; give its path."""
+    folder = claim(rows.sparkSession, output, name)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="STATIC", **options)
+    writer.save(folder, file_format, partitionBy=list(by) or None)
+    return folder
 
 
 def store_table(rows: DataFrame, output: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Write the rows as Parquet to ``<output>/<name>`` and return the stored table."""
-    path = f"{output}/{name}"
-    replacing(rows, by).parquet(path)
+    path = replace_folder(rows, output, name, by=by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -56,7 +64,7 @@ def write_metrics(spark: SparkSession, values: Mapping[str, object], output: str
     """Write one file of ``key=value`` lines. An unknown value is left empty."""
     lines = [(f"{key}={'' if value is None else value}",) for key, value in values.items()]
     one_file = local_frame(spark, lines, "line string").coalesce(1)
-    replacing(one_file).text(f"{output}/{METRICS_FOLDER}")
+    replace_folder(one_file, output, METRICS_FOLDER, "text")
 
 
 def read_metrics(spark: SparkSession, output: str) -> dict[str, str]:
@@ -73,7 +81,7 @@ def write_sample(sample: DataFrame, output: str, by: Sequence[str] = ()) -> None
     gathered = sample.repartition(*by) if by else sample.coalesce(1)
     numbers = [F.format_string(form, name).alias(name) for name, form in SAMPLE_FORMATS.items()]
     printed = gathered.sortWithinPartitions(*by, "place").select(*by, "review_id", *numbers)
-    replacing(printed, by).csv(f"{output}/{SAMPLE_FOLDER}", sep="\t", **_CSV)
+    replace_folder(printed, output, SAMPLE_FOLDER, "csv", by, sep="\t", **_CSV)
 
 
 def write_predictions(rows: DataFrame, output: str, name: str, by: Sequence[str] = ()) -> None:
@@ -83,8 +91,7 @@ def write_predictions(rows: DataFrame, output: str, name: str, by: Sequence[str]
     if by:
         # Gathers small groups into one file each, and splits hot ones over many tasks.
         exported = exported.hint("rebalance", *by)
-    writer = replacing(exported, by).option("maxRecordsPerFile", _ROWS_PER_CSV_FILE)
-    writer.csv(f"{output}/{name}", **_CSV)
+    replace_folder(exported, output, name, "csv", by, maxRecordsPerFile=_ROWS_PER_CSV_FILE, **_CSV)
 
 
 def read_predictions(

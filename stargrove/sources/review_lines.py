@@ -14,7 +14,7 @@ from stargrove.functions.json_objects import parse_object
 from stargrove.functions.numbers import parse_decimal
 from stargrove.operators.joins import lookup
 from stargrove.runtime.storage import is_complete, mark_complete, materialize
-from stargrove.sources.reports import replacing
+from stargrove.sources.reports import replace_folder
 
 # Stars are declared as text because deliveries hold both 4 and "4".
 REVIEW_SCHEMA = "struct<review_id: string, text: string, stars: string>"
@@ -53,8 +53,7 @@ def stage_lines(lines: DataFrame, output: str, reuse: bool = False) -> str:
     """Write a table's lines as files to ``<output>/input``, or ``reuse`` a finished copy."""
     spark, folder = lines.sparkSession, f"{output}/input"
     if not (reuse and is_complete(spark, folder)):
-        replacing(lines.select("line")).text(folder)
-        mark_complete(spark, folder)
+        mark_complete(spark, replace_folder(lines.select("line"), output, "input", "text"))
     return folder
 
 
@@ -97,7 +96,7 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
 
 def write_quarantine(parsed: DataFrame, output: str) -> None:
     """Set the rejected lines aside as text in ``<output>/quarantine``, a folder for each reason."""
-    replacing(rejected_lines(parsed), by=["outcome"]).text(f"{output}/quarantine")
+    replace_folder(rejected_lines(parsed), output, "quarantine", "text", by=["outcome"])
 
 
 def _first_files(spark: SparkSession, path: str, size: int) -> list[str]:

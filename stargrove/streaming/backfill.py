@@ -10,7 +10,7 @@ from stargrove.functions.draws import random_group
 from stargrove.operators.skew import spread
 from stargrove.runtime.storage import exists, is_complete, make_folder, mark_complete, move
 from stargrove.settings import DEFAULT
-from stargrove.sources.reports import replacing
+from stargrove.sources.reports import replace_folder
 from stargrove.sources.tables import read_table
 from stargrove.streaming.sinks import catch_up, running
 
@@ -26,8 +26,8 @@ class Inbox:
         self._waiting, self._arrived = f"{folder}/waiting", f"{folder}/arrived"
         if not is_complete(self._spark, self._waiting):
             delivery = random_group(DELIVERIES, DEFAULT.seed, *rows.columns)
-            files = replacing(rows.withColumn("delivery", delivery), by=["delivery"])
-            files.save(self._waiting, file_format)
+            dealt = rows.withColumn("delivery", delivery)
+            replace_folder(dealt, folder, "waiting", file_format, by=["delivery"])
             mark_complete(self._spark, self._waiting)
         make_folder(self._spark, self._arrived)
 

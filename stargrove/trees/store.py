@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stargrove.runtime.bounded import collect_at_most, local_frame
 from stargrove.settings import MOST_SLOTS
-from stargrove.sources.reports import replacing
-from stargrove.sources.tables import SCHEMAS, read_table, table_path
+from stargrove.sources.reports import replace_folder
+from stargrove.sources.tables import SCHEMAS, read_table
 from stargrove.trees.model import LEAF, MOST_NODES, Forest, Node, Tree
 
 
@@ -55,8 +55,8 @@ def save_forest(spark: SparkSession, folder: str, name: str, forest: Forest) ->
 
 def save_model_tables(folder: str, nodes: DataFrame, slots: DataFrame) -> None:
     """Store models that are already in table form."""
-    replacing(nodes).parquet(table_path(folder, "model_nodes"))
-    replacing(slots).parquet(table_path(folder, "model_slots"))
+    replace_folder(nodes, folder, "model_nodes.parquet")
+    replace_folder(slots, folder, "model_slots.parquet")
 
 
 def _is_whole_tree(nodes: Mapping[int, Node], width: int) -> bool:

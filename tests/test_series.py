@@ -18,6 +18,7 @@ from stargrove.plans.training_runs import (
     worker_scaling_benchmark,
 )
 from stargrove.runtime.session import session_settings
+from stargrove.runtime.storage import claim
 from stargrove.settings import MLLIB, REGRESSORS, Settings
 from stargrove.sources.reports import write_metrics
 from stargrove.sources.review_lines import read_first_lines
@@ -56,7 +57,7 @@ def test_subsets_are_the_first_lines_unchanged_and_in_order(spark, sample, outpu
 def test_only_subsets_that_are_too_short_are_written_again(spark, awkward, output):
     present = {3: ["a", "b", "c"], 5: ["too short"], 7: []}
     for size, lines in present.items():
-        write_lines(Path(output) / f"reviews_{size}" / "part-0", lines)
+        write_lines(Path(claim(spark, output, f"reviews_{size}")) / "part-0", lines)
 
     subset_ladder(spark, awkward, output, sizes=[*present, 200])
 

@@ -19,7 +19,15 @@ from stargrove.plans.saved_models import refresh_saved_model_nodes, score_with_s
 from stargrove.plans.splits import stable_id_split
 from stargrove.runtime.session import session_settings
 from stargrove.trees.store import load_models
-from tests.helpers import NEW_YEAR, lines_in, part_files, rated_rows, run_sql, table_rows
+from tests.helpers import (
+    NEW_YEAR,
+    lines_in,
+    part_files,
+    rated_rows,
+    run_sql,
+    table_rows,
+    write_lines,
+)
 
 
 def folders_in(path):
@@ -59,6 +67,14 @@ def test_a_rerun_leaves_no_earlier_file_behind(spark, tiny, empty, output, query
     assert earlier.isdisjoint(part_files(output))
 
 
+@pytest.mark.parametrize("path", ["input/mine.json", "reviews/part-0", "quarantine"])
+def test_files_that_no_job_wrote_are_never_replaced(spark, tiny, output, path):
+    precious = Path(write_lines(Path(output) / path, ["mine"]))
+    with pytest.raises(FileExistsError, match="choose another output"):
+        ingest_review_lines(spark, tiny, output)
+    assert precious.read_text() == "mine\n"
+
+
 def test_train_and_test_reviews_are_stored_apart(spark, awkward, output):
     stable_id_split(spark, awkward, output)
     train, test = (spark.read.parquet(f"{output}/reviews/side={side}") for side in (TRAIN, TEST))
