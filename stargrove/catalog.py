@@ -21,6 +21,7 @@ from stargrove.plans import (
     splits,
     terms,
     training_runs,
+    validation,
 )
 from stargrove.streaming import predictions, retraining, reviews
 
@@ -33,6 +34,7 @@ _MODULES = (
     features,
     models,
     experiments,
+    validation,
     saved_models,
     model_checks,
     evaluation,

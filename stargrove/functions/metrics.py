@@ -64,6 +64,11 @@ def metrics_from_sums() -> list[Column]:
     return [n_rows.alias("n_rows"), *_from_means(means)]
 
 
+def rows_where(condition: Column, rows: Column | str = "n_rows") -> Column:
+    """``count_if`` for a table in which each line stands for several ``rows``."""
+    return F.sum(F.when(condition, as_column(rows)).otherwise(0))
+
+
 def split_gain(rows: Column, total: Column, side_rows: Column, side_total: Column) -> Column:
     """The drop in summed squared deviations when one side is split off a set of labels.
 

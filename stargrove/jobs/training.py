@@ -17,7 +17,7 @@ from stargrove.operators.ranking import top_per_group
 from stargrove.operators.skew import with_row_key
 from stargrove.operators.terms import with_terms
 from stargrove.runtime.bounded import local_frame
-from stargrove.runtime.storage import exists, materialize
+from stargrove.runtime.storage import claim, exists, materialize
 from stargrove.runtime.threads import concurrently
 from stargrove.settings import (
     CLASSIFIERS,
@@ -28,7 +28,13 @@ from stargrove.settings import (
     TREE,
     Settings,
 )
-from stargrove.sources.reports import METRICS_FOLDER, write_metrics, write_predictions, write_sample
+from stargrove.sources.reports import (
+    METRICS_FOLDER,
+    SAMPLE_FOLDER,
+    write_metrics,
+    write_predictions,
+    write_sample,
+)
 from stargrove.sources.review_lines import kept_reviews, parse_lines, read_lines, without_filler
 from stargrove.trees.learners import fit, standard_specs
 from stargrove.trees.model import Fitted
@@ -39,11 +45,15 @@ logger = logging.getLogger(__name__)
 # The last line of a metrics file. A run is finished once it has been written.
 TOTAL_SECONDS = "total_seconds"
 
+_PREDICTIONS_FOLDER = "predictions_{}"
 _REPORT_SCHEMA = (
     "model string, reviews bigint, train bigint, test bigint, trees int, depth int, "
     + ", ".join(f"{name} double" for name in (*METRICS, "train_seconds", TOTAL_SECONDS))
 )
 
+# Each model's metrics by name. They are None without test rows.
+Scores = Mapping[str, Mapping[str, float | None]]
+
 
 def split_by_content(lines: DataFrame, settings: Settings) -> DataFrame:
     """The usable lines with a ``row_key`` and a ``side`` that are the same on any cluster."""
@@ -83,7 +93,7 @@ class RunReport:
     train: int
     test: int
     models: Mapping[str, Fitted]
-    scores: Mapping[str, Mapping[str, float | None]]
+    scores: Scores
     total_seconds: float
 
     def by_key(self) -> dict[str, object]:
@@ -132,8 +142,10 @@ def run_training(
     settings = settings or variant.defaults
     if stop_words is None:
         stop_words = StopWordsRemover.loadDefaultStopWords("english")
+    lines = read_lines(spark, input_path)
+    _claim_folders(spark, output, variant.models)
 
-    reviews = variant.split(read_lines(spark, input_path), settings)
+    reviews = variant.split(lines, settings)
     reviews = with_terms(reviews.coalesce(tasks) if tasks else reviews, stop_words)
     examples = reviews.select("row_key", "review_id", "label", "side", "terms")
     features = variant.featurize(examples, settings.num_features)
@@ -143,26 +155,31 @@ def run_training(
     held_out = features.test.select("review_id", F.col("label").alias("actual"), "counts")
     columns = {f"pred_{name}": model.forest for name, model in models.items()}
     scored = materialize(with_predictions(held_out, columns))
-    test, *scores = scored.agg(
-        F.count("*"), *(F.struct(*metrics("actual", column)) for column in columns)
-    ).first()
-
-    report = RunReport(
-        input_path,
-        settings,
-        features.train.count(),
-        test,
-        models,
-        {name: score.asDict() for name, score in zip(models, scores)},
-        time.monotonic() - started,
-    )
+    test, scores = _measure(scored, variant.models)
+
+    train, seconds = features.train.count(), time.monotonic() - started
+    report = RunReport(input_path, settings, train, test, models, scores, seconds)
     _write_results(scored, report, output)
-    for model, own in report.scores.items():
-        known = (f"{name}={value:.4f}" for name, value in own.items() if value is not None)
-        logger.info("%s on %d test rows: %s", model, report.test, " ".join(known))
     return report
 
 
+def _claim_folders(spark: SparkSession, output: str, models: Sequence[str]) -> None:
+    """Find out about an unusable output folder before the training, not after it."""
+    for name in (METRICS_FOLDER, SAMPLE_FOLDER, *map(_PREDICTIONS_FOLDER.format, models)):
+        claim(spark, output, name)
+
+
+def _measure(scored: DataFrame, models: Sequence[str]) -> tuple[int, Scores]:
+    """The number of rows and every model's metrics, from one aggregation."""
+    per_model = [F.struct(*metrics("actual", f"pred_{model}")).alias(model) for model in models]
+    scores = scored.agg(F.count("*").alias("n_rows"), *per_model).first().asDict(recursive=True)
+    n_rows = scores.pop("n_rows")
+    for model, own in scores.items():
+        known = (f"{name}={value:.4f}" for name, value in own.items() if value is not None)
+        logger.info("%s on %d test rows: %s", model, n_rows, " ".join(known))
+    return n_rows, scores
+
+
 def _write_results(scored: DataFrame, report: RunReport, output: str) -> None:
     spark = scored.sparkSession
     if exists(spark, f"{output}/{METRICS_FOLDER}"):
@@ -171,7 +188,7 @@ def _write_results(scored: DataFrame, report: RunReport, output: str) -> None:
 
     def export(model: str) -> None:
         own = scored.withColumnRenamed(f"pred_{model}", "prediction")
-        write_predictions(own, output, f"predictions_{model}")
+        write_predictions(own, output, _PREDICTIONS_FOLDER.format(model))
 
     concurrently(spark, export, report.models)
     worst = top_per_group(scored.where(F.isnotnull("review_id")), [], worst_first(), SAMPLE_SIZE)

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stargrove.functions.draws import TEST, TRAIN
+from stargrove.functions.metrics import rows_where
 from stargrove.functions.stars import STARS, clamped, is_whole_star
 from stargrove.operators.examples import side_by_id
 from stargrove.operators.ranking import with_rows_below
-from stargrove.plans.evaluation import RUN_AND_MODEL
 from stargrove.settings import DEFAULT, REGRESSORS, Settings
-from stargrove.sources.tables import usable_predictions
+from stargrove.sources.tables import RUN_AND_MODEL, usable_predictions
 
 # Cut points are sought on a grid with this many steps to a star.
 STEPS_PER_STAR = 20
@@ -59,9 +59,6 @@ def learn_star_cut_points(
     rounds_high = F.col("step") >= (F.col("stars") - 0.5) * STEPS_PER_STAR
     is_train, is_test = (F.col("side") == side for side in (TRAIN, TEST))
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_rows")).otherwise(0))
-
     def misses_if_cut_above(on_side: Column) -> Column:
         high, low = rows_where(on_side & is_high), rows_where(on_side & ~is_high)
         up_to_here = boundary.orderBy("step")

@@ -11,6 +11,7 @@ from stargrove.functions.metrics import (
     absolute_error,
     mae,
     metrics_from_sums,
+    rows_where,
     score_sums,
     squared_error,
 )
@@ -120,9 +121,6 @@ def prediction_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     def total(name: str) -> Column:
         return F.sum(name).alias(name)
 
-    def rows_where(condition: Column, less: Column | int = 0) -> Column:
-        return F.sum(F.when(condition, F.col("n_rows") - less).otherwise(0))
-
     row_counts = [total("n_rows"), total("unusable"), total("off_scale")]
     has_id = F.isnotnull("review_id")
     has_tree, has_forest = (F.bool_or(F.col("model") == model) for model in REGRESSORS)
@@ -141,7 +139,7 @@ def prediction_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.groupBy("run_id").agg(
         *row_counts,
         rows_where(~has_id).alias("no_id"),
-        rows_where(has_id, less=F.col("models")).alias("surplus"),
+        rows_where(has_id, F.col("n_rows") - F.col("models")).alias("surplus"),
         F.count_if(has_id & F.col("is_unpaired")).alias("unpaired"),
         total("unknown_id"),
         total("stale_label"),

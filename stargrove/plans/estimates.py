@@ -11,10 +11,9 @@ from stargrove.functions.metrics import absolute_error, squared_error
 from stargrove.functions.utc import utc_month
 from stargrove.operators.skew import number_copies, shuffle_width, task_count
 from stargrove.operators.terms import each_occurrence
-from stargrove.plans.evaluation import RUN_AND_MODEL
 from stargrove.plans.inputs import tokenized
 from stargrove.settings import DEFAULT
-from stargrove.sources.tables import usable_predictions, written_reviews
+from stargrove.sources.tables import RUN_AND_MODEL, usable_predictions, written_reviews
 
 # 2^14 registers count distinct values with a standard error of 0.8%.
 HLL_PRECISION = 14

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stargrove.functions.draws import random_group
-from stargrove.functions.metrics import METRICS, metrics
+from stargrove.functions.metrics import METRICS, metrics, rows_where
 from stargrove.functions.numbers import finite_or_null
 from stargrove.functions.stars import (
     BUCKETS,
@@ -26,9 +26,7 @@ from stargrove.sources.reports import (
     replace_folder,
     write_predictions,
 )
-from stargrove.sources.tables import read_table, usable_predictions
-
-RUN_AND_MODEL = ("run_id", "model")
+from stargrove.sources.tables import RUN_AND_MODEL, read_table, usable_predictions
 
 
 def score_prediction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,10 +86,6 @@ def bucket_precision_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 for negative, neutral and positive reviews."""
     buckets = star_bucket("actual"), star_bucket(rounded_stars("prediction"))
     is_actual, is_predicted = (F.col(name) == F.col("bucket") for name in ("actual", "predicted"))
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_rows")))
-
     both_rows = F.col("actual_rows") + F.col("predicted_rows")
     return (
         _confusion(usable_predictions(spark, data_dir), *buckets, BUCKETS)

@@ -4,37 +4,28 @@ Models that share their features are trained in the same passes over the reviews
 different features are trained side by side.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 from itertools import chain, product
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stargrove.functions.draws import TEST, TRAIN, random_group
+from stargrove.functions.draws import TEST, TRAIN
 from stargrove.functions.metrics import mae, metrics, rmse
 from stargrove.functions.stars import STARS
-from stargrove.functions.utc import utc_year
 from stargrove.jobs.forest_growth import grow_until_stable
 from stargrove.operators.examples import examples, side_by_record
-from stargrove.operators.features import (
-    SlotFrequencies,
-    hashed_counts,
-    hashed_features,
-    vocabulary_features,
-)
+from stargrove.operators.features import hashed_features, vocabulary_features
 from stargrove.plans.inputs import tokenized
-from stargrove.runtime.bounded import collect_at_most, local_frame
-from stargrove.runtime.storage import materialize, output_folder
+from stargrove.runtime.bounded import local_frame
+from stargrove.runtime.storage import output_folder
 from stargrove.runtime.threads import concurrently
-from stargrove.settings import CLASSIFIER, DEFAULT, FOREST, FOREST_CLASSIFIER, REGRESSORS, Settings
+from stargrove.settings import CLASSIFIER, DEFAULT, FOREST_CLASSIFIER, Settings
 from stargrove.sources.tables import rated_reviews, whole_star_reviews
 from stargrove.trees.learners import fit, fit_forest, forests, standard_specs
 from stargrove.trees.scoring import with_predictions
-from stargrove.trees.spec import ModelSpec
-
-MOST_YEARS = 1_000
 
 
 def class_weight_effect(
@@ -73,7 +64,7 @@ def parameter_search(
     """Try every combination of feature width, depth and forest size, and choose the best.
 
     Only the largest forest of each width is trained. Cutting it down gives exactly the forests
-    that training with the lower settings would.
+    that the default learner would grow with the lower settings.
     """
     rows = examples(tokenized(rated_reviews(spark, data_dir), data_dir), side_by_record(settings))
     largest = replace(settings, max_depth=max(depths), num_trees=max(sizes))
@@ -128,57 +119,6 @@ def feature_set_comparison(
     return reduce(DataFrame.union, concurrently(spark, result_of, feature_sets))
 
 
-def cross_validated_predictions(
-    spark: SparkSession, data_dir: str, folds: int = 5, settings: Settings = DEFAULT
-) -> DataFrame:
-    """Predict every review with a tree and a forest that never saw any record of it."""
-    review = F.coalesce("review_id", F.col("record_no").cast("string"))
-    others = {fold: [other for other in range(folds) if other != fold] for fold in range(folds)}
-    counted = _counted_by_part(
-        tokenized(rated_reviews(spark, data_dir), data_dir),
-        random_group(folds, settings.seed, review),
-        settings,
-    )
-    predicted = _predict_held_out_parts(counted, others, REGRESSORS, settings)
-    return reduce(DataFrame.union, predicted.values()).select(
-        F.col("row_key").alias("record_no"),
-        F.col("part").alias("fold"),
-        F.col("label").alias("actual"),
-        *(F.col(model).alias(f"pred_{model}") for model in REGRESSORS),
-    )
-
-
-def yearly_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT) -> DataFrame:
-    """Test the forest on each year's reviews after training it on all earlier years."""
-    dated = rated_reviews(spark, data_dir).where(F.isnotnull("posted_at"))
-    counted = _counted_by_part(tokenized(dated, data_dir), utc_year("posted_at"), settings)
-
-    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    train = F.sum(F.count("*")).over(earlier)
-    history = counted.groupBy("part").agg(
-        train.alias("train"), (F.sum(F.sum("label")).over(earlier) / train).alias("train_mean")
-    )
-    years = collect_at_most(history, MOST_YEARS, "years").sort_by("part").to_pylist()
-    past = {year["part"]: [y["part"] for y in years[:i]] for i, year in enumerate(years) if i}
-    predicted = _predict_held_out_parts(counted, past, [FOREST], settings)
-
-    errors = [
-        predicted[year["part"]].agg(
-            F.lit(year["part"]),
-            F.lit(year["train"]),
-            F.count("*"),
-            rmse("label", F.lit(year["train_mean"])),
-            rmse("label", FOREST),
-            mae("label", FOREST),
-        )
-        for year in years[1:]
-    ]
-    schema = (
-        "test_year int, train bigint, test bigint, baseline_rmse double, rmse double, mae double"
-    )
-    return reduce(DataFrame.union, errors, local_frame(spark, [], schema))
-
-
 def grow_forest_until_stable(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULT
 ) -> DataFrame:
@@ -186,33 +126,3 @@ def grow_forest_until_stable(
     rows = examples(tokenized(rated_reviews(spark, data_dir), data_dir), F.lit(TRAIN))
     features = hashed_features(rows, settings.num_features)
     return grow_until_stable(features, settings, output_folder(spark, output, "forest"))
-
-
-def _counted_by_part(reviews: DataFrame, part: Column, settings: Settings) -> DataFrame:
-    rows = examples(reviews, part).withColumnRenamed("side", "part")
-    return materialize(hashed_counts(rows, settings.num_features))
-
-
-def _predict_held_out_parts(
-    counted: DataFrame,
-    train_parts: Mapping[int, Sequence[int]],
-    models: Sequence[str],
-    settings: Settings,
-) -> dict[int, DataFrame]:
-    """Each held-out part's rows, with a column per model fitted on that part's train parts."""
-    frequencies = SlotFrequencies(counted, settings.num_features)
-    specs = {}
-    for held_out, parts in train_parts.items():
-        weights = frequencies.idf(parts)
-        for model in models:
-            specs[f"{model}_{held_out}"] = ModelSpec(
-                weights, settings, random_forest=model == FOREST, parts=parts
-            )
-    trained = forests(fit(counted, specs))
-    return {
-        held_out: with_predictions(
-            counted.where(F.col("part") == held_out),
-            {model: trained[f"{model}_{held_out}"] for model in models},
-        )
-        for held_out in train_parts
-    }

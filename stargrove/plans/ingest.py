@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stargrove.functions.json_objects import FIELD_TYPE, field_types
+from stargrove.functions.metrics import rows_where
 from stargrove.functions.stars import is_whole_star
 from stargrove.functions.text import fingerprint, word_count
 from stargrove.jobs.merges import fill_review_store, merge_delivery, review_store
@@ -106,7 +107,7 @@ def rating_text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         is_whole_star("stars").alias("on_scale"),
         n_rows.alias("n_rows"),
         (n_rows / lengths.agg(n_rows).scalar()).alias("share"),
-        F.sum(F.when(n_words == 0, reviews).otherwise(0)).alias("wordless"),
+        rows_where(n_words == 0, reviews).alias("wordless"),
         (F.sum(n_words * reviews) / n_rows).alias("mean_words"),
         F.percentile(n_words, 0.5, reviews).alias("median_words"),
         F.max(n_words).alias("max_words"),

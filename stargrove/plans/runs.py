@@ -81,8 +81,8 @@ def unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("bad_value")
     )
     for_retry = [F.when(F.col("verdict") == "retry", F.col(name)).alias(name) for name in arguments]
-    judged = runs.withColumns(arguments).withColumn("verdict", verdict)
-    return judged.select("run_id", "verdict", *for_retry)
+    checked = runs.withColumns(arguments).withColumn("verdict", verdict)
+    return checked.select("run_id", "verdict", *for_retry)
 
 
 def cluster_speedup_report(spark: SparkSession, data_dir: str) -> DataFrame:

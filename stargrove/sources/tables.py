@@ -26,6 +26,9 @@ SCHEMAS = {
     ),
 }
 
+# What the prediction log is usually scored by.
+RUN_AND_MODEL = ("run_id", "model")
+
 MOST_STOP_WORDS = 50_000
 
 

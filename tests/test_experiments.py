@@ -15,18 +15,24 @@ from stargrove.operators.examples import examples
 from stargrove.operators.features import hashed_features
 from stargrove.plans.experiments import (
     class_weight_effect,
-    cross_validated_predictions,
     feature_set_comparison,
     grow_forest_until_stable,
     parameter_search,
-    yearly_backtest,
 )
 from stargrove.plans.inputs import tokenized
+from stargrove.plans.validation import cross_validated_predictions, yearly_backtest
 from stargrove.settings import Settings
 from stargrove.sources.tables import rated_reviews
 from stargrove.trees.store import load_models
 from tests.brute_force import plain_metrics
-from tests.helpers import NEW_YEAR, assert_fair_share, assert_same_rows, part_files, rated_rows
+from tests.helpers import (
+    NEW_YEAR,
+    assert_fair_share,
+    assert_same_rows,
+    part_files,
+    rated_rows,
+    rows_of,
+)
 
 QUICK = Settings(num_features=64, max_depth=2, num_trees=2)
 
@@ -122,6 +128,12 @@ def test_later_years_never_influence_a_backtest(spark, learnable, tables):
     assert_same_rows(yearly_backtest(spark, tables(reviews=earlier), QUICK), [min(with_future)])
 
 
+def test_a_backtest_counts_every_dated_review_of_odd_tables(spark, awkward):
+    years = Counter(row["posted_at"].year for row in rated_rows(awkward) if row["posted_at"])
+    expected = [(y, sum(years[e] for e in years if e < y), years[y]) for y in sorted(years)[1:]]
+    assert [row[:3] for row in rows_of(yearly_backtest(spark, awkward, QUICK))] == expected
+
+
 def test_a_forest_grows_until_its_error_settles(spark, sample, output):
     rows = grow_forest_until_stable(spark, sample, output).collect()
     settled = [now.oob_rmse > 0.995 * before.oob_rmse for before, now in pairwise(rows)]

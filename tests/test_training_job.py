@@ -173,3 +173,10 @@ def test_a_rerun_that_fails_half_way_does_not_look_finished(spark, empty, output
     with pytest.raises(OSError):
         train_and_compare(spark, empty, output, QUICK)
     assert "total_seconds" not in metrics_in(output)
+
+
+def test_an_occupied_output_folder_is_refused_before_training(spark, empty, output, monkeypatch):
+    write_lines(Path(output) / "predictions_rf" / "mine.csv", ["mine"])
+    monkeypatch.setattr(training, "fit", Mock(side_effect=AssertionError))
+    with pytest.raises(FileExistsError):
+        train_and_compare(spark, empty, output, QUICK)
