@@ -10,6 +10,7 @@ from typing import NoReturn
 from pyspark.sql import SparkSession
 
 from stargrove.catalog import all_queries
+from stargrove.jobs.ingest import run_ingest
 from stargrove.jobs.series import STANDARD_SERIES, run_ladder, run_series
 from stargrove.jobs.subsets import LADDER, plan_subsets, write_subset
 from stargrove.jobs.training import (
@@ -43,6 +44,10 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     run_training(spark, options.input, options.output, settings, variant).to_frame(spark).show()
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    print(f"{run_ingest(spark, options.input, options.output).count()} reviews stored")
+
+
 def _series(spark: SparkSession, options: argparse.Namespace) -> None:
     run_series(spark, options.input, options.output, only=options.only).show()
 
@@ -102,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     ):
         _add_training_arguments(job(name, purpose, run=_train, variant=variant), variant)
 
+    job("ingest", "store the usable lines as a table and quarantine the others", run=_ingest)
     series = job("series", "do the small and the large run, skipping finished ones", run=_series)
     series.add_argument("--only", choices=STANDARD_SERIES, help="do just this run")
     for name, run, purpose in (

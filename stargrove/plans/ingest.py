@@ -7,17 +7,11 @@ from stargrove.functions.json_objects import FIELD_TYPE, field_types
 from stargrove.functions.metrics import rows_where
 from stargrove.functions.stars import is_whole_star
 from stargrove.functions.text import fingerprint, word_count
+from stargrove.jobs.ingest import run_ingest
 from stargrove.jobs.merges import fill_review_store, merge_delivery, review_store
 from stargrove.plans.inputs import delivered_lines
 from stargrove.runtime.storage import materialize, output_folder
-from stargrove.sources.reports import store_table
-from stargrove.sources.review_lines import (
-    kept_reviews,
-    parse_lines,
-    read_lines,
-    stage_lines,
-    write_quarantine,
-)
+from stargrove.sources.review_lines import parse_lines, stage_lines
 from stargrove.sources.tables import rated_reviews, read_table
 
 
@@ -25,9 +19,7 @@ def ingest_review_lines(spark: SparkSession, data_dir: str, output: str | None =
     """Turn JSON Lines into a table of id, text and label, and quarantine the unusable lines."""
     output = output_folder(spark, output, "ingest")
     files = stage_lines(read_table(spark, data_dir, "review_lines"), output)
-    parsed = parse_lines(read_lines(spark, files))
-    write_quarantine(parsed, output)
-    return store_table(kept_reviews(parsed), output, "reviews")
+    return run_ingest(spark, files, output)
 
 
 def ingest_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ _ROWS_PER_SPLIT = 2**33
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``line`` column of a file, folder or glob."""
-    return spark.read.text(path).toDF("line")
+    return spark.read.text(path).select(F.col("value").alias("line"))
 
 
 def read_first_lines(spark: SparkSession, path: str, size: int) -> DataFrame:

@@ -27,7 +27,7 @@ class Arrivals:
 
     def lines(self) -> DataFrame:
         """The ``line`` column of arriving text files."""
-        return self.spark.readStream.text(self.folder).toDF("line")
+        return self.spark.readStream.text(self.folder).select(F.col("value").alias("line"))
 
     def rows(self, table: str) -> DataFrame:
         """Arriving Parquet files, read with the schema of a table."""

@@ -15,6 +15,9 @@ STOP_WORDS = ["the", "was", "a", "not", "don't", "no", "it's", "${env:x}", "back
 # Common words with their slots at width 2048.
 SLOTS = {"good": 792, "bad": 2020, "soup": 1990, "slow": 1083, "": 1372}
 
+# The word that gives each rating away in the learnable reviews.
+MOODS = {1: "awful", 2: "bad", 3: "fine", 4: "good", 5: "superb"}
+
 TEXTS = [
     "",
     " ",
@@ -131,11 +134,10 @@ def all_tables() -> dict[str, list]:
 def learnable_reviews(size: int) -> list[dict]:
     """Reviews of three years whose words follow their stars, among the usual odd rows."""
     random = Random(3)
-    moods = {1: "awful", 2: "bad", 3: "fine", 4: "good", 5: "superb"}
 
     def review(number: int) -> dict:
         stars = _stars(random)
-        words = [moods.get(stars, "odd")] * 3 + [*moods.values(), "soup", "the", "not", ""]
+        words = [MOODS.get(stars, "odd")] * 3 + [*MOODS.values(), "soup", "the", "not", ""]
         text = " ".join(random.choices(words, k=random.randrange(2, 20)))
         return {
             "record_no": 3 * number,

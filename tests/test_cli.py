@@ -1,5 +1,6 @@
 """The command line."""
 
+import gzip
 import shutil
 from unittest.mock import Mock
 
@@ -69,6 +70,17 @@ def test_a_subset_of_a_file_can_be_trained_on(run, tmp_path, output):
     assert metrics_in(output).items() >= {"trainFraction": "0.5", "rf_trees": "2"}.items()
 
 
+def test_compressed_files_in_partition_folders_are_ingested(run, spark, tmp_path, output):
+    # The review is made up, and the second line is cut off on purpose.
+    folder = tmp_path / "lake" / "market=north"
+    folder.mkdir(parents=True)
+    (folder / "a.json.gz").write_bytes(gzip.compress(b'{"text": "soup", "stars": 4}\r\n{"te'))
+
+    run("ingest", tmp_path / "lake", output)
+    assert rows_of(spark.read.parquet(f"{output}/reviews")) == [(None, "soup", 4.0)]
+    assert lines_in(f"{output}/quarantine") == ['{"te']
+
+
 def test_a_named_query_stores_its_result_beside_its_files(run, spark, tiny, output):
     run("query", "regression_metrics", tiny, output)
     assert len(lines_in(f"{output}/metrics")) == 5 * spark.read.parquet(f"{output}/result").count()

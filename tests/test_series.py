@@ -103,8 +103,8 @@ def test_the_ladder_stops_at_the_first_size_that_takes_all_lines(spark, learnabl
     assert part_files(f"{output}/runs/reviews_1k") == largest
 
 
-def test_a_restarted_series_reuses_its_input_and_its_finished_runs(spark, tiny, output):
-    small, large = run_series_with_restart(spark, tiny, output).collect()
+def test_a_restarted_series_reuses_its_input_and_its_finished_runs(spark, learnable, output):
+    small, large = run_series_with_restart(spark, learnable, output).collect()
 
     assert (small.num_features, small.num_trees, small.reused) == (2048, 20, True)
     assert (large.num_features, large.num_trees, large.reused) == (8192, 50, False)
@@ -114,7 +114,7 @@ def test_a_restarted_series_reuses_its_input_and_its_finished_runs(spark, tiny,
         assert (row.train, row.rf_rmse) == (int(copied["train"]), float(copied["rf_rmse"]))
 
     files = part_files(f"{output}/input") + part_files(f"{output}/runs")
-    assert all(row.reused for row in run_series_with_restart(spark, tiny, output).collect())
+    assert all(row.reused for row in run_series_with_restart(spark, learnable, output).collect())
     assert part_files(f"{output}/input") + part_files(f"{output}/runs") == files
 
 
