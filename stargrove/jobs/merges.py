@@ -17,7 +17,7 @@ from stargrove.sources.versions import VersionedTable
 def review_store(spark: SparkSession, output: str) -> VersionedTable:
     """The training table: one text and label per review, and what the last merge did to it."""
     schema = "review_id string, text string, label double, outcome string"
-    return VersionedTable(spark, f"{output}/reviews", schema)
+    return VersionedTable(spark, f"{output}/training_table", schema)
 
 
 def fill_review_store(store: VersionedTable, rated: DataFrame) -> None:

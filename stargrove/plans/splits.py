@@ -27,7 +27,7 @@ def stable_id_split(
 ) -> DataFrame:
     """Store reviews split by id, so that new data moves none and no review is on both sides."""
     reviews = rated_reviews(spark, data_dir).withColumn("side", side_by_id(settings))
-    stored = store_table(reviews, output_folder(spark, output, "split"), "reviews", by=["side"])
+    stored = store_table(reviews, output_folder(spark, output, "split"), "sides", by=["side"])
     return stored.select("record_no", "review_id", "side")
 
 

@@ -5,6 +5,7 @@ the previous version readable. A streaming sink uses the batch number as the ver
 a replayed batch harmless. One writer at a time is assumed.
 """
 
+import posixpath
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from stargrove.runtime.bounded import local_frame
 from stargrove.runtime.storage import is_complete, mark_complete, names_in
+from stargrove.sources.reports import replace_folder
 
 
 class Versions:
@@ -55,7 +57,7 @@ class VersionedTable(Versions):
     def write(self, rows: DataFrame, version: int | None = None) -> None:
         """Store the rows as a version, by default the next, over any unfinished attempt at it."""
         with self.writing(version) as path:
-            rows.write.mode("overwrite").parquet(path)
+            replace_folder(rows, *posixpath.split(path))
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest snapshot, or the one before a given version; empty if there is none."""

@@ -1,5 +1,6 @@
 """Sinks that are safe to restart. Checkpoints lie in ``<output>/checkpoints``."""
 
+import posixpath
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -43,7 +44,7 @@ def write_versions(
         else:
             table.write(version_of(batch, batch_no), batch_no)
 
-    output, _, name = table.folder.rpartition("/")
+    output, name = posixpath.split(table.folder)
     return _writer(rows, output, name).outputMode(mode).foreachBatch(write).start()
 
 

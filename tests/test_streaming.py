@@ -1,5 +1,8 @@
 """Streaming jobs neither lose nor repeat a row, wherever they are stopped."""
 
+import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from itertools import pairwise
 from pathlib import Path
 
@@ -14,6 +17,7 @@ from stargrove.sources.review_lines import parse_lines, rejected_lines
 from stargrove.sources.tables import read_table, written_reviews
 from stargrove.streaming import predictions_sql, reviews_sql
 from stargrove.streaming.backfill import DELIVERIES
+from stargrove.streaming.live import Arrivals, follow
 from stargrove.streaming.predictions import (
     stream_hourly_metrics,
     stream_pair_predictions,
@@ -22,11 +26,20 @@ from stargrove.streaming.predictions import (
 from stargrove.streaming.retraining import live_scores, stream_retrain_and_promote
 from stargrove.streaming.reviews import (
     current_weights,
+    daily_scores,
     stream_ingest_reviews,
     stream_score_reviews,
     stream_slot_idf,
 )
-from tests.helpers import NEW_YEAR, assert_same_rows, lines_in, rated_rows, rows_of, run_sql
+from tests.helpers import (
+    NEW_YEAR,
+    assert_same_rows,
+    lines_in,
+    rated_rows,
+    rows_of,
+    run_sql,
+    write_lines,
+)
 
 STUMPS = Settings(max_depth=1, num_trees=8)
 
@@ -81,6 +94,23 @@ def test_a_replayed_batch_of_lines_is_stored_only_once(spark, awkward, output):
     assert_same_rows(zip(lines_in(f"{output}/quarantine")), rejected.select("line"))
 
 
+def test_a_live_job_runs_until_a_query_fails_and_then_stops_the_others(spark, tiny, tmp_path):
+    inbox, output = tmp_path / "inbox", str(tmp_path / "output")
+    inbox.mkdir()
+    shutil.copy(f"{tiny}/reviews.parquet", inbox)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(follow, "score", Arrivals(spark, str(inbox), tiny), output)
+        while not (job.done() or daily_scores(spark, output).has(0)):
+            time.sleep(0.1)
+        assert job.running()
+        # This file is broken on purpose.
+        Path(write_lines(tmp_path / "broken", ["no Parquet"])).rename(inbox / "broken.parquet")
+        with pytest.raises(StreamingQueryException, match="broken.parquet"):
+            job.result()
+    assert not spark.streams.active
+
+
 def test_weights_are_published_after_every_batch(spark, tiny, output):
     stream_slot_idf(spark, tiny, output, width=16)
     weights = current_weights(spark, output)

@@ -77,7 +77,7 @@ def test_files_that_no_job_wrote_are_never_replaced(spark, tiny, output, path):
 
 def test_train_and_test_reviews_are_stored_apart(spark, awkward, output):
     stable_id_split(spark, awkward, output)
-    train, test = (spark.read.parquet(f"{output}/reviews/side={side}") for side in (TRAIN, TEST))
+    train, test = (spark.read.parquet(f"{output}/sides/side={side}") for side in (TRAIN, TEST))
 
     assert train.count() + test.count() == len(rated_rows(awkward))
     assert train.select("review_id").intersect(test.select("review_id")).isEmpty()
