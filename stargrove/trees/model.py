@@ -68,19 +68,22 @@ class Tree:
 
         All rows first move as if they lacked their node's slot; the few that hold it are corrected.
         """
-        is_split = self.slot != LEAF
-        left = np.searchsorted(self.node_no, 2 * self.node_no)
-        if_absent = np.where(is_split, left + ~(self.threshold >= 0), np.arange(len(left)))
+        is_split, nodes = self.slot != LEAF, np.arange(len(self.node_no))
+        left_child = np.searchsorted(self.node_no, 2 * self.node_no)
+
+        def child(parents: np.ndarray, features: np.ndarray | float) -> np.ndarray:
+            return left_child[parents] + np.where(features <= self.threshold[parents], 0, 1)
+
+        next_without_slot = np.where(is_split, child(nodes, 0.0), nodes)
         before = np.zeros(block.size, np.intp)
         for depth in range(self.depth):
-            tested = np.unique(self.slot[is_split & (self.node_no >> depth == 1)])
-            bins, sizes, rows = block.select(tested)
+            on_level = self.node_no >> depth == 1
+            bins, sizes, rows = block.select(np.unique(self.slot[is_split & on_level]))
             bins = np.repeat(bins, sizes)
             held = np.flatnonzero(self.slot[before[rows]] == slot_of(bins))
             holders, bins = rows[held], bins[held]
-            feature = count_of(bins) * weights[slot_of(bins)]
-            after = if_absent[before]
-            after[holders] = left[before[holders]] + ~(feature <= self.threshold[before[holders]])
+            after = next_without_slot[before]
+            after[holders] = child(before[holders], count_of(bins) * weights[slot_of(bins)])
             yield Move(before, after, holders)
             before = after
 

@@ -35,7 +35,7 @@ from stargrove.trees.packing import (
 )
 from stargrove.trees.spec import ModelSpec
 
-# A task sums up this many input partitions before anything is shuffled.
+# A task sums up at most this many input partitions before anything is shuffled.
 PARTITIONS_PER_TASK = 16
 # A level whose histograms would not fit a task's memory is done in several passes.
 CELLS_PER_PASS = 16_000_000
@@ -62,7 +62,8 @@ def training_set(rows: DataFrame) -> Iterator["TrainingSet"]:
     the order of the rows, and the blocks of a lost executor are simply computed again.
     """
     partitions, cores = rows.rdd.getNumPartitions(), core_count(rows.sparkSession)
-    tasks = max(min(partitions, cores), partitions // PARTITIONS_PER_TASK, 1)
+    waves = math.ceil(partitions / (PARTITIONS_PER_TASK * cores))
+    tasks = max(min(partitions, waves * cores), 1)
     part = F.col("part") if "part" in rows.columns else F.lit(0)
     blocks = (
         rows.select(
