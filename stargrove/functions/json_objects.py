@@ -1,11 +1,9 @@
 """Strict parsing of lines that should each hold exactly one JSON object."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stargrove.functions.numbers import as_column
+from stargrove.functions.numbers import as_column, once
 
 FIELD_TYPE = "struct<field_name: string, json_type: string>"
 
@@ -25,12 +23,12 @@ def parse_object(line: Column | str, schema: str, seal_field: str) -> Column:
     def parse(text: Column) -> Column:
         seal = F.xxhash64(text).cast("string")
         sealed = F.concat(F.lit("["), text, F.lit(f',{{"{seal_field}":"'), seal, F.lit('"}]'))
-        return _once(
+        return once(
             F.from_json(sealed, f"array<{schema}>", _STRICT),
             lambda values: F.when(F.get(values, 1)[seal_field] == seal, F.get(values, 0)),
         )
 
-    return _once(as_column(line), parse)
+    return once(as_column(line), parse)
 
 
 def field_types(line: Column | str) -> Column:
@@ -40,17 +38,12 @@ def field_types(line: Column | str) -> Column:
     is first given a leading mark that no other JSON value starts with.
     """
     marked = F.regexp_replace(line, _STRING_LITERAL, f'"{_STRING_MARK}$1"')
-    fields = _once(parse_object(marked, "map<string,string>", "end"), _last_of_each_name)
+    fields = once(parse_object(marked, "map<string,string>", "end"), _last_of_each_name)
     return F.transform(
         fields, lambda field: F.struct(F.substr(field["key"], F.lit(2)), _json_type(field["value"]))
     ).cast(f"array<{FIELD_TYPE}>")
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing the value only once however often it is used."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _last_of_each_name(fields: Column) -> Column:
     names, entries = F.map_keys(fields), F.map_entries(fields)
     last_entries = F.filter(

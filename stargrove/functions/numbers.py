@@ -1,6 +1,7 @@
 """Finite-number tests and strict parsing of numbers held as text."""
 
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value only once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def is_finite(value: Column | str) -> Column:
     """True unless the value is null, NaN or infinite. A range test, so scans can apply it."""
     value = as_column(value)

@@ -1,6 +1,7 @@
 """Joins that stay spread out when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ ROWS_PER_SALT = 50_000
 HOT_KEY_ROWS = 256
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join of distinct facts, whose keys may be hot, to a table with few rows per key.
+def lookup(
+    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: Literal["inner", "left"] = "inner"
+) -> DataFrame:
+    """Join distinct facts, whose keys may be hot, to a table with few rows per key.
 
     A small table is broadcast. For a large one, the facts of each hot key are salted, and only that
     key's rows of the table are replicated.
@@ -24,7 +27,7 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     keys = list(keys)
     small = broadcast_if_small(table)
     if small is not None:
-        return facts.join(small, keys)
+        return facts.join(small, keys, how)
     hot = hot_keys(facts, keys, ROWS_PER_SALT)
     salts = F.ceil(F.coalesce("key_rows", F.lit(1)) / ROWS_PER_SALT)
 
@@ -33,7 +36,7 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
 
     return (
         salted(facts, _one_part(facts.columns, salts))
-        .join(salted(table, _every_part(salts)), [*keys, "salt"])
+        .join(salted(table, _every_part(salts)), [*keys, "salt"], how)
         .drop("salt")
     )
 

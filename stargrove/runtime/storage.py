@@ -2,12 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stargrove.runtime.session import session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
 
+# Spark frees a query's shuffle files when it ends, and not only at some later garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -30,6 +36,27 @@ def output_folder(spark: SparkSession, output: str | None, purpose: str) -> str:
     return output or f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder in the shared folder, which goes again when the application ends."""
+    folder = output_folder(spark, None, purpose)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return folder
+
+
+def scratch_table(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Compute rows once into Parquet in the shared folder, a subfolder for each value of ``by``.
+
+    Unlike a checkpoint, the table is compressed and lets later scans skip columns and rows.
+    """
+    path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
+    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+        rows.write.parquet(path, partitionBy=list(by) or None, compression="zstd")
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(*rows.columns) if by else stored
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from stargrove.runtime import bounded
 from stargrove.runtime.bounded import broadcast_if_small, collect_at_most
+from stargrove.runtime.buckets import Bucketing
 from stargrove.runtime.session import session_settings
-from stargrove.runtime.storage import materialize, output_folder, shared_folder
+from stargrove.runtime.storage import materialize, output_folder, scratch_table, shared_folder
 from stargrove.runtime.threads import concurrently
 from stargrove.sources.versions import VersionedTable, Versions
-from tests.helpers import rows_of, write_lines
+from tests.helpers import physical_plan, rows_of, write_lines
 
 
 def session_on(master, setting):
@@ -48,6 +49,25 @@ def test_materialized_rows_outlive_their_source(spark, tmp_path):
     assert rows_of(rows) == [("a",), ("b",)]
 
 
+def test_a_scratch_table_lies_in_the_shared_folder_and_is_pruned_when_read(spark):
+    table = scratch_table(spark.range(4).select((F.col("id") % 2).alias("part"), "id"), ["part"])
+    assert all(shared_folder(spark).removeprefix("file:") in file for file in table.inputFiles())
+    assert rows_of(table.where("part = 1")) == [(1, 1), (1, 3)]
+    assert "PartitionFilters: [isnotnull(part" in physical_plan(table.where("part = 1"))
+    assert rows_of(scratch_table(table.limit(0), ["part"])) == []
+
+
+def test_bucketed_folders_join_without_a_shuffle_and_leave_no_table(spark, output):
+    layout = Bucketing("id bigint", ["id"], 3)
+    for size in (5, 7):
+        layout.write(spark.range(size), f"{output}/it's {size}")
+    few, many = (layout.read(spark, f"{output}/it's {size}") for size in (5, 7))
+    joined = many.join(few.hint("merge"), "id", "anti")
+    assert "Exchange" not in physical_plan(joined)
+    assert rows_of(joined) == [(5,), (6,)]
+    assert not spark.catalog.listTables(pattern="stargrove_*")
+
+
 def test_collecting_more_than_expected_is_an_error(spark):
     assert collect_at_most(spark.range(3), 3, "numbers").num_rows == 3
     with pytest.raises(ValueError, match="at most 3 numbers"):
