@@ -7,6 +7,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stargrove.runtime.session import session_settings
+from stargrove.runtime.storage import FREE_SHUFFLES, scratch_folder
+
 
 @dataclass(frozen=True)
 class Bucketing:
@@ -19,7 +22,8 @@ class Bucketing:
     def write(self, rows: DataFrame, path: str) -> None:
         """Store the rows under a new path. Each task writes a file for every bucket it holds."""
         writer = rows.write.bucketBy(self.buckets, *self.keys).sortBy(*self.keys)
-        with _passing_name(rows.sparkSession) as name:
+        spark = rows.sparkSession
+        with _passing_name(spark) as name, session_settings(spark, FREE_SHUFFLES):
             writer.saveAsTable(name, "parquet", path=path, compression="zstd")
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
@@ -33,6 +37,14 @@ class Bucketing:
             return spark.table(name)
 
 
+def scratch_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Compute rows once into a bucketed table in the shared folder."""
+    layout = Bucketing(rows.schema.toNullable().toDDL(), [key], buckets)
+    path = f"{scratch_folder(rows.sparkSession, 'buckets')}/rows"
+    layout.write(rows, path)
+    return layout.read(rows.sparkSession, path)
+
+
 @contextmanager
 def _passing_name(spark: SparkSession) -> Iterator[str]:
     """A name for an external table. Only the catalog can declare buckets; the files outlive it."""

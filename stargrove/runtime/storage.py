@@ -12,7 +12,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
 
 # Spark frees a query's shuffle files when it ends, and not only at some later garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,7 +51,7 @@ def scratch_table(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Unlike a checkpoint, the table is compressed and lets later scans skip columns and rows.
     """
     path = f"{scratch_folder(rows.sparkSession, 'table')}/rows"
-    with session_settings(rows.sparkSession, _FREE_SHUFFLES):
+    with session_settings(rows.sparkSession, FREE_SHUFFLES):
         rows.write.parquet(path, partitionBy=list(by) or None, compression="zstd")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if by else stored
