@@ -24,8 +24,8 @@ from stargrove.llm.batches import list_array, offsets_of
 from stargrove.llm.byte_pairs import SPLIT_PATTERN, encode_word
 from stargrove.llm.documents import utf8
 from stargrove.operators.skew import shuffle_width
-from stargrove.runtime.buckets import Bucketing
-from stargrove.runtime.storage import scratch_folder, scratch_table
+from stargrove.runtime.buckets import scratch_buckets
+from stargrove.runtime.session import session_settings
 
 # A block ends with the document that brings it to one of these sizes.
 BLOCK_POSITIONS = 2**23
@@ -33,6 +33,7 @@ BLOCK_WORDS = 2**19
 BLOCK_DOCUMENTS = 2**16
 
 _POSITIONS_AT_ONCE = 2**18
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 _BLOCK_SCHEMA = "doc_ids array<bigint>, lengths array<int>, words array<binary>, positions binary"
 _BLOCK_FIELDS = pa.schema(
     {
@@ -53,13 +54,22 @@ def encode_documents(
     Every row is returned with the ids of its own text, whether its id is null or repeated. Other
     columns are ignored. No rows give no rows.
     """
-    blocks = _store_blocks(docs, pattern)
+    buckets = shuffle_width(docs.sparkSession)
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        blocks = scratch_buckets(_blocks(docs, pattern), "block", buckets)
     words = blocks.select("block", F.posexplode("words").alias("word_no", "word"))
-    lexicon = scratch_table(_encode_each(words.select("word").distinct(), ranks))
+    # This one shuffle serves both to find the distinct words and to join their ids back.
+    words = scratch_buckets(words.repartition(buckets, "word"), "word", buckets)
+    id_type = np.dtype(np.min_scalar_type(max(ranks.values()))).newbyteorder("<")
+    lexicon = _encode_each(words.select("word").distinct(), ranks, id_type)
     encoded = words.join(lexicon.hint("shuffle_hash"), "word")
     replies = encoded.select(F.col("block").alias("for_block"), "word_no", "ids")
     together = blocks.drop("words").groupBy("block").cogroup(replies.groupBy("for_block"))
-    return together.applyInArrow(_reassemble, "doc_id bigint, ids array<int>")
+
+    def reassemble(block: pa.Table, own_words: pa.Table) -> pa.Table:
+        return _reassemble(block, _unpacked(own_words.sort_by("word_no")["ids"], id_type))
+
+    return together.applyInArrow(reassemble, "doc_id bigint, ids array<int>")
 
 
 def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -119,7 +129,7 @@ class _Block:
         return pa.record_batch(columns, schema=_BLOCK_FIELDS)
 
 
-def _store_blocks(docs: DataFrame, pattern: str) -> DataFrame:
+def _blocks(docs: DataFrame, pattern: str) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, words_of = _Block(), regex.compile(pattern).findall
         for batch in batches:
@@ -133,34 +143,36 @@ def _store_blocks(docs: DataFrame, pattern: str) -> DataFrame:
 
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must have no capturing groups")
-    spark = docs.sparkSession
-    blocks = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
-    blocks = blocks.mapInArrow(split, _BLOCK_SCHEMA)
-    layout = Bucketing(f"{_BLOCK_SCHEMA}, block bigint", ["block"], shuffle_width(spark))
-    path = f"{scratch_folder(spark, 'pre-tokens')}/blocks"
-    layout.write(blocks.withColumn("block", F.monotonically_increasing_id()), path)
-    return layout.read(spark, path)
+    texts = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text"))
+    blocks = texts.mapInArrow(split, _BLOCK_SCHEMA)
+    return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-def _encode_each(words: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+def _encode_each(words: DataFrame, ranks: Mapping[bytes, int], id_type: np.dtype) -> DataFrame:
+    """Add each word's ``ids``, packed into bytes, which take far less room than an array."""
     shared = words.sparkSession.sparkContext.broadcast(dict(ranks))
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def encode(batch: pa.Array) -> pa.Array:
         known = shared.value
-        ids = [encode_word(word, known) for word in batch.to_pylist()]
-        return pa.array(ids, pa.list_(pa.int32()))
+        ids = (encode_word(word, known) for word in batch.to_pylist())
+        return pa.array([np.array(own, id_type).tobytes() for own in ids], pa.binary())
 
     return words.withColumn("ids", encode("word"))
 
 
-def _reassemble(block: pa.Table, words: pa.Table) -> pa.Table:
+def _unpacked(packed: pa.ChunkedArray, id_type: np.dtype) -> pa.ListArray:
+    joined = pc.binary_join(list_array(packed.combine_chunks(), [len(packed)]), b"")[0]
+    ids = np.frombuffer(joined.as_py(), id_type).astype(np.int32)
+    return list_array(ids, pc.binary_length(packed).to_numpy() // id_type.itemsize)
+
+
+def _reassemble(block: pa.Table, ids_of_word: pa.ListArray) -> pa.Table:
     """The documents of a block, each with the ids of its words in order of position."""
     doc_ids, lengths = block["doc_ids"][0].values, block["lengths"][0].values.to_numpy()
     starts = offsets_of(lengths)
     planes = pa.decompress(block["positions"][0].as_buffer(), 4 * int(starts[-1]), "zstd")
     planes = np.frombuffer(planes, np.uint8).reshape(4, -1)
-    ids_of_word = words.sort_by("word_no")["ids"].combine_chunks()
 
     batches = []
     for rows in _slices(lengths):
