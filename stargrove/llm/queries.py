@@ -1,9 +1,7 @@
 """Each operator applied to a whole table, with digests that make runs comparable."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from stargrove.llm.secret_scan import ACCESS, ASSIGN, HEX, RANDOM, find_secrets
 from stargrove.llm.sharding import assign_shards, shard_of
 from stargrove.llm.simhash import near_duplicate_groups
 from stargrove.llm.site_templates import extract_main_text
-from stargrove.llm.tokenization import decode_documents, encode_documents
+from stargrove.llm.tokenization import encode_and_decode
 from stargrove.runtime.storage import scratch_folder
 
 SHARDS = 8
@@ -103,16 +101,10 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     The rank file lies in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
     """
     ranks = read_ranks(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{RANK_FILE}")
-
-    @F.arrow_udf("string")
-    def ids_digest(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    return decode_documents(encode_documents(docs, ranks), ranks).select(
+    return encode_and_decode(docs, ranks).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )

@@ -9,15 +9,17 @@ words once, and which of them stands at each position. Only those lists are expl
 The positions wait in a bucketed table for the ids to come to them.
 """
 
+import hashlib
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargrove.llm.batches import list_array, offsets_of
@@ -34,6 +36,7 @@ BLOCK_DOCUMENTS = 2**16
 
 _POSITIONS_AT_ONCE = 2**18
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_ENCODED_SCHEMA = "doc_id bigint, ids array<int>"
 _BLOCK_SCHEMA = "doc_ids array<bigint>, lengths array<int>, words array<binary>, positions binary"
 _BLOCK_FIELDS = pa.schema(
     {
@@ -54,6 +57,51 @@ def encode_documents(
     Every row is returned with the ids of its own text, whether its id is null or repeated. Other
     columns are ignored. No rows give no rows.
     """
+    return _encode(docs, ranks, pattern, lambda batch: batch, _ENCODED_SCHEMA)
+
+
+def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
+    """Add, or replace, ``decoded``: the bytes that ``ids`` stand for.
+
+    The table of token bytes is broadcast and joined to the ids inside each task, which keeps them
+    in order without a shuffle. Ids that are null or hold a null or unknown id decode to null.
+    """
+    tokens = _token_table(encoded.sparkSession, ranks)
+
+    @F.arrow_udf("binary")
+    def decode(ids: pa.Array) -> pa.Array:
+        return _join_token_bytes(ids, tokens.value)
+
+    return encoded.withColumn("decoded", decode("ids"))
+
+
+def encode_and_decode(
+    docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """Both steps in the same Python worker, so that the ids pass through Arrow only once.
+
+    Also gives ``ids_sha256``, the digest of the ids as little-endian 32-bit integers.
+    """
+    tokens = _token_table(docs.sparkSession, ranks)
+
+    def check(batch: pa.RecordBatch) -> pa.RecordBatch:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in batch["ids"])
+        digests = pa.array([hashlib.sha256(ids).hexdigest() for ids in packed])
+        decoded = _join_token_bytes(batch["ids"], tokens.value)
+        return batch.append_column("ids_sha256", digests).append_column("decoded", decoded)
+
+    schema = f"{_ENCODED_SCHEMA}, ids_sha256 string, decoded binary"
+    return _encode(docs, ranks, pattern, check, schema)
+
+
+def _encode(
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Encode the documents, and pass each batch of them through ``finish``."""
     buckets = shuffle_width(docs.sparkSession)
     with session_settings(docs.sparkSession, _SMALL_BATCHES):
         blocks = scratch_buckets(_blocks(docs, pattern), "block", buckets)
@@ -64,34 +112,27 @@ def encode_documents(
     lexicon = _encode_each(words.select("word").distinct(), ranks, id_type)
     encoded = words.join(lexicon.hint("shuffle_hash"), "word")
     replies = encoded.select(F.col("block").alias("for_block"), "word_no", "ids")
-    together = blocks.drop("words").groupBy("block").cogroup(replies.groupBy("for_block"))
 
     def reassemble(block: pa.Table, own_words: pa.Table) -> pa.Table:
-        return _reassemble(block, _unpacked(own_words.sort_by("word_no")["ids"], id_type))
-
-    return together.applyInArrow(reassemble, "doc_id bigint, ids array<int>")
+        ids_of_word = _unpacked(own_words.sort_by("word_no")["ids"], id_type)
+        return pa.Table.from_batches(map(finish, _in_position_order(block, ids_of_word)))
 
+    together = blocks.drop("words").groupBy("block").cogroup(replies.groupBy("for_block"))
+    return together.applyInArrow(reassemble, schema)
 
-def decode_documents(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add, or replace, ``decoded``: the bytes that ``ids`` stand for.
 
-    The table of token bytes is broadcast and joined to the ids inside each task, which keeps them
-    in order without a shuffle. Ids that are null or hold a null or unknown id decode to null.
-    """
+def _token_table(spark: SparkSession, ranks: Mapping[bytes, int]) -> Broadcast:
     columns = {"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(list(ranks))}
-    table = encoded.sparkSession.sparkContext.broadcast(pa.record_batch(columns))
+    return spark.sparkContext.broadcast(pa.record_batch(columns))
 
-    @F.arrow_udf("binary")
-    def decode(ids: pa.Array) -> pa.Array:
-        tokens, texts = table.value, []
-        lengths = ids.value_lengths().fill_null(0).to_numpy()
-        for rows in _slices(lengths):
-            matches = pc.index_in(ids[rows].flatten(), tokens["id"])
-            pieces = list_array(tokens["bytes"].take(matches), lengths[rows])
-            texts.append(pc.if_else(ids[rows].is_valid(), pc.binary_join(pieces, b""), None))
-        return pa.concat_arrays(texts)
 
-    return encoded.withColumn("decoded", decode("ids"))
+def _join_token_bytes(ids: pa.ListArray, tokens: pa.RecordBatch) -> pa.BinaryArray:
+    texts, lengths = [], ids.value_lengths().fill_null(0).to_numpy()
+    for rows in _slices(lengths):
+        matches = pc.index_in(ids[rows].flatten(), tokens["id"])
+        pieces = list_array(tokens["bytes"].take(matches), lengths[rows])
+        texts.append(pc.if_else(ids[rows].is_valid(), pc.binary_join(pieces, b""), None))
+    return pa.concat_arrays(texts)
 
 
 class _Block:
@@ -167,21 +208,18 @@ def _unpacked(packed: pa.ChunkedArray, id_type: np.dtype) -> pa.ListArray:
     return list_array(ids, pc.binary_length(packed).to_numpy() // id_type.itemsize)
 
 
-def _reassemble(block: pa.Table, ids_of_word: pa.ListArray) -> pa.Table:
+def _in_position_order(block: pa.Table, ids_of_word: pa.ListArray) -> Iterator[pa.RecordBatch]:
     """The documents of a block, each with the ids of its words in order of position."""
     doc_ids, lengths = block["doc_ids"][0].values, block["lengths"][0].values.to_numpy()
     starts = offsets_of(lengths)
     planes = pa.decompress(block["positions"][0].as_buffer(), 4 * int(starts[-1]), "zstd")
     planes = np.frombuffer(planes, np.uint8).reshape(4, -1)
-
-    batches = []
     for rows in _slices(lengths):
         own = starts[rows.start : rows.stop + 1]
         word_numbers = np.frombuffer(planes[:, own[0] : own[-1]].T.tobytes(), "<i4")
         in_order = ids_of_word.take(word_numbers)
         ids = pa.ListArray.from_arrays(in_order.offsets.take(own - own[0]), in_order.values)
-        batches.append(pa.record_batch([doc_ids[rows], ids], ["doc_id", "ids"]))
-    return pa.Table.from_batches(batches)
+        yield pa.record_batch([doc_ids[rows], ids], ["doc_id", "ids"])
 
 
 def _slices(lengths: np.ndarray) -> list[slice]:
