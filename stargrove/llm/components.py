@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +21,11 @@ LINK_SCHEMA = "node bigint, other bigint"
 LINKS_AT_ONCE = 2**20
 
 
-def spanning_links(neighbours: DataFrame) -> DataFrame:
+def spanning_links(neighbours: DataFrame, order: int = 0) -> DataFrame:
     """From rows of a ``node`` and its ``others``, few links that connect the same nodes.
 
     Every task reduces what it sees to stars, so the pairs of a dense group never become rows.
+    A star's centre is its first node in the given random order, so one step contracts it.
     """
 
     def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -33,10 +35,10 @@ def spanning_links(neighbours: DataFrame) -> DataFrame:
             held.append(np.stack([nodes.take(others.value_parent_indices()), others.flatten()]))
             size += held[-1].shape[1]
             if size >= LINKS_AT_ONCE:
-                yield _stars(np.hstack(held))
+                yield _stars(np.hstack(held), order)
                 held, size = [], 0
         if size:
-            yield _stars(np.hstack(held))
+            yield _stars(np.hstack(held), order)
 
     return neighbours.select("node", "others").mapInArrow(reduce_task, LINK_SCHEMA)
 
@@ -46,8 +48,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, steps = scratch_table(links), []
     while not links.isEmpty():
         neighbours = links.hint("rebalance", "node").withColumn("others", F.array("other"))
-        stars = scratch_table(spanning_links(neighbours))
-        steps.append(scratch_table(_first_neighbours(stars, seed=len(steps))))
+        # An order is kept for a second step, which joins the stars that different tasks have made.
+        order = len(steps) // 2
+        stars = scratch_table(spanning_links(neighbours, order))
+        steps.append(scratch_table(_first_neighbours(stars, order)))
         merged = _relabel(_relabel(stars, "node", steps[-1]), "other", steps[-1])
         links = scratch_table(merged.where(F.col("node") != F.col("other")))
 
@@ -57,9 +61,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _first_neighbours(links: DataFrame, seed: int) -> DataFrame:
+def _first_neighbours(links: DataFrame, order: int) -> DataFrame:
     def place(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
+        return F.xxhash64(F.col(name).bitwiseXOR(order))
 
     first = F.when(place("node") < place("other"), F.col("node")).otherwise(F.col("other"))
     ends = links.select(first.alias("label"), F.explode(F.array("node", "other")).alias("node"))
@@ -72,10 +76,13 @@ def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     return found.withColumn(name, F.coalesce("new_label", name)).select(*rows.columns)
 
 
-def _stars(links: np.ndarray) -> pa.RecordBatch:
-    """Link each node of a 2 x n array of links to the smallest one that it is connected with."""
+def _stars(links: np.ndarray, order: int) -> pa.RecordBatch:
+    """Link each node of a 2 x n array of links to the first one that it is connected with."""
     nodes, ends = np.unique(links, return_inverse=True)
-    root = np.arange(len(nodes))
+    # Seed 42 gives the places that Spark's ``xxhash64`` does.
+    places = [xxhash.xxh64_intdigest(node, 42) for node in (nodes ^ order).view("V8").tolist()]
+    in_order = np.argsort(np.array(places, np.uint64).view(np.int64))
+    nodes, ends, root = nodes[in_order], np.argsort(in_order)[ends], np.arange(len(nodes))
     while ends.size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(above := root[root], root):
