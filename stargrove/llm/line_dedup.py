@@ -29,6 +29,7 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 # 128 bits, so that even a trillion different lines are unlikely to collide.
 _HASH = ["hash_high", "hash_low"]
 _RUN_SCHEMA = "hash_high bigint, hash_low bigint, owner bigint"
+_VECTORIZED_READER = "spark.sql.parquet.enableVectorizedReader"
 _RUN_NAME = re.compile(r"batches-\d+-(?P<end>\d+)-in-(?P<buckets>\d+)-buckets")
 
 
@@ -104,14 +105,16 @@ class LineIndex:
         span = (run.end - run.first) // self.fan_in
         if span and not exists(self.spark, self._path(run)):
             parts = [self._read(Run(at, at + span)) for at in range(run.first, run.end, span)]
-            merged = reduce(DataFrame.union, parts).groupBy(*_HASH)
-            self._write(merged.agg(F.min("owner").alias("owner")), run)
+            # Spark unites equal buckets in one task only if it reads them row by row.
+            with session_settings(self.spark, {_VECTORIZED_READER: "false"}):
+                self._write(reduce(DataFrame.union, parts), run)
         return self._layout.read(self.spark, self._path(run))
 
     def _write(self, hashes: DataFrame, run: Run) -> None:
         # One task and so one file per bucket, whose order the merge joins then rely on.
         settings = {
             "spark.sql.shuffle.partitions": str(self._layout.buckets),
+            "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
             "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
         }
         attempt = f"{self.folder}/attempt-{uuid.uuid4().hex}"

@@ -2,14 +2,16 @@
 
 import random
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from stargrove.llm import documents as document_helpers
 from stargrove.llm.line_dedup import LineIndex, deduplicate_lines, runs_covering
 from stargrove.runtime.bounded import local_frame
 from stargrove.runtime.session import session_settings
-from tests.helpers import physical_plan, rows_of
+from tests.helpers import part_files, physical_plan, rows_of
 from tests.llm.frames import documents, prose
 
 
@@ -87,3 +89,13 @@ def test_an_index_is_continued_and_replayed_across_compactions(spark, output):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         steps = re.findall(r"^\(\d+\) (\w+)", physical_plan(unseen), re.MULTILINE)
     assert (steps.count("SortMergeJoin"), steps.count("Exchange")) == (2, 1)
+
+
+def test_a_compaction_leaves_one_sorted_file_for_each_bucket(spark, output):
+    index = LineIndex(spark, output, buckets=2, fan_in=2)
+    for no in range(3):
+        index.deduplicate(documents(spark, [(no, prose(no, 50, 10**12).replace(" ", "\n"))]))
+    files = part_files(Path(output) / "batches-0-2-in-2-buckets")
+    hashes = [pq.read_table(file)["hash_high"].to_pylist() for file in files]
+    assert (len(hashes), sum(map(len, hashes))) == (2, 100)
+    assert all(own == sorted(own) for own in hashes)
