@@ -10,6 +10,8 @@ FIELD_TYPE = "struct<field_name: string, json_type: string>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "s"
+# What ``from_json`` can have made of a number, an array or an object.
+_PRINTED_ANEW = r'\A(?:[\[{].*[\]}]|-?[0-9][0-9.E+-]*+|"?-?Infinity"?)\z'
 
 
 def parse_object(line: Column | str, schema: str, seal_field: str) -> Column:
@@ -31,6 +33,25 @@ def parse_object(line: Column | str, schema: str, seal_field: str) -> Column:
     return once(as_column(line), parse)
 
 
+def as_delivered(line: Column | str, name: str, parsed: Column) -> Column:
+    """A field that :func:`parse_object` gave; but if it is no string, exactly its JSON text.
+
+    The parser prints such values anew, which would make one id of ``1.50`` and ``1.5``. Only a line
+    whose value could stem from that is looked at again.
+    """
+
+    def is_named(member: Column) -> Column:
+        return F.array_contains(F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}"))), name)
+
+    last = F.try_element_at(F.filter(_members(line), is_named), F.lit(-1))
+    after_name = F.regexp_replace(last, rf"\A\s*+{_STRING_LITERAL}\s*+:", "")
+    delivered = once(
+        F.btrim(after_name, F.lit(" \t\r\n")),
+        lambda text: F.when(text.startswith('"'), parsed).otherwise(text),
+    )
+    return F.when(parsed.rlike(f"(?s){_PRINTED_ANEW}"), delivered).otherwise(parsed)
+
+
 def field_types(line: Column | str) -> Column:
     """Name and JSON type of each top-level field, or null if the line is not an object.
 
@@ -44,6 +65,24 @@ def field_types(line: Column | str) -> Column:
     ).cast(f"array<{FIELD_TYPE}>")
 
 
+def _members(line: Column | str) -> Column:
+    """The ``"name": value`` pieces of a line that holds a well-formed object, unchanged."""
+
+    def read(state: Column, token: Column) -> Column:
+        depth, member, members = (state[name] for name in ("depth", "member", "members"))
+        deeper = depth + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        is_end = (depth == 1) & token.isin(",", "}")
+        return F.struct(
+            deeper.alias("depth"),
+            F.when(is_end | (depth == 0), "").otherwise(F.concat(member, token)).alias("member"),
+            F.when(is_end, F.array_append(members, member)).otherwise(members).alias("members"),
+        )
+
+    pattern = rf'{_STRING_LITERAL}|[\[\]{{}},]|[^"\[\]{{}},]++'
+    start = F.expr("struct(0 AS depth, '' AS member, CAST(array() AS array<string>) AS members)")
+    return F.aggregate(F.regexp_extract_all(line, F.lit(pattern), 0), start, read)["members"]
+
+
 def _last_of_each_name(fields: Column) -> Column:
     names, entries = F.map_keys(fields), F.map_entries(fields)
     last_entries = F.filter(

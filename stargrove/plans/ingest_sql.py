@@ -16,11 +16,19 @@ fields AS (
     QUALIFY row_number() OVER (PARTITION BY line_no, field.key ORDER BY field.id DESC) = 1
 )"""
 
+# DuckDB prints numbers, arrays and objects anew, so their own spelling is looked up in the line.
+_AS_DELIVERED = r"""CASE
+    WHEN name NOT IN ('review_id', 'text') THEN NULL
+    WHEN type IN ('ARRAY', 'OBJECT') THEN regexp_extract(line, array_to_string(
+        list_transform(string_split(value, ''), lambda sign: regexp_escape(sign)), '\s*'))
+    WHEN type = 'DOUBLE' THEN regexp_extract(line, '"' || name || '"\s*:\s*([-+.0-9eE]+)', 1)
+    ELSE value END"""
+
 _PARSED = f"""{_FIELDS},
 records AS (
     SELECT line_no, true AS is_object,
-           max(value) FILTER (name = 'review_id') AS review_id,
-           max(value) FILTER (name = 'text') AS text,
+           max({_AS_DELIVERED}) FILTER (name = 'review_id') AS review_id,
+           max({_AS_DELIVERED}) FILTER (name = 'text') AS text,
            max(trim(value, ' ')) FILTER (name = 'stars') AS stars
     FROM objects LEFT JOIN fields USING (line_no) GROUP BY line_no
 ),

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stargrove.functions.json_objects import parse_object
+from stargrove.functions.json_objects import as_delivered, parse_object
 from stargrove.functions.numbers import parse_decimal
 from stargrove.operators.joins import lookup
 from stargrove.runtime.storage import is_complete, mark_complete, materialize
@@ -49,11 +49,21 @@ def read_first_lines(spark: SparkSession, path: str, size: int) -> DataFrame:
     return lookup(lines, splits, split).select(line_no.alias("line_no"), "file_name", "line")
 
 
+def lines_for_files(lines: DataFrame) -> DataFrame:
+    """The ``line`` column, written so that it reads back the same from any place in a file.
+
+    Readers drop a byte order mark at the start of a file, so a blank line goes before each.
+    """
+    line = F.col("line")
+    shielded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+    return lines.select(shielded.alias("line"))
+
+
 def stage_lines(lines: DataFrame, output: str, reuse: bool = False) -> str:
     """Write a table's lines as files to ``<output>/input``, or ``reuse`` a finished copy."""
     spark, folder = lines.sparkSession, f"{output}/input"
     if not (reuse and is_complete(spark, folder)):
-        mark_complete(spark, replace_folder(lines.select("line"), output, "input", "text"))
+        mark_complete(spark, replace_folder(lines_for_files(lines), output, "input", "text"))
     return folder
 
 
@@ -67,6 +77,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     # Filters cannot be pushed below a generator, where each of them would parse the line again.
     parsed_once = F.explode(F.array(parse_object("line", REVIEW_SCHEMA, "review_id")))
     record = F.col("record")
+    fields = [as_delivered("line", key, record[key]).alias(key) for key in ("review_id", "text")]
     outcome = (
         F.when(F.col("line").rlike(r"\A[ \t]*+\z"), BLANK)
         .when(record.isNull(), "malformed")
@@ -78,9 +89,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("record", parsed_once)
         .withColumn("label", parse_decimal(F.trim(record["stars"])))
-        .select(
-            *lines.columns, "record.review_id", "record.text", "label", outcome.alias("outcome")
-        )
+        .select(*lines.columns, *fields, "label", outcome.alias("outcome"))
     )
 
 

@@ -1,7 +1,8 @@
 """Jobs on arriving reviews: taking them in, scoring them and keeping IDF weights current."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,12 @@ from stargrove.operators.terms import with_terms
 from stargrove.runtime.session import session_settings
 from stargrove.runtime.storage import output_folder
 from stargrove.settings import DEFAULT, FOREST
-from stargrove.sources.review_lines import kept_reviews, parse_lines, rejected_lines
+from stargrove.sources.review_lines import (
+    kept_reviews,
+    lines_for_files,
+    parse_lines,
+    rejected_lines,
+)
 from stargrove.sources.tables import read_stop_words, read_table
 from stargrove.sources.versions import VersionedTable
 from stargrove.streaming.backfill import Inbox, backfill, review_inbox
@@ -41,11 +47,9 @@ def start_ingest(lines: DataFrame, output: str) -> list[StreamingQuery]:
     # Adding zero turns -0.0 into 0.0, so that equal labels are spelled alike.
     content = F.to_json(F.struct("review_id", "text", F.col("label") + 0.0))
     reviews = kept_reviews(parsed).withColumn("fingerprint", fingerprint(content))
-    new_reviews = (
-        reviews.mapInArrow(_drop_nearby_copies, reviews.schema)
-        .dropDuplicates(["fingerprint"])
-        .drop("fingerprint")
-    )
+    # Streaming deduplication shuffles every row, so a much repeated line would swamp one task.
+    is_first = F.arrow_udf(_is_first_in_batch, "boolean").asNondeterministic()("fingerprint")
+    new_reviews = reviews.where(is_first).dropDuplicates(["fingerprint"]).drop("fingerprint")
     with session_settings(lines.sparkSession, STATE_ON_DISK):
         return [
             append_to_files(new_reviews, output, "reviews"),
@@ -59,7 +63,7 @@ def stream_ingest_reviews(
     """Take in JSON Lines files as they arrive, keeping edits but dropping redeliveries."""
     output = output_folder(spark, output, "stream-ingest")
     lines = read_table(spark, data_dir, "review_lines")
-    inbox = Inbox(lines.select("line"), f"{output}/input", "text")
+    inbox = Inbox(lines_for_files(lines), f"{output}/input", "text")
     state_stores = min(task_count(lines), shuffle_width(spark))
     with session_settings(spark, {"spark.sql.shuffle.partitions": str(state_stores)}):
         backfill(lambda stream: start_ingest(stream, output), inbox)
@@ -142,8 +146,5 @@ def stream_slot_idf(
     return weights.latest() if weights.count() else slot_weights(weights.log().drop("idf"), width)
 
 
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Streaming deduplication shuffles every row, so a much repeated line would swamp one task.
-    for batch in batches:
-        fingerprints = batch["fingerprint"]
-        yield batch.take(pc.index_in(pc.unique(fingerprints), fingerprints))
+def _is_first_in_batch(values: pa.Array) -> pa.Array:
+    return pc.equal(pc.index_in(values, values), np.arange(len(values)))
