@@ -1,7 +1,7 @@
 """Stored tables that are kept current by merging batches into them.
 
-Every merge writes a new version, so a stop leaves the last one readable, and merging the same
-batch again changes no value.
+A merge writes only its own rows, as a new version. So a stop leaves the table readable, and merging
+the same batch again changes no value.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,27 +9,32 @@ from pyspark.sql import functions as F
 
 from stargrove.functions.numbers import is_finite
 from stargrove.functions.stars import rounded_stars
+from stargrove.functions.text import fingerprint
 from stargrove.operators.ranking import latest_per_key
+from stargrove.runtime.storage import scratch_table
+from stargrove.sources.merged_tables import MergedTable
 from stargrove.sources.review_lines import KEPT, parse_lines, write_quarantine
-from stargrove.sources.versions import VersionedTable
 
 
-def review_store(spark: SparkSession, output: str) -> VersionedTable:
-    """The training table: one text and label per review, and what the last merge did to it."""
-    schema = "review_id string, text string, label double, outcome string"
-    return VersionedTable(spark, f"{output}/training_table", schema)
+def review_store(spark: SparkSession, output: str) -> MergedTable:
+    """The training table. Texts are compared by their digests, so a merge never reads them."""
+    schema = "review_id string, text string, label double, digest binary, outcome string"
+    return MergedTable(spark, f"{output}/training_table", schema, ["review_id"])
 
 
-def fill_review_store(store: VersionedTable, rated: DataFrame) -> None:
+def stored_reviews(store: MergedTable) -> DataFrame:
+    """One text and label per review, and as ``outcome`` what the last merge did to it."""
+    outcome = F.when(F.col("version") == store.count() - 1, F.col("outcome")).otherwise("kept")
+    return store.current().select("review_id", "text", "label", outcome.alias("outcome"))
+
+
+def fill_review_store(store: MergedTable, rated: DataFrame) -> None:
     """Start the training table from the newest rated record of each review in the archive."""
-    records = rated.where(F.isnotnull("review_id")).select(
-        "review_id", "record_no", "text", F.col("stars").alias("label")
-    )
-    current = latest_per_key(records, ["review_id"], ["record_no"]).drop("record_no")
-    store.write(current.withColumn("outcome", F.lit("inserted")))
+    records = rated.where(F.isnotnull("review_id")).withColumnRenamed("stars", "label")
+    store.add(_last_versions(records, "record_no").withColumn("outcome", F.lit("inserted")))
 
 
-def merge_delivery(store: VersionedTable, lines: DataFrame, output: str) -> None:
+def merge_delivery(store: MergedTable, lines: DataFrame, output: str) -> None:
     """Let the last usable line of each delivered review replace or join the stored reviews.
 
     Lines that are unusable or have no id go to ``<output>/quarantine``. Nothing is deleted.
@@ -39,40 +44,32 @@ def merge_delivery(store: VersionedTable, lines: DataFrame, output: str) -> None
     parsed = parse_lines(lines).withColumn("outcome", F.when(lacks_id, "no_id").otherwise(outcome))
     write_quarantine(parsed, output)
 
-    content = F.struct("text", "label")
-    delivered = parsed.where(outcome == KEPT).select("review_id", "line_no", content.alias("new"))
-    old, new = F.col("old"), F.col("new")
-    change = (
-        F.when(old.isNull(), "inserted")
-        .when(new.isNull(), "kept")
-        .when(old == new, "unchanged")
-        .otherwise("updated")
-    )
-    store.write(
-        store.latest()
-        .select("review_id", content.alias("old"))
-        .join(latest_per_key(delivered, ["review_id"], ["line_no"]), "review_id", "full")
-        .select("review_id", F.coalesce(new, old).alias("winner"), change.alias("outcome"))
-        .select("review_id", "winner.*", "outcome")
-    )
+    delivered = scratch_table(_last_versions(parsed.where(outcome == KEPT), "line_no"))
+    content = F.struct("digest", "label")
+    held = store.current_for(delivered, "digest", "label").select("review_id", content.alias("old"))
+    old = F.col("old")
+    change = F.when(old.isNull(), "inserted").when(old == content, "unchanged").otherwise("updated")
+    store.add(delivered.join(held, "review_id", "left").withColumn("outcome", change).drop("old"))
 
 
-def prediction_store(spark: SparkSession, output: str) -> VersionedTable:
+def prediction_store(spark: SparkSession, output: str) -> MergedTable:
     """Each model's newest prediction for each review."""
     schema = (
         "model string, review_id string, run_id bigint, scored_at timestamp, prediction double, "
         "prediction_rounded double"
     )
-    return VersionedTable(spark, f"{output}/latest_predictions", schema)
+    keys, recency = ["model", "review_id"], ["scored_at", "run_id", "prediction"]
+    return MergedTable(spark, f"{output}/latest_predictions", schema, keys, recency)
 
 
-def merge_predictions(store: VersionedTable, batch: DataFrame) -> None:
+def merge_predictions(store: MergedTable, batch: DataFrame) -> None:
     """Merge a batch of the prediction log. Batches may come in any order, and more than once."""
-    stored = store.latest()
-    arrived = (
-        batch.where(F.isnotnull("review_id") & is_finite("prediction"))
-        .withColumn("prediction_rounded", rounded_stars("prediction"))
-        .select(*stored.columns)
-    )
-    recency = ["scored_at", "run_id", "prediction"]
-    store.write(latest_per_key(stored.union(arrived), ["model", "review_id"], recency))
+    usable = batch.where(F.isnotnull("review_id") & is_finite("prediction"))
+    newest = latest_per_key(usable.select(*store.keys, *store.newest), store.keys, store.newest)
+    store.add(newest.withColumn("prediction_rounded", rounded_stars("prediction")))
+
+
+def _last_versions(reviews: DataFrame, order: str) -> DataFrame:
+    versions = reviews.select("review_id", "text", "label", order)
+    last = latest_per_key(versions, ["review_id"], [order]).drop(order)
+    return last.withColumn("digest", fingerprint("text"))

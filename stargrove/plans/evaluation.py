@@ -126,7 +126,7 @@ def upsert_latest_predictions(
     batch = random_group(batches, DEFAULT.seed, "review_id", "scored_at")
     for batch_no in range(batches):
         merge_predictions(store, log.where(batch == batch_no))
-    return store.latest()
+    return store.current().drop("version")
 
 
 def _confusion(

@@ -8,7 +8,7 @@ from stargrove.functions.metrics import rows_where
 from stargrove.functions.stars import is_whole_star
 from stargrove.functions.text import fingerprint, word_count
 from stargrove.jobs.ingest import run_ingest
-from stargrove.jobs.merges import fill_review_store, merge_delivery, review_store
+from stargrove.jobs.merges import fill_review_store, merge_delivery, review_store, stored_reviews
 from stargrove.plans.inputs import delivered_lines
 from stargrove.runtime.storage import materialize, output_folder
 from stargrove.sources.review_lines import parse_lines, stage_lines
@@ -59,7 +59,7 @@ def merge_review_delivery(
     if not store.count():
         fill_review_store(store, rated_reviews(spark, data_dir))
     merge_delivery(store, delivered_lines(spark, data_dir), output)
-    return store.latest()
+    return stored_reviews(store)
 
 
 def review_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:

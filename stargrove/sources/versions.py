@@ -64,9 +64,9 @@ class VersionedTable(Versions):
         end = self.count() if before is None else before
         return self._read(range(end)[-1:])
 
-    def log(self, before: int | None = None) -> DataFrame:
-        """All batches together, or those before a given version."""
-        return self._read(range(self.count() if before is None else before))
+    def log(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """All batches together, or those from one version on and before another."""
+        return self._read(range(since, self.count() if before is None else before))
 
     def _read(self, versions: range) -> DataFrame:
         if not versions:

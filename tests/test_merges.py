@@ -3,6 +3,7 @@
 The reviews and lines here are made up, and the broken line is broken on purpose.
 """
 
+import json
 from unittest.mock import Mock
 
 import pytest
@@ -10,16 +11,19 @@ from pyspark.sql import functions as F
 
 from stargrove.jobs.merges import (
     fill_review_store,
+    merge_delivery,
     merge_predictions,
     prediction_store,
     review_store,
+    stored_reviews,
 )
 from stargrove.plans.evaluation_sql import UPSERT_LATEST_PREDICTIONS
 from stargrove.plans.ingest import merge_review_delivery
 from stargrove.plans.ingest_sql import MERGE_REVIEW_DELIVERY
+from stargrove.runtime.bounded import local_frame
 from stargrove.sources import versions
 from stargrove.sources.tables import rated_reviews, read_table
-from tests.helpers import NEW_YEAR, assert_same_rows, lines_in, rows_of, run_sql
+from tests.helpers import NEW_YEAR, assert_same_rows, lines_in, part_files, rows_of, run_sql
 
 
 def test_merging_a_delivery_again_changes_no_review(spark, awkward, output):
@@ -40,13 +44,13 @@ def test_a_merge_sets_aside_unusable_lines_and_those_without_an_id(spark, tables
 def test_a_stop_during_a_merge_leaves_the_table_readable(spark, awkward, output, monkeypatch):
     store = review_store(spark, output)
     fill_review_store(store, rated_reviews(spark, awkward))
-    before = rows_of(store.latest())
+    before = rows_of(store.current())
 
     with monkeypatch.context() as broken, pytest.raises(OSError):
         broken.setattr(versions, "mark_complete", Mock(side_effect=OSError("power cut")))
         merge_review_delivery(spark, awkward, output)
 
-    assert rows_of(store.latest()) == before
+    assert rows_of(store.current()) == before
     merged = merge_review_delivery(spark, awkward, output)
     assert_same_rows(merged, run_sql(MERGE_REVIEW_DELIVERY, awkward))
 
@@ -55,5 +59,28 @@ def test_late_and_repeated_batches_never_replace_newer_predictions(spark, awkwar
     log, store = read_table(spark, awkward, "predictions"), prediction_store(spark, output)
     is_newest = F.col("scored_at") == NEW_YEAR
     for batch in (is_newest, ~is_newest, ~is_newest):
+        store.compact()
         merge_predictions(store, log.where(batch))
-    assert_same_rows(store.latest(), run_sql(UPSERT_LATEST_PREDICTIONS, awkward))
+    assert_same_rows(store.current().drop("version"), run_sql(UPSERT_LATEST_PREDICTIONS, awkward))
+
+
+def test_a_merge_writes_only_its_own_rows_and_a_compaction_changes_none(spark, output):
+    store, changes = review_store(spark, output), f"{output}/training_table/changes"
+
+    def deliver(**texts):
+        reviews = ({"review_id": key, "text": text, "stars": 5} for key, text in texts.items())
+        lines = local_frame(spark, enumerate(map(json.dumps, reviews)), "line_no int, line string")
+        merge_delivery(store, lines, output)
+        return [(text, outcome) for _, text, _, outcome in rows_of(stored_reviews(store))]
+
+    deliver(a="a1", b="b1", c="c1")
+    first_files = part_files(f"{changes}/v0")
+    assert deliver(b="b2") == [("a1", "kept"), ("b2", "updated"), ("c1", "kept")]
+    assert part_files(f"{changes}/v0") == first_files
+    assert spark.read.parquet(f"{changes}/v1").count() == 1
+
+    before = rows_of(stored_reviews(store))
+    store.compact()
+    assert rows_of(stored_reviews(store)) == before
+    assert all("/compacted/" in file for file in store.current().inputFiles())
+    assert deliver(b="b2", c="c2") == [("a1", "kept"), ("b2", "unchanged"), ("c2", "updated")]
