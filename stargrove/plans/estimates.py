@@ -6,10 +6,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stargrove.functions.draws import random_group, times_drawn, uniform
+from stargrove.functions.draws import times_drawn, uniform
 from stargrove.functions.metrics import absolute_error, squared_error
 from stargrove.functions.utc import utc_month
-from stargrove.operators.skew import number_copies, shuffle_width, task_count
+from stargrove.operators.skew import number_copies, task_count
 from stargrove.operators.terms import each_occurrence
 from stargrove.plans.inputs import tokenized
 from stargrove.settings import DEFAULT
@@ -23,8 +23,6 @@ FREQUENT_ITEMS_ERROR = 3.5
 SKETCH_GROUPS = 256
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
-# Resampling this many buckets instead of single rows moves an interval's width by about 2%.
-BOOTSTRAP_BUCKETS = 1024
 
 
 def approx_distinct_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,30 +99,22 @@ def bootstrap_metric_intervals(
 ) -> DataFrame:
     """A 95% confidence interval around the RMSE of every run and model.
 
-    A group's rows are dealt at random into buckets and summed up. Each bucket then enters each
-    resample a Poisson-distributed number of times, so resampling costs the same for any number of
-    rows. Resample 0 holds every row once and gives the RMSE itself.
+    Each row enters each resample a Poisson-distributed number of times, drawn from its values and
+    its number among identical rows. Tasks sum up their own rows, so only one line per group and
+    resample leaves them. Resample 0 holds every row once and gives the RMSE itself.
     """
     log = usable_predictions(spark, data_dir)
     errors = log.select(*RUN_AND_MODEL, squared_error().alias("square"))
-    bucket = random_group(BOOTSTRAP_BUCKETS, seed, "square", "copy_no").alias("bucket")
-    buckets = (
-        number_copies(errors, task_count(log))
-        .groupBy(*RUN_AND_MODEL, bucket)
-        .agg(F.count("*").alias("rows"), F.sum("square").alias("squares"))
-        .repartition(shuffle_width(spark), "bucket")
-    )
     is_original = F.col("resample") == 0
-    drawn_squares, drawn_rows = (F.sum(F.col("times") * F.col(c)) for c in ("squares", "rows"))
+    mean_square = F.try_divide(F.sum(F.col("times") * F.col("square")), F.sum("times"))
     samples = (
-        buckets.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("draw", uniform(seed, "bucket", "resample"))
+        number_copies(errors, task_count(log))
+        .withColumn("row_key", F.xxhash64(*errors.columns, "copy_no"))
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("draw", uniform(seed, "row_key", "resample"))
         .withColumn("times", F.when(is_original, 1).otherwise(times_drawn("draw")))
         .groupBy(*RUN_AND_MODEL, "resample")
-        .agg(
-            F.sum("rows").alias("n_rows"),
-            F.sqrt(F.try_divide(drawn_squares, drawn_rows)).alias("rmse"),
-        )
+        .agg(F.count("*").alias("n_rows"), F.sqrt(mean_square).alias("rmse"))
     )
     resampled = F.when(~is_original, F.col("rmse"))
     return (

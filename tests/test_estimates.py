@@ -107,3 +107,10 @@ def test_identical_rows_are_resampled_one_by_one_and_in_any_order(spark, tables)
 
     assert intervals[0].rmse_high - intervals[0].rmse_low == pytest.approx(3.92 * spread, rel=0.2)
     assert_same_rows(bootstrap_metric_intervals(spark, tables(predictions=sorted(log))), intervals)
+
+
+def test_groups_with_the_same_errors_are_resampled_independently(spark, tables):
+    log = [(run, "rf", "a", 3.0, 3 + no / 50, NEW_YEAR) for run in (1, 2) for no in range(50)]
+    first, second = bootstrap_metric_intervals(spark, tables(predictions=log)).collect()
+    assert first.rmse == pytest.approx(second.rmse)
+    assert first.rmse_low != pytest.approx(second.rmse_low)
