@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 
 from stargrove.functions.draws import TEST, TRAIN
 from stargrove.functions.metrics import rows_where
-from stargrove.functions.stars import STARS, clamped, is_whole_star
+from stargrove.functions.stars import HIGHEST, LOWEST, STARS, clamped, is_whole_star
 from stargrove.operators.examples import side_by_id
 from stargrove.operators.ranking import with_rows_below
+from stargrove.runtime.storage import materialize
 from stargrove.settings import DEFAULT, REGRESSORS, Settings
 from stargrove.sources.tables import RUN_AND_MODEL, usable_predictions
 
-# Cut points are sought on a grid with this many steps to a star.
-STEPS_PER_STAR = 20
-
 
 def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean predicted and actual stars by exact decile of the prediction; ties share a decile."""
@@ -39,24 +37,31 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_star_cut_points(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULT, steps_per_star: int = 20
 ) -> DataFrame:
     """The prediction from which on each star is best given, and how that compares to rounding.
 
-    Cut points are learned on the logged reviews of the train side by id. A test row is a miss if it
-    ends up on the wrong side of the boundary between ``stars`` and the star below.
+    Cut points are learned on the logged reviews of the train side by id. Every cut on a grid is
+    tried, from the one below all clamped predictions to the one above them. Of equally good cuts
+    the nearest to that of rounding wins, then the lower. A row is a miss if it ends up on the wrong
+    side of the boundary between ``stars`` and the star below.
     """
-    step = F.floor(clamped("prediction") * STEPS_PER_STAR).alias("step")
-    cells = (
+    if steps_per_star < 2 or steps_per_star % 2:
+        raise ValueError("the steps per star must be even, so that rounding is among the cuts")
+    step = F.floor(clamped("prediction") * steps_per_star).alias("step")
+    cells = materialize(
         usable_predictions(spark, data_dir)
         .where(F.col("model").isin(*REGRESSORS) & is_whole_star("actual"))
         .groupBy(*RUN_AND_MODEL, step, "actual", side_by_id(settings).alias("side"))
         .agg(F.count("*").alias("n_rows"))
-        .withColumn("stars", F.explode(F.lit(list(STARS[1:]))))
     )
+    grid = F.sequence(F.lit(LOWEST * steps_per_star - 1), F.lit(HIGHEST * steps_per_star))
+    every_step = cells.select(*RUN_AND_MODEL).distinct().withColumn("step", F.explode(grid))
+
     boundary = Window.partitionBy(*RUN_AND_MODEL, "stars")
     is_high = F.col("actual") >= F.col("stars")
-    rounds_high = F.col("step") >= (F.col("stars") - 0.5) * STEPS_PER_STAR
+    rounding_step = (F.col("stars") - 0.5) * steps_per_star
+    is_misrounded = (F.col("step") >= rounding_step) != is_high
     is_train, is_test = (F.col("side") == side for side in (TRAIN, TEST))
 
     def misses_if_cut_above(on_side: Column) -> Column:
@@ -66,17 +71,19 @@ def learn_star_cut_points(
 
     cut = F.struct(
         misses_if_cut_above(is_train).alias("train_misses"),
-        ((F.col("step") + 1) / STEPS_PER_STAR).alias("cut_point"),
+        F.abs(F.col("step") + 1 - rounding_step).alias("from_rounding"),
+        ((F.col("step") + 1) / steps_per_star).alias("cut_point"),
         misses_if_cut_above(is_test).alias("test_misses"),
     )
-    best = F.min(F.when(is_train, F.col("cut")))
     return (
-        cells.withColumn("cut", cut)
+        cells.unionByName(every_step, allowMissingColumns=True)
+        .withColumn("stars", F.explode(F.lit(list(STARS[1:]))))
+        .withColumn("cut", cut)
         .groupBy(*RUN_AND_MODEL, "stars")
         .agg(
-            best["cut_point"].alias("cut_point"),
+            F.min("cut")["cut_point"].alias("cut_point"),
             rows_where(is_test).alias("test_rows"),
-            rows_where(is_test & (rounds_high != is_high)).alias("rounding_misses"),
-            best["test_misses"].alias("cut_point_misses"),
+            rows_where(is_test & is_misrounded).alias("rounding_misses"),
+            F.min("cut")["test_misses"].alias("cut_point_misses"),
         )
     )

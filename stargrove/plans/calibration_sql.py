@@ -18,16 +18,16 @@ WITH used AS (
            unnest([2, 3, 4, 5]) AS stars
     FROM {USABLE} WHERE model IN ('dt', 'rf') AND actual IN (1, 2, 3, 4, 5)
 ),
-cuts AS (SELECT DISTINCT run_id, model, step + 1 AS cut FROM used WHERE side = 'train'),
 tried AS (
     SELECT *, (step >= cut) <> (actual >= stars) AS cut_misses,
            ({rounded("prediction")} >= stars) <> (actual >= stars) AS misrounded
-    FROM used LEFT JOIN cuts USING (run_id, model)
+    FROM (SELECT *, unnest(generate_series(20, 101)) AS cut FROM used)
 )
 SELECT run_id, model, stars, cut / 20 AS cut_point, count(*) FILTER (side = 'test') AS test_rows,
        count(*) FILTER (side = 'test' AND misrounded) AS rounding_misses,
-       if(cut IS NULL, NULL, count(*) FILTER (side = 'test' AND cut_misses)) AS cut_point_misses
+       count(*) FILTER (side = 'test' AND cut_misses) AS cut_point_misses
 FROM tried GROUP BY run_id, model, stars, cut
 QUALIFY row_number() OVER (PARTITION BY run_id, model, stars
-                           ORDER BY count(*) FILTER (side = 'train' AND cut_misses), cut) = 1
+                           ORDER BY count(*) FILTER (side = 'train' AND cut_misses),
+                                    abs(cut - (stars * 20 - 10)), cut) = 1
 """
