@@ -126,7 +126,9 @@ def prediction_log_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     has_tree, has_forest = (F.bool_or(F.col("model") == model) for model in REGRESSORS)
     current = _current_reviews(spark, data_dir, finite_or_null("stars").alias("stars"))
     reviews = (
-        labels.join(current, "review_id", "left")
+        labels.where(has_id)
+        .join(current, "review_id", "left")
+        .unionByName(labels.where(~has_id), allowMissingColumns=True)
         .groupBy("run_id", "review_id")
         .agg(
             *row_counts,
