@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from stargrove.operators.skew import core_count
 from stargrove.settings import DEFAULT, FOREST, REGRESSORS
 from stargrove.sources.tables import SCHEMAS, read_stop_words
 from stargrove.streaming.predictions import start_hourly_metrics, start_pairing, start_worst_errors
@@ -19,19 +20,23 @@ from stargrove.trees.store import load_models
 
 @dataclass(frozen=True)
 class Arrivals:
-    """The watched folder, and the data folder with the stop words and the saved models."""
+    """The watched folder, and the data folder with the stop words and the saved models.
+
+    A backlog is taken in batches of ``batch_bytes``, by default 1 GB for every core.
+    """
 
     spark: SparkSession
     folder: str
     data_dir: str
+    batch_bytes: int | None = None
 
     def lines(self) -> DataFrame:
         """The ``line`` column of arriving text files."""
-        return self.spark.readStream.text(self.folder).select(F.col("value").alias("line"))
+        return self._reader().text(self.folder).select(F.col("value").alias("line"))
 
     def rows(self, table: str) -> DataFrame:
         """Arriving Parquet files, read with the schema of a table."""
-        return self.spark.readStream.schema(SCHEMAS[table]).parquet(self.folder)
+        return self._reader().schema(SCHEMAS[table]).parquet(self.folder)
 
     def predictions_by(self, model: str) -> DataFrame:
         """One model's part of an arriving prediction log."""
@@ -45,6 +50,10 @@ class Arrivals:
         """The data folder's saved forest."""
         return load_models(self.spark, self.data_dir)[FOREST]
 
+    def _reader(self) -> DataStreamReader:
+        limit = self.batch_bytes or 2**30 * core_count(self.spark)
+        return self.spark.readStream.option("maxBytesPerTrigger", limit)
+
 
 LIVE_JOBS: dict[str, Callable[[Arrivals, str], list[StreamingQuery]]] = {
     "ingest": lambda new, output: start_ingest(new.lines(), output),

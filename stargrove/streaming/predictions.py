@@ -1,6 +1,6 @@
 """Jobs on arriving predictions. Late rows always count, so none of them has a watermark."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,8 +11,9 @@ from stargrove.functions.utc import utc_hour
 from stargrove.operators.joins import many_to_many
 from stargrove.operators.pairs import PAIR_KEYS, SAMPLE_SIZE
 from stargrove.operators.ranking import top_per_group
+from stargrove.runtime.bounded import broadcast_if_small, collect_at_most
 from stargrove.runtime.session import session_settings
-from stargrove.runtime.storage import output_folder
+from stargrove.runtime.storage import claim, materialize, names_in, output_folder
 from stargrove.settings import FOREST, REGRESSORS, TREE
 from stargrove.sources.tables import read_table
 from stargrove.sources.versions import VersionedTable
@@ -21,8 +22,10 @@ from stargrove.streaming.sinks import SMALL_STATE, write_versions
 
 # Two predictions pair up if they were made at most one hour apart.
 PAIR_WITHIN_MICROS = 3600 * 10**6
+# The days that a batch touches are collected. The calendar has fewer than this.
+MOST_DAYS = 4_000_000
 
-_SEEN_SCHEMA = "run_id bigint, review_id string, model string, prediction double, micros bigint"
+_DAY_MICROS = 24 * 3600 * 10**6
 
 
 def hourly_metrics(spark: SparkSession, output: str) -> VersionedTable:
@@ -105,11 +108,11 @@ def start_pairing(tree_log: DataFrame, forest_log: DataFrame, output: str) -> li
     """Append each pair in the batch that brings its second row.
 
     A stream-stream join without a watermark would hold every row in its state for ever, and all of
-    a hot review's in one task. Rows are kept in ``<output>/seen`` instead, sorted by time, and each
-    batch is joined to the stretch of time that it can reach.
+    a hot review's in one task. Rows are kept in ``<output>/seen`` instead, a folder for each UTC
+    day, and a batch lists and reads only the days that its own rows can reach.
     """
     spark = tree_log.sparkSession
-    seen = VersionedTable(spark, f"{output}/seen", _SEEN_SCHEMA)
+    seen = claim(spark, output, "seen")
     arriving = (
         tree_log.unionByName(forest_log)
         .where(is_finite("prediction") & F.isnotnull("review_id"))
@@ -117,11 +120,10 @@ def start_pairing(tree_log: DataFrame, forest_log: DataFrame, output: str) -> li
     )
 
     def new_pairs(batch: DataFrame, batch_no: int) -> DataFrame:
-        seen.write(batch.sortWithinPartitions("micros"), batch_no)
-        new = seen.latest(before=batch_no + 1)
-        first, last = new.agg(F.min("micros"), F.max("micros")).fillna(0).first()
-        in_reach = F.col("micros").between(first - PAIR_WITHIN_MICROS, last + PAIR_WITHIN_MICROS)
-        return _pairs_with_a_new_row(new, seen.log(before=batch_no).where(in_reach))
+        new = materialize(batch)
+        old = _earlier_rows_in_reach(new, seen, batch_no)
+        _remember(new, seen, batch_no)
+        return _pairs_with_a_new_row(new, old)
 
     return [write_versions(arriving, prediction_pairs(spark, output), new_pairs)]
 
@@ -137,6 +139,33 @@ def stream_pair_predictions(
     return prediction_pairs(spark, output).log()
 
 
+def _day(shift_micros: int = 0) -> Column:
+    return F.floor((F.col("micros") + shift_micros) / _DAY_MICROS)
+
+
+def _remember(new: DataFrame, seen: str, batch_no: int) -> None:
+    """File a batch under its days. A replayed batch replaces just its own subfolders."""
+    filed = new.withColumns({"day": _day(), "batch_no": F.lit(batch_no)}).hint("rebalance", "day")
+    writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
+    writer.parquet(seen, partitionBy=["day", "batch_no"])
+
+
+def _earlier_rows_in_reach(new: DataFrame, seen: str, batch_no: int) -> DataFrame:
+    spark = new.sparkSession
+    reach = F.explode(F.array(_day(-PAIR_WITHIN_MICROS), _day(PAIR_WITHIN_MICROS)))
+    days = collect_at_most(new.select(reach).distinct(), MOST_DAYS, "days")[0].to_pylist()
+    folders = {f"day={day}" for day in days} & set(names_in(spark, seen))
+    if not folders:
+        return new.limit(0)
+    reader = spark.read.schema(f"{new.schema.toDDL()}, day bigint, batch_no bigint")
+    rows = reader.option("basePath", seen).parquet(*(f"{seen}/{name}" for name in sorted(folders)))
+    rows = rows.where(F.col("batch_no") < batch_no)
+    # The reviews of a small batch sift those days during the scan, so that little is shuffled.
+    if (reviews := broadcast_if_small(new.select(*PAIR_KEYS))) is not None:
+        rows = rows.join(reviews, list(PAIR_KEYS), "semi")
+    return rows.select(*new.columns)
+
+
 def _pairs_with_a_new_row(new: DataFrame, old: DataFrame) -> DataFrame:
     """Age and period are join keys, so rows that are both old or far apart never meet.
 

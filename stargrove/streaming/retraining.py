@@ -2,7 +2,8 @@
 
 Every batch is scored by the live model, and its rated reviews join a stored history. Reviews are
 split by id, so no model ever trains on one that tests it. The last write of a batch is its
-decision, which names the live model: a stop before that leaves the old one live.
+decision, which names the live model: a stop before that leaves the old one live. Every batch that
+brings train rows gets a challenger, so the trigger interval sets the pace of retraining.
 """
 
 from collections.abc import Sequence
@@ -30,10 +31,6 @@ from stargrove.trees.model import Forest
 from stargrove.trees.scoring import with_predictions
 from stargrove.trees.store import load_models, save_forest
 
-# Retraining waits until the train rows have grown by this factor. All retrainings together then
-# cost a fixed multiple of the last one, however many batches there are.
-GROWTH_BEFORE_RETRAINING = 1.25
-
 
 class Decision(NamedTuple):
     """Where things stand after a batch. The two errors are None if it brought no retraining."""
@@ -90,7 +87,7 @@ def start_retraining(
         live_scores(spark, output).write(_scored(arrived, live, before.live_version), batch_no)
 
         now = _after_arrival(before, arrived)
-        if now.test and now.train > GROWTH_BEFORE_RETRAINING * now.last_trained_on:
+        if now.test and now.train > now.last_trained_on:
             now, challenger = _challenge(now, live, history.log(before=batch_no + 1), settings)
             if now.promoted:
                 save(challenger, now.live_version)

@@ -3,6 +3,7 @@
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from itertools import pairwise
 from pathlib import Path
 
@@ -19,11 +20,12 @@ from stargrove.streaming import predictions_sql, reviews_sql
 from stargrove.streaming.backfill import DELIVERIES
 from stargrove.streaming.live import Arrivals, follow
 from stargrove.streaming.predictions import (
+    prediction_pairs,
     stream_hourly_metrics,
     stream_pair_predictions,
     stream_worst_errors,
 )
-from stargrove.streaming.retraining import live_scores, stream_retrain_and_promote
+from stargrove.streaming.retraining import decisions, live_scores, stream_retrain_and_promote
 from stargrove.streaming.reviews import (
     current_weights,
     daily_scores,
@@ -35,6 +37,7 @@ from tests.helpers import (
     NEW_YEAR,
     assert_same_rows,
     lines_in,
+    part_files,
     rated_rows,
     rows_of,
     run_sql,
@@ -147,3 +150,31 @@ def test_a_model_that_nothing_beats_stays_live(spark, tables, output):
     )
     log = stream_retrain_and_promote(spark, data_dir, output, STUMPS).collect()
     assert {(row.promoted, row.live_version) for row in log} == {(False, 0)}
+
+
+def test_even_a_small_batch_gets_a_challenger(spark, tables, tmp_path, output):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for name, numbers in (("many", range(200)), ("few", range(200, 210))):
+        data_dir = tables(reviews=[(no, str(no), None, None, 4.0, 0, "soup") for no in numbers])
+        shutil.copy(f"{data_dir}/reviews.parquet", inbox / f"{name}.parquet")
+        follow("retrain", Arrivals(spark, str(inbox), data_dir), output, once=True)
+    first, second = sorted(decisions(spark, output).log().collect())
+    assert first.train < second.last_trained_on == second.train < 1.07 * first.train
+    assert second.challenger_rmse is not None
+
+
+def test_a_late_prediction_reads_only_its_own_days(spark, tables, tmp_path, output):
+    def deliver(model, days):
+        log = [(1, model, "a", 3.0, day, NEW_YEAR + timedelta(day + 0.5)) for day in days]
+        shutil.copy(f"{tables(predictions=log)}/predictions.parquet", inbox / f"{model}.parquet")
+        follow("pairs", Arrivals(spark, str(inbox), "."), output, once=True)
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    deliver("dt", [0, 10, 20])
+    # The day in between is damaged on purpose, so that reading it would fail.
+    _, between, _ = part_files(f"{output}/seen")
+    between.write_text("no Parquet")
+    deliver("rf", [0, 20])
+    assert rows_of(prediction_pairs(spark, output).log().select("pred_dt")) == [(0.0,), (20.0,)]
