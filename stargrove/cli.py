@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from typing import NoReturn
 
@@ -11,23 +11,24 @@ from pyspark.sql import SparkSession
 
 from stargrove.catalog import all_queries
 from stargrove.jobs.ingest import run_ingest
+from stargrove.jobs.merges import prediction_store, review_store
 from stargrove.jobs.series import STANDARD_SERIES, run_ladder, run_series
 from stargrove.jobs.subsets import LADDER, plan_subsets, write_subset
 from stargrove.jobs.training import (
+    BY_CONTENT,
+    BY_POSITION,
     HASHED,
     VOCABULARY,
     Variant,
     run_training,
-    split_by_content,
-    split_by_position,
 )
 from stargrove.runtime.session import get_session
-from stargrove.settings import LEARNERS, SPARSE
+from stargrove.settings import DEFAULT, LARGE, LEARNERS, SETTING_KEYS, SPARSE, Settings
 from stargrove.sources.reports import store_table
 from stargrove.sources.review_lines import read_first_lines
 from stargrove.streaming.live import LIVE_JOBS, Arrivals, follow
 
-_SPLITS = {"content": split_by_content, "position": split_by_position}
+_SPLITS = {"content": BY_CONTENT, "position": BY_POSITION}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -38,8 +39,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(get_session(f"stargrove {options.command}"), options)
 
 
+def _settings(defaults: Settings, options: argparse.Namespace) -> Settings:
+    return replace(defaults.with_arguments(options.settings), learner=options.learner)
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
-    settings = replace(options.settings, learner=options.learner)
+    settings = _settings(options.variant.defaults, options)
     variant = replace(options.variant, split=_SPLITS[options.split])
     run_training(spark, options.input, options.output, settings, variant).to_frame(spark).show()
 
@@ -49,7 +54,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _series(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_series(spark, options.input, options.output, only=options.only).show()
+    runs = {name: _settings(defaults, options) for name, defaults in STANDARD_SERIES.items()}
+    run_series(spark, options.input, options.output, runs, options.only).show()
 
 
 def _subsets(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -60,11 +66,16 @@ def _subsets(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _ladder(spark: SparkSession, options: argparse.Namespace) -> None:
     lines = read_first_lines(spark, options.input, max(options.sizes))
-    run_ladder(lines, options.output, sizes=options.sizes).show()
+    run_ladder(lines, options.output, _settings(LARGE, options), options.sizes).show()
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    for store in (review_store, prediction_store):
+        store(spark, options.output).compact()
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    arrivals = Arrivals(spark, options.input, options.data_dir)
+    arrivals = Arrivals(spark, options.input, options.data_dir, options.batch_bytes)
     follow(options.job, arrivals, options.output, options.once)
 
 
@@ -85,9 +96,10 @@ class _Parser(argparse.ArgumentParser):
 class _ReadSettings(argparse.Action):
     def __call__(self, parser, options, values, option_string=None) -> None:
         try:
-            options.settings = options.variant.defaults.with_arguments(values)
+            DEFAULT.with_arguments(values)
         except ValueError as error:
             parser.error(str(error))
+        options.settings = values
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -110,31 +122,40 @@ def _parser() -> argparse.ArgumentParser:
     job("ingest", "store the usable lines as a table and quarantine the others", run=_ingest)
     series = job("series", "do the small and the large run, skipping finished ones", run=_series)
     series.add_argument("--only", choices=STANDARD_SERIES, help="do just this run")
+    _add_settings(series, SETTING_KEYS)
     for name, run, purpose in (
         ("subsets", _subsets, "cut nested subsets of the first lines"),
         ("ladder", _ladder, "train on nested subsets of the first lines"),
     ):
         command = job(name, purpose, run=run)
         command.add_argument("--sizes", type=_size, nargs="+", default=LADDER, help="in lines")
+        if run is _ladder:
+            _add_settings(command, map("=".join, LARGE.by_key().items()))
 
+    compact = commands.add_parser("compact", help="fold the changes of merged tables together")
+    compact.add_argument("output", help="the folder that the merges wrote to")
+    compact.set_defaults(run=_compact)
     _add_streams(commands.add_parser("stream", help="run a streaming job on arriving files"))
     _add_queries(commands.add_parser("query", help="run a named query on a folder of tables"))
     return parser
 
 
-def _add_training_arguments(command: argparse.ArgumentParser, variant: Variant) -> None:
-    settings = " ".join(f"[{key}={value}]" for key, value in variant.defaults.by_key().items())
-    command.usage = f"%(prog)s input output {settings} [options]"
+def _add_settings(command: argparse.ArgumentParser, shown: Iterable[str]) -> None:
+    command.usage = f"%(prog)s input output {' '.join(f'[{text}]' for text in shown)} [options]"
     command.add_argument(
         "settings", nargs="*", default=[], action=_ReadSettings, help=argparse.SUPPRESS
     )
+    _add_learner_option(command)
+
+
+def _add_training_arguments(command: argparse.ArgumentParser, variant: Variant) -> None:
+    _add_settings(command, map("=".join, variant.defaults.by_key().items()))
     command.add_argument(
         "--split",
         choices=_SPLITS,
         default="content",
         help="draw each line's side from its content (default) or with Spark's randomSplit",
     )
-    _add_learner_option(command)
 
 
 def _add_streams(command: argparse.ArgumentParser) -> None:
@@ -143,6 +164,7 @@ def _add_streams(command: argparse.ArgumentParser) -> None:
     command.add_argument("output", help="the folder for the results and the checkpoints")
     command.add_argument("--data-dir", default=".", help="where stop words and saved models lie")
     command.add_argument("--once", action="store_true", help="stop after the files that are there")
+    command.add_argument("--batch-bytes", type=_size, help="how much one batch takes in at most")
     command.set_defaults(run=_stream)
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from stargrove.functions.metrics import rmse
 from stargrove.operators.features import Features
 from stargrove.runtime.bounded import local_frame
-from stargrove.settings import FOREST, Settings
+from stargrove.settings import FOREST, SPARSE, Settings
+from stargrove.sources.reports import read_metrics, write_metrics
 from stargrove.sources.versions import VersionedTable, Versions
 from stargrove.trees.model import Forest
 from stargrove.trees.spec import ModelSpec
@@ -30,8 +31,11 @@ def grow_until_stable(
 
     Each forest is saved under ``<output>/forests`` before its error is logged under
     ``<output>/progress``. A restart with the same rows and settings goes on from the last logged
-    forest, and ends with the trees that an unbroken run would have grown.
+    forest, and ends with the trees that an unbroken run would have grown. Any other is refused.
     """
+    if settings.learner != SPARSE:
+        raise ValueError("only the sparse learner tells which rows a tree's sample left out")
+    _check_origin(features, settings, f"{output}/origin")
     spark = features.rows.sparkSession
     saved = Versions(spark, f"{output}/forests")
     progress = VersionedTable(spark, f"{output}/progress", _PROGRESS_SCHEMA)
@@ -45,7 +49,7 @@ def grow_until_stable(
         while len(done) < most_rounds and not _is_stable(done):
             first_tree = len(done) * TREES_PER_ROUND
             spec = ModelSpec(forest.weights, addition, random_forest=True, first_tree=first_tree)
-            new_trees = training.fit({FOREST: spec})[FOREST].forest.trees
+            new_trees = training.fit({FOREST: spec})[FOREST].trees
             forest = replace(forest, trees=[*forest.trees, *new_trees])
             with saved.writing(len(done)) as folder:
                 save_forest(spark, folder, FOREST, forest)
@@ -61,6 +65,18 @@ def grow_until_stable(
     return local_frame(spark, done, _PROGRESS_SCHEMA)
 
 
+def _check_origin(features: Features, settings: Settings, folder: str) -> None:
+    """Record the settings and a checksum of the rows, or make sure that they are those recorded."""
+    spark = features.rows.sparkSession
+    checksum = F.bit_xor(F.xxhash64("row_key", "label", F.unwrap_udt("counts")))
+    reviews, checksum = features.train.agg(F.count("*"), checksum).first()
+    origin = {"input": f"{reviews} reviews with checksum {checksum}", **settings.by_key()}
+    if not (recorded := read_metrics(spark, folder)):
+        write_metrics(spark, origin, folder)
+    elif changed := [key for key in origin if origin[key] != recorded.get(key)]:
+        raise ValueError(f"{folder} records other {', '.join(changed)}; choose another output")
+
+
 def _is_stable(done: list[Row]) -> bool:
     errors = [row.oob_rmse for row in done[-2:]]
     return len(errors) == 2 and None not in errors and errors[1] > STABLE_RATIO * errors[0]

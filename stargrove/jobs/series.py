@@ -1,4 +1,4 @@
-"""Running the training job several times: over settings, input sizes or cluster sizes."""
+"""Running the training job several times: over settings or over input sizes."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from stargrove.jobs.subsets import LADDER, plan_subsets, write_subset
 from stargrove.jobs.training import TOTAL_SECONDS, run_training
-from stargrove.operators.skew import core_count
 from stargrove.runtime.bounded import local_frame
 from stargrove.settings import DEFAULT, LARGE, LEARNER_KEY, SETTING_KEYS, Settings
 from stargrove.sources.reports import read_metrics, write_metrics
@@ -17,7 +16,6 @@ from stargrove.sources.reports import read_metrics, write_metrics
 logger = logging.getLogger(__name__)
 
 STANDARD_SERIES = {"small": DEFAULT, "large": LARGE}
-CLUSTER_SIZES = (2, 5, 10)
 
 # The summary of a series: each column with its type and its key in a metrics file.
 _SUMMARY = {
@@ -95,31 +93,6 @@ def run_ladder(
     return reduce(DataFrame.union, reports)
 
 
-def run_on_cluster_sizes(
-    spark: SparkSession,
-    input_path: str,
-    output: str,
-    settings: Settings = DEFAULT,
-    workers: Sequence[int] = CLUSTER_SIZES,
-    stop_words: Sequence[str] | None = None,
-) -> DataFrame:
-    """Time the same run on shares of one cluster; one row per number of workers and model.
-
-    The session's cores are dealt to the largest number of workers, and a run with fewer workers is
-    held to their task slots. The models come out the same every time, so only the times differ.
-    """
-    cores, reports = core_count(spark), []
-    for size in workers:
-        slots = max(round(cores * size / max(workers)), 1)
-        folder = f"{output}/runs/workers_{size}"
-        report = run_training(
-            spark, input_path, folder, settings, stop_words=stop_words, tasks=slots
-        )
-        share = {"workers": F.lit(size), "task_slots": F.lit(slots)}
-        reports.append(report.to_frame(spark).withColumns(share))
-    return reduce(DataFrame.union, reports)
-
-
 def _finished_metrics(
     spark: SparkSession, folder: str, input_path: str, settings: Settings
 ) -> dict[str, str] | None:

@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 
 from stargrove.functions.draws import TEST, TRAIN, random_side
 from stargrove.functions.metrics import METRICS, metrics
-from stargrove.operators.features import Features, hashed_features, vocabulary_features
+from stargrove.operators.features import (
+    Features,
+    Store,
+    hashed_features,
+    store_by_side,
+    vocabulary_features,
+)
 from stargrove.operators.pairs import SAMPLE_SIZE, with_rounded_pair, worst_first
 from stargrove.operators.ranking import top_per_group
-from stargrove.operators.skew import with_row_key
+from stargrove.operators.skew import spread, task_count, with_row_key
 from stargrove.operators.terms import with_terms
 from stargrove.runtime.bounded import local_frame
+from stargrove.runtime.buckets import JOIN_WITHIN_BUCKETS
+from stargrove.runtime.session import session_settings
 from stargrove.runtime.storage import claim, exists, materialize
 from stargrove.runtime.threads import concurrently
 from stargrove.settings import (
@@ -57,7 +65,8 @@ Scores = Mapping[str, Mapping[str, float | None]]
 
 def split_by_content(lines: DataFrame, settings: Settings) -> DataFrame:
     """The usable lines with a ``row_key`` and a ``side`` that are the same on any cluster."""
-    reviews = kept_reviews(parse_lines(with_row_key(without_filler(lines))), "row_key")
+    parsed = parse_lines(spread(without_filler(lines), "line"))
+    reviews = with_row_key(kept_reviews(parsed), task_count(lines))
     side = random_side(settings.train_fraction, settings.seed, "row_key")
     return reviews.withColumn("side", side)
 
@@ -70,14 +79,27 @@ def split_by_position(lines: DataFrame, settings: Settings) -> DataFrame:
     return both.withColumn("row_key", F.xxhash64(*train.columns))
 
 
+@dataclass(frozen=True)
+class Split:
+    """How lines get their sides, and how their features are then stored."""
+
+    draw: Callable[[DataFrame, Settings], DataFrame]
+    store: Store
+
+
+BY_CONTENT = Split(split_by_content, store_by_side)
+# A checkpoint keeps the partitions and their order, on which MLlib's bootstrap samples depend.
+BY_POSITION = Split(split_by_position, materialize)
+
+
 @dataclass(frozen=True)
 class Variant:
     """How a run builds its features, which models it trains, its default settings and its split."""
 
-    featurize: Callable[[DataFrame, int], Features]
+    featurize: Callable[[DataFrame, int, Store], Features]
     models: Sequence[str]
     defaults: Settings
-    split: Callable[[DataFrame, Settings], DataFrame] = split_by_content
+    split: Split = BY_CONTENT
 
 
 HASHED = Variant(hashed_features, REGRESSORS, DEFAULT)
@@ -130,13 +152,12 @@ def run_training(
     settings: Settings | None = None,
     variant: Variant = HASHED,
     stop_words: Sequence[str] | None = None,
-    tasks: int | None = None,
 ) -> RunReport:
     """Train on a random part of the usable lines and test on the rest.
 
     Replaces three kinds of folders in ``output``: ``predictions_<model>`` with every test row,
     ``sample_predictions`` with the forest's worst errors, and last ``metrics``. Stop words default
-    to Spark's English list. ``tasks`` limits how many tasks the heavy stages run at once.
+    to Spark's English list. The input is read once, and each model's fit is timed by itself.
     """
     started = time.monotonic()
     settings = settings or variant.defaults
@@ -145,39 +166,47 @@ def run_training(
     lines = read_lines(spark, input_path)
     _claim_folders(spark, output, variant.models)
 
-    reviews = variant.split(lines, settings)
-    reviews = with_terms(reviews.coalesce(tasks) if tasks else reviews, stop_words)
-    examples = reviews.select("row_key", "review_id", "label", "side", "terms")
-    features = variant.featurize(examples, settings.num_features)
+    with session_settings(spark, JOIN_WITHIN_BUCKETS):
+        reviews = with_terms(variant.split.draw(lines, settings), stop_words)
+        examples = reviews.select("row_key", "review_id", "label", "side", "terms")
+        features = variant.featurize(examples, settings.num_features, variant.split.store)
+    sizes = dict(features.rows.groupBy("side").count().collect())
+    train, test = sizes.get(TRAIN, 0), sizes.get(TEST, 0)
+    logger.info("loaded %d reviews from %s", train + test, input_path)
+    logger.info("fitting with %s", _listed({"train": train, "test": test, **settings.by_key()}))
     models = fit(features.train, standard_specs(features, settings, variant.models))
 
     # All models score the same rows in one pass, so comparing them needs no join.
     held_out = features.test.select("review_id", F.col("label").alias("actual"), "counts")
     columns = {f"pred_{name}": model.forest for name, model in models.items()}
     scored = materialize(with_predictions(held_out, columns))
-    test, scores = _measure(scored, variant.models)
+    scores = _measure(scored, variant.models)
 
-    train, seconds = features.train.count(), time.monotonic() - started
+    seconds = time.monotonic() - started
     report = RunReport(input_path, settings, train, test, models, scores, seconds)
     _write_results(scored, report, output)
+    logger.info("finished with %s", _listed(report.by_key()))
     return report
 
 
+def _listed(values: Mapping[str, object]) -> str:
+    return " ".join(f"{key}={value}" for key, value in values.items())
+
+
 def _claim_folders(spark: SparkSession, output: str, models: Sequence[str]) -> None:
     """Find out about an unusable output folder before the training, not after it."""
     for name in (METRICS_FOLDER, SAMPLE_FOLDER, *map(_PREDICTIONS_FOLDER.format, models)):
         claim(spark, output, name)
 
 
-def _measure(scored: DataFrame, models: Sequence[str]) -> tuple[int, Scores]:
-    """The number of rows and every model's metrics, from one aggregation."""
+def _measure(scored: DataFrame, models: Sequence[str]) -> Scores:
+    """Every model's metrics, from one aggregation."""
     per_model = [F.struct(*metrics("actual", f"pred_{model}")).alias(model) for model in models]
-    scores = scored.agg(F.count("*").alias("n_rows"), *per_model).first().asDict(recursive=True)
-    n_rows = scores.pop("n_rows")
+    scores = scored.agg(*per_model).first().asDict(recursive=True)
     for model, own in scores.items():
-        known = (f"{name}={value:.4f}" for name, value in own.items() if value is not None)
-        logger.info("%s on %d test rows: %s", model, n_rows, " ".join(known))
-    return n_rows, scores
+        known = {name: f"{value:.4f}" for name, value in own.items() if value is not None}
+        logger.info("%s scores %s", model, _listed(known))
+    return scores
 
 
 def _write_results(scored: DataFrame, report: RunReport, output: str) -> None:

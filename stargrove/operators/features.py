@@ -1,6 +1,6 @@
 """From terms to sparse count vectors and their TF-IDF weights."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -14,7 +14,7 @@ from stargrove.functions.vectors import vector_slots
 from stargrove.operators.examples import train_side
 from stargrove.operators.terms import LARGEST_VOCABULARY, inverse_frequency, learn_vocabulary
 from stargrove.runtime.bounded import collect_at_most
-from stargrove.runtime.storage import materialize
+from stargrove.runtime.storage import scratch_table
 from stargrove.settings import MOST_SLOTS
 
 # A made-up slot that every row holds, so that its frequency is the number of rows.
@@ -22,6 +22,8 @@ EVERY_ROW = -1
 # A vector needs at least one slot. An empty vocabulary fills it with this, which no term equals.
 _NO_TERM = "\t"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 class Features(NamedTuple):
     """Stored rows with a ``side`` and ``counts``, and slot weights fitted on the train side."""
@@ -40,16 +42,22 @@ class Features(NamedTuple):
         return self.rows.where(F.col("side") == TEST)
 
 
-def hashed_features(rows: DataFrame, width: int) -> Features:
+def store_by_side(rows: DataFrame) -> DataFrame:
+    """Compute rows once into Parquet, so that later passes read only their side and columns."""
+    return scratch_table(rows, by=["side"])
+
+
+def hashed_features(rows: DataFrame, width: int, store: Store = store_by_side) -> Features:
     """Replace ``terms`` by hashed ``counts``, computed once, and fit their IDF."""
-    counted = materialize(hashed_counts(rows, width))
+    counted = store(hashed_counts(rows, width))
     return Features(counted, fit_slot_weights(counted, width))
 
 
-def vocabulary_features(rows: DataFrame, size: int) -> Features:
-    """Replace ``terms`` by ``counts`` of the commonest train terms, computed once."""
+def vocabulary_features(rows: DataFrame, size: int, store: Store = store_by_side) -> Features:
+    """Replace ``terms`` by ``counts`` of the commonest train terms; both are computed once."""
+    rows = store(rows)
     terms, weights = collect_vocabulary(learn_vocabulary(train_side(rows), size))
-    return Features(materialize(vocabulary_counts(rows, terms)), weights)
+    return Features(store(vocabulary_counts(rows, terms)), weights)
 
 
 def hashed_counts(rows: DataFrame, width: int) -> DataFrame:
@@ -75,11 +83,8 @@ def collect_vocabulary(vocabulary: DataFrame) -> tuple[list[str], np.ndarray]:
 
 def vocabulary_counts(rows: DataFrame, terms: Sequence[str]) -> DataFrame:
     """Replace ``terms`` by ``counts`` with one slot per known term; other terms are ignored."""
-    # ``from_vocabulary`` calls the JVM once per term. No term holds a line feed, so one call does.
-    jvm = rows.sparkSession._jvm
-    known = jvm.java.util.regex.Pattern.compile("\n").split("\n".join(terms or [_NO_TERM]), -1)
-    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(known))
-    counted = counter.setInputCol("terms").setOutputCol("counts").transform(rows)
+    counter = CountVectorizerModel.from_vocabulary(list(terms) or [_NO_TERM], "terms", "counts")
+    counted = counter.transform(rows)
     # The column's metadata describes every slot, and each later plan would carry it along.
     return counted.drop("terms").withMetadata("counts", {})
 

@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stargrove.runtime.bounded import collect_at_most
+from stargrove.runtime.buckets import scratch_buckets
 
 MOST_HOT_KEYS = 100_000
 COPIES_PER_CHUNK = 10_000
-# A row that comes this often gets a separate key for each copy.
-LEAST_NUMBERED_COPIES = 4
+# Splits are hashed into buckets, so it takes several buckets each to keep them apart.
+BUCKETS_PER_SPLIT = 4
 
 
 def core_count(spark: SparkSession) -> int:
@@ -69,18 +70,20 @@ def number_copies(rows: DataFrame, tasks: int) -> DataFrame:
     )
 
 
-def with_row_key(scan: DataFrame) -> DataFrame:
-    """Add ``row_key``, a hash to draw by that follows from the rows alone, not from their files.
+def with_row_key(rows: DataFrame, splits: int) -> DataFrame:
+    """Add ``row_key``, a hash of a row's values and of its number among identical rows.
 
-    A row and its redelivery share their key, and so their side. A much repeated row must not, or a
-    single draw would place a large part of the data. Only the keys of a large scan are shuffled.
+    Every copy is thus drawn by itself, and the keys depend on neither files nor other rows. The
+    rows, which come in about so many ``splits``, are computed once and stored split by split. Only
+    hashes are shuffled, to tell each split how many copies came before it. Under the settings
+    ``JOIN_WITHIN_BUCKETS`` the answers come to the rows, however many there are.
     """
-    keyed = scan.withColumn("row_key", F.xxhash64(*scan.columns))
-    repeated = hot_keys(keyed, ["row_key"], LEAST_NUMBERED_COPIES)
-    if repeated.isEmpty():
-        return spread(keyed, "row_key")
-    (chunks,) = repeated.agg(F.ceil(F.sum("key_rows") / COPIES_PER_CHUNK)).first()
-    copies = number_copies(keyed.join(repeated, "row_key", "semi"), min(chunks, task_count(scan)))
-    told_apart = copies.withColumn("row_key", F.xxhash64("row_key", "copy_no")).drop("copy_no")
-    others = spread(keyed, "row_key").join(repeated, "row_key", "anti")
-    return others.unionByName(told_apart).select(*keyed.columns)
+    place = {"split_no": F.spark_partition_id(), "row_hash": F.xxhash64(*rows.columns)}
+    stored = scratch_buckets(rows.withColumns(place), "split_no", BUCKETS_PER_SPLIT * splits)
+    so_far = F.sum("count").over(Window.partitionBy("row_hash").orderBy("split_no"))
+    copies = stored.groupBy(*place).count()
+    earlier = copies.select(*place, (so_far - F.col("count")).alias("before"))
+    in_split = F.row_number().over(Window.partitionBy(*place).orderBy("row_hash"))
+    return stored.join(earlier.where(F.col("before") > 0), list(place), "left").select(
+        *rows.columns, F.xxhash64("row_hash", F.zeroifnull("before") + in_split).alias("row_key")
+    )

@@ -21,9 +21,13 @@ def with_terms(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
     Bigrams are built after the stop words have gone, so they span them. Unused columns cost
     nothing, as Spark prunes them.
     """
+    return with_terms_of_words(reviews.withColumn("words", text.words("text")), stop_words)
+
+
+def with_terms_of_words(reviews: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """The same for reviews that already have their ``words``."""
     return (
-        reviews.withColumn("words", text.words("text"))
-        .withColumn("unigrams", text.without_words("words", stop_words))
+        reviews.withColumn("unigrams", text.without_words("words", stop_words))
         .withColumn("bigrams", text.bigrams("unigrams"))
         .withColumn("terms", F.concat("unigrams", "bigrams"))
     )

@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from stargrove.functions.draws import TEST, TRAIN
 from stargrove.functions.metrics import mae, metrics, rmse
 from stargrove.functions.stars import STARS
+from stargrove.functions.text import sparing_negations
 from stargrove.jobs.forest_growth import grow_until_stable
 from stargrove.operators.examples import examples, side_by_record
-from stargrove.operators.features import hashed_features, vocabulary_features
+from stargrove.operators.features import hashed_features, store_by_side, vocabulary_features
+from stargrove.operators.terms import with_terms_of_words
 from stargrove.plans.inputs import tokenized
 from stargrove.runtime.bounded import local_frame
-from stargrove.runtime.storage import output_folder
+from stargrove.runtime.storage import output_folder, scratch_table
 from stargrove.runtime.threads import concurrently
-from stargrove.settings import CLASSIFIER, DEFAULT, FOREST_CLASSIFIER, Settings
-from stargrove.sources.tables import rated_reviews, whole_star_reviews
-from stargrove.trees.learners import fit, fit_forest, forests, standard_specs
+from stargrove.settings import CLASSIFIER, DEFAULT, FOREST_CLASSIFIER, SPARSE, Settings
+from stargrove.sources.tables import rated_reviews, read_stop_words, whole_star_reviews
+from stargrove.trees.learners import fit_forest, fit_together, standard_specs
 from stargrove.trees.scoring import with_predictions
 
 
@@ -37,7 +39,7 @@ def class_weight_effect(
     features = vocabulary_features(rows, settings.num_features)
     weighted = standard_specs(features, settings, [FOREST_CLASSIFIER])[FOREST_CLASSIFIER]
     unweighted = replace(weighted, class_weights=dict.fromkeys(STARS, 1.0))
-    models = forests(fit(features.train, {"weighted": weighted, "unweighted": unweighted}))
+    models = fit_together(features.train, {"weighted": weighted, "unweighted": unweighted})
 
     is_test = F.col("side") == TEST
     return (
@@ -63,17 +65,24 @@ def parameter_search(
 ) -> DataFrame:
     """Try every combination of feature width, depth and forest size, and choose the best.
 
-    Only the largest forest of each width is trained. Cutting it down gives exactly the forests
-    that the default learner would grow with the lower settings.
+    The sparse learner's draws depend on neither limit, so its smaller forests are exactly the
+    largest one cut down. MLlib's need not be, so it fits each of them.
     """
     rows = examples(tokenized(rated_reviews(spark, data_dir), data_dir), side_by_record(settings))
+    rows = store_by_side(rows)
     largest = replace(settings, max_depth=max(depths), num_trees=max(sizes))
     shapes = {f"forest_{depth}_{size}": (depth, size) for depth, size in product(depths, sizes)}
 
     def results_at(width: int) -> list[tuple]:
         features = hashed_features(rows, width)
-        forest = fit_forest(features, largest)
-        models = {name: forest.pruned(size, depth) for name, (depth, size) in shapes.items()}
+        if settings.learner == SPARSE:
+            forest = fit_forest(features, largest)
+            models = {name: forest.pruned(size, depth) for name, (depth, size) in shapes.items()}
+        else:
+            models = {
+                name: fit_forest(features, replace(settings, max_depth=depth, num_trees=size))
+                for name, (depth, size) in shapes.items()
+            }
         test, *errors = (
             with_predictions(features.test, models)
             .agg(F.count("*"), *(F.array(rmse("label", m), mae("label", m)) for m in models))
@@ -96,12 +105,14 @@ def feature_set_comparison(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 ) -> DataFrame:
     """What bigrams, kept negations and a learned vocabulary each do for the forest's error."""
-    reviews, side = rated_reviews(spark, data_dir), side_by_record(settings)
-    usual = tokenized(reviews, data_dir)
+    reviews = tokenized(rated_reviews(spark, data_dir), data_dir)
+    reviews = scratch_table(reviews.select("record_no", "stars", "words"))
+    side, stop_words = side_by_record(settings), read_stop_words(spark, data_dir)
+    usual = with_terms_of_words(reviews, stop_words)
     feature_sets = {
         "hashed": (usual, hashed_features),
         "unigrams": (usual.withColumn("terms", F.col("unigrams")), hashed_features),
-        "negations": (tokenized(reviews, data_dir, keep_negations=True), hashed_features),
+        "negations": (with_terms_of_words(reviews, sparing_negations(stop_words)), hashed_features),
         "vocabulary": (usual, vocabulary_features),
     }
     all_rows = F.lit(reviews.count()).cast("bigint")

@@ -15,6 +15,7 @@ from stargrove.operators.features import (
     hashed_features,
     slot_frequencies,
     slot_weights,
+    store_by_side,
     vocabulary_counts,
     with_slot,
     with_tfidf,
@@ -73,7 +74,7 @@ def vocabulary_tfidf_features(
     settings: Settings = FULL_VOCABULARY,
 ) -> DataFrame:
     """Store TF-IDF vectors over the train side's vocabulary, and list their entries by term."""
-    rows = _split_examples(spark, data_dir, settings)
+    rows = store_by_side(_split_examples(spark, data_dir, settings))
     vocabulary = materialize(learn_vocabulary(train_side(rows), settings.num_features))
     # Collecting checks the vocabulary's size, which also makes it safe to broadcast.
     terms, weights = collect_vocabulary(vocabulary)

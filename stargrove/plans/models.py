@@ -13,7 +13,7 @@ from stargrove.operators.features import Features, hashed_features, vocabulary_f
 from stargrove.operators.terms import commonest_term, term_occurrences
 from stargrove.plans.inputs import tokenized
 from stargrove.runtime.bounded import local_frame
-from stargrove.runtime.storage import output_folder
+from stargrove.runtime.storage import output_folder, scratch_table
 from stargrove.settings import (
     CLASSIFIER,
     DEFAULT,
@@ -91,6 +91,7 @@ def forest_feature_importance(
 ) -> DataFrame:
     """Each slot's share in what a forest learns from all rated reviews, named by its top term."""
     rows = examples(tokenized(rated_reviews(spark, data_dir), data_dir), F.lit(TRAIN))
+    rows = scratch_table(rows)
     forest = fit_forest(hashed_features(rows, settings.num_features), settings)
     importances = local_frame(spark, forest.importances().items(), "slot int, importance double")
     return (

@@ -5,9 +5,8 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stargrove.operators.features import hashed_counts, with_slot
+from stargrove.operators.features import hashed_counts
 from stargrove.operators.pairs import with_rounded_pair
-from stargrove.operators.terms import each_occurrence
 from stargrove.plans.inputs import counted_for, tokenized
 from stargrove.runtime.bounded import local_frame
 from stargrove.runtime.storage import output_folder
@@ -94,25 +93,11 @@ def refresh_saved_model_nodes(
 def explain_forest_predictions(spark: SparkSession, data_dir: str, size: int = 3) -> DataFrame:
     """Explain each review's forest score by the few of its own terms that moved it most."""
     forest = load_models(spark, data_dir)[FOREST]
-    width = len(forest.weights)
     reviews = tokenized(written_reviews(spark, data_dir), data_dir)
-    explained = hashed_counts(reviews.withColumn("own_terms", F.col("terms")), width).select(
-        "record_no",
-        F.col("own_terms").alias("terms"),
-        slot_contributions(forest, size, LEAST_CONTRIBUTION).alias("top"),
-    )
-    place = F.array_position("top.slots", F.col("slot")).cast("int")
-    # A generator, since a filter would be pushed below the hashing and repeat it.
-    place_if_any = F.explode(F.array_remove(F.array(place), 0))
+    counted = hashed_counts(reviews.withColumn("own_terms", F.col("terms")), len(forest.weights))
+    top = F.posexplode(slot_contributions(forest, size, LEAST_CONTRIBUTION)).alias("above", "top")
     return (
-        with_slot(each_occurrence(explained, "record_no", "top"), width)
-        .select("record_no", "top", "term", place_if_any.alias("place"))
-        .groupBy(
-            "record_no",
-            "place",
-            F.element_at("top.slots", F.col("place")).alias("slot"),
-            F.element_at("top.contributions", F.col("place")).alias("contribution"),
-        )
-        .agg(F.mode("term", deterministic=True).alias("term"))
-        .select("record_no", "place", "slot", "term", "contribution")
+        counted.withColumnRenamed("own_terms", "terms")
+        .select("record_no", top)
+        .select("record_no", (F.col("above") + 1).alias("place"), "top.*")
     )

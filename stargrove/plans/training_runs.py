@@ -7,15 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargrove.functions.metrics import METRICS
-from stargrove.jobs.series import (
-    CLUSTER_SIZES,
-    STANDARD_SERIES,
-    run_ladder,
-    run_on_cluster_sizes,
-    run_series,
-)
+from stargrove.jobs.series import STANDARD_SERIES, run_ladder, run_series
 from stargrove.jobs.subsets import LADDER, plan_subsets, write_subset
-from stargrove.jobs.training import HASHED, VOCABULARY, Variant, run_training, split_by_position
+from stargrove.jobs.training import BY_POSITION, HASHED, VOCABULARY, Variant, run_training
 from stargrove.runtime.storage import output_folder
 from stargrove.runtime.threads import concurrently
 from stargrove.settings import DEFAULT, LARGE, MLLIB, Settings
@@ -37,7 +31,7 @@ def train_and_compare_mllib(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Settings = DEFAULT
 ) -> DataFrame:
     """Train with ``randomSplit`` and MLlib's learners, to reproduce a stock pipeline's numbers."""
-    stock = replace(HASHED, split=split_by_position)
+    stock = replace(HASHED, split=BY_POSITION)
     report = _train(spark, data_dir, output, replace(settings, learner=MLLIB), stock)
     return report.select("model", *_SIZES, "trees", "depth", *METRICS)
 
@@ -87,21 +81,6 @@ def run_series_with_restart(
     return run_series(spark, input_path, output, stop_words=stop_words)
 
 
-def worker_scaling_benchmark(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    settings: Settings = DEFAULT,
-    workers: Sequence[int] = CLUSTER_SIZES,
-) -> DataFrame:
-    """Time the training job on the task slots of 2, 5 and 10 workers."""
-    input_path, output, stop_words = _staged(spark, data_dir, output, "workers")
-    reports = run_on_cluster_sizes(spark, input_path, output, settings, workers, stop_words)
-    return reports.select(
-        "workers", "task_slots", "model", "reviews", "rmse", "train_seconds", "total_seconds"
-    )
-
-
 def _train(
     spark: SparkSession, data_dir: str, output: str | None, settings: Settings, variant: Variant
 ) -> DataFrame:

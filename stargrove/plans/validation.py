@@ -16,11 +16,11 @@ from stargrove.operators.examples import examples
 from stargrove.operators.features import SlotFrequencies, hashed_counts
 from stargrove.plans.inputs import tokenized
 from stargrove.runtime.bounded import collect_at_most, local_frame
-from stargrove.runtime.storage import materialize
+from stargrove.runtime.storage import scratch_table
 from stargrove.settings import DEFAULT, FOREST, REGRESSORS, Settings
 from stargrove.sources.tables import rated_reviews
-from stargrove.trees.learners import fit, forests
-from stargrove.trees.scoring import with_predictions
+from stargrove.trees.learners import fit_together
+from stargrove.trees.scoring import predictions_by_part
 from stargrove.trees.spec import ModelSpec
 
 MOST_YEARS = 1_000
@@ -76,7 +76,7 @@ def yearly_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def _counted_by_part(reviews: DataFrame, part: Column, settings: Settings) -> DataFrame:
     rows = examples(reviews, part).withColumnRenamed("side", "part")
-    return materialize(hashed_counts(rows, settings.num_features))
+    return scratch_table(hashed_counts(rows, settings.num_features))
 
 
 def _predict_held_out_parts(
@@ -94,10 +94,7 @@ def _predict_held_out_parts(
             specs[f"{model}_{held_out}"] = ModelSpec(
                 weights, settings, random_forest=model == FOREST, parts=parts
             )
-
-    def of_own_part(model: str) -> Column:
-        part = F.col("part")
-        return F.coalesce(*(F.when(part == own, F.col(f"{model}_{own}")) for own in train_parts))
-
-    predicted = with_predictions(counted, forests(fit(counted, specs)))
-    return predicted.withColumns({model: of_own_part(model) for model in models})
+    trained = fit_together(counted, specs)
+    own = {part: {model: trained[f"{model}_{part}"] for model in models} for part in train_parts}
+    predictions = predictions_by_part(own, models).alias("predictions")
+    return counted.select("*", predictions).select("row_key", "part", "label", "predictions.*")

@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stargrove.runtime.session import session_settings
 from stargrove.runtime.storage import FREE_SHUFFLES, scratch_folder
 
+# Spark's own default limit.
+MOST_BUCKETS = 100_000
+# Lets a join on more keys than a table is bucketed by leave that table where it is.
+JOIN_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 
 @dataclass(frozen=True)
 class Bucketing:
@@ -39,7 +44,7 @@ class Bucketing:
 
 def scratch_buckets(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """Compute rows once into a bucketed table in the shared folder."""
-    layout = Bucketing(rows.schema.toNullable().toDDL(), [key], buckets)
+    layout = Bucketing(rows.schema.toNullable().toDDL(), [key], min(buckets, MOST_BUCKETS))
     path = f"{scratch_folder(rows.sparkSession, 'buckets')}/rows"
     layout.write(rows, path)
     return layout.read(rows.sparkSession, path)

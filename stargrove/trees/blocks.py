@@ -10,12 +10,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from stargrove.settings import MOST_SLOTS
-
-# A slot, a count and a row's number within its block share one 63-bit sort key.
-_SLOT_BITS, _ROW_BITS = (MOST_SLOTS - 1).bit_length(), 16
-_COUNT_BITS = 63 - _SLOT_BITS - _ROW_BITS
-_MOST_COUNT = 2**_COUNT_BITS - 1
+# No array holds more terms than fit 31 bits, so no count does.
+_COUNT_BITS, _ROW_BITS = 31, 16
 
 BLOCK_ROWS = 2**_ROW_BITS
 
@@ -35,14 +31,16 @@ class CountBlock(NamedTuple):
             vectors.field(name).flatten().to_numpy().astype(np.int64)
             for name in ("indices", "values")
         )
-        if counts.max(initial=0) > _MOST_COUNT:
-            raise ValueError(f"a review fills one slot more than {_MOST_COUNT:,} times")
         filled_slots = vectors.field("indices").value_lengths().to_numpy()
         rows = np.repeat(np.arange(len(vectors)), filled_slots)
-        keys = np.sort(to_bins(slots, counts) << _ROW_BITS | rows)
-        bins = keys >> _ROW_BITS
-        starts = run_starts(bins)
-        return cls(len(vectors), bins[starts], np.append(starts, len(keys)), keys.astype(np.uint16))
+        # Numbering the block's few different counts lets slot, count and row share one sort key.
+        different = np.unique(counts)
+        pairs = slots * len(different) + np.searchsorted(different, counts)
+        keys = np.sort(pairs << _ROW_BITS | rows)
+        starts = run_starts(keys >> _ROW_BITS)
+        slots, count_no = np.divmod(keys[starts] >> _ROW_BITS, len(different))
+        bins = to_bins(slots, different[count_no])
+        return cls(len(vectors), bins, np.append(starts, len(keys)), keys.astype(np.uint16))
 
     def select(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bins of some slots, the number of rows in each, and those rows bin after bin."""
@@ -64,7 +62,7 @@ def slot_of(bins: np.ndarray) -> np.ndarray:
 
 def count_of(bins: np.ndarray) -> np.ndarray:
     """The counts that :func:`to_bins` was given."""
-    return bins & _MOST_COUNT
+    return bins & 2**_COUNT_BITS - 1
 
 
 def pieces(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:

@@ -13,7 +13,7 @@ from stargrove.trees.model import LEAF, MOST_NODES, Forest, Node, Tree
 from stargrove.trees.spec import ModelSpec
 
 # A wide level is cut into several frontiers, so that one frontier's histogram fits a task.
-SLOTS_PER_FRONTIER = 2**21
+SLOTS_PER_FRONTIER = 2**22
 NODES_PER_FRONTIER = 2**15
 
 
@@ -33,9 +33,10 @@ class Growth:
         frontiers = []
         for (model, tree_no), leaves in sorted(self._open_leaves.items()):
             spec, tree = self._specs[model], self._tree(model, tree_no)
-            size = min(SLOTS_PER_FRONTIER // (spec.slots_per_split() or 1), NODES_PER_FRONTIER)
+            size = min(SLOTS_PER_FRONTIER // len(spec.weights), NODES_PER_FRONTIER)
             for node_no in batched(sorted(leaves), max(size, 1)):
-                frontiers.append(Frontier(model, spec, tree, np.array(node_no)))
+                draws = spec.slot_draws(tree_no, node_no)
+                frontiers.append(Frontier(model, spec, tree, np.array(node_no), draws))
         self._open_leaves = defaultdict(list)
         return frontiers
 

@@ -1,13 +1,14 @@
 """The two halves of one level of training: label sums per task, and the best split from them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 
 from stargrove.trees.blocks import CountBlock, count_of, run_starts, slot_of, to_bins
 from stargrove.trees.model import LEAF, Tree
-from stargrove.trees.spec import ModelSpec
+from stargrove.trees.spec import ModelSpec, SlotDraws
 
 # Smaller gains are rounding noise in a node whose labels are all equal.
 _LEAST_GAIN = 1e-12
@@ -29,6 +30,7 @@ class Frontier(NamedTuple):
     spec: ModelSpec
     tree: Tree
     node_no: np.ndarray
+    draws: SlotDraws
 
 
 class Histogram(NamedTuple):
@@ -44,18 +46,30 @@ class Histogram(NamedTuple):
     sums: np.ndarray
 
 
-def histogram(block: TrainingBlock, frontier: Frontier) -> Histogram:
-    """Sum up the block's rows that are in the tree's sample and on the frontier."""
-    _, spec, tree, node_no = frontier
+def histograms(block: TrainingBlock, frontiers: Sequence[Frontier]) -> Iterator[Histogram]:
+    """For each frontier, sum up the block's rows that are on it and in the tree's sample."""
+    _, bins, starts, rows = block.counts
+    rows, bin_no = rows.astype(np.intp), np.repeat(np.arange(len(bins)), np.diff(starts))
+    for _, of_one_model in groupby(frontiers, key=lambda frontier: frontier.model):
+        own = list(of_one_model)
+        slot_keys = own[0].spec.slot_keys[slot_of(bins)].take(bin_no)
+        yield from (_histogram(block, frontier, rows, bin_no, slot_keys) for frontier in own)
+
+
+def _histogram(
+    block: TrainingBlock, frontier: Frontier, rows: np.ndarray, bin_no: np.ndarray, keys: np.ndarray
+) -> Histogram:
+    """The last three arguments give the row, the bin and the slot's key of every filled slot."""
+    _, spec, tree, node_no, draws = frontier
     on_frontier = np.full(len(tree.node_no), -1)
     on_frontier[np.searchsorted(tree.node_no, node_no)] = np.arange(len(node_no))
     node = on_frontier[tree.leaves(block.counts, spec.weights)]
     times = spec.times_drawn(tree.tree_no, block.row_keys, block.parts) * (node >= 0)
     statistics = spec.statistics(block.labels) * times
 
-    bins, sizes, rows = block.counts.select(spec.candidate_slots(tree.tree_no, tree.depth))
-    sampled = np.flatnonzero((times > 0).take(rows))
-    rows, bin_no = rows.take(sampled), np.repeat(np.arange(len(bins)), sizes).take(sampled)
+    multiplier, bar = draws.multiplier[node] * (times > 0), draws.bar[node]
+    drawn = np.flatnonzero(multiplier.take(rows) * keys >= bar.take(rows))
+    bins, rows, bin_no = block.counts.bins, rows.take(drawn), bin_no.take(drawn)
     filled, cell_no = _renumber((node * len(bins)).take(rows) + bin_no, len(node_no) * len(bins))
     cell_node, cell_bin = np.divmod(filled, max(len(bins), 1))
     return Histogram(
@@ -65,11 +79,11 @@ def histogram(block: TrainingBlock, frontier: Frontier) -> Histogram:
     )
 
 
-def merge(histograms: Sequence[Histogram]) -> Histogram:
+def merge(parts: Sequence[Histogram]) -> Histogram:
     """Add histograms of the same frontier."""
-    if len(histograms) == 1:
-        return histograms[0]
-    totals, cells, sums = zip(*histograms)
+    if len(parts) == 1:
+        return parts[0]
+    totals, cells, sums = zip(*parts)
     cells = np.concatenate(cells)
     # Unlike the sort in ``np.unique``, a stable one profits from the parts being sorted already.
     order = np.argsort(cells, kind="stable")

@@ -10,13 +10,13 @@ from stargrove.settings import CLASSIFIERS, FOREST, FOREST_CLASSIFIER, MLLIB, SP
 from stargrove.trees.mllib import fit_with_mllib
 from stargrove.trees.model import Fitted, Forest
 from stargrove.trees.spec import ModelSpec
-from stargrove.trees.training import fit_sparse
+from stargrove.trees.training import fit_sparse, training_set
 
 _FIT_BY_LEARNER = {SPARSE: fit_sparse, MLLIB: fit_with_mllib}
 
 
 def fit(rows: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str, Fitted]:
-    """Train the named models on the same rows, each with the learner that its settings name."""
+    """Train and time each named model by itself, with the learner that its settings name."""
     fitted = {}
     for learner, fit_all in _FIT_BY_LEARNER.items():
         if own := {name: spec for name, spec in specs.items() if spec.settings.learner == learner}:
@@ -24,6 +24,14 @@ def fit(rows: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str, Fitted]:
     return {name: fitted[name] for name in specs}
 
 
+def fit_together(rows: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str, Forest]:
+    """The same models without timings, which lets the sparse learner share its passes."""
+    if any(spec.settings.learner != SPARSE for spec in specs.values()):
+        return {name: model.forest for name, model in fit(rows, specs).items()}
+    with training_set(rows) as training:
+        return training.fit(specs)
+
+
 def standard_specs(
     features: Features, settings: Settings, models: Sequence[str]
 ) -> dict[str, ModelSpec]:
@@ -43,8 +51,3 @@ def standard_specs(
 def fit_forest(features: Features, settings: Settings) -> Forest:
     """Train just the regression forest, on the train side."""
     return fit(features.train, standard_specs(features, settings, [FOREST]))[FOREST].forest
-
-
-def forests(fitted: Mapping[str, Fitted]) -> dict[str, Forest]:
-    """The trained models without their timings."""
-    return {name: model.forest for name, model in fitted.items()}

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from stargrove.functions.stars import LOWEST, STARS, is_whole_star
 from stargrove.operators.features import with_tfidf
-from stargrove.runtime.storage import output_folder
-from stargrove.trees.model import Fitted, Forest, Node, Tree
+from stargrove.runtime.storage import scratch_folder
+from stargrove.trees.model import MOST_NODES, Fitted, Forest, Node, Tree
 from stargrove.trees.spec import ModelSpec
 
 
@@ -57,10 +57,12 @@ def _estimator(spec: ModelSpec) -> Estimator:
 
 def _trees(spark: SparkSession, model: Model, spec: ModelSpec) -> list[Tree]:
     """Read the nodes from the saved model, the only public form in which MLlib lists them."""
-    path = output_folder(spark, None, "mllib-model")
+    path = f"{scratch_folder(spark, 'mllib')}/model"
     model.save(path)
     saved = spark.read.parquet(f"{path}/data")
     columns = ["treeID", "nodeData"] if spec.random_forest else [F.lit(0), F.struct("*")]
+    if saved.count() > MOST_NODES:
+        raise ValueError(f"the model exceeds {MOST_NODES:,} nodes; lower maxDepth or numTrees")
     by_tree = defaultdict(dict)
     for tree_no, node in saved.select(*columns).collect():
         by_tree[tree_no][node.id] = node

@@ -9,7 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from stargrove.trees.blocks import BLOCK_ROWS, CountBlock, pieces, slot_of
+from stargrove.trees.blocks import BLOCK_ROWS, CountBlock, count_of, pieces, slot_of, to_bins
 from stargrove.trees.histograms import Frontier, Histogram, TrainingBlock
 
 _BLOCK_TYPES = {
@@ -20,11 +20,14 @@ _BLOCK_TYPES = {
     "labels": np.float64,
     "parts": np.int32,
 }
-_HISTOGRAM_TYPES = {"totals": np.float64, "cells": np.int64, "sums": np.float64}
+_HISTOGRAM_PARTS = ("totals", "slot_steps", "counts", "sums")
+_NARROW_TYPES = (np.uint8, np.uint16, np.float32, np.float64)
 _BLOCK_BYTES = 48 * 2**20
 
 BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
-HISTOGRAM_SCHEMA = "frontier bigint, band bigint, totals binary, cells binary, sums binary"
+HISTOGRAM_SCHEMA = ", ".join(
+    ["frontier bigint", "band bigint", *(f"{name} binary" for name in _HISTOGRAM_PARTS)]
+)
 # What one filled slot of one review takes in a block's ``rows``.
 BYTES_PER_ENTRY = np.dtype(_BLOCK_TYPES["rows"]).itemsize
 
@@ -51,16 +54,32 @@ def pack_bands(
     edges = np.searchsorted(slot_of(whole.cells), np.arange(bands + 1) * node_slots // bands)
     for band, (first, end) in enumerate(pairwise(edges)):
         cells, sums = whole.cells[first:end], whole.sums[:, first:end]
-        yield _one_row(frontier=number, band=band, totals=whole.totals, cells=cells, sums=sums)
+        parts = (whole.totals, np.diff(slot_of(cells), prepend=0), count_of(cells), sums)
+        packed = dict(zip(_HISTOGRAM_PARTS, map(_narrowed, parts)))
+        yield _one_row(frontier=number, band=band, **packed)
 
 
 def unpack_bands(batches: Iterator[pa.RecordBatch], frontier: Frontier) -> Iterator[Histogram]:
     """The histograms in rows made by :func:`pack_bands`."""
-    for totals, cells, sums in _arrays(batches, _HISTOGRAM_TYPES):
+    for packed in _arrays(batches, dict.fromkeys(_HISTOGRAM_PARTS, np.uint8)):
+        totals, slot_steps, counts, sums = map(_widened, packed)
+        cells = to_bins(np.cumsum(slot_steps, dtype=np.int64), counts.astype(np.int64))
         totals = totals.reshape(-1, len(frontier.node_no))
         yield Histogram(totals, cells, sums.reshape(len(totals), len(cells)))
 
 
+def _narrowed(values: np.ndarray) -> bytes:
+    """The values in the narrowest type that holds them exactly, and last the type's letter."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        casts = (values.astype(data_type) for data_type in _NARROW_TYPES)
+        narrow = next((cast for cast in casts if np.array_equal(cast, values)), values)
+    return narrow.tobytes() + narrow.dtype.char.encode()
+
+
+def _widened(packed: np.ndarray) -> np.ndarray:
+    return packed[:-1].view(chr(packed[-1])).astype(np.float64)
+
+
 def _block_sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held = []
     for piece in (piece for batch in batches for piece in pieces(batch)):
@@ -73,7 +92,7 @@ def _block_sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _one_row(**values: np.ndarray | int) -> pa.RecordBatch:
+def _one_row(**values: np.ndarray | bytes | int) -> pa.RecordBatch:
     """Arrays pass through Spark as binary values, which it copies instead of converting."""
     cells = {name: v.tobytes() if isinstance(v, np.ndarray) else v for name, v in values.items()}
     return pa.RecordBatch.from_pylist([cells])

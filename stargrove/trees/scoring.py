@@ -4,7 +4,7 @@ The trees are broadcast and each Arrow batch of ``counts`` is walked as a whole,
 narrow transformation that also works on streams.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from stargrove.trees.blocks import CountBlock, pieces
 from stargrove.trees.model import Forest
+from stargrove.trees.slot_terms import commonest_terms
 
 # Values that differ only by the order of summing must compare as equal.
 _COMPARED_DECIMALS = 12
@@ -31,6 +32,27 @@ def with_predictions(rows: DataFrame, models: Mapping[str, Forest]) -> DataFrame
     return rows.withColumn("predictions", predictions).select(*kept, "predictions.*")
 
 
+def predictions_by_part(models: Mapping[int, Mapping[str, Forest]], names: Sequence[str]) -> Column:
+    """A struct of what the named models of a row's own ``part`` predict; null if it has none."""
+
+    def predict(vectors: pa.Array, parts: pa.Array) -> pa.Array:
+        parts, columns = parts.to_numpy(), np.full((len(names), len(parts)), np.nan)
+        for part in models.keys() & set(parts.tolist()):
+            own = parts == part
+            blocks = [CountBlock.of(piece) for piece in pieces(vectors.filter(own))]
+            for column, name in zip(columns, names):
+                column[own] = np.concatenate([models[part][name].predict(one) for one in blocks])
+        return pa.StructArray.from_arrays([pa.array(c, from_pandas=True) for c in columns], names)
+
+    data_type = ", ".join(f"`{name}` double" for name in names)
+    return F.arrow_udf(predict, data_type)(F.unwrap_udt("counts"), "part")
+
+
+def prediction_of(forest: Forest) -> Column:
+    """What one model predicts from ``counts``; null if it has no trees."""
+    return _per_row(lambda block: pa.array(forest.predict(block), from_pandas=True), "double")
+
+
 def prediction_and_spread(forest: Forest) -> Column:
     """A regression forest's ``prediction``, and as ``spread`` its trees' standard deviation."""
 
@@ -43,13 +65,18 @@ def prediction_and_spread(forest: Forest) -> Column:
 
 
 def slot_contributions(forest: Forest, size: int, least: float) -> Column:
-    """Up to ``size`` of a row's ``slots`` that moved its score most, and their ``contributions``.
+    """The ``slot``, ``term`` and ``contribution`` of up to ``size`` slots that moved a row most.
 
     Each move credits the tested slot with the change in node value, averaged over the trees. Slots
-    that moved the score by no more than ``least`` are left out, and ties go to the lower slot.
+    that moved the score by no more than ``least`` are left out, and ties go to the lower slot. A
+    slot is named by the commonest of the row's ``terms`` in it.
     """
 
-    def explain(block: CountBlock) -> pa.Array:
+    def explain(vectors: pa.Array, terms: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(explain_block, pieces(vectors), pieces(terms))))
+
+    def explain_block(vectors: pa.Array, terms: pa.Array) -> pa.Array:
+        block = CountBlock.of(vectors)
         keys, credits = [np.empty(0, np.int64)], [np.empty(0)]
         for tree in forest.trees:
             for before, after, holders in tree.moves(block, forest.weights):
@@ -64,11 +91,13 @@ def slot_contributions(forest: Forest, size: int, least: float) -> Column:
         place = np.arange(len(row)) - np.searchsorted(row, row)
         top = ranked[(place < size) & (np.abs(contribution[ranked]) > least)]
         offsets = np.searchsorted(row[top], np.arange(block.size + 1))
-        columns = {"slots": slot[top].astype(np.int32), "contributions": contribution[top]}
-        lists = [pa.ListArray.from_arrays(offsets, values) for values in columns.values()]
-        return pa.StructArray.from_arrays(lists, list(columns))
+        names = commonest_terms(terms, row[top], slot[top], len(forest.weights))
+        columns = [slot[top].astype(np.int32), names, contribution[top]]
+        entries = pa.StructArray.from_arrays(columns, ["slot", "term", "contribution"])
+        return pa.ListArray.from_arrays(offsets, entries)
 
-    return _per_row(explain, "slots array<int>, contributions array<double>")
+    data_type = "array<struct<slot: int, term: string, contribution: double>>"
+    return F.arrow_udf(explain, data_type)(F.unwrap_udt("counts"), "terms")
 
 
 def leaf_totals(rows: DataFrame, models: Mapping[str, Forest]) -> DataFrame:

@@ -1,8 +1,11 @@
 """What to train: the kind of model, its features and its random choices."""
 
+import hashlib
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,9 +13,15 @@ from stargrove.functions.draws import POISSON_CDF
 from stargrove.functions.stars import STARS
 from stargrove.settings import Settings
 
-# How often a bootstrap sample holds a row, looked up by the leading bits of the row's hash.
-_DRAW_BITS = 12
-_TIMES_DRAWN = np.searchsorted(POISSON_CDF, (np.arange(2**_DRAW_BITS) + 0.5) / 2**_DRAW_BITS)
+# A bootstrap sample holds a row once for each of these bars that the row's hash exceeds.
+_POISSON_BARS = np.array([int(share * 2**64) for share in POISSON_CDF], np.uint64)
+
+
+class SlotDraws(NamedTuple):
+    """For each node: a slot is drawn if its key times the ``multiplier`` reaches the ``bar``."""
+
+    multiplier: np.ndarray
+    bar: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -43,22 +52,39 @@ class ModelSpec:
             return usable
         return math.ceil(usable / 3 if self.class_weights is None else math.sqrt(usable))
 
-    def candidate_slots(self, tree_no: int, depth: int) -> np.ndarray:
-        """The slots that the splits of one level choose from.
+    @cached_property
+    def slot_keys(self) -> np.ndarray:
+        """A different random odd 32-bit number for each usable slot, and 0 for the others."""
+        halves = self._random(0, 1).choice(2**31, len(self.weights), replace=False)
+        return np.where(self.weights != 0, 2 * halves + 1, 0).astype(np.uint32)
+
+    def slot_draws(self, tree_no: int, node_nos: Sequence[int]) -> SlotDraws:
+        """A random choice of slots for every node, from the seed, the tree and the node alone.
 
-        Every split on a review's path has a draw of its own. Nodes of the same level never share a
-        review, so they share the draw, and a pass reads just that part of the slots.
+        Multiplying the keys shuffles them, and the bar lets exactly ``slots_per_split`` pass. So a
+        choice travels to the tasks as two numbers.
         """
-        usable = np.flatnonzero(self.weights)
-        random = self._random(tree_no, depth + 1)
-        return np.sort(random.choice(usable, self.slots_per_split(), replace=False, shuffle=False))
+        size = self.slots_per_split()
+        if not (self.random_forest and size):
+            return SlotDraws(*np.ones((2, len(node_nos)), np.uint32))
+        names = (f"{self.settings.seed}:{tree_no}:{node_no}".encode() for node_no in node_nos)
+        digests = b"".join(hashlib.blake2b(name, digest_size=4).digest() for name in names)
+        multiplier = np.frombuffer(digests, "<u4") | 1
+        shuffled = multiplier[:, None] * self.slot_keys
+        shuffled.partition(-size, axis=1)
+        return SlotDraws(multiplier, shuffled[:, -size].copy())
+
+    def candidate_slots(self, tree_no: int, node_no: int) -> np.ndarray:
+        """The slots that the split of one node chooses from."""
+        multiplier, bar = self.slot_draws(tree_no, [node_no])
+        return np.flatnonzero(self.slot_keys * multiplier >= bar)
 
     def times_drawn(self, tree_no: int, row_keys: np.ndarray, parts: np.ndarray) -> np.ndarray:
         """How often each row is in the tree's sample. Row keys must be hashes."""
         times = np.ones(len(row_keys), np.int64)
         if self.random_forest:
             multiplier = self._random(tree_no, 0).integers(2**64, dtype=np.uint64) | np.uint64(1)
-            times = _TIMES_DRAWN[row_keys * multiplier >> np.uint64(64 - _DRAW_BITS)]
+            times = np.searchsorted(_POISSON_BARS, row_keys * multiplier)
         return times if self.parts is None else times * np.isin(parts, self.parts)
 
     def statistics(self, labels: np.ndarray) -> np.ndarray:

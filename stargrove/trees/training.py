@@ -1,7 +1,7 @@
 """Growing trees level by level, as one aggregation over the cached reviews per level.
 
 Every task sums labels per node, slot and count; the sums are shuffled by tree and band of slots,
-and only each node's best split is collected. All trees of all models share these passes.
+and only each node's best split is collected. All trees of a fit share these passes.
 
 MLlib's learners work the same way but first expand every row to one integer per slot, which is
 32 KB for a 300-byte review at 8,192 slots. Here the cost follows the terms that a review has.
@@ -16,13 +16,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Accumulator, StorageLevel
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stargrove.operators.skew import core_count
 from stargrove.trees.growth import Growth
-from stargrove.trees.histograms import Frontier, Histogram, best_splits, histogram, merge
+from stargrove.trees.histograms import Frontier, Histogram, best_splits, histograms, merge
 from stargrove.trees.model import LEAF, Fitted, Forest
 from stargrove.trees.packing import (
     BLOCK_SCHEMA,
@@ -49,9 +49,13 @@ _SPLIT_SCHEMA = (
 
 
 def fit_sparse(rows: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str, Fitted]:
-    """Train the named models together; see :func:`training_set` for the columns."""
+    """Train and time the named models one after the other; see :func:`training_set`."""
+    fitted = {}
     with training_set(rows) as training:
-        return training.fit(specs)
+        for name, spec in specs.items():
+            started = time.monotonic()
+            fitted[name] = Fitted(training.fit({name: spec})[name], time.monotonic() - started)
+    return fitted
 
 
 @contextmanager
@@ -91,17 +95,14 @@ class TrainingSet:
     entries_per_task: float
     reducers: int
 
-    def fit(self, specs: Mapping[str, ModelSpec]) -> dict[str, Fitted]:
-        """Train the models. The time of the shared passes is divided by the work each one took."""
-        started = time.monotonic()
-        busy = {model: self.blocks.sparkSession.sparkContext.accumulator(0.0) for model in specs}
+    def fit(self, specs: Mapping[str, ModelSpec]) -> dict[str, Forest]:
+        """Train the models in shared passes."""
         growth = Growth(specs)
         while level := growth.take_frontiers():
             for frontiers in self._passes(level):
-                for split in self._find_splits(frontiers, busy):
+                for split in self._find_splits(frontiers):
                     growth.apply(frontiers[split.frontier], split)
-        scale = (time.monotonic() - started) / (sum(work.value for work in busy.values()) or 1.0)
-        return {model: Fitted(growth.forest(model), busy[model].value * scale) for model in specs}
+        return {model: growth.forest(model) for model in specs}
 
     def out_of_bag(self, spec: ModelSpec, forest: Forest) -> DataFrame:
         """Each row's ``label``, and its ``prediction`` by the trees whose sample left it out."""
@@ -128,26 +129,22 @@ class TrainingSet:
             cells += frontier.spec.slots_per_split() * cells_per_slot
         return passes.values()
 
-    def _find_splits(
-        self, frontiers: Sequence[Frontier], busy: Mapping[str, Accumulator]
-    ) -> Iterable[Row]:
+    def _find_splits(self, frontiers: Sequence[Frontier]) -> Iterable[Row]:
         """One pass over the blocks, giving the best split of every node of the frontiers."""
         bands = math.ceil(self.reducers / len(frontiers))
 
         def sum_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending = defaultdict(list)
             for block in unpack_blocks(batches):
-                for number, frontier in enumerate(frontiers):
-                    started = time.process_time()
-                    _add(pending[number], histogram(block, frontier))
-                    busy[frontier.model].add(time.process_time() - started)
+                for number, part in enumerate(histograms(block, frontiers)):
+                    _add(pending[number], part)
             for number in list(pending):
                 yield from pack_bands(number, frontiers[number], merge(pending.pop(number)), bands)
 
         def choose(
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
-            number, band = (part.as_py() for part in key)
+            _, number, band = (part.as_py() for part in key)
             frontier, pending = frontiers[number], []
             for part in unpack_bands(batches, frontier):
                 _add(pending, part)
@@ -161,10 +158,13 @@ class TrainingSet:
             if reported.any():
                 yield pa.record_batch({name: list(c[reported]) for name, c in columns.items()})
 
+        # Dealt out in turn, since hashing so few groups would leave a third of the reducers idle.
+        reducer = ((F.col("frontier") * bands + F.col("band")) % self.reducers).cast("int")
         candidates = (
             self.blocks.mapInArrow(sum_labels, HISTOGRAM_SCHEMA)
-            .repartition(self.reducers, "frontier", "band")
-            .groupBy("frontier", "band")
+            .withColumn("reducer", reducer)
+            .repartitionById(self.reducers, "reducer")
+            .groupBy("reducer", "frontier", "band")
             .applyInArrow(choose, _SPLIT_SCHEMA)
             .collect()
         )

@@ -10,7 +10,7 @@ from stargrove import cli
 from stargrove.catalog import all_queries
 from stargrove.settings import MLLIB, Settings
 from tests.awkward_tables import learnable_lines
-from tests.helpers import lines_in, metrics_in, rows_of, write_lines
+from tests.helpers import lines_in, metrics_in, part_files, rows_of, write_lines
 
 
 @pytest.fixture
@@ -35,6 +35,8 @@ def run(spark, monkeypatch):
         "train in out --learner other",
         "train-vocabulary in",
         "subsets in out --sizes 0",
+        "ladder in out 64 0.8 31",
+        "series in out 64 0.8 8 20 42 extra",
         "query no_such_query in out",
     ],
 )
@@ -61,6 +63,32 @@ def test_omitted_settings_take_their_defaults(run, monkeypatch, arguments, setti
     assert job.call_args.args[1:4] == ("in", "out", settings)
 
 
+def test_ladder_and_series_pass_their_settings_to_every_run(run, monkeypatch):
+    for name in ("read_first_lines", "run_ladder", "run_series"):
+        monkeypatch.setattr(cli, name, Mock())
+    run("ladder", "in", "out", 64, 0.5, 3, 7, -1, "--learner", "mllib")
+    run("series", "in", "out", 64, 0.5)
+
+    assert cli.run_ladder.call_args.args[2] == Settings(64, 0.5, 3, 7, -1, MLLIB)
+    expected = {"small": Settings(64, 0.5), "large": Settings(64, 0.5, num_trees=50)}
+    assert cli.run_series.call_args.args[3] == expected
+
+
+def test_merged_tables_are_compacted_on_request(run, spark, tiny, output):
+    run("query", "upsert_latest_predictions", tiny, output)
+    run("compact", output)
+    compacted = spark.read.parquet(f"{output}/latest_predictions/compacted/v2").drop("version")
+    assert rows_of(compacted) == rows_of(spark.read.parquet(f"{output}/result"))
+
+
+def test_a_backlog_is_taken_in_batches_of_bounded_size(run, tiny, tmp_path_factory, output):
+    inbox = tmp_path_factory.mktemp("inbox")
+    for name in "ab":
+        shutil.copy(f"{tiny}/predictions.parquet", inbox / f"{name}.parquet")
+    run("stream", "worst-errors", inbox, output, "--once", "--batch-bytes", 1)
+    assert part_files(f"{output}/worst_errors/v1")
+
+
 def test_a_subset_of_a_file_can_be_trained_on(run, tmp_path, output):
     lines = learnable_lines(300)
     run("subsets", write_lines(tmp_path / "all.json", lines), tmp_path, "--sizes", 100)

@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 from itertools import pairwise, product
 from statistics import fmean, pstdev
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from stargrove.functions.stars import STARS
 from stargrove.jobs.forest_growth import grow_until_stable
 from stargrove.operators.examples import examples
 from stargrove.operators.features import hashed_features
+from stargrove.plans import experiments
 from stargrove.plans.experiments import (
     class_weight_effect,
     feature_set_comparison,
@@ -21,7 +23,7 @@ from stargrove.plans.experiments import (
 )
 from stargrove.plans.inputs import tokenized
 from stargrove.plans.validation import cross_validated_predictions, yearly_backtest
-from stargrove.settings import Settings
+from stargrove.settings import MLLIB, Settings
 from stargrove.sources.tables import rated_reviews
 from stargrove.trees.store import load_models
 from tests.brute_force import plain_metrics
@@ -158,3 +160,25 @@ def test_growth_resumes_from_the_saved_trees(spark, learnable, tmp_path):
     assert_same_rows(resumed, unbroken)
     assert part_files(tmp_path / "resumed/forests/v0") == first_trees
     assert len(load_models(spark, f"{tmp_path}/resumed/forests/v1")["rf"].trees) == 20
+
+
+@pytest.mark.parametrize(
+    "changes, complaint",
+    [({}, "input"), ({"seed": 7}, "seed"), ({"learner": MLLIB}, "sparse learner")],
+)
+def test_growth_is_not_resumed_with_other_input_or_settings(spark, output, changes, complaint):
+    def grow(label, settings):
+        rows = spark.range(9).selectExpr("id AS row_key", "'train' AS side", "array('a') AS terms")
+        features = hashed_features(rows.withColumn("label", F.lit(label)), 4)
+        return grow_until_stable(features, settings, output, most_rounds=1)
+
+    grow(1.0, QUICK)
+    with pytest.raises(ValueError, match=complaint):
+        grow(1.0 if changes else 2.0, replace(QUICK, **changes))
+
+
+def test_the_search_fits_every_combination_with_mllib(spark, learnable, monkeypatch):
+    monkeypatch.setattr(experiments, "fit_forest", fits := Mock(wraps=experiments.fit_forest))
+    parameter_search(spark, learnable, [16], [1, 2], [2, 3], replace(QUICK, learner=MLLIB))
+    shapes = [(call.args[1].max_depth, call.args[1].num_trees) for call in fits.call_args_list]
+    assert shapes == list(product([1, 2], [2, 3]))

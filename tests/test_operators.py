@@ -84,6 +84,14 @@ def test_many_to_many_is_an_inner_join_that_spreads_a_hot_key(
     assert largest_task_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_left_lookup_keeps_facts_without_a_match(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(bounded, "BROADCAST_ROWS", broadcast_rows)
+    facts = local_frame(spark, [(1,), (2,), (None,)], "key int")
+    joined = lookup(facts, local_frame(spark, [(1, "a")], "key int, name string"), ["key"], "left")
+    assert rows_of(joined) == [(1, "a"), (2, None), (None, None)]
+
+
 def test_reports_on_a_hot_review_never_list_its_billions_of_pairs(spark):
     rows = 60_000
     is_tree = F.col("id") < rows
@@ -116,13 +124,16 @@ def test_copies_are_numbered_in_many_tasks(spark, monkeypatch):
     assert largest_task_share(numbered) < 0.3
 
 
-def test_row_keys_tell_apart_the_copies_of_a_much_repeated_row_only(spark):
-    lines = ["once", "twice", "twice", *["often"] * 500]
-    keyed = rows_of(with_row_key(local_frame(spark, zip(lines), "line string")))
+def test_every_copy_has_a_row_key_of_its_own_whatever_the_other_rows(spark):
+    def keys_among(others, splits):
+        rows = spark.range(others).select((F.col("id") % 110_000).cast("string").alias("line"))
+        rows = rows.union(local_frame(spark, zip(lines), "line string")).repartition(splits)
+        return rows_of(with_row_key(rows, splits).where(F.col("line").isin(*set(lines))))
 
-    assert Counter(line for line, _ in keyed) == Counter(lines)
-    assert Counter(line for line, _ in set(keyed)) == {"once": 1, "twice": 1, "often": 500}
-    assert keyed == rows_of(with_row_key(local_frame(spark, zip(lines[::-1]), "line string")))
+    lines = ["once", "twice", "twice", *["four times"] * 4, *["often"] * 500]
+    keyed = keys_among(others=0, splits=1)
+    assert Counter(line for line, _ in set(keyed)) == Counter(lines)
+    assert keyed == keys_among(others=440_000, splits=7)
 
 
 def test_medians_are_exact(spark):

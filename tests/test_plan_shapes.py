@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from stargrove.jobs.training import split_by_content
+from stargrove.jobs import training
+from stargrove.jobs.training import HASHED, VOCABULARY, run_training
 from stargrove.operators import skew
+from stargrove.operators.features import hashed_features
 from stargrove.plans.error_analysis import (
     business_rating_estimates,
     terms_behind_errors,
@@ -13,6 +16,7 @@ from stargrove.plans.error_analysis import (
 )
 from stargrove.plans.estimates import approx_distinct_terms, approx_frequent_terms
 from stargrove.plans.evaluation import score_prediction_rows
+from stargrove.plans.experiments import feature_set_comparison
 from stargrove.plans.features import hash_collision_report, hashed_term_counts, slot_idf
 from stargrove.plans.runs import best_runs_per_input
 from stargrove.plans.saved_models import explain_forest_predictions
@@ -24,8 +28,8 @@ from stargrove.plans.terms import (
     tokenize_reviews,
     top_terms_per_star,
 )
-from stargrove.settings import DEFAULT
-from stargrove.sources.review_lines import read_lines
+from stargrove.settings import Settings
+from tests.awkward_tables import learnable_lines
 from tests.helpers import physical_plan, write_lines
 
 
@@ -72,11 +76,54 @@ def test_a_text_is_cut_into_words_only_once(spark, tiny, query):
     assert physical_plan(query(spark, tiny)).count("split(") == 1
 
 
-def test_a_line_is_parsed_only_once_and_its_text_is_not_shuffled(spark, tmp_path):
-    lines = read_lines(spark, write_lines(tmp_path / "a.json", ['{"text": "soup", "stars": 5}']))
-    reviews = split_by_content(lines, DEFAULT)
-    assert physical_plan(reviews).count("from_json(") == 1
-    assert "Exchange" not in steps(reviews)
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of all tables that are written meanwhile."""
+    plans = []
+    start_writing = DataFrameWriter.__init__
+
+    def record(writer, rows):
+        plans.append(physical_plan(rows))
+        start_writing(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
+@pytest.mark.parametrize("variant", [HASHED, VOCABULARY], ids=["hashed", "vocabulary"])
+def test_a_run_reads_parses_and_tokenises_once_and_shuffles_no_text(
+    spark, tmp_path, output, monkeypatch, stored_plans, variant
+):
+    path = write_lines(tmp_path / "a.json", learnable_lines(50))
+
+    def with_row_key_and_no_input(rows, splits):
+        keyed = skew.with_row_key(rows, splits)
+        write_lines(tmp_path / "a.json", [])
+        return keyed
+
+    monkeypatch.setattr(training, "with_row_key", with_row_key_and_no_input)
+    report = run_training(spark, path, output, Settings(16, max_depth=0, num_trees=1), variant)
+
+    plans = "\n".join(stored_plans)
+    assert report.train > 20
+    assert [plans.count(step) for step in (") Scan text", "from_json(", "split(")] == [1, 1, 1]
+    assert not re.search(r"\) Exchange\nInput.*(line|text|terms|counts)#", plans)
+
+
+def test_feature_sets_share_one_tokenisation(spark, tiny, stored_plans):
+    feature_set_comparison(spark, tiny, Settings(16, max_depth=0, num_trees=1))
+    assert sum(plan.count("split(") for plan in stored_plans) == 1
+
+
+def test_later_passes_read_only_their_side_and_columns(spark):
+    rows = spark.range(2).selectExpr("'train' AS side", "id AS label", "array('a') AS terms")
+    plan = physical_plan(hashed_features(rows, 4).train.select("label"))
+    assert re.search(r"PartitionFilters: .*side#\d+ = train", plan)
+    assert "ReadSchema: struct<label:bigint>" in plan
+
+
+def test_explanations_need_no_shuffle(spark, tiny):
+    assert "Exchange" not in steps(explain_forest_predictions(spark, tiny))
 
 
 def test_scans_read_only_the_rows_and_columns_needed(spark, tiny):

@@ -1,4 +1,4 @@
-"""Subsets, and several runs of the main job: by size, by settings and by workers."""
+"""Subsets, and several runs of the main job: by size and by settings."""
 
 import logging
 from dataclasses import replace
@@ -10,13 +10,7 @@ from pyspark.errors import AnalysisException
 from stargrove.jobs import series
 from stargrove.jobs.series import run_series
 from stargrove.jobs.subsets import Subset
-from stargrove.operators.skew import core_count
-from stargrove.plans.training_runs import (
-    run_series_with_restart,
-    scaling_ladder,
-    subset_ladder,
-    worker_scaling_benchmark,
-)
+from stargrove.plans.training_runs import run_series_with_restart, scaling_ladder, subset_ladder
 from stargrove.runtime.session import session_settings
 from stargrove.runtime.storage import claim
 from stargrove.settings import MLLIB, REGRESSORS, Settings
@@ -144,13 +138,3 @@ def test_a_failed_run_is_reported_and_does_not_hold_up_the_others(spark, output,
 def test_an_unknown_run_name_is_an_error(spark, output):
     with pytest.raises(ValueError, match="choose from first, second"):
         run_series(spark, "input", output, RUNS, only="third")
-
-
-def test_the_number_of_workers_changes_only_the_time(spark, learnable, output):
-    rows = worker_scaling_benchmark(spark, learnable, output, STUMPS, workers=[1, 4])
-    few, many = sorted(rows.where("model = 'rf'").collect())
-
-    assert many.task_slots == core_count(spark)
-    assert len(part_files(f"{output}/runs/workers_1/predictions_rf")) <= few.task_slots
-    assert few.rmse == pytest.approx(many.rmse)
-    assert 0 < few.train_seconds < few.total_seconds

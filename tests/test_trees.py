@@ -1,7 +1,10 @@
 """The learners, checked against an exhaustive search on dense rows and against MLlib."""
 
+import time
 from dataclasses import replace
+from itertools import combinations
 from math import exp, factorial
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -13,10 +16,10 @@ from stargrove.functions.stars import STARS, is_whole_star
 from stargrove.operators.features import with_tfidf
 from stargrove.runtime.storage import materialize
 from stargrove.settings import LEARNERS, MLLIB, SPARSE, Settings
-from stargrove.trees import blocks, growth, packing, training
-from stargrove.trees.learners import fit, forests
+from stargrove.trees import blocks, growth, mllib, packing, training
+from stargrove.trees.learners import fit, fit_together
 from stargrove.trees.model import LEAF
-from stargrove.trees.scoring import with_predictions
+from stargrove.trees.scoring import predictions_by_part, with_predictions
 from stargrove.trees.spec import ModelSpec
 from stargrove.trees.store import load_models, save_forest
 from stargrove.trees.training import training_set
@@ -44,7 +47,7 @@ def made_up_reviews():
     mood = counts[:, 0] + counts[:, 1] - counts[:, 2] - 2 * (counts[:, 5] > 1)
     labels = np.clip(np.round(2 + mood + random.normal(0, 0.7, ROWS)), 1, 5)
     # Odd rows: without terms, repeated with other labels, one huge count, labels off the scale.
-    counts[:20], counts[20:60], counts[60, 3] = 0, counts[20], 50_000
+    counts[:20], counts[20:60], counts[60, 3] = 0, counts[20], 2**31 - 1
     labels[55:71] = [0.0, 2.5, 3.7, 6.0] * 4
     return counts, labels
 
@@ -68,7 +71,7 @@ def hashed_keys(rows):
 
 @pytest.fixture(scope="module")
 def models(rows):
-    return forests(fit(rows, SPECS))
+    return fit_together(rows, SPECS)
 
 
 def predictions(rows, models):
@@ -110,7 +113,7 @@ def test_every_node_holds_the_mean_and_the_best_split_of_its_rows(models, hashed
                 continue
             best = max(
                 gain_of(targets, weights, COUNTS[:, slot] <= count)
-                for slot in spec.candidate_slots(tree.tree_no, depth)
+                for slot in spec.candidate_slots(tree.tree_no, node_no)
                 for count in np.unique(COUNTS[:, slot])
             )
             taken = gain_of(targets, weights, FEATURES[:, tree.slot[here]] <= tree.threshold[here])
@@ -125,13 +128,13 @@ def test_a_forest_predicts_the_mean_of_its_trees(rows, models):
         np.testing.assert_allclose(found[name], expected)
 
 
-def test_splits_choose_from_a_third_of_the_slots_or_from_their_root():
+def test_every_split_draws_its_own_third_of_the_slots_or_their_root():
     regressor = ModelSpec(np.ones(900), SETTINGS, random_forest=True)
-    draws = [set(regressor.candidate_slots(no, depth)) for no in (0, 1) for depth in (0, 1)]
+    draws = [set(regressor.candidate_slots(no, node)) for no in (0, 1) for node in range(1, 16)]
 
-    assert [len(draw) for draw in draws] == [300] * 4
-    for other in draws[1:]:
-        assert_fair_share(len(draws[0] & other), 300, 1 / 3)
+    assert {len(draw) for draw in draws} == {300}
+    for one, other in combinations(draws, 2):
+        assert_fair_share(len(one & other), 300, 1 / 3)
     assert len(replace(regressor, class_weights=CLASS_WEIGHTS).candidate_slots(0, 0)) == 30
     assert len(replace(regressor, random_forest=False).candidate_slots(0, 0)) == 900
 
@@ -150,14 +153,38 @@ def test_models_do_not_depend_on_how_the_work_is_cut_up(rows, models, monkeypatc
     monkeypatch.setattr(packing, "BLOCK_ROWS", 16)
     monkeypatch.setattr(growth, "NODES_PER_FRONTIER", 3)
     monkeypatch.setattr(training, "CELLS_PER_PASS", 700)
-    for name, forest in forests(fit(rows.repartition(3, "label"), SPECS)).items():
+    for name, forest in fit_together(rows.repartition(3, "label"), SPECS).items():
         assert_same_forest(forest, models[name])
 
 
 def test_training_survives_the_loss_of_its_cache(spark, rows, models):
     with training_set(rows) as cached:
         spark.catalog.clearCache()
-        assert_same_forest(cached.fit({"alone": SPECS["tree"]})["alone"].forest, models["tree"])
+        assert_same_forest(cached.fit({"alone": SPECS["tree"]})["alone"], models["tree"])
+
+
+def test_a_slow_model_lengthens_only_its_own_time(rows, monkeypatch):
+    clock = Mock(monotonic=lambda: time.monotonic() + delay)
+    delay, finish = 0, growth.Growth.forest
+
+    def finish_late(trees, model):
+        nonlocal delay
+        delay += 1000 * (model == "slow")
+        return finish(trees, model)
+
+    monkeypatch.setattr(training, "time", clock)
+    monkeypatch.setattr(growth.Growth, "forest", finish_late)
+    fitted = fit(rows, dict.fromkeys(["before", "slow", "after"], SPECS["mean"]))
+    assert [model.seconds // 1000 for model in fitted.values()] == [0, 1, 0]
+
+
+def test_a_row_walks_only_the_trees_of_its_own_part(rows, models):
+    unusable = replace(models["tree"], weights=None)
+    own = {0: {"own": models["tree"]}, 1: {"own": models["forest"]}, 7: {"own": unusable}}
+    found = rows.select("row_key", predictions_by_part(own, ["own"])["own"])
+    every = predictions(rows, models)
+    expected = [(every.tree[no], every.forest[no], None)[part] for no, part in enumerate(PARTS)]
+    assert_same_rows(found, enumerate(expected))
 
 
 def test_pruning_gives_the_forest_of_the_lower_settings(models):
@@ -190,21 +217,22 @@ def test_equal_labels_are_never_split(rows):
 @pytest.mark.parametrize("learner", LEARNERS)
 def test_a_model_without_rows_has_no_trees_and_predicts_nothing(rows, learner):
     spec = replace(SPECS["forest"], settings=replace(SETTINGS, learner=learner), parts=[9])
-    trained = forests(fit(rows, {"empty": spec}))
+    trained = fit_together(rows, {"empty": spec})
     assert trained["empty"].trees == []
     assert predictions(rows, trained)["empty"].isna().all()
 
 
-def test_models_too_large_to_broadcast_are_refused(rows, monkeypatch):
-    monkeypatch.setattr(growth, "MOST_NODES", 5)
+@pytest.mark.parametrize("learner, module", [(SPARSE, growth), (MLLIB, mllib)])
+def test_models_too_large_to_broadcast_are_refused(rows, monkeypatch, learner, module):
+    monkeypatch.setattr(module, "MOST_NODES", 5)
     with pytest.raises(ValueError, match="lower maxDepth"):
-        fit(rows, {"forest": SPECS["forest"]})
+        fit(rows, {"forest": replace(SPECS["forest"], settings=replace(SETTINGS, learner=learner))})
 
 
 @pytest.mark.parametrize("name", ["tree", "class_tree"])
 def test_both_learners_grow_the_same_tree(rows, models, name):
     spec = replace(SPECS[name], settings=replace(SETTINGS, learner=MLLIB))
-    found = predictions(rows, {SPARSE: models[name], **forests(fit(rows, {MLLIB: spec}))})
+    found = predictions(rows, {SPARSE: models[name], **fit_together(rows, {MLLIB: spec})})
     np.testing.assert_allclose(found[SPARSE], found[MLLIB])
 
 
@@ -215,7 +243,7 @@ def test_a_forest_taken_over_from_mllib_predicts_what_mllib_does(rows):
     learner = RandomForestClassifier(labelCol="class_no", maxDepth=4, numTrees=3, seed=42)
     stock = learner.fit(dense.where(is_whole_star("label"))).transform(dense)
 
-    found = predictions(stock, forests(fit(rows, {"taken_over": spec})))
+    found = predictions(stock, fit_together(rows, {"taken_over": spec}))
     assert list(found["taken_over"]) == list(found["prediction"] + 1)
 
 
