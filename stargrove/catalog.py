@@ -6,8 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from stargrove.plans import (
+    alternatives,
     calibration,
     comparison,
+    corrections,
     error_analysis,
     estimates,
     evaluation,
@@ -33,9 +35,11 @@ _MODULES = (
     terms,
     features,
     models,
+    alternatives,
     experiments,
     validation,
     saved_models,
+    corrections,
     model_checks,
     evaluation,
     calibration,

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from stargrove.functions.numbers import DIGITS, parse_decimal, parse_integer
 from stargrove.jobs.training import TOTAL_SECONDS
 from stargrove.operators.ranking import median_per_group, top_per_group
+from stargrove.plans.training_runs import train_and_compare
+from stargrove.runtime.bounded import local_frame
 from stargrove.runtime.storage import output_folder
-from stargrove.settings import DEEPEST_TREE, DEFAULT, REGRESSORS
+from stargrove.settings import DEEPEST_TREE, DEFAULT, REGRESSORS, Settings
 from stargrove.sources.reports import store_table
 from stargrove.sources.tables import read_table
 
@@ -25,24 +27,17 @@ CONFIGURATION = {
 }
 MEASURES = ("dt_rmse", "rf_rmse", "dt_train_seconds", "rf_train_seconds", TOTAL_SECONDS)
 
+_RETRAINED_SCHEMA = (
+    "model string, run_id bigint, num_features int, train_fraction double, max_depth int, "
+    "num_trees int, seed bigint, recorded_rmse double, reviews bigint, train bigint, test bigint, "
+    "rmse double"
+)
+
 
 def collect_run_metrics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store all runs' metrics as one typed table that flags missing and incomplete files."""
-    values = {
-        "input_path": _last_value("input"),
-        "reviews": parse_integer(_last_value("reviews"), "bigint", DIGITS),
-        **{key: parse_decimal(_last_value(key)) for key in MEASURES},
-    }
-    has_gap = F.greatest(*map(F.isnull, values))
-    files = _per_run(spark, data_dir, values).withColumn(
-        "status", F.when(has_gap, "incomplete").otherwise("complete")
-    )
-    runs = read_table(spark, data_dir, "runs").join(files, "run_id", "left")
-    collected = store_table(
-        runs.fillna("missing", ["status"]).select("run_id", "status", *values),
-        output_folder(spark, output, "runs"),
-        "run_metrics",
-    )
+    output = output_folder(spark, output, "runs")
+    collected = store_table(_with_metrics(spark, data_dir).drop("args"), output, "run_metrics")
     if missing := collected.where(F.col("status") == "missing").count():
         logger.warning("%d runs left no metrics file; their status is 'missing'", missing)
     return collected
@@ -53,36 +48,7 @@ def unfinished_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "run_metric_lines")
     finished = lines.where(F.col("line").startswith(f"{TOTAL_SECONDS}=")).select("run_id")
     runs = read_table(spark, data_dir, "runs").join(finished.distinct(), "run_id", "anti")
-
-    paths = {"input_path": F.get("args", 0), "output_path": F.get("args", 1)}
-    width, fraction, depth, trees, seed = (
-        F.coalesce(F.get("args", position), F.lit(default))
-        for position, default in enumerate(DEFAULT.by_key().values(), len(paths))
-    )
-    arguments = paths | {
-        "num_features": parse_integer(width, "int"),
-        "train_fraction": parse_decimal(fraction),
-        "max_depth": parse_integer(depth, "int"),
-        "num_trees": parse_integer(trees, "int"),
-        "seed": parse_integer(seed, "bigint"),
-    }
-    is_valid = (
-        F.forall("args", lambda argument: argument.isNotNull())
-        & (F.col("num_features") >= 1)
-        & (F.col("train_fraction") > 0)
-        & (F.col("train_fraction") < 1)
-        & F.col("max_depth").between(0, DEEPEST_TREE)
-        & (F.col("num_trees") >= 1)
-        & F.isnotnull("seed")
-    )
-    verdict = (
-        F.when(~F.size("args").between(len(paths), len(arguments)), "usage")
-        .when(is_valid, "retry")
-        .otherwise("bad_value")
-    )
-    for_retry = [F.when(F.col("verdict") == "retry", F.col(name)).alias(name) for name in arguments]
-    checked = runs.withColumns(arguments).withColumn("verdict", verdict)
-    return checked.select("run_id", "verdict", *for_retry)
+    return _checked_arguments(runs)
 
 
 def cluster_speedup_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,6 +85,79 @@ def best_runs_per_input(spark: SparkSession, data_dir: str, size: int = 3) -> Da
     return best.select("input_path", "model", "place", "run_id", "rmse", *settings)
 
 
+def retrain_best_recorded_run(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Train on the delivery with the settings of the best recorded forest; does its error hold?
+
+    Only complete runs with valid arguments compete. The new run writes to ``<output>/run_<id>``.
+    """
+    complete = _with_metrics(spark, data_dir).where(F.col("status") == "complete")
+    valid = _checked_arguments(complete, "dt_rmse", "rf_rmse").where(F.col("verdict") == "retry")
+    best = valid.orderBy("rf_rmse", "run_id").first()
+    if best is None:
+        return local_frame(spark, [], _RETRAINED_SCHEMA)
+
+    five = [best.num_features, best.train_fraction, best.max_depth, best.num_trees, best.seed]
+    arguments = " ".join(Settings(*five).by_key().values())
+    logger.info("run %d is best; give train, ladder or series: %s", best.run_id, arguments)
+    folder = f"{output_folder(spark, output, 'retraining')}/run_{best.run_id}"
+    rows = [
+        (new.model, best.run_id, *five, best[f"{new.model}_rmse"])
+        + (new.reviews, new.train, new.test, new.rmse)
+        for new in train_and_compare(spark, data_dir, folder, Settings(*five)).collect()
+    ]
+    return local_frame(spark, rows, _RETRAINED_SCHEMA)
+
+
+def _with_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run with the ``status`` and the typed values of its metrics file, and its ``args``."""
+    values = {
+        "input_path": _last_value("input"),
+        "reviews": parse_integer(_last_value("reviews"), "bigint", DIGITS),
+        **{key: parse_decimal(_last_value(key)) for key in MEASURES},
+    }
+    has_gap = F.greatest(*map(F.isnull, values))
+    files = _per_run(spark, data_dir, values).withColumn(
+        "status", F.when(has_gap, "incomplete").otherwise("complete")
+    )
+    runs = read_table(spark, data_dir, "runs").join(files, "run_id", "left")
+    return runs.fillna("missing", ["status"]).select("run_id", "status", *values, "args")
+
+
+def _checked_arguments(runs: DataFrame, *kept: str) -> DataFrame:
+    """Each run's ``verdict`` and, if it could be started again, its paths and five settings."""
+    paths = {"input_path": F.get("args", 0), "output_path": F.get("args", 1)}
+    width, fraction, depth, trees, seed = (
+        F.coalesce(F.get("args", position), F.lit(default))
+        for position, default in enumerate(DEFAULT.by_key().values(), len(paths))
+    )
+    arguments = paths | {
+        "num_features": parse_integer(width, "int"),
+        "train_fraction": parse_decimal(fraction),
+        "max_depth": parse_integer(depth, "int"),
+        "num_trees": parse_integer(trees, "int"),
+        "seed": parse_integer(seed, "bigint"),
+    }
+    is_valid = (
+        F.forall("args", lambda argument: argument.isNotNull())
+        & (F.col("num_features") >= 1)
+        & (F.col("train_fraction") > 0)
+        & (F.col("train_fraction") < 1)
+        & F.col("max_depth").between(0, DEEPEST_TREE)
+        & (F.col("num_trees") >= 1)
+        & F.isnotnull("seed")
+    )
+    verdict = (
+        F.when(~F.size("args").between(len(paths), len(arguments)), "usage")
+        .when(is_valid, "retry")
+        .otherwise("bad_value")
+    )
+    for_retry = [F.when(F.col("verdict") == "retry", F.col(name)).alias(name) for name in arguments]
+    checked = runs.withColumns(arguments).withColumn("verdict", verdict)
+    return checked.select("run_id", "verdict", *for_retry, *kept)
+
+
 def _per_run(spark: SparkSession, data_dir: str, values: dict[str, Column]) -> DataFrame:
     """One row for each run that left any line, with aggregates made by :func:`_last_value`."""
     lines = read_table(spark, data_dir, "run_metric_lines")

@@ -1,5 +1,6 @@
 """Plain Python versions of what the library computes: slow, but easy to believe."""
 
+import hashlib
 import math
 import re
 from collections.abc import Collection, Iterable
@@ -29,6 +30,12 @@ def plain_terms(text: str, stop_words: Collection[str]) -> list[str]:
     return plain_unigrams(text, stop_words) + plain_bigrams(text, stop_words)
 
 
+def side_of(review_id: object) -> str:
+    """The side by id, with the default seed and share."""
+    digest = hashlib.md5(f"42:{review_id}".encode()).hexdigest()
+    return "train" if int(digest[:8], 16) % 1000 < 800 else "test"
+
+
 def whole_stars(prediction: float) -> float:
     """Rounded half up and clamped."""
     return float(min(max(math.floor(prediction + 0.5), 1), 5))

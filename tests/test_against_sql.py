@@ -7,6 +7,7 @@ from stargrove.catalog import all_queries
 from stargrove.plans import (
     calibration_sql,
     comparison_sql,
+    corrections_sql,
     error_analysis_sql,
     evaluation_sql,
     features_sql,
@@ -84,6 +85,7 @@ STATEMENTS = {
     "stream_hourly_metrics": predictions_sql.STREAM_HOURLY_METRICS,
     "stream_pair_predictions": predictions_sql.STREAM_PAIR_PREDICTIONS,
     "stream_worst_errors": predictions_sql.STREAM_WORST_ERRORS,
+    "rating_prediction_intervals": corrections_sql.RATING_PREDICTION_INTERVALS,
 }
 
 

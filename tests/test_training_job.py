@@ -1,5 +1,6 @@
 """The main job, from JSON Lines to the files that it leaves. Hand-written lines are made up."""
 
+import logging
 from dataclasses import replace
 from pathlib import Path
 from statistics import pstdev
@@ -15,6 +16,7 @@ from stargrove.jobs import training
 from stargrove.jobs.training import run_training
 from stargrove.operators.features import hashed_counts
 from stargrove.plans.ingest_sql import INGEST_REVIEW_LINES
+from stargrove.plans.runs import retrain_best_recorded_run
 from stargrove.plans.training_runs import (
     train_and_compare,
     train_and_compare_mllib,
@@ -25,6 +27,7 @@ from stargrove.sources.reports import write_metrics
 from tests.awkward_tables import LINES, learnable_lines
 from tests.brute_force import plain_metrics
 from tests.helpers import (
+    NEW_YEAR,
     assert_fair_share,
     assert_same_rows,
     csv_rows,
@@ -180,3 +183,31 @@ def test_an_occupied_output_folder_is_refused_before_training(spark, empty, outp
     monkeypatch.setattr(training, "fit", Mock(side_effect=AssertionError))
     with pytest.raises(FileExistsError):
         train_and_compare(spark, empty, output, QUICK)
+
+
+def test_the_best_recorded_run_is_repeated_with_its_progress_logged(spark, tables, output, caplog):
+    def file(forest_error):
+        times = [f"{key}_seconds=1" for key in ("dt_train", "rf_train", "total")]
+        return ["input=x", "reviews=9", "dt_rmse=1.5", f"rf_rmse={forest_error}", *times]
+
+    runs = {
+        1: (["in", "out", "0"], file(0.1)),
+        2: (["in", "out"], file(0.2)[:-1]),
+        3: (["in", "out", "64", "5e-1", "2"], file(0.5)),
+        4: (["in", "out"], file(0.5)),
+    }
+    data_dir = tables(
+        runs=[(no, NEW_YEAR, None, arguments) for no, (arguments, _) in runs.items()],
+        run_metric_lines=[(no, *line) for no in runs for line in enumerate(runs[no][1], 1)],
+        review_lines=[(no, "a.json", line) for no, line in enumerate(learnable_lines(300))],
+    )
+    with caplog.at_level(logging.INFO, "stargrove"):
+        tree, forest = retrain_best_recorded_run(spark, data_dir, output).collect()
+
+    assert tree[:8] == ("dt", 3, 64, 0.5, 2, 20, 42, 1.5)
+    assert forest[:9] == ("rf", *tree[1:7], 0.5, len(labels_in(data_dir)))
+    assert_fair_share(forest.train, forest.reviews, 0.5)
+    assert float(metrics_in(f"{output}/run_3")["rf_rmse"]) == forest.rmse
+    assert caplog.messages[0].endswith(": 64 0.5 2 20 42")
+    starts = [message.split()[0] for message in caplog.messages[1:]]
+    assert starts == ["loaded", "fitting", "dt", "rf", "finished"]
