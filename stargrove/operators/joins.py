@@ -57,11 +57,10 @@ def join_ordinary_keys(
         .agg(F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows"))
         .where(F.greatest("left_rows", "right_rows") > HOT_KEY_ROWS)
     )
-    hot = broadcast_if_small(sizes)
-    if hot is None:
-        hot = materialize(sizes)
-    elif hot.isEmpty():
+    hot = materialize(sizes)
+    if hot.isEmpty():
         return left.join(right, keys), None
+    hot = broadcast_if_small(hot) or hot
     ordinary = left.join(hot, keys, "anti").join(right.join(hot, keys, "anti"), keys)
     return ordinary, (left.join(hot, keys), right.join(hot, keys))
 

@@ -21,11 +21,13 @@ def collect_at_most(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
-    """The rows, computed and marked for broadcast, or None if they are too large for that."""
-    table = rows.limit(BROADCAST_ROWS + 1).toArrow()
-    if table.num_rows > BROADCAST_ROWS or table.nbytes > BROADCAST_BYTES:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(table, rows.schema))
+    """The rows marked for broadcast, or None if they are too many or too large for that.
+
+    They are measured where they lie, as JSON, so nothing is moved before its size is known.
+    """
+    sizes = rows.select(F.octet_length(F.to_json(F.struct("*"))).alias("bytes"))
+    count, size = sizes.limit(BROADCAST_ROWS + 1).agg(F.count("*"), F.sum("bytes")).first()
+    return F.broadcast(rows) if count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES else None
 
 
 def local_frame(

@@ -1,5 +1,6 @@
 """The Spark session and its settings."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -14,6 +15,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and changed setting: its first value, and then those that are still wanted.
+_in_force: dict[tuple[int, str], list[str | None]] = {}
+_lock = threading.Lock()
+
 
 def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and parallelism are left to ``spark-submit``."""
@@ -23,15 +28,28 @@ def get_session(app_name: str, settings: Mapping[str, str] | None = None) -> Spa
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a while. Streaming queries started meanwhile keep them for good."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Change settings for a while. Streaming queries started meanwhile keep them for good.
+
+    Jobs in other threads may overlap in any order; the last to leave restores the first value.
+    """
+    with _lock:
+        for key, value in settings.items():
+            _in_force.setdefault((id(spark), key), [spark.conf.get(key, None)]).append(value)
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _lock:
+            for key, value in settings.items():
+                _withdraw(spark, key, value)
+
+
+def _withdraw(spark: SparkSession, key: str, value: str) -> None:
+    values = _in_force[id(spark), key]
+    del values[-1 - values[::-1].index(value)]
+    if values[-1] is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, values[-1])
+    if len(values) == 1:
+        del _in_force[id(spark), key]

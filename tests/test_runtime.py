@@ -1,5 +1,6 @@
 """Shared storage, size checks, versions and overlapping jobs."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -126,3 +127,12 @@ def test_changed_settings_are_restored(spark):
     with session_settings(spark, changes):
         assert {key: spark.conf.get(key) for key in changes} == changes
     assert [spark.conf.get(key, None) for key in changes] == ["8", None]
+
+
+def test_overlapping_changes_of_a_setting_may_end_in_any_order(spark):
+    with ExitStack() as first:
+        first.enter_context(session_settings(spark, {"trial.setting": "a"}))
+        with session_settings(spark, {"trial.setting": "b"}):
+            first.close()
+            assert spark.conf.get("trial.setting") == "b"
+    assert spark.conf.get("trial.setting", None) is None
