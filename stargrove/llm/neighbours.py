@@ -12,7 +12,6 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -33,8 +32,9 @@ from stargrove.runtime.storage import scratch_table
 
 logger = logging.getLogger(__name__)
 
-# A sample, or one side of a tile, holds no more numbers than this.
-MOST_VALUES = 2**21
+# How many numbers a collected sample, and one side of a tile, may hold.
+MOST_SAMPLE_VALUES = 2**24
+MOST_TILE_VALUES = 2**21
 
 _MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
 _VISITS_AT_ONCE = 2**20
@@ -52,7 +52,7 @@ class Search:
     recall: float = 0.95
     branching: int = 16
     leaf_rows: int = 64
-    sample_rows: int = 16384
+    sample_rows: int = 32768
     calibration_queries: int = 400
     seed: int = 42
 
@@ -119,16 +119,17 @@ class TreeIndex:
     def search(self, queries: DataFrame, visits: int) -> DataFrame:
         """The ranked nearest rows in the first ``visits`` leaves of each usable query."""
         spark, dimensions, k = queries.sparkSession, self.dimensions, self.settings.k
-        most_rows = max(MOST_VALUES // max(dimensions, 128), 1)
+        most_rows = max(MOST_TILE_VALUES // max(dimensions, 128), 1)
         tile_rows = min(most_rows, int(self.leaf_sizes.sum()) // core_count(spark) + 1)
         probes = scratch_table(self._probes(queries, visits, tile_rows))
 
         # The queries of a tile are dealt into bounded groups, and its rows go to each of them.
         groups = probes.groupBy("tile").agg(F.ceil(F.count("*") / most_rows).alias("groups"))
-        own_group = F.pmod(F.xxhash64("vec_id"), F.col("groups"))
-        every_group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1))
-        askers = lookup(probes, groups, ["tile"]).withColumn("group", own_group)
-        rows = lookup(self._tiled(tile_rows), groups, ["tile"]).withColumn("group", every_group)
+        groups, tiled = scratch_table(groups), self._tiled(tile_rows)
+        own_group = F.pmod(F.xxhash64("vec_id"), F.col("groups")).alias("group")
+        every_group = F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group")
+        askers = lookup(probes, groups, ["tile"]).select(*probes.columns, own_group)
+        rows = lookup(tiled, groups, ["tile"]).select(*tiled.columns, every_group)
 
         def search_tile(asking: pa.Table, held: pa.Table) -> pa.Table:
             return _search_tile(asking, held, dimensions, k).to_arrow()
@@ -137,7 +138,7 @@ class TreeIndex:
         return _ranked(tiles.applyInArrow(search_tile, _MATCH_SCHEMA), k)
 
     def _sample(self, rows: DataFrame, size: int) -> Vectors:
-        size = max(min(size, MOST_VALUES // self.dimensions), 1)
+        size = max(min(size, MOST_SAMPLE_VALUES // self.dimensions), 1)
         drawn = rows.withColumn("draw", uniform(self.settings.seed, "vec_id", "embedding"))
         likely = drawn.where(F.col("draw") * rows.count() < 1.2 * size + 30)
         table = collect_at_most(likely.orderBy("draw").limit(size), size, "sampled vectors")
@@ -172,12 +173,19 @@ class TreeIndex:
         return self.rows.join(stretches, "leaf").select(*self.rows.columns, tile)
 
     def _probes(self, queries: DataFrame, visits: int, tile_rows: int) -> DataFrame:
-        """Each query once for every ``tile`` that it needs, with its ``leaves`` there."""
-        tree, dimensions, starts = self.tree, self.dimensions, offsets_of(self.leaf_sizes).tolist()
+        """Each query once for every ``tile`` that it needs, with its ``leaves`` there.
+
+        A walk goes on beyond ``visits`` while its leaves hold too few rows for a full answer.
+        """
+        tree, dimensions, k = self.tree, self.dimensions, self.settings.k
+        starts = offsets_of(self.leaf_sizes).tolist()
 
         def tiles_for(query: np.ndarray) -> list[tuple[int, list[int]]]:
-            tiles = {}
-            for leaf in islice(tree.best_bins(query), visits):
+            tiles, candidates = {}, 0
+            for visited, leaf in enumerate(tree.best_bins(query)):
+                if visited >= visits and candidates > k:
+                    break
+                candidates += starts[leaf + 1] - starts[leaf]
                 for tile in range(starts[leaf] // tile_rows, -(-starts[leaf + 1] // tile_rows)):
                     tiles.setdefault(tile, []).append(leaf)
             return list(tiles.items())

@@ -57,7 +57,7 @@ def test_recall_on_the_sample_embeddings(spark, sample):
 
 
 def test_recall_with_small_tiles_and_one_vector_in_a_third_of_the_rows(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "MOST_VALUES", 128 * 40)
+    monkeypatch.setattr(neighbours, "MOST_TILE_VALUES", 128 * 40)
     vectors = clustered(1500)
     vectors[::3] = vectors[0]
     rows = local_frame(spark, enumerate(vectors.tolist()), VECTORS)
@@ -76,6 +76,11 @@ def test_calibration_visits_few_leaves_of_clustered_rows_and_more_for_more_recal
     assert 0.6 <= low.recall < 0.97 <= high.recall
 
 
+def test_a_query_gets_a_full_answer_even_from_tiny_leaves(spark):
+    rows = local_frame(spark, enumerate(clustered(100).tolist()), VECTORS)
+    assert TreeIndex(rows, 12, Search(leaf_rows=1)).search(rows, visits=1).count() == 500
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + no, vector) for no, vector in enumerate(unusable)] + [(None, [1.0, 0.0])]
