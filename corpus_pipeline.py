@@ -1,8 +1,12 @@
 """From raw documents to token ids: the stages of corpus preparation, in order.
 
-Every stage takes what the one before it kept. All but the last return the columns of the documents.
+Every stage takes what the one before it kept. All but the last return the columns of the documents,
+extra ones included. Texts of any length are handled whole, a null ``doc_id`` counts as larger than
+any other, and a table without rows passes through every stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,16 +16,25 @@ from stargrove.llm.language_id import fit_language_model, keep_identified
 from stargrove.llm.line_dedup import deduplicate_lines
 from stargrove.llm.queries import token_digests
 from stargrove.llm.simhash import drop_near_duplicates
+from stargrove.runtime.session import get_session
 from stargrove.runtime.storage import scratch_table
+from stargrove.sources.reports import store_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or in which no learned language stands out."""
+    """Drop the documents that have no letter or in which no learned language stands out.
+
+    Null and empty texts thus go. A row with a null ``lang`` is judged but not learned from, and
+    repeated rows share their fate. Without any label, every text with a letter stays.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long line only in the first document that has it. No document goes."""
+    """Leave each long line only in the first document that has it. No document goes.
+
+    ``n_chars`` follows the new text. Null texts stay null, and repeated rows stay alike.
+    """
     row = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("kept_text").cast(docs.schema["n_chars"].dataType))
@@ -29,17 +42,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of linked SimHash fingerprints."""
+    """Keep the document with the smallest id of each group of linked SimHash fingerprints.
+
+    Texts without words, null ones too, form one group. Of repeated rows at most one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a passage with an item of the folder's benchmark."""
+    """Drop the documents that share a passage with an item of the folder's benchmark.
+
+    Null and empty texts stay, and repeated rows share their fate.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every document, with digests that prove they decode to its text."""
+    """The token ids of every document, with digests that prove they decode to its text.
+
+    A null or empty text has no tokens, and repeated rows each get their own.
+    """
     return token_digests(docs)
 
 
@@ -58,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line and write its result to ``<output>/tokens``."""
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the result")
+    options = parser.parse_args()
+    store_table(run(get_session("corpus pipeline"), options.data_dir), options.output, "tokens")
+
+
+if __name__ == "__main__":
+    main()

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargrove.operators.skew import core_count
-from stargrove.runtime.bounded import BROADCAST_ROWS, broadcast_if_small
+from stargrove.runtime.bounded import broadcast_if_small
 from stargrove.runtime.storage import scratch_table
 from stargrove.sources.tables import table_path
 
@@ -40,9 +40,8 @@ def join_verdicts(docs: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
     are broadcast. Otherwise the documents are shuffled once, by their key, and are not sorted.
     """
     verdicts = scratch_table(verdicts)
-    small = broadcast_if_small(verdicts) if verdicts.count() <= BROADCAST_ROWS else None
     rows = docs.select(document_key(), F.struct("*").alias("row"))
-    return rows.join(verdicts.hint("shuffle_hash") if small is None else small, KEY, how)
+    return rows.join(broadcast_if_small(verdicts) or verdicts.hint("shuffle_hash"), KEY, how)
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 import corpus_pipeline
+from stargrove.llm import __main__ as command_line
 from stargrove.llm import queries, queries_sql
 from stargrove.runtime.storage import scratch_table
 from tests.helpers import assert_same_rows, rows_of, table_rows
@@ -66,6 +67,20 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tiny):
     assert dict(rows_of(tokens.select("doc_id", "decoded_sha256"))) == digests
 
 
+@pytest.mark.parametrize("stage_no, kept", list(enumerate((3, 6, 2, 6, 6))))
+def test_each_stage_copes_with_odd_rows_by_itself(spark, tiny, stage_no, kept):
+    _, stage = corpus_pipeline.STAGES[stage_no]
+    rows = [(None,) * 5, (1, None, "en", "a", 0), (2, "", None, None, None)]
+    rows += [(3, "tied text", None, None, 9)] * 2 + [(None, "tied text", None, None, 9)]
+    assert stage(spark, documents(spark, rows, SCHEMA), tiny).count() == kept
+
+
+def test_a_query_runs_from_the_command_line(spark, tiny, output, monkeypatch):
+    monkeypatch.setattr(command_line, "get_session", lambda name: spark)
+    command_line.main(["shard_manifest", tiny, output])
+    assert spark.read.parquet(f"{output}/result").count() == len(table_rows(tiny, "documents"))
+
+
 def test_no_documents_pass_through_every_stage(spark, tiny):
     docs = documents(spark, [], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
