@@ -69,7 +69,7 @@ def assign_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
     in_stretch = Window.partitionBy("shard", "stretch").orderBy("key_hash", F.col("row")[key])
     slot = F.col("first_slot") + F.row_number().over(in_stretch) - 1
     return (
-        placed.join(F.broadcast(offsets), ["shard", "stretch"])
+        placed.join(F.broadcast(offsets), ["shard", "stretch"], "left")
         .select(F.col("row").dropFields("shard", "slot").alias("row"), "shard", slot.alias("slot"))
         .select("row.*", "shard", "slot")
     )
