@@ -143,7 +143,7 @@ def _verdict(model: LanguageModel) -> Column:
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     """``lang`` and ``excerpt`` of the rows with the least draws in each language."""
     rows = labelled.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text"))
-    rows = rows.where(F.isnotnull("lang") & _has_letter())
+    rows = rows.where(F.isnotnull("lang"))
     sizes = collect_at_most(rows.groupBy("lang").count(), MOST_LANGUAGES, "languages").to_pylist()
     quota = max(training.sample_rows // max(len(sizes), 1), 1)
     # Thinning out first spares sorting every row; the margin leaves each language its quota.
@@ -156,7 +156,7 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     drawn = (
         rows.withColumn("draw", uniform(training.seed, "doc_id", "text"))
         .join(F.broadcast(shares), "lang")
-        .where(F.col("draw") < F.col("share"))
+        .where(F.when(F.col("draw") < F.col("share"), _has_letter()))
         .select("lang", "draw", excerpt.alias("excerpt"))
     )
     chosen = top_per_group(drawn, ["lang"], ["draw"], quota)
