@@ -112,13 +112,17 @@ def _encode(
     lexicon = _encode_each(words.select("word").distinct(), ranks, id_type)
     encoded = words.join(lexicon.hint("shuffle_hash"), "word")
     replies = encoded.select(F.col("block").alias("for_block"), "word_no", "ids")
+    # A block's positions ride on the row of its first word.
+    on_first_word = (F.col("for_block") == F.col("block")) & (F.col("word_no") == 0)
+    together = replies.join(blocks.drop("words").hint("merge"), on_first_word, "left")
+    # Spark takes quadratic time to write a stretch of null arrays to Arrow.
+    together = together.withColumns({c: F.coalesce(c, F.array()) for c in ("doc_ids", "lengths")})
 
-    def reassemble(block: pa.Table, own_words: pa.Table) -> pa.Table:
-        ids_of_word = _unpacked(own_words.sort_by("word_no")["ids"], id_type)
-        return pa.Table.from_batches(map(finish, _in_position_order(block, ids_of_word)))
+    def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches).sort_by("word_no")
+        yield from map(finish, _in_position_order(block, _unpacked(block["ids"], id_type)))
 
-    together = blocks.drop("words").groupBy("block").cogroup(replies.groupBy("for_block"))
-    return together.applyInArrow(reassemble, schema)
+    return together.groupBy("for_block").applyInArrow(reassemble, schema)
 
 
 def _token_table(spark: SparkSession, ranks: Mapping[bytes, int]) -> Broadcast:
@@ -140,7 +144,8 @@ class _Block:
 
     def __init__(self) -> None:
         self.doc_ids, self.documents, self.size = [], [], 0
-        self.numbers = defaultdict(count().__next__)
+        # The empty word gives even a block of empty texts a first word.
+        self.numbers = defaultdict(count(1).__next__, {"": 0})
 
     def add(self, doc_id: int | None, words: list[str]) -> None:
         self.doc_ids.append(doc_id)
@@ -157,7 +162,8 @@ class _Block:
     def to_row(self) -> pa.RecordBatch:
         # Small numbers for common words, stored byte plane by byte plane, compress best.
         positions = np.concatenate(self.documents)
-        commonest_first = np.argsort(-np.bincount(positions), kind="stable")
+        occurrences = np.bincount(positions, minlength=len(self.numbers))
+        commonest_first = np.argsort(-occurrences, kind="stable")
         positions = np.argsort(commonest_first).astype("<i4")[positions]
         planes = positions.view(np.uint8).reshape(-1, 4).T.tobytes()
         words = pa.array(list(self.numbers), pa.binary()).take(commonest_first)
