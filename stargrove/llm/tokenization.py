@@ -159,18 +159,19 @@ class _Block:
             or len(self.doc_ids) >= BLOCK_DOCUMENTS
         )
 
-    def to_row(self) -> pa.RecordBatch:
-        # Small numbers for common words, stored byte plane by byte plane, compress best.
+    def close(self) -> pa.RecordBatch:
+        """The block as one row. Its Python objects are let go first, as they are the largest."""
+        words, lengths = pa.array(list(self.numbers), pa.binary()), list(map(len, self.documents))
         positions = np.concatenate(self.documents)
-        occurrences = np.bincount(positions, minlength=len(self.numbers))
-        commonest_first = np.argsort(-occurrences, kind="stable")
+        del self.numbers, self.documents
+        # Small numbers for common words, stored byte plane by byte plane, compress best.
+        commonest_first = np.argsort(-np.bincount(positions, minlength=len(words)), kind="stable")
         positions = np.argsort(commonest_first).astype("<i4")[positions]
         planes = positions.view(np.uint8).reshape(-1, 4).T.tobytes()
-        words = pa.array(list(self.numbers), pa.binary()).take(commonest_first)
         columns = [
             [self.doc_ids],
-            [list(map(len, self.documents))],
-            list_array(words, [len(words)]),
+            [lengths],
+            list_array(words.take(commonest_first), [len(words)]),
             [pa.compress(planes, "zstd", asbytes=True)],
         ]
         return pa.record_batch(columns, schema=_BLOCK_FIELDS)
@@ -183,10 +184,10 @@ def _blocks(docs: DataFrame, pattern: str) -> DataFrame:
             for doc_id, text in zip(*batch.columns):
                 block.add(doc_id.as_py(), words_of(text.as_py().decode(errors="replace")))
                 if block.is_full():
-                    yield block.to_row()
+                    yield block.close()
                     block = _Block()
         if block.doc_ids:
-            yield block.to_row()
+            yield block.close()
 
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must have no capturing groups")
