@@ -119,8 +119,8 @@ def _encode(
     together = together.withColumns({c: F.coalesce(c, F.array()) for c in ("doc_ids", "lengths")})
 
     def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = pa.Table.from_batches(batches).sort_by("word_no")
-        yield from map(finish, _in_position_order(block, _unpacked(block["ids"], id_type)))
+        yield from map(finish, _in_position_order(*_gather(batches, id_type)))
+        _release_arrow_memory()
 
     return together.groupBy("for_block").applyInArrow(reassemble, schema)
 
@@ -188,6 +188,7 @@ def _blocks(docs: DataFrame, pattern: str) -> DataFrame:
                     block = _Block()
         if block.doc_ids:
             yield block.close()
+        _release_arrow_memory()
 
     if regex.compile(pattern).groups:
         raise ValueError("the split pattern must have no capturing groups")
@@ -209,14 +210,19 @@ def _encode_each(words: DataFrame, ranks: Mapping[bytes, int], id_type: np.dtype
     return words.withColumn("ids", encode("word"))
 
 
-def _unpacked(packed: pa.ChunkedArray, id_type: np.dtype) -> pa.ListArray:
-    joined = pc.binary_join(list_array(packed.combine_chunks(), [len(packed)]), b"")[0]
-    ids = np.frombuffer(joined.as_py(), id_type).astype(np.int32)
-    return list_array(ids, pc.binary_length(packed).to_numpy() // id_type.itemsize)
+def _gather(batches: Iterator[pa.RecordBatch], id_type: np.dtype) -> tuple[pa.Table, pa.ListArray]:
+    """From the rows of a block's words: that with the positions, and the ids by word number."""
+    rows = pa.Table.from_batches(batches)
+    packed = rows["ids"].take(pc.sort_indices(rows["word_no"])).combine_chunks()
+    joined = pc.binary_join(list_array(packed, [len(packed)]), b"")[0]
+    ids = np.frombuffer(joined.as_buffer(), id_type).astype(np.int32)
+    lengths = pc.binary_length(packed).to_numpy() // id_type.itemsize
+    return rows.filter(pc.equal(rows["word_no"], 0)), list_array(ids, lengths)
 
 
 def _in_position_order(block: pa.Table, ids_of_word: pa.ListArray) -> Iterator[pa.RecordBatch]:
     """The documents of a block, each with the ids of its words in order of position."""
+    _release_arrow_memory()
     doc_ids, lengths = block["doc_ids"][0].values, block["lengths"][0].values.to_numpy()
     starts = offsets_of(lengths)
     planes = pa.decompress(block["positions"][0].as_buffer(), 4 * int(starts[-1]), "zstd")
@@ -229,6 +235,11 @@ def _in_position_order(block: pa.Table, ids_of_word: pa.ListArray) -> Iterator[p
         yield pa.record_batch([doc_ids[rows], ids], ["doc_id", "ids"])
 
 
+def _release_arrow_memory() -> None:
+    """Workers are reused, and Arrow would otherwise keep what the largest step so far needed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _slices(lengths: np.ndarray) -> list[slice]:
     """Cut rows of these lengths into stretches that are small enough to expand at once."""
     stretch = offsets_of(lengths)[:-1] // _POSITIONS_AT_ONCE
