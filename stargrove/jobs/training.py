@@ -66,7 +66,7 @@ Scores = Mapping[str, Mapping[str, float | None]]
 def split_by_content(lines: DataFrame, settings: Settings) -> DataFrame:
     """The usable lines with a ``row_key`` and a ``side`` that are the same on any cluster."""
     parsed = parse_lines(spread(without_filler(lines), "line"))
-    reviews = with_row_key(kept_reviews(parsed), task_count(lines))
+    reviews = with_row_key(kept_reviews(parsed, "line"), "line", task_count(lines))
     side = random_side(settings.train_fraction, settings.seed, "row_key")
     return reviews.withColumn("side", side)
 

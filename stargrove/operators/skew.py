@@ -70,20 +70,27 @@ def number_copies(rows: DataFrame, tasks: int) -> DataFrame:
     )
 
 
-def with_row_key(rows: DataFrame, splits: int) -> DataFrame:
-    """Add ``row_key``, a hash of a row's values and of its number among identical rows.
+def with_row_key(rows: DataFrame, source: str, splits: int) -> DataFrame:
+    """Replace the column ``source``, from which the others derive, by a ``row_key`` to draw by.
 
-    Every copy is thus drawn by itself, and the keys depend on neither files nor other rows. The
-    rows, which come in about so many ``splits``, are computed once and stored split by split. Only
-    hashes are shuffled, to tell each split how many copies came before it. Under the settings
+    The key is the hash of the source; further copies mix in their number. Every copy is thus drawn
+    by itself, and the keys depend on neither files nor other rows.
+
+    The rows, which come in about so many ``splits``, are computed once and stored split by split.
+    Only hashes are shuffled, to tell each split how many copies came before it. Under the settings
     ``JOIN_WITHIN_BUCKETS`` the answers come to the rows, however many there are.
     """
-    place = {"split_no": F.spark_partition_id(), "row_hash": F.xxhash64(*rows.columns)}
-    stored = scratch_buckets(rows.withColumns(place), "split_no", BUCKETS_PER_SPLIT * splits)
-    so_far = F.sum("count").over(Window.partitionBy("row_hash").orderBy("split_no"))
+    place = {"split_no": F.spark_partition_id(), "row_key": F.xxhash64(source)}
+    placed = rows.withColumns(place).drop(source)
+    stored = scratch_buckets(placed, "split_no", BUCKETS_PER_SPLIT * splits)
+    so_far = F.sum("count").over(Window.partitionBy("row_key").orderBy("split_no"))
     copies = stored.groupBy(*place).count()
-    earlier = copies.select(*place, (so_far - F.col("count")).alias("before"))
-    in_split = F.row_number().over(Window.partitionBy(*place).orderBy("row_hash"))
-    return stored.join(earlier.where(F.col("before") > 0), list(place), "left").select(
-        *rows.columns, F.xxhash64("row_hash", F.zeroifnull("before") + in_split).alias("row_key")
+    earlier = copies.select(*place, (so_far - F.col("count")).alias("before")).where("before > 0")
+
+    in_split = F.row_number().over(Window.partitionBy(*place).orderBy("row_key"))
+    own_key = F.when(F.col("copy_no") > 1, F.xxhash64("row_key", "copy_no"))
+    return (
+        stored.join(earlier, list(place), "left")
+        .withColumn("copy_no", F.zeroifnull("before") + in_split)
+        .select(*rows.drop(source).columns, F.coalesce(own_key, "row_key").alias("row_key"))
     )

@@ -128,7 +128,8 @@ def test_every_copy_has_a_row_key_of_its_own_whatever_the_other_rows(spark):
     def keys_among(others, splits):
         rows = spark.range(others).select((F.col("id") % 110_000).cast("string").alias("line"))
         rows = rows.union(local_frame(spark, zip(lines), "line string")).repartition(splits)
-        return rows_of(with_row_key(rows, splits).where(F.col("line").isin(*set(lines))))
+        keyed = with_row_key(rows.withColumn("source", F.col("line")), "source", splits)
+        return rows_of(keyed.where(F.col("line").isin(*set(lines))))
 
     lines = ["once", "twice", "twice", *["four times"] * 4, *["often"] * 500]
     keyed = keys_among(others=0, splits=1)

@@ -28,6 +28,7 @@ from stargrove.plans.terms import (
     tokenize_reviews,
     top_terms_per_star,
 )
+from stargrove.runtime.session import session_settings
 from stargrove.settings import Settings
 from tests.awkward_tables import learnable_lines
 from tests.helpers import physical_plan, write_lines
@@ -96,13 +97,14 @@ def test_a_run_reads_parses_and_tokenises_once_and_shuffles_no_text(
 ):
     path = write_lines(tmp_path / "a.json", learnable_lines(50))
 
-    def with_row_key_and_no_input(rows, splits):
-        keyed = skew.with_row_key(rows, splits)
+    def with_row_key_and_no_input(*arguments):
+        keyed = skew.with_row_key(*arguments)
         write_lines(tmp_path / "a.json", [])
         return keyed
 
     monkeypatch.setattr(training, "with_row_key", with_row_key_and_no_input)
-    report = run_training(spark, path, output, Settings(16, max_depth=0, num_trees=1), variant)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = run_training(spark, path, output, Settings(16, max_depth=0, num_trees=1), variant)
 
     plans = "\n".join(stored_plans)
     assert report.train > 20
