@@ -35,11 +35,11 @@ def grow_until_stable(
     """
     if settings.learner != SPARSE:
         raise ValueError("only the sparse learner tells which rows a tree's sample left out")
-    _check_origin(features, settings, f"{output}/origin")
     spark = features.rows.sparkSession
     saved = Versions(spark, f"{output}/forests")
     progress = VersionedTable(spark, f"{output}/progress", _PROGRESS_SCHEMA)
     done = sorted(progress.log().collect())
+    _check_origin(features, settings, f"{output}/origin", resuming=bool(done))
     forest = Forest([], features.weights)
     if done:
         forest = load_models(spark, saved.path(len(done) - 1)).get(FOREST, forest)
@@ -65,13 +65,14 @@ def grow_until_stable(
     return local_frame(spark, done, _PROGRESS_SCHEMA)
 
 
-def _check_origin(features: Features, settings: Settings, folder: str) -> None:
+def _check_origin(features: Features, settings: Settings, folder: str, resuming: bool) -> None:
     """Record the settings and a checksum of the rows, or make sure that they are those recorded."""
     spark = features.rows.sparkSession
     checksum = F.bit_xor(F.xxhash64("row_key", "label", F.unwrap_udt("counts")))
     reviews, checksum = features.train.agg(F.count("*"), checksum).first()
     origin = {"input": f"{reviews} reviews with checksum {checksum}", **settings.by_key()}
-    if not (recorded := read_metrics(spark, folder)):
+    recorded = read_metrics(spark, folder)
+    if not resuming:
         write_metrics(spark, origin, folder)
     elif changed := [key for key in origin if origin[key] != recorded.get(key)]:
         raise ValueError(f"{folder} records other {', '.join(changed)}; choose another output")
