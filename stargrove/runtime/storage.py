@@ -77,6 +77,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def bytes_in(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def claim(spark: SparkSession, output: str, name: str) -> str:
     """Reserve ``<output>/<name>`` as a folder that jobs may replace, and give its path.
 
