@@ -5,16 +5,23 @@ from pyspark.sql import functions as F
 
 from stargrove.operators.skew import core_count
 from stargrove.runtime.bounded import broadcast_if_small
-from stargrove.runtime.storage import scratch_table
+from stargrove.runtime.storage import bytes_in, scratch_table
 from stargrove.sources.tables import table_path
 
 KEY = "doc_key"
+# The usual size of a Parquet row group, which no two tasks can share.
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder. One with fewer splits than there are cores is dealt out to all."""
-    scan, cores = spark.read.parquet(table_path(data_dir, name)), core_count(spark)
-    return scan.repartition(cores, scan.columns[0]) if scan.rdd.getNumPartitions() < cores else scan
+    """A table of a data folder. A small one that would leave half the cores idle is dealt out."""
+    path, cores = table_path(data_dir, name), core_count(spark)
+    scan = spark.read.parquet(path)
+    if bytes_in(spark, path) > cores * _ROW_GROUP_BYTES:
+        return scan
+    # Counting the splits that hold rows reads only the footers.
+    busy = scan.select(F.spark_partition_id()).distinct().count()
+    return scan.repartition(cores, scan.columns[0]) if 2 * busy <= cores else scan
 
 
 def document_key() -> Column:

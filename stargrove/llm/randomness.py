@@ -6,12 +6,12 @@ patterns get small ones.
 
 import math
 import string
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stargrove.functions.numbers import once
-from stargrove.runtime.bounded import local_frame
 
 _DIGITS, _UPPER, _LOWER = string.digits, string.ascii_uppercase, string.ascii_lowercase
 # The symbols of each encoding in order of value, narrowest encoding first.
@@ -54,8 +54,7 @@ def with_randomness(rows: DataFrame) -> DataFrame:
     and signs; runs above and below the middle of the alphabet; and serial correlation. They are
     combined by Bonferroni's rule. All are null for a token without an encoding or of one symbol.
     """
-    schema = "encoding string, alphabet string"
-    alphabets = local_frame(rows.sparkSession, ALPHABETS.items(), schema)
+    alphabets = F.create_map(*map(F.lit, chain(*ALPHABETS.items())))
     size, middle = F.length("alphabet"), (F.length("alphabet") + 1) / 2
     symbols = F.when(size.isNotNull() & (F.length("token") > 1), F.split("token", ""))
     deviations = F.transform(symbols, lambda symbol: F.instr("alphabet", symbol) - middle)
@@ -65,7 +64,7 @@ def with_randomness(rows: DataFrame) -> DataFrame:
     least = F.least(*TESTS) * len(TESTS)
     return (
         rows.withColumn("encoding", inferred_encoding(F.col("token")))
-        .join(F.broadcast(alphabets), "encoding", "left")
+        .withColumn("alphabet", alphabets[F.col("encoding")])
         .withColumn("deviations", deviations)
         .withColumn("products", F.zip_with(*neighbours, lambda left, right: left * right))
         .withColumns({name: F.when(F.isnotnull("products"), test) for name, test in tests.items()})
