@@ -6,6 +6,7 @@ reader that does not want a record can then step over it without inflating more
 
 import gzip
 import io
+import re
 import struct
 import zlib
 from collections.abc import Iterator, Mapping
@@ -21,6 +22,10 @@ _MEMBER_HEAD = "<4s6x6sII"
 _MEMBER_HEAD_BYTES = struct.calcsize(_MEMBER_HEAD)
 _HAS_EXTRA, _SKIP_LENGTHS = _GZIP_MAGIC + b"\x08\x04", b"\x0c\x00sl\x08\x00"
 _LONGEST_HEADER_LINE = 2**20
+_MEMBER_START = _GZIP_MAGIC + b"\x08"
+# Deflate keeps what it cannot compress as it is, in blocks of at most this size.
+_LONGEST_STORED_BLOCK = 2**16
+_BUFFER_BYTES = 2**18
 
 
 class Record:
@@ -64,6 +69,20 @@ def read_records(file: BinaryIO) -> Iterator[Record]:
     yield from _records_in(gzip.GzipFile(fileobj=file) if is_compressed else file)
 
 
+def records_between(file: BinaryIO, start: int, stop: int) -> Iterator[Record]:
+    """The records of a range of bytes. Ranges that cover a file give each of its records once.
+
+    Both ends move on to the next gzip member that begins a record. An archive without such members
+    thus falls whole to the range that starts at 0.
+    """
+    file = io.BufferedReader(file, _BUFFER_BYTES)
+    size = file.seek(0, io.SEEK_END)
+    first = start and _next_record(file, start, stop)
+    if first < stop:
+        stretch = _Stretch(file, first, _next_record(file, stop, size))
+        yield from read_records(io.BufferedReader(stretch, _BUFFER_BYTES))
+
+
 def decode_body(body: bytes, http_fields: Mapping[str, str]) -> bytes:
     """An HTTP body without chunking and gzip or zlib coding. What cannot be undone is left."""
     if "chunked" in http_fields.get("transfer-encoding", "").lower():
@@ -111,6 +130,64 @@ class _Member(io.RawIOBase):
         buffer[: len(data)] = data
         return len(data)
 
+    def skip(self) -> None:
+        """Verify the rest of the member, and leave the file just behind it."""
+        while self.read(io.DEFAULT_BUFFER_SIZE):
+            pass
+        self._file.seek(-len(self._inflater.unused_data), io.SEEK_CUR)
+
+
+class _Stretch(io.RawIOBase):
+    """The bytes of a file from ``start`` to ``stop``, as a file of their own."""
+
+    def __init__(self, file: BinaryIO, start: int, stop: int) -> None:
+        self._file, self._start, self._stop = file, start, stop
+        file.seek(start)
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        origin = (self._start, self._file.tell(), self._stop)[whence]
+        return self._file.seek(origin + offset) - self._start
+
+    def readinto(self, buffer: memoryview) -> int:
+        return self._file.readinto(buffer[: max(self._stop - self._file.tell(), 0)])
+
+
+def _next_record(file: io.BufferedReader, start: int, stop: int) -> int:
+    """The first place from ``start`` on where a member begins a record, but at most ``stop``."""
+    file.seek(0)
+    if file.read(2) == _GZIP_MAGIC:
+        for at in range(start, stop, _BUFFER_BYTES):
+            file.seek(at)
+            window = file.read(min(_BUFFER_BYTES, stop - at) + len(_MEMBER_START) - 1)
+            for found in re.finditer(_MEMBER_START, window):
+                if _begins_record(file, at + found.start()):
+                    return at + found.start()
+    return stop
+
+
+def _begins_record(file: io.BufferedReader, start: int) -> bool:
+    """Whether a record of this archive starts here, and not one of an archive that it captured.
+
+    A captured archive shows through only within a stored block. So sound members must follow one
+    another for longer than such a block, or up to the end of the file.
+    """
+    file.seek(start)
+    try:
+        if io.BufferedReader(_Member(file), 512).read(5) != b"WARC/":
+            return False
+        file.seek(start)
+        while file.tell() - start <= _LONGEST_STORED_BLOCK and file.peek(1):
+            _Member(file).skip()
+    except (EOFError, zlib.error):
+        return False
+    return True
+
 
 def _skip_length(file: BinaryIO, start: int) -> int:
     """The length that the member at ``start`` states, or 0. Leaves the file at that member."""

@@ -1,13 +1,13 @@
 """The Spark data source ``warc``, which reads and writes web archives.
 
-Files are planned into partitions by size. Conditions on WARC header fields are pushed down, and a
-record that fails them is stepped over after its header. The HTTP message and the payload are
-decoded only if the schema has a column that needs them.
+Files are planned into partitions by size: small ones share a task, and large ones are cut between
+records. Conditions on WARC header fields are pushed down, and a record that fails them is stepped
+over after its header. The HTTP message and the payload are decoded only if the schema has a column
+that needs them.
 
 Paths are opened by ``pyarrow.fs``, which knows local and mounted folders, HDFS, S3, GCS and Azure.
 """
 
-import io
 import operator
 import posixpath
 import uuid
@@ -15,6 +15,8 @@ import zlib
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stargrove.llm.warc_records import Record, compressed_record, decode_body, head, read_records
+from stargrove.llm.warc_records import Record, compressed_record, decode_body, head, records_between
 from stargrove.operators.skew import core_count
 
 RESPONSE, REVISIT = "response", "revisit"
@@ -69,6 +71,8 @@ _COMPARISONS = {
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _BATCH_BYTES = 2**22
 _ROW_BYTES = 1024
+# Idle cores are no reason to cut a file into smaller pieces than this.
+_SMALL_PIECE_BYTES = 2**22
 
 
 def read_warc(
@@ -84,8 +88,9 @@ def read_warc(
     source and would apply them to every other query on the same DataFrame, so later ones stay out.
 
     Fields that a record lacks are null, and a damaged file is an error that names it. A task takes
-    whole files up to the option ``partitionBytes`` (128 MB), or fewer if that would leave less than
-    ``leastPartitions`` (one for every core).
+    about as many bytes as the option ``partitionBytes`` says (128 MB), or fewer if that would leave
+    less than ``leastPartitions`` (one for every core). Tasks can share a ``.warc.gz`` that has a
+    gzip member for each record, as is usual; any other file is read by one.
     """
     _register(spark)
     schema = ", ".join(f"{name} {COLUMNS[name]}" for name in columns)
@@ -125,11 +130,19 @@ class WarcSource(source.DataSource):
         return WarcWriter(self.options)
 
 
+class Piece(NamedTuple):
+    """A range of bytes in an archive."""
+
+    path: str
+    start: int
+    stop: int
+
+
 @dataclass
-class Files(source.InputPartition):
-    """The archives that one task reads."""
+class Pieces(source.InputPartition):
+    """What one task reads."""
 
-    paths: list[str]
+    pieces: list[Piece]
 
 
 class WarcReader(source.DataSourceReader):
@@ -146,22 +159,24 @@ class WarcReader(source.DataSourceReader):
         self.conditions = list(filter(_can_push, filters))
         return [condition for condition in filters if not _can_push(condition)]
 
-    def partitions(self) -> list[Files]:
-        files = sorted(_archives(self.location), key=lambda file: (-file.size, file.path))
+    def partitions(self) -> list[Pieces]:
+        files = _archives(self.location)
         target = min(self.partition_bytes, sum(file.size for file in files) / self.least_partitions)
-        planned, room = [Files([])], target
-        for file in files:
-            if file.size > room and planned[-1].paths:
-                planned.append(Files([]))
+        piece_bytes = min(self.partition_bytes, max(target, _SMALL_PIECE_BYTES))
+        pieces = (piece for file in files for piece in _cut(file, piece_bytes))
+        planned, room = [Pieces([])], target
+        for piece in sorted(pieces, key=lambda piece: (piece.start - piece.stop, piece)):
+            if piece.stop - piece.start > room and planned[-1].pieces:
+                planned.append(Pieces([]))
                 room = target
-            planned[-1].paths.append(file.path)
-            room -= file.size
+            planned[-1].pieces.append(piece)
+            room -= piece.stop - piece.start
         return planned
 
-    def read(self, partition: Files) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: Pieces) -> Iterator[pa.RecordBatch]:
         schema, rows, size = to_arrow_schema(self.schema), [], 0
-        for path in partition.paths:
-            for row in self._rows(path):
+        for piece in partition.pieces:
+            for row in self._rows(*piece):
                 rows.append(row)
                 size += _ROW_BYTES + len(row.get("payload") or b"")
                 if size >= _BATCH_BYTES:
@@ -170,12 +185,12 @@ class WarcReader(source.DataSourceReader):
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _rows(self, path: str) -> Iterator[dict[str, object]]:
+    def _rows(self, path: str, start: int, stop: int) -> Iterator[dict[str, object]]:
         file_system, _ = _open_location(self.location)
         wanted = set(self.schema.names)
         try:
-            with io.BufferedReader(file_system.open_input_file(path), 2**18) as file:
-                for record in read_records(file):
+            with file_system.open_input_file(path) as file:
+                for record in records_between(file, start, stop):
                     row = _header_columns(record) | {"file": path}
                     if all(_holds(condition, row) for condition in self.conditions):
                         yield row | _block_columns(record, wanted)
@@ -263,6 +278,12 @@ def _archives(location: str) -> list[fs.FileInfo]:
     ]
 
 
+def _cut(file: fs.FileInfo, piece_bytes: float) -> list[Piece]:
+    count = max(round(file.size / piece_bytes), 1) if file.extension == "gz" else 1
+    edges = (file.size * no // count for no in range(count + 1))
+    return [Piece(file.path, start, stop) for start, stop in pairwise(edges)]
+
+
 def _can_push(condition: source.Filter) -> bool:
     if isinstance(condition, source.Not):
         return _can_push(condition.child)

@@ -12,7 +12,7 @@ from pyspark.sql.datasource import EqualTo, In
 from pyspark.sql.types import StructType
 
 from stargrove.llm.page_archives import archive_pages, archived_pages
-from stargrove.llm.warc_records import compressed_record, read_records
+from stargrove.llm.warc_records import compressed_record, read_records, records_between
 from stargrove.llm.warc_source import WarcReader, read_warc, write_warc
 from stargrove.runtime import bounded
 from stargrove.runtime.bounded import local_frame
@@ -39,6 +39,10 @@ def foreign_records():
     ]
 
 
+def resources(blocks):
+    return [foreign_record("resource", block) for block in blocks]
+
+
 def reader_of(folder, columns, **options):
     return WarcReader({"path": str(folder), **options}, StructType.fromDDL(columns))
 
@@ -119,10 +123,55 @@ def test_files_are_packed_into_partitions_by_size(tmp_path):
     for name, size in {"a.warc": 150, "b.warc.gz": 60, "c.warc": 40, ".d.warc": 1, "e": 1}.items():
         (tmp_path / name).write_bytes(bytes(size))
     planned = reader_of(tmp_path, "file string", partitionBytes="100").partitions()
-    names = [[Path(path).name for path in part.paths] for part in planned]
+    names = [[Path(piece.path).name for piece in part.pieces] for part in planned]
     assert names == [["a.warc"], ["b.warc.gz", "c.warc"]]
 
 
+@pytest.mark.parametrize(
+    "pack, is_shared",
+    [
+        (lambda blocks: b"".join(compressed_record({}, block, 6) for block in blocks), True),
+        (lambda blocks: b"".join(gzip.compress(record, 0) for record in resources(blocks)), True),
+        (lambda blocks: gzip.compress(b"".join(resources(blocks)), 0), False),
+        (lambda blocks: b"".join(resources(blocks)), False),
+    ],
+    ids=["skip lengths", "a member each", "one member", "plain"],
+)
+@pytest.mark.parametrize("partition_bytes", [997, 50_000])
+def test_tasks_that_share_a_file_read_each_record_once(tmp_path, pack, is_shared, partition_bytes):
+    draw = random.Random(1)
+    blocks = [draw.randbytes(draw.randrange(9000)) for _ in range(60)]
+    captured = [compressed_record({}, block, 6) for block in blocks]
+    blocks[20:20] = [b"".join(captured[:3]), b"", b"".join(captured), bytes(10**6)]
+    blocks.append(b"".join(captured[:3]))
+    (tmp_path / "a.warc.gz").write_bytes(pack(blocks))
+
+    reader = reader_of(tmp_path, "payload binary", partitionBytes=partition_bytes)
+    assert sorted(read_all(reader)) == sorted(zip(blocks))
+    busy = sum(bool(list(reader.read(part))) for part in reader.partitions())
+    assert busy > 5 if is_shared else busy == 1
+    headers = reader_of(tmp_path, "content_length bigint", partitionBytes=partition_bytes)
+    assert sorted(read_all(headers)) == sorted(zip(map(len, blocks)))
+
+
+def test_a_cut_may_fall_on_any_byte():
+    blocks = [b"one", b"two", b"three"]
+    archive = b"".join(compressed_record({}, block, 6) for block in blocks)
+    for cut in range(len(archive) + 1):
+        ranges = (0, cut), (cut, len(archive))
+        records = (found for own in ranges for found in records_between(io.BytesIO(archive), *own))
+        assert [record.read_rest() for record in records] == blocks
+
+
+def test_damage_at_a_cut_is_not_passed_over(tmp_path):
+    members = [compressed_record({}, random.Random(no).randbytes(999), 6) for no in range(4)]
+    # Made up for the test: the checksum of the member behind the cut is overwritten.
+    members[2] = members[2][:-8] + bytes(8)
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    with pytest.raises(OSError, match="a.warc.gz"):
+        read_all(reader_of(tmp_path, "payload binary", partitionBytes=2 * len(members[0])))
+
+
 def test_pushed_conditions_mean_what_they_do_in_sql(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(b"".join(foreign_records()))
     cases = {
