@@ -3,6 +3,9 @@
 The network is fitted on a bounded sample of labelled documents. It then reads every text whole,
 window by window and in both directions, and gives each byte a probability per language. A
 document's probabilities are the mean over its bytes, so a mixed text shows its mixture.
+
+The network has an answer even for a script that it has never seen. Characters of such scripts count
+for no language, so a text that is written in one scores low in all of them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -27,6 +30,10 @@ LEAST_SCORE = 1 / 3
 
 # So many windows advance together that their states just fit the processor's cache.
 _WINDOWS_AT_ONCE = 1024
+# In UTF-8 the first byte of a character beyond ASCII roughly tells its script.
+_FOLLOWING_BYTES, _LEADING_BYTES = bytes(range(0x80, 0xC0)), bytes(range(0xC0, 0x100))
+# A script with a smaller share of a language's bytes is only quoted there.
+_LEAST_SCRIPT_SHARE = 0.001
 
 
 @dataclass(frozen=True)
@@ -49,11 +56,15 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, a network with a class for each, and the width of the windows it reads."""
+    """The languages, a network with a class for each, and the width of the windows it reads.
+
+    ``foreign`` holds the leading bytes of the scripts that none of the languages is written in.
+    """
 
     languages: Sequence[str]
     network: gru.Network
     window_bytes: int
+    foreign: bytes
 
     def pooled(self, texts: Sequence[bytes]) -> np.ndarray:
         """Each text's mean probability of each language; zeros for an empty text."""
@@ -63,7 +74,13 @@ class LanguageModel:
             part = slice(start, start + _WINDOWS_AT_ONCE)
             per_byte = self.network.probabilities(np.ascontiguousarray(windows[:, part], np.intp))
             np.add.at(sums, text_of[part], per_byte.sum(axis=0, dtype=np.float64).T)
-        return sums / np.maximum(sums.sum(axis=1, keepdims=True), 0.5)
+        familiar = np.fromiter(map(self._familiar_share, texts), float, len(texts))
+        return familiar[:, None] * sums / np.maximum(sums.sum(axis=1, keepdims=True), 0.5)
+
+    def _familiar_share(self, text: bytes) -> float:
+        characters = text.translate(None, _FOLLOWING_BYTES)
+        # Never quite zero, so that the network's first choice still stands out.
+        return (len(characters.translate(None, self.foreign)) + 1e-9) / (len(characters) + 1e-9)
 
 
 def fit_language_model(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
@@ -74,12 +91,13 @@ def fit_language_model(labelled: DataFrame, training: Training = Training()) ->
     """
     sample = _sample(labelled, training)
     languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
-    random = np.random.default_rng(training.seed)
+    excerpts, random = sample["excerpt"].to_pylist(), np.random.default_rng(training.seed)
     network = gru.Network.untrained(training.hidden, len(languages), random)
     if len(languages) > 1:
-        batches = _training_batches(sample["excerpt"].to_pylist(), labels, training, random)
+        batches = _training_batches(excerpts, labels, training, random)
         network = gru.train(network, batches, training.steps, training.rate)
-    return LanguageModel(languages.tolist(), network, training.window_bytes)
+    foreign = _foreign_scripts(excerpts, labels, len(languages))
+    return LanguageModel(languages.tolist(), network, training.window_bytes, foreign)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -164,6 +182,14 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     return table.sort_by([("lang", "ascending"), ("place", "ascending")])
 
 
+def _foreign_scripts(excerpts: Sequence[bytes], labels: np.ndarray, languages: int) -> bytes:
+    counts = np.zeros((languages, 256))
+    for excerpt, label in zip(excerpts, labels):
+        counts[label] += np.bincount(np.frombuffer(excerpt, np.uint8), minlength=256)
+    is_used = (counts >= _LEAST_SCRIPT_SHARE * counts.sum(axis=1, keepdims=True)).any(axis=0)
+    return bytes(byte for byte in _LEADING_BYTES if not is_used[byte])
+
+
 def _training_batches(
     excerpts: Sequence[bytes], labels: np.ndarray, training: Training, random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

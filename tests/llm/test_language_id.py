@@ -87,6 +87,18 @@ def test_filtering_keeps_whole_rows_of_the_wanted_languages(spark, model):
     assert rows_of(keep_identified(docs, model, ["up"], 0.8).select("doc_id")) == [(1,)]
 
 
+def test_a_script_that_was_never_learned_counts_for_no_language(spark):
+    lessons = [(1, "abc" * 600 + "α", "latin"), (2, "абв" * 70, "cyrillic")]
+    model = fit_language_model(documents(spark, lessons, LABELLED), QUICK)
+    texts = ["абв" * 30, "abc" * 30 + "αβγ" * 10, "αβγ" * 30, "語", "abc" + "日本語" * 9]
+    docs = documents(spark, enumerate(texts))
+    found = identify_languages(docs, model).orderBy("doc_id").collect()
+    shares = [sum(row.probabilities.values()) for row in found]
+    assert shares == pytest.approx([1, 0.75, 0, 0, 0.1], abs=1e-6)
+    assert {row.lang_pred for row in found} == {"latin", "cyrillic"}
+    assert rows_of(keep_identified(docs, model).select("doc_id")) == [(0,), (1,)]
+
+
 @pytest.mark.parametrize("lessons, language", [([], "und"), (LESSONS[:1], "up")])
 def test_with_fewer_than_two_languages_to_learn(spark, lessons, language):
     model = fit_language_model(documents(spark, lessons, LABELLED), QUICK)
