@@ -14,6 +14,9 @@ from contextlib import suppress
 from typing import BinaryIO
 from urllib.parse import quote
 
+# A few kilobytes from a hostile server could otherwise inflate beyond any task's memory.
+LARGEST_INFLATED_BYTES = 2**28
+
 _LINE_END = b"\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
 # A gzip header up to the two lengths in its only extra field, which are those of the whole member
@@ -26,6 +29,7 @@ _MEMBER_START = _GZIP_MAGIC + b"\x08"
 # Deflate keeps what it cannot compress as it is, in blocks of at most this size.
 _LONGEST_STORED_BLOCK = 2**16
 _BUFFER_BYTES = 2**18
+_CUT_OFF = "the archive ends within a record"
 
 
 class Record:
@@ -36,6 +40,8 @@ class Record:
             raise ValueError(f"expected a WARC record, found {version_line[:40]!r}")
         self.headers, _ = _read_fields(stream)
         self.unread = int(self.headers.get("content-length", ""))
+        if self.unread < 0:
+            raise ValueError("a record declares a negative length")
         self._stream = stream
 
     def read_http_head(self) -> tuple[int | None, dict[str, str]]:
@@ -52,15 +58,17 @@ class Record:
         """What has not been read of the record's block."""
         rest = self._stream.read(self.unread)
         if len(rest) < self.unread:
-            raise EOFError("the archive ends within a record")
+            raise EOFError(_CUT_OFF)
         self.unread = 0
         return rest
 
 
 def read_records(file: BinaryIO) -> Iterator[Record]:
     """The records of a seekable archive. Each can be read only until the next one is taken."""
-    start = 0
+    start, size = 0, file.seek(0, io.SEEK_END)
     while length := _skip_length(file, start):
+        if start + length > size:
+            raise EOFError(_CUT_OFF)
         yield from _records_in(io.BufferedReader(_Member(file), 512), only_first=True)
         start += length
     file.seek(start)
@@ -84,13 +92,18 @@ def records_between(file: BinaryIO, start: int, stop: int) -> Iterator[Record]:
 
 
 def decode_body(body: bytes, http_fields: Mapping[str, str]) -> bytes:
-    """An HTTP body without chunking and gzip or zlib coding. What cannot be undone is left."""
+    """An HTTP body without chunking and gzip or zlib coding.
+
+    A coding is left in place if it is broken or would give over ``LARGEST_INFLATED_BYTES``.
+    """
     if "chunked" in http_fields.get("transfer-encoding", "").lower():
-        with suppress(ValueError):
+        with suppress(OverflowError, ValueError):
             body = b"".join(_chunks(io.BytesIO(body)))
     if http_fields.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
+        inflater = zlib.decompressobj(32 + zlib.MAX_WBITS)
         with suppress(zlib.error):
-            body = zlib.decompress(body, 32 + zlib.MAX_WBITS)
+            inflated = inflater.decompress(body, LARGEST_INFLATED_BYTES)
+            body = inflated if inflater.eof else body
     return body
 
 
@@ -126,7 +139,7 @@ class _Member(io.RawIOBase):
             deflated = self._inflater.unconsumed_tail or self._file.read(max(len(buffer), 4096))
             data = self._inflater.decompress(deflated, len(buffer))
             if not (deflated or data):
-                raise EOFError("the archive ends within a record")
+                raise EOFError(_CUT_OFF)
         buffer[: len(data)] = data
         return len(data)
 
@@ -206,7 +219,10 @@ def _records_in(stream: BinaryIO, only_first: bool = False) -> Iterator[Record]:
             if record.unread:
                 if only_first:
                     return
-                stream.seek(record.unread, io.SEEK_CUR)
+                # Seeking beyond the end is no error, so the last byte is read.
+                stream.seek(record.unread - 1, io.SEEK_CUR)
+                if not stream.read(1):
+                    raise EOFError(_CUT_OFF)
 
 
 def _read_fields(stream: BinaryIO, most: int = 2**63 - 1) -> tuple[dict[str, str], int]:

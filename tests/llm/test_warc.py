@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql.datasource import EqualTo, In
 from pyspark.sql.types import StructType
 
+from stargrove.llm import warc_records
 from stargrove.llm.page_archives import archive_pages, archived_pages
-from stargrove.llm.warc_records import compressed_record, read_records, records_between
+from stargrove.llm.warc_records import compressed_record, decode_body, read_records, records_between
 from stargrove.llm.warc_source import WarcReader, read_warc, write_warc
 from stargrove.runtime import bounded
 from stargrove.runtime.bounded import local_frame
@@ -117,6 +118,24 @@ def test_an_archive_that_was_cut_off_is_an_error():
     for archive in (whole[:-2000], gzip.decompress(whole)[:-2000]):
         with pytest.raises(EOFError):
             [record.read_rest() for record in read_records(io.BytesIO(archive))]
+        with pytest.raises(EOFError):
+            [record.headers for record in read_records(io.BytesIO(archive))]
+
+
+def test_a_negative_length_is_an_error_and_no_endless_loop():
+    # Made up for the test: stepping over this record would lead back to its start.
+    with pytest.raises(ValueError, match="negative"):
+        next(read_records(io.BytesIO(b"WARC/1.1\r\nContent-Length: -33\r\n\r\n")))
+
+
+def test_bodies_that_cannot_be_decoded_stay_as_they_were_sent(monkeypatch):
+    monkeypatch.setattr(warc_records, "LARGEST_INFLATED_BYTES", 1000)
+    zipped, chunked = {"content-encoding": "gzip"}, {"transfer-encoding": "chunked"}
+    fitting, too_large = gzip.compress(bytes(1000)), gzip.compress(bytes(1001))
+    assert decode_body(fitting, zipped) == bytes(1000)
+    # Made up for the test: a body that is cut off, and one that only claims to be chunked.
+    for body, fields in (too_large, zipped), (fitting[:-9], zipped), (b"f" * 32, chunked):
+        assert decode_body(body, fields) == body
 
 
 def test_files_are_packed_into_partitions_by_size(tmp_path):
