@@ -39,7 +39,10 @@ from stargrove.trees.spec import ModelSpec
 PARTITIONS_PER_TASK = 16
 # A level whose histograms would not fit a task's memory is done in several passes.
 CELLS_PER_PASS = 16_000_000
+# Every core reduces, and there are further reducers if each would receive more than this.
+BYTES_PER_REDUCER = 2**30
 
+_BYTES_PER_CELL = 10
 _COUNTS_PER_SLOT = 4
 _UNMERGED_HISTOGRAMS = 8
 _SPLIT_SCHEMA = (
@@ -82,18 +85,18 @@ def training_set(rows: DataFrame) -> Iterator["TrainingSet"]:
     )
     try:
         (entry_bytes,) = blocks.agg(F.zeroifnull(F.sum(F.length("rows")))).first()
-        yield TrainingSet(blocks, entry_bytes / BYTES_PER_ENTRY / tasks, min(tasks, cores))
+        yield TrainingSet(blocks, entry_bytes / BYTES_PER_ENTRY / tasks, tasks)
     finally:
         blocks.unpersist()
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached blocks of reviews, the filled slots that a task sees, and the tasks that reduce."""
+    """Cached blocks of reviews, the filled slots that a task sees, and the number of tasks."""
 
     blocks: DataFrame
     entries_per_task: float
-    reducers: int
+    tasks: int
 
     def fit(self, specs: Mapping[str, ModelSpec]) -> dict[str, Forest]:
         """Train the models in shared passes."""
@@ -119,19 +122,29 @@ class TrainingSet:
 
         return self.blocks.mapInArrow(predict, "label double, prediction double")
 
+    def reducers(self, cells_per_task: float) -> int:
+        """How many tasks add up the histograms of a pass."""
+        by_size = math.ceil(self.tasks * cells_per_task * _BYTES_PER_CELL / BYTES_PER_REDUCER)
+        return max(min(self.tasks, core_count(self.blocks.sparkSession)), by_size)
+
     def _passes(self, level: Sequence[Frontier]) -> Iterable[list[Frontier]]:
         """The frontiers in groups whose estimated cells fit a task."""
         passes, cells = defaultdict(list), 0.0
         for frontier in level:
             passes[cells // CELLS_PER_PASS].append(frontier)
-            entries_per_slot = self.entries_per_task / len(frontier.spec.weights)
-            cells_per_slot = min(len(frontier.node_no) * _COUNTS_PER_SLOT, entries_per_slot)
-            cells += frontier.spec.slots_per_split() * cells_per_slot
+            cells += self._cells(frontier)
         return passes.values()
 
+    def _cells(self, frontier: Frontier) -> float:
+        """An estimate of the cells that one task fills for a frontier."""
+        entries_per_slot = self.entries_per_task / len(frontier.spec.weights)
+        cells_per_slot = min(len(frontier.node_no) * _COUNTS_PER_SLOT, entries_per_slot)
+        return frontier.spec.slots_per_split() * cells_per_slot
+
     def _find_splits(self, frontiers: Sequence[Frontier]) -> Iterable[Row]:
         """One pass over the blocks, giving the best split of every node of the frontiers."""
-        bands = math.ceil(self.reducers / len(frontiers))
+        reducers = self.reducers(sum(map(self._cells, frontiers)))
+        bands = math.ceil(reducers / len(frontiers))
 
         def sum_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pending = defaultdict(list)
@@ -159,11 +172,11 @@ class TrainingSet:
                 yield pa.record_batch({name: list(c[reported]) for name, c in columns.items()})
 
         # Dealt out in turn, since hashing so few groups would leave a third of the reducers idle.
-        reducer = ((F.col("frontier") * bands + F.col("band")) % self.reducers).cast("int")
+        reducer = ((F.col("frontier") * bands + F.col("band")) % reducers).cast("int")
         candidates = (
             self.blocks.mapInArrow(sum_labels, HISTOGRAM_SCHEMA)
             .withColumn("reducer", reducer)
-            .repartitionById(self.reducers, "reducer")
+            .repartitionById(reducers, "reducer")
             .groupBy("reducer", "frontier", "band")
             .applyInArrow(choose, _SPLIT_SCHEMA)
             .collect()

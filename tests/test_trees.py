@@ -157,6 +157,15 @@ def test_models_do_not_depend_on_how_the_work_is_cut_up(rows, models, monkeypatc
         assert_same_forest(forest, models[name])
 
 
+def test_reducers_grow_with_the_shuffle_and_change_no_model(rows, models, monkeypatch):
+    with training_set(rows) as cached:
+        large = replace(cached, tasks=50_000)
+        assert large.reducers(100) == rows.sparkSession.sparkContext.defaultParallelism
+        assert 7000 < large.reducers(training.CELLS_PER_PASS) < 8000
+        monkeypatch.setattr(training, "BYTES_PER_REDUCER", 400 * cached.tasks)
+        assert_same_forest(cached.fit({"alone": SPECS["tree"]})["alone"], models["tree"])
+
+
 def test_training_survives_the_loss_of_its_cache(spark, rows, models):
     with training_set(rows) as cached:
         spark.catalog.clearCache()
