@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stargrove.operators.skew import shuffle_width
+from stargrove.runtime.storage import scratch_table
 from stargrove.sources.reports import replace_folder
 
 # Shards are numbered in stretches, whose offsets are broadcast; this bounds how many there are.
@@ -17,6 +18,8 @@ MOST_STRETCHES = 2**20
 _STRETCHES_PER_PARTITION = 8
 # The multiplier of the 64-bit linear congruential generator that the algorithm is defined with.
 _MULTIPLIER = 2862933555777941757
+# What the identical rows of one input split have in common.
+_COPIES = ["shard", "row_hash", "split_no"]
 
 
 def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -41,38 +44,41 @@ def shard_of(key: str, shards: int) -> Column:
     def jump(hashes: pa.Array) -> pa.Array:
         return pa.array(jump_hash(hashes.to_numpy(), shards))
 
-    return jump(_key_hash(key))
+    return jump(F.xxhash64(F.col(key).cast("string")))
 
 
 def assign_shards(rows: DataFrame, key: str, shards: int) -> DataFrame:
     """Add ``shard``, and ``slot``, which numbers the rows of a shard from 0 without gaps.
 
-    Slots follow the hash of the key, so a shard is a repeatable shuffle of its rows. No task sees a
-    whole shard: stretches of the hash range are numbered apart, and only their sizes meet. The keys
-    are read twice and must be the same both times.
+    Slots follow the hash of the whole row, so a shard is a repeatable shuffle of its rows, however
+    many share a key. No task sees a whole shard: stretches of the hash range are numbered apart,
+    and only their sizes meet. Identical rows are counted and numbered split by split. The rows are
+    computed, stored and shuffled once.
 
-    Rows with equal keys, null included, share a shard and take neighbouring slots in no set order.
+    Rows with equal keys, null included, share a shard. Identical rows take neighbouring slots.
     Columns already called ``shard`` or ``slot`` are replaced. No rows give no rows.
     """
-    shard = shard_of(key, shards).alias("shard")
     stretches = min(_STRETCHES_PER_PARTITION * shuffle_width(rows.sparkSession), MOST_STRETCHES)
-    bits = max((stretches // shards).bit_length() - 1, 1)
-    placed = rows.select(
-        F.struct("*").alias("row"),
-        shard,
-        _key_hash(key).alias("key_hash"),
-        F.shiftright(_key_hash(key), 64 - bits).alias("stretch"),
+    placed = scratch_table(
+        rows.select(F.struct("*").alias("row"), shard_of(key, shards).alias("shard"))
+        .withColumn("row", F.col("row").dropFields("shard", "slot"))
+        .withColumn("row_hash", F.xxhash64(F.to_json("row", {"timeZone": "UTC"})))
+        .withColumn("split_no", F.spark_partition_id())
     )
-    so_far = F.sum("count").over(Window.partitionBy("shard").orderBy("stretch"))
-    sizes = placed.groupBy("shard", "stretch").count()
-    offsets = sizes.select("shard", "stretch", (so_far - F.col("count")).alias("first_slot"))
-    in_stretch = Window.partitionBy("shard", "stretch").orderBy("key_hash", F.col("row")[key])
-    slot = F.col("first_slot") + F.row_number().over(in_stretch) - 1
-    return (
-        placed.join(F.broadcast(offsets), ["shard", "stretch"], "left")
-        .select(F.col("row").dropFields("shard", "slot").alias("row"), "shard", slot.alias("slot"))
-        .select("row.*", "shard", "slot")
+    bits = max((stretches // shards).bit_length() - 1, 1)
+    stretch = F.shiftright("row_hash", 64 - bits).alias("stretch")
+    sizes = placed.groupBy("shard", stretch).count()
+    offsets = sizes.select("shard", "stretch", _rows_before(["shard"], ["stretch"]).alias("offset"))
+    first_slot = F.col("offset") + _rows_before(["shard", "stretch"], ["row_hash", "split_no"])
+    firsts = (
+        placed.groupBy(*_COPIES, stretch)
+        .count()
+        .join(F.broadcast(offsets), ["shard", "stretch"])
+        .select(*_COPIES, first_slot.alias("first_slot"))
     )
+    copy_no = F.row_number().over(Window.partitionBy(*_COPIES).orderBy("shard"))
+    slot = (F.col("first_slot") + copy_no - 1).alias("slot")
+    return placed.join(firsts.hint("shuffle_hash"), _COPIES).select("row.*", "shard", slot)
 
 
 def moving_rows(rows: DataFrame, key: str, shards: int, new_shards: int) -> DataFrame:
@@ -86,5 +92,5 @@ def write_shards(rows: DataFrame, key: str, shards: int, output: str) -> str:
     return replace_folder(assign_shards(rows, key, shards), output, "shards", by=["shard"])
 
 
-def _key_hash(key: str) -> Column:
-    return F.xxhash64(F.col(key).cast("string"))
+def _rows_before(group: list[str], order: list[str]) -> Column:
+    return F.sum("count").over(Window.partitionBy(*group).orderBy(*order)) - F.col("count")

@@ -5,9 +5,11 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from stargrove.llm.queries import shard_manifest
 from stargrove.llm.sharding import assign_shards, jump_hash, moving_rows, write_shards
+from stargrove.runtime.session import session_settings
 from tests.helpers import rows_of, table_rows
 from tests.llm.frames import documents, prose
 
@@ -57,6 +59,16 @@ def test_places_depend_on_neither_partitioning_nor_the_width_of_the_key(spark):
     assert rows_of(next(places)) == rows_of(next(places))
 
 
+@pytest.mark.parametrize("page", ["id", "0"], ids=["different rows", "identical rows"])
+def test_many_tasks_number_the_rows_of_one_key(spark, page):
+    rows = spark.range(4000, numPartitions=20).selectExpr("'hot' AS host", f"map(1, {page}) AS no")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = assign_shards(rows, "host", 3).withColumn("task", F.spark_partition_id()).collect()
+    assert_gapless(found)
+    assert (len(found), len({row.shard for row in found})) == (4000, 1)
+    assert np.bincount([row.task for row in found]).max() < 4000 / 3
+
+
 def test_odd_rows(spark):
     rows = [(None, "a", 0), (None, None, 0), (1, "", 0), (1, "", 0), (2, prose(1, 300_000), 0)]
     docs = documents(spark, rows, "doc_id bigint, text string, slot int")
