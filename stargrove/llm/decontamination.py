@@ -70,21 +70,14 @@ def find_contamination(
     document row is judged by its own text, whether its id is null or repeated. Other columns are
     ignored. An empty benchmark hits nothing, and no documents give no rows.
     """
-    if min(window_words, gram_words) < 1:
-        raise ValueError("windows and k-grams must hold at least one word")
-    items = scratch_table(_item_marks(benchmark, window_words, gram_words))
-    scanned = scratch_table(_document_marks(docs, items, gram_words))
-    hits = lookup(
-        scanned.select(KEY, F.inline("marks")), items, ["fingerprint", "window_words", "gram"]
-    )
-    found = _extended(hits).groupBy(KEY).agg(
+    scanned, passages = _search(docs, benchmark, window_words, gram_words)
+    found = passages.groupBy(KEY).agg(
         F.collect_set(F.struct("start", "end")).alias("pieces"),
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
     )
     covered = F.transform("pieces", lambda piece: F.sequence(piece["start"], piece["end"] - 1))
     return (
-        scanned.drop("marks")
-        .join(found, KEY, "left")
+        scanned.join(found, KEY, "left")
         .withColumn("hit", F.coalesce(F.array_distinct(F.flatten(covered)), F.array()))
         .select(
             KEY,
@@ -101,8 +94,23 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS
 ) -> DataFrame:
     """The whole rows in which :func:`find_contamination` hits no word."""
-    found = find_contamination(docs, benchmark, window_words)
-    return without_documents(docs, found.where(F.col("n_hit") > 0))
+    # Without ids, all items that share a passage are one, and do not multiply its documents.
+    nameless = benchmark.select(F.lit(0).alias("item_id"), "text")
+    _, passages = _search(docs, nameless, window_words, GRAM_WORDS)
+    return without_documents(docs, passages)
+
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, window_words: int, gram_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """Every document's key and ``n_words``, and the passages that documents share with items."""
+    if min(window_words, gram_words) < 1:
+        raise ValueError("windows and k-grams must hold at least one word")
+    items = scratch_table(_item_marks(benchmark, window_words, gram_words))
+    scanned = scratch_table(_document_marks(docs, items, gram_words))
+    marks = scanned.select(KEY, F.inline("marks"))
+    hits = lookup(marks, items, ["fingerprint", "window_words", "gram"])
+    return scanned.drop("marks"), _extended(hits)
 
 
 def _item_marks(benchmark: DataFrame, window_words: int, gram_words: int) -> DataFrame:

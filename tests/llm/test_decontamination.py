@@ -2,6 +2,7 @@
 
 import random
 import re
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -92,3 +93,15 @@ def test_only_contaminated_rows_are_dropped(spark):
     kept = drop_contaminated(docs, documents(spark, [(1, "leak")], ITEMS))
     assert kept.columns == docs.columns
     assert rows_of(kept.select("doc_id", "text")) == [(1, "clean"), (None, None)]
+
+
+def test_items_that_share_a_passage_do_not_multiply_the_documents_to_drop(spark, monkeypatch):
+    dropping = Mock(wraps=decontamination.without_documents)
+    monkeypatch.setattr(decontamination, "without_documents", dropping)
+    words = prose(1, 40).split()
+    items = [(no, " ".join([*words, f"question{no}"])) for no in range(200)]
+    rows = [(no, " ".join(words[no : no + 9 + no % 2])) for no in range(20)]
+    kept = drop_contaminated(documents(spark, rows), documents(spark, items, ITEMS))
+    assert rows_of(kept.select("doc_id", "text")) == rows[::2]
+    _, passages = dropping.call_args.args
+    assert passages.count() == 10
