@@ -6,6 +6,8 @@ any other, and a table without rows passes through every stage.
 """
 
 import argparse
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from stargrove.llm.language_id import fit_language_model, keep_identified
 from stargrove.llm.line_dedup import deduplicate_lines
 from stargrove.llm.queries import token_digests
 from stargrove.llm.simhash import drop_near_duplicates
+from stargrove.llm.stages import run_resumably
 from stargrove.runtime.session import get_session
 from stargrove.runtime.storage import scratch_table
 from stargrove.sources.reports import store_table
@@ -82,13 +85,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
-    """Run the pipeline from the command line and write its result to ``<output>/tokens``."""
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line and write its result to ``<output>/tokens``.
+
+    The documents that each stage keeps stay in ``<output>/stages``, where a later run finds them.
+    """
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="the folder for the result")
-    options = parser.parse_args()
-    store_table(run(get_session("corpus pipeline"), options.data_dir), options.output, "tokens")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("stargrove").setLevel(logging.INFO)
+
+    spark = get_session("corpus pipeline")
+    kept = run_resumably(spark, STAGES[:-1], options.data_dir, f"{options.output}/stages")
+    store_table(tokenize(spark, kept, options.data_dir), options.output, "tokens")
 
 
 if __name__ == "__main__":
