@@ -1,6 +1,7 @@
 """The corpus queries against their SQL, and the pipeline from end to end."""
 
 import hashlib
+from unittest.mock import Mock
 
 import duckdb
 import pytest
@@ -81,6 +82,17 @@ def test_a_query_runs_from_the_command_line(spark, tiny, output, monkeypatch):
     assert spark.read.parquet(f"{output}/result").count() == len(table_rows(tiny, "documents"))
 
 
+def test_the_pipeline_runs_and_resumes_from_the_command_line(spark, tiny, output, monkeypatch):
+    even = Mock(side_effect=lambda spark, docs, sf_dir: docs.where("doc_id % 2 = 0"))
+    monkeypatch.setattr(corpus_pipeline, "get_session", lambda name: spark)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", even), corpus_pipeline.STAGES[-1]])
+    for _ in range(2):
+        corpus_pipeline.main([tiny, output])
+    kept = [(row["doc_id"],) for row in table_rows(tiny, "documents") if row["doc_id"] % 2 == 0]
+    assert rows_of(spark.read.parquet(f"{output}/tokens").select("doc_id")) == sorted(kept)
+    assert even.call_count == 1
+
+
 def test_no_documents_pass_through_every_stage(spark, tiny):
     docs = documents(spark, [], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
