@@ -1,8 +1,11 @@
 """Paths on any Hadoop file system, and the shared folder for intermediate results."""
 
+import posixpath
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from stargrove.runtime.session import session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 COMPLETE_MARKER = "_COMPLETE"
+# Spark's readers skip folders whose names begin with an underscore.
+REPLACED_FOLDER = "_replaced"
 
 # Spark frees a query's shuffle files when it ends, and not only at some later garbage collection.
 FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -86,7 +91,7 @@ def bytes_in(spark: SparkSession, path: str) -> int:
 def claim(spark: SparkSession, output: str, name: str) -> str:
     """Reserve ``<output>/<name>`` as a folder that jobs may replace, and give its path.
 
-    A folder with files that no job has written is refused, so a wrong ``output`` destroys nothing.
+    A folder with files that no job has written is refused, so a wrong ``output`` disturbs nothing.
     """
     folder, marker = f"{output}/{name}", f"{output}/.{name}.stargrove"
     if not exists(spark, marker):
@@ -96,6 +101,30 @@ def claim(spark: SparkSession, output: str, name: str) -> str:
     return folder
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new hidden folder to prepare results in, which goes again on the way out."""
+    folder = f"{parent}/_staging-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def publish(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished folder into place. What lay there is kept in ``_replaced`` beside it."""
+    parent, name = posixpath.split(target)
+    make_folder(spark, parent)
+    if exists(spark, target):
+        earlier = f"{parent}/{REPLACED_FOLDER}/{name}"
+        make_folder(spark, earlier)
+        move(spark, target, f"{earlier}/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}")
+    move(spark, source, target)
+    spark.catalog.refreshByPath(target)
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in the folder has been written."""
     _touch(spark, f"{folder}/{COMPLETE_MARKER}")

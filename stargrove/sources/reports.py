@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stargrove.functions.stars import rounded_stars
 from stargrove.runtime.bounded import collect_at_most, local_frame
-from stargrove.runtime.storage import claim, exists
+from stargrove.runtime.storage import claim, exists, publish, staging_folder
 
 METRICS_FOLDER = "metrics"
 SAMPLE_FOLDER = "sample_predictions"
@@ -47,10 +47,20 @@ def replace_folder(
     by: Sequence[str] = (),
     **options: str | int | bool,
 ) -> str:
-    """Write ``<output>/<name>`` anew, with a subfolder for each value of ``by``; give its path."""
-    folder = claim(rows.sparkSession, output, name)
-    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="STATIC", **options)
-    writer.save(folder, file_format, partitionBy=list(by) or None)
+    """Write ``<output>/<name>`` anew, with a subfolder for each value of ``by``; give its path.
+
+    An earlier result stays in place until the new one is whole, and is then kept in
+    ``<output>/_replaced``.
+    """
+    spark = rows.sparkSession
+    folder = claim(spark, output, name)
+    writer = rows.write.format(file_format).options(**options).partitionBy(list(by))
+    if exists(spark, folder):
+        with staging_folder(spark, output) as staging:
+            writer.save(f"{staging}/rows")
+            publish(spark, f"{staging}/rows", folder)
+    else:
+        writer.save(folder)
     return folder
 
 

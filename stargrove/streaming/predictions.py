@@ -13,7 +13,14 @@ from stargrove.operators.pairs import PAIR_KEYS, SAMPLE_SIZE
 from stargrove.operators.ranking import top_per_group
 from stargrove.runtime.bounded import broadcast_if_small, collect_at_most
 from stargrove.runtime.session import session_settings
-from stargrove.runtime.storage import claim, materialize, names_in, output_folder
+from stargrove.runtime.storage import (
+    claim,
+    materialize,
+    names_in,
+    output_folder,
+    publish,
+    staging_folder,
+)
 from stargrove.settings import FOREST, REGRESSORS, TREE
 from stargrove.sources.tables import read_table
 from stargrove.sources.versions import VersionedTable
@@ -145,9 +152,12 @@ def _day(shift_micros: int = 0) -> Column:
 
 def _remember(new: DataFrame, seen: str, batch_no: int) -> None:
     """File a batch under its days. A replayed batch replaces just its own subfolders."""
-    filed = new.withColumns({"day": _day(), "batch_no": F.lit(batch_no)}).hint("rebalance", "day")
-    writer = filed.write.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
-    writer.parquet(seen, partitionBy=["day", "batch_no"])
+    spark, filed = new.sparkSession, new.withColumn("day", _day()).hint("rebalance", "day")
+    with staging_folder(spark, seen) as staging:
+        filed.write.parquet(f"{staging}/rows", partitionBy="day")
+        for day in names_in(spark, f"{staging}/rows"):
+            if day.startswith("day="):
+                publish(spark, f"{staging}/rows/{day}", f"{seen}/{day}/batch_no={batch_no}")
 
 
 def _earlier_rows_in_reach(new: DataFrame, seen: str, batch_no: int) -> DataFrame:

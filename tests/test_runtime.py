@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stargrove.runtime import bounded
@@ -13,6 +14,7 @@ from stargrove.runtime.buckets import Bucketing
 from stargrove.runtime.session import session_settings
 from stargrove.runtime.storage import materialize, output_folder, scratch_table, shared_folder
 from stargrove.runtime.threads import concurrently
+from stargrove.sources.reports import store_table
 from stargrove.sources.versions import VersionedTable, Versions
 from tests.helpers import physical_plan, rows_of, write_lines
 
@@ -83,6 +85,24 @@ def test_only_tables_of_few_rows_and_bytes_are_broadcast(spark, monkeypatch):
     assert broadcast_if_small(spark.range(2).select(F.repeat(F.lit("x"), 600))) is None
 
 
+def test_a_replaced_table_is_kept_where_readers_do_not_see_it(spark, output):
+    stored = store_table(spark.range(1), output, "numbers")
+    for _ in range(2):
+        stored = store_table(stored.withColumn("id", F.col("id") + 1), output, "numbers")
+
+    earlier = sorted(Path(output, "_replaced", "numbers").iterdir())
+    assert [rows_of(spark.read.parquet(str(folder))) for folder in earlier] == [[(0,)], [(1,)]]
+    assert rows_of(spark.read.parquet(output, recursiveFileLookup=True)) == [(2,)]
+
+
+def test_a_failed_write_leaves_the_earlier_table_in_place(spark, output):
+    store_table(spark.range(1), output, "numbers")
+    failing = spark.range(2).where(F.isnull(F.assert_true(F.col("id") < 1, "power cut")))
+    with pytest.raises(PySparkException, match="power cut"):
+        store_table(failing, output, "numbers")
+    assert rows_of(spark.read.parquet(f"{output}/numbers")) == [(0,)]
+
+
 def test_a_version_counts_only_once_it_is_complete(spark, output):
     versions = Versions(spark, output)
     for expected in range(6):
