@@ -3,6 +3,9 @@
 A fingerprint is cut into segments, and each segment is a key into a table of fingerprints. Two
 fingerprints within the distance limit are within a much smaller radius in at least one segment, so
 looking up that small Hamming ball finds every link. Matches are verified on all 64 bits.
+
+A large group of near copies packs its fingerprints into a few cells. Those are searched only as far
+as it takes to connect them, and not for every link.
 """
 
 from collections.abc import Iterable
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from stargrove.llm.batches import folding_table, text_chunks
 from stargrove.llm.components import connected_components, spanning_links
+from stargrove.llm.dense_cells import connect_dense_cells
 from stargrove.llm.documents import KEY, document_key, join_verdicts, utf8, without_documents
 from stargrove.operators.joins import lookup
 from stargrove.runtime.storage import scratch_table
@@ -26,6 +30,8 @@ SHINGLE_WORDS = 4
 MOST_DIFFERING_BITS = 4
 # A fuller cell of a segment's table is cut into parts of about this size that tasks share.
 FINGERPRINTS_PER_PART = 256
+# A cell of more parts than this is dense.
+MOST_SPARSE_PARTS = 4
 
 _BITS = 64
 _LOWER_CASE = folding_table()
@@ -91,29 +97,17 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def close_fingerprints(distinct: DataFrame, segments: list[Segment], distance: int) -> DataFrame:
     """Rows of a fingerprint as ``node`` and ``others`` near it; each link is in at least one."""
-    cells = F.array(*(segment.cell() for segment in segments))
-    entries = distinct.select("fingerprint", F.explode(cells).alias("cell"))
-    balls = F.concat(*map(_lower_half_of_ball, segments))
-    probes = distinct.select(F.col("fingerprint").alias("node"), F.explode(balls).alias("cell"))
+    return _verified_matches(*_entries_and_probes(distinct, segments), distance)
 
-    sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / FINGERPRINTS_PER_PART).alias("parts"))
-    crowded, parts = scratch_table(sizes.where(F.col("parts") > 1)), F.coalesce("parts", F.lit(1))
-    table = (
-        lookup(entries, crowded, ["cell"], "left")
-        .groupBy("cell", F.pmod(F.xxhash64("fingerprint"), parts).alias("part"))
-        .agg(F.collect_list("fingerprint").alias("matches"))
-    )
-    every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
-    probes = lookup(probes, crowded, ["cell"], "left").select("node", "cell", every_part)
 
-    def is_close(match: Column) -> Column:
-        return F.bit_count(match.bitwiseXOR(F.col("node"))).between(1, distance)
-
-    return (
-        probes.join(table.hint("shuffle_hash"), ["cell", "part"])
-        .where(F.exists("matches", is_close))
-        .select("node", F.filter("matches", is_close).alias("others"))
-    )
+def connecting_links(distinct: DataFrame, segments: list[Segment], distance: int) -> DataFrame:
+    """Few rows of ``node`` and ``other`` that connect just what :func:`close_fingerprints` does."""
+    sides, is_dense = _entries_and_probes(distinct, segments), F.col("parts") > MOST_SPARSE_PARTS
+    links = spanning_links(_verified_matches(*(side.where(~is_dense) for side in sides), distance))
+    entries, probes = (side.where(is_dense) for side in sides)
+    if entries.isEmpty():
+        return links
+    return links.union(connect_dense_cells(entries, probes, distance))
 
 
 def near_duplicate_groups(
@@ -159,7 +153,7 @@ def _group_members(docs: DataFrame, shingle_words: int, distance: int) -> DataFr
         rows.groupBy("fingerprint").agg(F.min(ids_first).alias("first"), F.count("*").alias("size"))
     )
     segments = plan_segments(distinct.count(), distance)
-    labels = connected_components(spanning_links(close_fingerprints(distinct, segments, distance)))
+    labels = connected_components(connecting_links(distinct, segments, distance))
 
     grouped = scratch_table(
         distinct.join(labels.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
@@ -173,6 +167,41 @@ def _group_members(docs: DataFrame, shingle_words: int, distance: int) -> DataFr
     )
 
 
+def _entries_and_probes(
+    distinct: DataFrame, segments: list[Segment]
+) -> tuple[DataFrame, DataFrame]:
+    """Each fingerprint with every ``cell`` it is filed in, and with every one it looks up."""
+
+    def in_cells(cells: Column) -> DataFrame:
+        return distinct.select("fingerprint", F.explode(cells).alias("cell"))
+
+    entries = in_cells(F.array(*(segment.cell() for segment in segments)))
+    probes = in_cells(F.concat(*map(_lower_half_of_ball, segments)))
+    sizes = entries.groupBy("cell").agg(F.ceil(F.count("*") / FINGERPRINTS_PER_PART).alias("parts"))
+    crowded = scratch_table(sizes.where(F.col("parts") > 1))
+
+    def with_parts(side: DataFrame) -> DataFrame:
+        return lookup(side, crowded, ["cell"], "left").fillna({"parts": 1})
+
+    return with_parts(entries), with_parts(probes)
+
+
+def _verified_matches(entries: DataFrame, probes: DataFrame, distance: int) -> DataFrame:
+    own_part = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).alias("part")
+    table = entries.groupBy("cell", own_part).agg(F.collect_list("fingerprint").alias("matches"))
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+
+    def is_close(match: Column) -> Column:
+        return F.bit_count(match.bitwiseXOR(F.col("node"))).between(1, distance)
+
+    return (
+        probes.select(F.col("fingerprint").alias("node"), "cell", every_part)
+        .join(table.hint("shuffle_hash"), ["cell", "part"])
+        .where(F.exists("matches", is_close))
+        .select("node", F.filter("matches", is_close).alias("others"))
+    )
+
+
 def _lower_half_of_ball(segment: Segment) -> Column:
     """The cells within the radius that are not above the row's own; links need one direction."""
     masks = F.expr(f"array({', '.join(f'{mask}L' for mask in segment.ball())})")

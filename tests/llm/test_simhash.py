@@ -4,14 +4,16 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 
-from stargrove.llm import components, simhash
+from stargrove.llm import components, dense_cells, simhash
 from stargrove.llm.components import connected_components
 from stargrove.llm.queries import near_duplicates
 from stargrove.llm.simhash import (
     close_fingerprints,
+    connecting_links,
     drop_near_duplicates,
     near_duplicate_groups,
     plan_segments,
@@ -67,6 +69,31 @@ def test_the_search_finds_every_link_even_in_crowded_cells(spark, monkeypatch, c
     assert links == {frozenset(two) for two in combinations(values, 2) if distance(*two) <= limit}
 
 
+def test_dense_cells_connect_just_what_all_links_would(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "FINGERPRINTS_PER_PART", 1)
+    monkeypatch.setattr(dense_cells, "TILE_SIDE", 7)
+    draw, values = random.Random(2), set()
+    for centre in (0, 2**64 - 1, draw.getrandbits(64)):
+        for _ in range(150):
+            flips = sum(1 << bit for bit in draw.sample(range(24, 64), draw.randrange(3, 7)))
+            values.add((centre ^ flips) - 2**63)
+
+    distinct = local_frame(spark, zip(values), "fingerprint bigint")
+    found = connecting_links(distinct, plan_segments(len(values), 4), 4).collect()
+    links = [two for two in combinations(values, 2) if distance(*two) <= 4]
+    groups = smallest_reachable(values, links)
+    assert 3 < len(set(groups.values())) < len(values) - 100
+    assert smallest_reachable(values, found) == groups
+
+
+def test_a_flood_leaves_one_row_for_each_member_of_a_dense_group():
+    crowd, stranger = np.arange(-(2**17), 0), 0x5555_5555
+    nodes, sources = dense_cells.flood(np.concatenate([crowd, [stranger], crowd]), 4)
+    assert len(set(sources)) == 1
+    assert sorted([sources[0], *nodes]) == crowd.tolist()
+    assert dense_cells.flood(crowd[:0], 4).size == 0
+
+
 def test_large_corpora_get_wider_segments():
     assert [segment.width for segment in plan_segments(10**6, 4)] == [21, 21, 22]
     assert [segment.width for segment in plan_segments(10**10, 4)] == [32, 32]
