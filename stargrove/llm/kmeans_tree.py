@@ -3,8 +3,9 @@
 import heapq
 import math
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 
@@ -19,17 +20,45 @@ class KMeansTree:
     children: list[range]
 
     @classmethod
-    def fit(cls, sample: np.ndarray, branching: int, leaf_rows: int, seed: int) -> "KMeansTree":
-        """Cluster the sample again and again, until a node has few rows or only equal ones."""
+    def fit(
+        cls,
+        sample: np.ndarray,
+        branching: int,
+        leaf_rows: int,
+        seed: int,
+        most_nodes: float = math.inf,
+    ) -> "KMeansTree":
+        """Cluster the sample again and again, until a node has few rows or only equal ones.
+
+        The tree grows level by level, to at most ``most_nodes`` nodes below the root.
+        """
         random = np.random.default_rng(seed)
-        centres, children, waiting = [np.zeros(sample.shape[1])], [], deque([sample])
+        centres, child_counts, waiting = [np.zeros(sample.shape[1])], [], deque([sample])
         while waiting:
-            rows = waiting.popleft()
-            clusters = _k_means(rows, min(branching, math.ceil(len(rows) / leaf_rows)), random)
-            children.append(range(len(centres), len(centres) + len(clusters)))
+            rows, room = waiting.popleft(), most_nodes + 1 - len(centres)
+            k = min(branching, math.ceil(len(rows) / leaf_rows), room)
+            clusters = _k_means(rows, int(k), random)
+            child_counts.append(len(clusters))
             centres.extend(centre for centre, _ in clusters)
             waiting.extend(members for _, members in clusters)
-        return cls(np.array(centres), children)
+        return cls.from_levels(np.array(centres), child_counts)
+
+    @classmethod
+    def from_levels(cls, centres: np.ndarray, child_counts: Sequence[int]) -> "KMeansTree":
+        """The tree whose nodes, listed level by level, have these centres and so many children."""
+        starts = list(accumulate(child_counts, initial=1))
+        return cls(centres, list(map(range, starts, starts[1:])))
+
+    def grafted(self, subtrees: Mapping[int, "KMeansTree"]) -> "KMeansTree":
+        """The tree in which each of the given leaves has become the root of its subtree."""
+        centres, children = [self.centres], list(self.children)
+        for leaf in sorted(subtrees):
+            subtree, shift = subtrees[leaf], len(children) - 1
+            shifted = [range(own.start + shift, own.stop + shift) for own in subtree.children]
+            children[leaf] = shifted[0]
+            children.extend(shifted[1:])
+            centres.append(subtree.centres[1:])
+        return KMeansTree(np.vstack(centres), children)
 
     @property
     def leaf_count(self) -> int:

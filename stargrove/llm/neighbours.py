@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by cosine, with a k-means tree whose recall is calibrated.
 
-The tree is fitted on a bounded sample, and every row is filed under a leaf. Some queries are
-answered by brute force to learn how many leaves a search must visit for the wanted recall. Then
-all queries walk the tree best bin first, and are sent to the rows of their leaves.
+The top of the tree is fitted on a bounded sample, and every row is filed under a leaf. Tasks then
+fit a subtree for each crowded leaf, so the tree grows with the data. Some queries are answered by
+brute force to learn how many leaves a search must visit for the wanted recall. Then all queries
+walk the tree best bin first, and are sent to the rows of their leaves.
 
 Leaves are laid end to end and cut into tiles of equal size, so a crowded leaf is shared by many
 tasks, and a query is sent only once to a tile in which it visits many small leaves.
@@ -26,17 +27,19 @@ from stargrove.llm.cosine import Matches, Vectors, nearest
 from stargrove.llm.kmeans_tree import KMeansTree
 from stargrove.operators.joins import lookup
 from stargrove.operators.ranking import top_per_group
-from stargrove.operators.skew import core_count
+from stargrove.operators.skew import core_count, shuffle_width
 from stargrove.runtime.bounded import collect_at_most
 from stargrove.runtime.storage import scratch_table
 
 logger = logging.getLogger(__name__)
 
-# How many numbers a collected sample, and one side of a tile, may hold.
+# How many numbers a sample, the centres of all subtrees, and one side of a tile may hold.
 MOST_SAMPLE_VALUES = 2**24
+MOST_SUBTREE_VALUES = 2**23
 MOST_TILE_VALUES = 2**21
 
 _MATCH_SCHEMA = "query_id bigint, vec_id bigint, score double"
+_SUBTREE_SCHEMA = "leaf bigint, centres binary, child_counts array<bigint>"
 _VISITS_AT_ONCE = 2**20
 
 
@@ -45,7 +48,8 @@ class Search:
     """The number of neighbours, the recall to reach, and the shape of the tree.
 
     The tree is fitted on at most ``sample_rows`` rows, with about ``leaf_rows`` of them in a leaf.
-    At most ``calibration_queries`` queries are answered by brute force.
+    A leaf under which over ``crowded_rows`` rows are filed gets a subtree, from a sample of its own
+    that is no larger. At most ``calibration_queries`` queries are answered by brute force.
     """
 
     k: int = 5
@@ -55,6 +59,7 @@ class Search:
     sample_rows: int = 32768
     calibration_queries: int = 400
     seed: int = 42
+    crowded_rows: int = 2048
 
 
 class Calibration(NamedTuple):
@@ -93,11 +98,10 @@ class TreeIndex:
     def __init__(self, rows: DataFrame, dimensions: int, settings: Search) -> None:
         self.dimensions, self.settings = dimensions, settings
         sample = self._sample(rows, settings.sample_rows).units()
-        self.tree = KMeansTree.fit(sample, settings.branching, settings.leaf_rows, settings.seed)
-        self.rows = scratch_table(_with_leaf(rows, self.tree, dimensions))
-        filled = collect_at_most(self.rows.groupBy("leaf").count(), self.tree.leaf_count, "leaves")
-        self.leaf_sizes = np.zeros(len(self.tree.children), np.int64)
-        self.leaf_sizes[filled["leaf"].to_numpy()] = filled["count"].to_numpy()
+        top = KMeansTree.fit(sample, settings.branching, settings.leaf_rows, settings.seed)
+        self._file(rows, top)
+        if self.leaf_sizes.max() > settings.crowded_rows and (subtrees := self._subtrees()):
+            self._file(rows, top.grafted(subtrees))
 
     def calibrate(self, queries: DataFrame) -> Calibration:
         """Widen the visits until the recall, less two standard errors, reaches the wanted one."""
@@ -105,8 +109,7 @@ class TreeIndex:
         truth = self._true_leaves(sample)
         needed = []
         for query_id, query in zip(sample.ids.tolist(), sample.units()):
-            order = {leaf: no for no, leaf in enumerate(self.tree.best_bins(query), 1)}
-            needed.extend(order[leaf] for leaf in truth.get(query_id, []))
+            needed.extend(_visits_to_reach(truth.get(query_id, []), self.tree.best_bins(query)))
 
         visits, leaves = 1, self.tree.leaf_count
         while visits < leaves and needed:
@@ -137,6 +140,47 @@ class TreeIndex:
         tiles = askers.groupBy("tile", "group").cogroup(rows.groupBy("tile", "group"))
         return _ranked(tiles.applyInArrow(search_tile, _MATCH_SCHEMA), k)
 
+    def _file(self, rows: DataFrame, tree: KMeansTree) -> None:
+        """Store every row with its leaf of the tree, and count the rows of each leaf."""
+        self.tree, self.rows = tree, scratch_table(_with_leaf(rows, tree, self.dimensions))
+        filled = collect_at_most(self.rows.groupBy("leaf").count(), tree.leaf_count, "leaves")
+        self.leaf_sizes = np.zeros(len(tree.children), np.int64)
+        self.leaf_sizes[filled["leaf"].to_numpy()] = filled["count"].to_numpy()
+
+    def _subtrees(self) -> dict[int, KMeansTree]:
+        """The subtree of each crowded leaf whose rows divide. They share their nodes by size."""
+        dimensions, settings, sizes = self.dimensions, self.settings, self.leaf_sizes
+        rows_per_node = int(sizes.sum()) * dimensions / MOST_SUBTREE_VALUES
+        # Leaves grow once the nodes would run out, so that every branch is refined alike.
+        wanted_rows = max(settings.crowded_rows, 3 * rows_per_node)
+        most_sampled = min(settings.sample_rows, MOST_SAMPLE_VALUES // dimensions)
+        share = F.least(F.lit(settings.leaf_rows / wanted_rows), most_sampled / F.col("leaf_size"))
+
+        def fit(rows: pa.Table) -> pa.Table:
+            leaf, sample = rows["leaf"][0].as_py(), Vectors.of(rows.sort_by("draw"), dimensions)
+            shape = (settings.branching, settings.leaf_rows, settings.seed)
+            tree = KMeansTree.fit(sample.units(), *shape, sizes[leaf] / rows_per_node)
+            nodes = {"centres": tree.centres.tobytes(), "child_counts": [*map(len, tree.children)]}
+            return pa.Table.from_pylist([{"leaf": leaf, **nodes}])
+
+        fitted = (
+            self.rows.join(self._stretches(), "leaf")
+            .withColumn("draw", uniform(settings.seed, "vec_id", "embedding"))
+            .where(F.when(F.col("leaf_size") > settings.crowded_rows, F.col("draw") < share))
+            .select("leaf", "draw", "vec_id", "embedding")
+            # Identical rows draw alike, and would all be sampled together.
+            .distinct()
+            .repartition(shuffle_width(self.rows.sparkSession), "leaf")
+            .groupBy("leaf")
+            .applyInArrow(fit, _SUBTREE_SCHEMA)
+            .where(F.size("child_counts") > 1)
+        )
+        columns = collect_at_most(fitted, self.tree.leaf_count, "subtrees").to_pydict().values()
+        return {
+            leaf: KMeansTree.from_levels(np.frombuffer(centres).reshape(-1, dimensions), counts)
+            for leaf, centres, counts in zip(*columns)
+        }
+
     def _sample(self, rows: DataFrame, size: int) -> Vectors:
         size = max(min(size, MOST_SAMPLE_VALUES // self.dimensions), 1)
         drawn = rows.withColumn("draw", uniform(self.settings.seed, "vec_id", "embedding"))
@@ -160,17 +204,20 @@ class TreeIndex:
         leaves = best.groupBy("query_id").agg(F.collect_list("leaf").alias("leaves"))
         return dict(zip(*collect_at_most(leaves, len(queries.ids), "queries").to_pydict().values()))
 
-    def _tiled(self, tile_rows: int) -> DataFrame:
-        """The rows with their ``tile``, by a place drawn within their leaf's stretch."""
+    def _stretches(self) -> DataFrame:
+        """Where each leaf starts when all are laid end to end, and its size, for broadcast."""
         columns = {
             "leaf": np.arange(len(self.leaf_sizes), dtype=np.int32),
             "leaf_start": offsets_of(self.leaf_sizes)[:-1],
             "leaf_size": self.leaf_sizes,
         }
-        stretches = F.broadcast(self.rows.sparkSession.createDataFrame(pa.table(columns)))
+        return F.broadcast(self.rows.sparkSession.createDataFrame(pa.table(columns)))
+
+    def _tiled(self, tile_rows: int) -> DataFrame:
+        """The rows with their ``tile``, by a place drawn within their leaf's stretch."""
         place = F.col("leaf_start") + F.pmod(F.xxhash64("vec_id"), F.col("leaf_size"))
         tile = F.floor(place / tile_rows).alias("tile")
-        return self.rows.join(stretches, "leaf").select(*self.rows.columns, tile)
+        return self.rows.join(self._stretches(), "leaf").select(*self.rows.columns, tile)
 
     def _probes(self, queries: DataFrame, visits: int, tile_rows: int) -> DataFrame:
         """Each query once for every ``tile`` that it needs, with its ``leaves`` there.
@@ -218,6 +265,16 @@ def _with_leaf(rows: DataFrame, tree: KMeansTree, dimensions: int) -> DataFrame:
     return rows.mapInArrow(descend, f"{rows.schema.toDDL()}, leaf int")
 
 
+def _visits_to_reach(leaves: list[int], walk: Iterator[int]) -> list[int]:
+    """The number of the visit that reaches each of the leaves. The walk goes no further."""
+    visit_of, missing = {}, set(leaves)
+    while missing:
+        leaf = next(walk)
+        visit_of[leaf] = len(visit_of) + 1
+        missing.discard(leaf)
+    return [visit_of[leaf] for leaf in leaves]
+
+
 def _search_tile(asking: pa.Table, held: pa.Table, dimensions: int, k: int) -> Matches:
     """Compare the rows of each leaf of a tile with just the queries that visit the leaf."""
     queries, rows = Vectors.of(asking, dimensions), Vectors.of(held, dimensions)

@@ -49,6 +49,31 @@ def test_a_walk_starts_at_the_own_leaf_and_reaches_every_other():
         assert sorted(walk) == sorted(set(leaves))
 
 
+def test_a_grafted_tree_reaches_every_leaf_and_keeps_to_its_nodes():
+    vectors = clustered(2000)
+    top = KMeansTree.fit(vectors[:100], branching=4, leaf_rows=30, seed=1)
+    below = {leaf: vectors[top.leaves_of(vectors) == leaf] for leaf in top.best_bins(vectors[0])}
+    tree = top.grafted({leaf: KMeansTree.fit(own, 4, 1, 1, 10) for leaf, own in below.items()})
+
+    assert len(top.children) < len(tree.children) <= len(top.children) + 10 * len(below)
+    assert sorted(tree.best_bins(vectors[0])) == sorted(set(tree.leaves_of(vectors)))
+    assert below.keys().isdisjoint(tree.leaves_of(vectors))
+
+
+def test_the_tree_outgrows_its_sample_where_leaves_are_crowded(spark):
+    vectors = clustered(3000)
+    vectors[::3] = vectors[0]
+    rows = local_frame(spark, enumerate(vectors.tolist()), VECTORS)
+    index = TreeIndex(rows, 12, Search(leaf_rows=8, sample_rows=100, crowded_rows=24))
+    *_, second_fullest, fullest = sorted(index.leaf_sizes)
+    assert index.tree.leaf_count > 100 and index.leaf_sizes.sum() == 3000
+    assert second_fullest < 150 and fullest >= 1000
+
+    queries = rows.where("vec_id % 50 = 0")
+    found = index.search(queries, index.calibrate(queries).visits).collect()
+    assert recall_of(found, list(range(3000)), vectors, range(0, 3000, 50)) >= 0.9
+
+
 def test_recall_on_the_sample_embeddings(spark, sample):
     rows = table_rows(sample, "embeddings")
     ids, vectors = [row["vec_id"] for row in rows], np.array([row["embedding"] for row in rows])
