@@ -2,19 +2,49 @@
 
 The normal equations have one unknown per id and couple only ids that share a row. They are solved
 by conjugate gradients, with the unknowns as a table; each step is a join and two aggregations.
+Unknowns and links are numbered and bucketed once, so a step shuffles nothing but partial sums.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargrove.operators.joins import lookup
+from stargrove.operators.joins import ROWS_PER_SALT, lookup
+from stargrove.operators.skew import hot_keys, task_count
+from stargrove.runtime.buckets import MOST_BUCKETS, scratch_buckets
+from stargrove.runtime.session import session_settings
 from stargrove.runtime.storage import scratch_table
 
 MOST_STEPS = 500
 
 
+class _Links(NamedTuple):
+    """The ``n_rows`` that each ``unknown`` shares with a ``partner``.
+
+    Ordinary links lie in their partner's bucket. Those of a hot partner stay spread out.
+    """
+
+    ordinary: DataFrame
+    hot: DataFrame | None
+    hot_partners: DataFrame
+
+    @classmethod
+    def stored(cls, links: DataFrame, buckets: int) -> "_Links":
+        partners = hot_keys(links, ["partner"], ROWS_PER_SALT)
+        ordinary = links.join(partners, "partner", "anti").repartition(buckets, "partner")
+        hot = None if partners.isEmpty() else scratch_table(links.join(partners, "partner", "semi"))
+        return cls(scratch_buckets(ordinary, "partner", buckets), hot, partners)
+
+    def joined(self, by_partner: DataFrame) -> DataFrame:
+        ordinary = self.ordinary.join(by_partner.hint("merge"), "partner")
+        if self.hot is None:
+            return ordinary
+        few = F.broadcast(by_partner.join(self.hot_partners, "partner", "semi"))
+        return ordinary.unionByName(self.hot.join(few, "partner"))
+
+
 def fit_offsets(
     rows: DataFrame, kinds: Sequence[str], error: str, penalty: float, tolerance: float
 ) -> DataFrame:
@@ -25,22 +55,51 @@ def fit_offsets(
     null id has no offset.
     """
     pairs = rows.groupBy(*kinds).agg(F.count("*").alias("n_rows"), F.sum(error).alias("error"))
-    first, second = (_unknown(kind) for kind in kinds)
-    both_ways = F.stack(F.lit(2), first, second, second, first).alias("unknown", "partner")
-    links = pairs.select(both_ways, "n_rows", "error").where(F.isnotnull("unknown"))
-    links = scratch_table(links)
-    state = links.groupBy("unknown").agg(
-        (F.sum("n_rows") + penalty).alias("diagonal"),
-        F.sum("error").alias("residual"),
+    pairs = scratch_table(pairs)
+    unknowns, buckets = _unknowns(pairs, kinds, penalty), min(task_count(pairs), MOST_BUCKETS)
+    links = _Links.stored(_numbered_links(pairs, unknowns, kinds), buckets)
+    start = unknowns.select(
+        *("unknown", "diagonal", "residual"),
         F.lit(0.0).alias("offset"),
-        (F.sum("error") / (F.sum("n_rows") + penalty)).alias("direction"),
+        (F.col("residual") / F.col("diagonal")).alias("direction"),
+    )
+    # The sums then arrive in the buckets of their unknowns.
+    with session_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": str(buckets)}):
+        # The diagonal outweighs the rest of its row by the penalty, which bounds the error.
+        solved = _solve(start, links, buckets, penalty * tolerance)
+        return scratch_table(unknowns.join(solved, "unknown").select("kind", "id", "offset"))
+
+
+def _unknowns(pairs: DataFrame, kinds: Sequence[str], penalty: float) -> DataFrame:
+    """Every ``kind`` and ``id`` with its equation, and with a number as its ``unknown``."""
+    both = F.stack(F.lit(2), *(part for kind in kinds for part in (F.lit(kind), F.col(kind))))
+    return scratch_table(
+        pairs.select(both.alias("kind", "id"), "n_rows", "error")
+        .where(F.isnotnull("id"))
+        .groupBy("kind", "id")
+        .agg((F.sum("n_rows") + penalty).alias("diagonal"), F.sum("error").alias("residual"))
+        .withColumn("unknown", F.monotonically_increasing_id())
     )
+
+
+def _numbered_links(pairs: DataFrame, unknowns: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    """The pairs without a null id, both ways round and by the numbers of their ids."""
+    pairs = pairs.where(F.isnotnull(kinds[0]) & F.isnotnull(kinds[1])).drop("error")
+    for kind, name in zip(kinds, ("unknown", "partner"), strict=True):
+        numbers = unknowns.where(F.col("kind") == kind).select("id", "unknown").toDF(kind, name)
+        pairs = scratch_table(lookup(pairs, numbers, [kind]).drop(kind))
+    both_ways = F.stack(F.lit(2), "unknown", "partner", "partner", "unknown")
+    return pairs.select(both_ways.alias("unknown", "partner"), "n_rows")
+
+
+def _solve(start: DataFrame, links: _Links, buckets: int, most_residual: float) -> DataFrame:
+    """The ``offset`` of every ``unknown``, once no residual exceeds the given one."""
+    state = scratch_buckets(start.repartition(buckets, "unknown"), "unknown", buckets)
     for _ in range(MOST_STEPS):
-        state = scratch_table(_with_image(state, links.where(F.isnotnull("partner"))))
+        state = scratch_buckets(_with_image(state, links), "unknown", buckets)
         sums = state.agg(*_inner_products()).first()
-        # The diagonal outweighs the rest of its row by the penalty, which bounds the error.
-        if (sums.worst or 0.0) <= penalty * tolerance:
-            return state.select("unknown.*", "offset")
+        if (sums.worst or 0.0) <= most_residual:
+            return state.select("unknown", "offset")
         step = sums.rr / sums.dq
         carried = (sums.rr - 2 * step * sums.rq + step * step * sums.qq) / sums.rr
         residual = F.col("residual") - step * F.col("image")
@@ -53,14 +112,10 @@ def fit_offsets(
     raise ArithmeticError(f"the offsets did not settle within {MOST_STEPS} steps")
 
 
-def _unknown(kind: str) -> Column:
-    return F.when(F.isnotnull(kind), F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("id")))
-
-
-def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
+def _with_image(state: DataFrame, links: _Links) -> DataFrame:
     """Add ``image``, the system's matrix times the ``direction``."""
     directions = state.select(F.col("unknown").alias("partner"), "direction")
-    coupled = lookup(links, directions, ["partner"]).groupBy("unknown")
+    coupled = links.joined(directions).groupBy("unknown")
     pulls = coupled.agg(F.sum(F.col("n_rows") * F.col("direction")).alias("pull"))
     image = F.col("diagonal") * F.col("direction") + F.zeroifnull("pull")
     return state.join(pulls, "unknown", "left").withColumn("image", image).drop("pull")
