@@ -4,6 +4,7 @@ The results are ordinary :class:`Forest` objects, so scoring, saving and explain
 Time and memory grow with the feature width, and a forest depends on how the rows are partitioned.
 """
 
+import math
 import time
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
@@ -20,6 +21,11 @@ from stargrove.runtime.storage import scratch_folder
 from stargrove.trees.model import MOST_NODES, Fitted, Forest, Node, Tree
 from stargrove.trees.spec import ModelSpec
 
+# MLlib caches one integer per row and slot, and a task reads all of its partition in every pass.
+DENSE_BYTES_PER_TASK = 256 * 2**20
+
+_BYTES_PER_SLOT = 4
+
 
 def fit_with_mllib(rows: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str, Fitted]:
     """Train the named models one after the other; takes the same rows as ``fit_sparse``."""
@@ -29,7 +35,8 @@ def fit_with_mllib(rows: DataFrame, specs: Mapping[str, ModelSpec]) -> dict[str,
         examples = _examples(rows, spec)
         trees = []
         if not examples.isEmpty():
-            trees = _trees(rows.sparkSession, _estimator(spec).fit(examples), spec)
+            model = _estimator(spec).fit(with_tfidf(_task_sized(examples, spec), spec.weights))
+            trees = _trees(rows.sparkSession, model, spec)
         fitted[name] = Fitted(Forest(trees, spec.weights), time.monotonic() - started)
     return fitted
 
@@ -41,7 +48,18 @@ def _examples(rows: DataFrame, spec: ModelSpec) -> DataFrame:
         class_no = F.col("label").cast("int") - LOWEST
         weight = F.lit([spec.class_weights.get(star, 0.0) for star in STARS])[class_no]
         rows = rows.where(is_whole_star("label")).withColumns({"weight": weight, "label": class_no})
-    return with_tfidf(rows, spec.weights)
+    return rows
+
+
+def _task_sized(rows: DataFrame, spec: ModelSpec) -> DataFrame:
+    """The rows as they lie, or dealt out anew if MLlib would expand a partition beyond a task."""
+    sizes = rows.groupBy(F.spark_partition_id()).count()
+    all_rows, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+    most_rows = max(DENSE_BYTES_PER_TASK // (_BYTES_PER_SLOT * len(spec.weights)), 1)
+    if largest <= most_rows:
+        return rows
+    # Bootstrap samples follow the order of the rows, which a shuffle alone would leave to chance.
+    return rows.repartition(math.ceil(all_rows / most_rows)).sortWithinPartitions("row_key")
 
 
 def _estimator(spec: ModelSpec) -> Estimator:
