@@ -4,7 +4,8 @@ A review fills some fifty of thousands of slots. Trees ask "which reviews hold t
 index answers that without touching the others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,8 @@ import pyarrow as pa
 _COUNT_BITS, _ROW_BITS = 31, 16
 
 BLOCK_ROWS = 2**_ROW_BITS
+# Work on a block goes through about this many filled slots at a time.
+SECTION_ENTRIES = 2**17
 
 
 class CountBlock(NamedTuple):
@@ -34,14 +37,42 @@ class CountBlock(NamedTuple):
         filled_slots = vectors.field("indices").value_lengths().to_numpy()
         rows = np.repeat(np.arange(len(vectors)), filled_slots)
         # Numbering the block's few different counts lets slot, count and row share one sort key.
-        different = np.unique(counts)
-        pairs = slots * len(different) + np.searchsorted(different, counts)
-        keys = np.sort(pairs << _ROW_BITS | rows)
+        if (highest := counts.max(initial=0)) < 2**_ROW_BITS:
+            different = np.arange(highest + 1)
+        else:
+            different, counts = np.unique(counts, return_inverse=True)
+        keys = (slots * len(different) + counts) << _ROW_BITS | rows
+        keys.sort()
         starts = run_starts(keys >> _ROW_BITS)
         slots, count_no = np.divmod(keys[starts] >> _ROW_BITS, len(different))
         bins = to_bins(slots, different[count_no])
         return cls(len(vectors), bins, np.append(starts, len(keys)), keys.astype(np.uint16))
 
+    @classmethod
+    def joined(cls, blocks: Sequence["CountBlock"]) -> "CountBlock":
+        """One index of at most ``BLOCK_ROWS`` rows, given block after block."""
+        bins = np.unique(np.concatenate([block.bins for block in blocks]))
+        places = [np.searchsorted(bins, block.bins) for block in blocks]
+        starts = np.zeros(len(bins) + 1, np.int64)
+        for block, place in zip(blocks, places):
+            starts[place + 1] += np.diff(block.starts)
+        starts = np.cumsum(starts)
+        rows, free, size = np.empty(starts[-1], np.uint16), starts.copy(), 0
+        for block, place in zip(blocks, places):
+            first = free[place]
+            free[place] += np.diff(block.starts)
+            rows[_ranges(first, free[place])] = block.rows + np.int32(size)
+            size += block.size
+        return cls(size, bins, starts, rows)
+
+    def sections(self) -> Iterator["CountBlock"]:
+        """The block cut between bins, so that what is computed from each part stays small."""
+        edges = run_starts(self.starts[:-1] // SECTION_ENTRIES).tolist()
+        for first, end in pairwise([0, *edges[1:], len(self.bins)]):
+            starts = self.starts[first : end + 1]
+            rows = self.rows[starts[0] : starts[-1]]
+            yield CountBlock(self.size, self.bins[first:end], starts - starts[0], rows)
+
     def select(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bins of some slots, the number of rows in each, and those rows bin after bin."""
         first, end = np.searchsorted(self.bins, [to_bins(slots, 0), to_bins(slots + 1, 0)])

@@ -1,17 +1,18 @@
 """The two halves of one level of training: label sums per task, and the best split from them."""
 
-from collections.abc import Iterator, Sequence
-from itertools import groupby
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from stargrove.trees.blocks import CountBlock, count_of, run_starts, slot_of, to_bins
+from stargrove.trees.blocks import CountBlock, count_of, run_starts, slot_of
 from stargrove.trees.model import LEAF, Tree
 from stargrove.trees.spec import ModelSpec, SlotDraws
 
 # Smaller gains are rounding noise in a node whose labels are all equal.
 _LEAST_GAIN = 1e-12
+# A task hands its sums on to the shuffle rather than hold more than this.
+HELD_BYTES = 64 * 2**20
 
 
 class TrainingBlock(NamedTuple):
@@ -36,7 +37,7 @@ class Frontier(NamedTuple):
 class Histogram(NamedTuple):
     """Summed statistics: a column of ``totals`` per frontier node, and of ``sums`` per cell.
 
-    A cell is a bin within one node, the nodes' slots being numbered on from one node to the next.
+    A cell is a bin within one node: the bin times the number of nodes, plus the node's position.
     Only cells that occur are listed. Rows without a slot are never visited for it: they are the
     node's total less the slot's cells.
     """
@@ -46,37 +47,67 @@ class Histogram(NamedTuple):
     sums: np.ndarray
 
 
-def histograms(block: TrainingBlock, frontiers: Sequence[Frontier]) -> Iterator[Histogram]:
-    """For each frontier, sum up the block's rows that are on it and in the tree's sample."""
-    _, bins, starts, rows = block.counts
-    rows, bin_no = rows.astype(np.intp), np.repeat(np.arange(len(bins)), np.diff(starts))
-    for _, of_one_model in groupby(frontiers, key=lambda frontier: frontier.model):
-        own = list(of_one_model)
-        slot_keys = own[0].spec.slot_keys[slot_of(bins)].take(bin_no)
-        yield from (_histogram(block, frontier, rows, bin_no, slot_keys) for frontier in own)
-
-
-def _histogram(
-    block: TrainingBlock, frontier: Frontier, rows: np.ndarray, bin_no: np.ndarray, keys: np.ndarray
-) -> Histogram:
-    """The last three arguments give the row, the bin and the slot's key of every filled slot."""
+class RunningSum:
+    """Histograms of one frontier, added up whenever the new ones outweigh the sum so far."""
+
+    def __init__(self) -> None:
+        self._parts: list[Histogram] = []
+        self.nbytes = 0
+
+    def add(self, part: Histogram) -> None:
+        """Take in one more histogram."""
+        self._parts.append(part)
+        self.nbytes += _nbytes(part)
+        if self.nbytes > 3 * _nbytes(self._parts[0]):
+            self._parts = [self.total()]
+            self.nbytes = _nbytes(self._parts[0])
+
+    def total(self) -> Histogram:
+        """The sum of all that were added."""
+        return merge(self._parts)
+
+
+def partial_sums(
+    blocks: Iterable[TrainingBlock], frontiers: Sequence[Frontier], held_bytes: int = HELD_BYTES
+) -> Iterator[tuple[int, Histogram]]:
+    """Histograms by position of their frontier. One has several if they outgrow ``held_bytes``."""
+    pending, held = {}, 0
+    for block in blocks:
+        for number, frontier in enumerate(frontiers):
+            own = pending.setdefault(number, RunningSum())
+            held -= own.nbytes
+            own.add(histogram(block, frontier))
+            if held + own.nbytes > held_bytes:
+                yield number, pending.pop(number).total()
+            else:
+                held += own.nbytes
+    for number in list(pending):
+        yield number, pending.pop(number).total()
+
+
+def histogram(block: TrainingBlock, frontier: Frontier) -> Histogram:
+    """Sum up the block's rows that are on the frontier and in the tree's sample."""
     _, spec, tree, node_no, draws = frontier
+    nodes = len(node_no)
     on_frontier = np.full(len(tree.node_no), -1)
-    on_frontier[np.searchsorted(tree.node_no, node_no)] = np.arange(len(node_no))
-    node = on_frontier[tree.leaves(block.counts, spec.weights)]
+    on_frontier[np.searchsorted(tree.node_no, node_no)] = np.arange(nodes)
+    node = on_frontier.take(tree.leaves(block.counts, spec.weights))
     times = spec.times_drawn(tree.tree_no, block.row_keys, block.parts) * (node >= 0)
     statistics = spec.statistics(block.labels) * times
 
     multiplier, bar = draws.multiplier[node] * (times > 0), draws.bar[node]
-    drawn = np.flatnonzero(multiplier.take(rows) * keys >= bar.take(rows))
-    bins, rows, bin_no = block.counts.bins, rows.take(drawn), bin_no.take(drawn)
-    filled, cell_no = _renumber((node * len(bins)).take(rows) + bin_no, len(node_no) * len(bins))
-    cell_node, cell_bin = np.divmod(filled, max(len(bins), 1))
-    return Histogram(
-        totals=_sum_by(np.maximum(node, 0), statistics, len(node_no)),
-        cells=to_bins(cell_node * len(spec.weights), 0) + bins[cell_bin],
-        sums=_sum_by(cell_no, [statistic.take(rows) for statistic in statistics], len(filled)),
-    )
+    cells, sums = [], []
+    for _, bins, starts, rows in block.counts.sections():
+        rows, keys = rows.astype(np.intp), np.repeat(spec.slot_keys[slot_of(bins)], np.diff(starts))
+        chosen = np.flatnonzero(multiplier.take(rows) * keys >= bar.take(rows))
+        rows, sizes = rows.take(chosen), np.diff(np.searchsorted(chosen, starts))
+        own_cell = np.repeat(np.arange(len(bins)) * nodes, sizes) + node.take(rows)
+        filled, cell_no = _renumber(own_cell, len(bins) * nodes)
+        bin_no = filled // nodes
+        cells.append(filled + (bins.take(bin_no) - bin_no) * nodes)
+        sums.append(_sum_by(cell_no, [own.take(rows) for own in statistics], len(filled)))
+    totals = _sum_by(np.maximum(node, 0), statistics, nodes)
+    return Histogram(totals, np.concatenate(cells), np.hstack(sums))
 
 
 def merge(parts: Sequence[Histogram]) -> Histogram:
@@ -101,8 +132,11 @@ def best_splits(merged: Histogram, spec: ModelSpec) -> dict[str, np.ndarray]:
     squared error, or in weighted Gini impurity. Gains are compared in single precision, so that the
     order of summing does not decide a tie; the lowest slot and count win.
     """
-    node, slot = np.divmod(slot_of(merged.cells), len(spec.weights))
-    right_sums, greatest_left_count = _right_sides(merged)
+    bins, node = np.divmod(merged.cells, merged.totals.shape[1])
+    by_node = np.argsort(node.astype(np.min_scalar_type(merged.totals.shape[1])), kind="stable")
+    bins, node = bins[by_node], node[by_node]
+    slot, sums = slot_of(bins), merged.sums.take(by_node, axis=1)
+    right_sums, greatest_left_count = _right_sides(node * len(spec.weights) + slot, bins, sums)
     left_weight, left = spec.estimate(merged.totals.take(node, axis=1) - right_sums)
     right_weight, right = spec.estimate(right_sums)
     weight, value = spec.estimate(merged.totals)
@@ -131,15 +165,21 @@ def best_splits(merged: Histogram, spec: ModelSpec) -> dict[str, np.ndarray]:
     }
 
 
-def _right_sides(merged: Histogram) -> tuple[np.ndarray, np.ndarray]:
+def _right_sides(
+    node_slots: np.ndarray, bins: np.ndarray, sums: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """For each cell: the sums over it and its slot's higher counts, and the next lower count."""
-    starts = run_starts(slot_of(merged.cells))
-    sizes = np.diff(starts, append=len(merged.cells))
-    running = np.cumsum(merged.sums, axis=1)
+    starts = run_starts(node_slots)
+    sizes = np.diff(starts, append=len(bins))
+    running = np.cumsum(sums, axis=1)
     after = np.repeat(running[:, starts + sizes - 1], sizes, axis=1) - running
-    next_lower = np.roll(count_of(merged.cells), 1)
+    next_lower = np.roll(count_of(bins), 1)
     next_lower[starts] = 0
-    return merged.sums + after, next_lower
+    return sums + after, next_lower
+
+
+def _nbytes(part: Histogram) -> int:
+    return sum(array.nbytes for array in part)
 
 
 def _renumber(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:

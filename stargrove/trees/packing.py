@@ -3,13 +3,21 @@
 Their arrays pass through Spark as binary values, which it copies instead of converting.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from stargrove.trees.blocks import BLOCK_ROWS, CountBlock, count_of, pieces, slot_of, to_bins
+from stargrove.trees.blocks import (
+    BLOCK_ROWS,
+    CountBlock,
+    count_of,
+    pieces,
+    run_starts,
+    slot_of,
+    to_bins,
+)
 from stargrove.trees.histograms import Frontier, Histogram, TrainingBlock
 
 _BLOCK_TYPES = {
@@ -20,9 +28,10 @@ _BLOCK_TYPES = {
     "labels": np.float64,
     "parts": np.int32,
 }
-_HISTOGRAM_PARTS = ("totals", "slot_steps", "counts", "sums")
+_HISTOGRAM_PARTS = ("totals", "slot_steps", "counts", "sizes", "nodes", "sums")
 _NARROW_TYPES = (np.uint8, np.uint16, np.float32, np.float64)
-_BLOCK_BYTES = 48 * 2**20
+_BLOCK_ENTRIES = 2**22
+_PER_ROW = ("row_keys", "labels", "parts")
 
 BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
 HISTOGRAM_SCHEMA = ", ".join(
@@ -34,10 +43,17 @@ BYTES_PER_ENTRY = np.dtype(_BLOCK_TYPES["rows"]).itemsize
 
 def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each block of reviews with ``counts``, ``row_keys``, ``labels`` and ``parts``."""
-    for batch in _block_sized(batches):
-        counts = CountBlock.of(batch["counts"])
-        per_row = {name: batch[name].to_numpy() for name in ("row_keys", "labels", "parts")}
-        yield _one_row(bins=counts.bins, starts=counts.starts, rows=counts.rows, **per_row)
+    held, rows, entries = [], 0, 0
+    for piece in (piece for batch in batches for piece in pieces(batch)):
+        if rows + len(piece) > BLOCK_ROWS or entries > _BLOCK_ENTRIES:
+            yield _block_row(held)
+            held, rows, entries = [], 0, 0
+        # Indexed at once, since the index takes a sixth of the vectors' memory.
+        counts = CountBlock.of(piece["counts"])
+        held.append(TrainingBlock(counts, *(piece[name].to_numpy().copy() for name in _PER_ROW)))
+        rows, entries = rows + counts.size, entries + len(counts.rows)
+    if held:
+        yield _block_row(held)
 
 
 def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[TrainingBlock]:
@@ -50,22 +66,30 @@ def pack_bands(
     number: int, frontier: Frontier, whole: Histogram, bands: int
 ) -> Iterator[pa.RecordBatch]:
     """Cut a histogram between slots into rows, so that many tasks can reduce even a single root."""
-    node_slots = len(frontier.node_no) * len(frontier.spec.weights)
-    edges = np.searchsorted(slot_of(whole.cells), np.arange(bands + 1) * node_slots // bands)
+    nodes, width = len(frontier.node_no), len(frontier.spec.weights)
+    edges = np.searchsorted(whole.cells, to_bins(np.arange(bands + 1) * width // bands, 0) * nodes)
     for band, (first, end) in enumerate(pairwise(edges)):
-        cells, sums = whole.cells[first:end], whole.sums[:, first:end]
-        parts = (whole.totals, np.diff(slot_of(cells), prepend=0), count_of(cells), sums)
-        packed = dict(zip(_HISTOGRAM_PARTS, map(_narrowed, parts)))
-        yield _one_row(frontier=number, band=band, **packed)
+        own = Histogram(whole.totals, whole.cells[first:end], whole.sums[:, first:end])
+        yield _one_row(frontier=number, band=band, **pack_histogram(own))
+
 
+def pack_histogram(part: Histogram) -> dict[str, bytes]:
+    """A histogram's columns. Each bin is named once, with the number of nodes that fill it."""
+    bins, nodes = np.divmod(part.cells, part.totals.shape[1])
+    starts = run_starts(bins)
+    bins, sizes = bins[starts], np.diff(starts, append=len(bins))
+    slot_steps = np.diff(slot_of(bins), prepend=0)
+    parts = (part.totals, slot_steps, count_of(bins), sizes, nodes, part.sums)
+    return dict(zip(_HISTOGRAM_PARTS, map(_narrowed, parts)))
 
-def unpack_bands(batches: Iterator[pa.RecordBatch], frontier: Frontier) -> Iterator[Histogram]:
-    """The histograms in rows made by :func:`pack_bands`."""
-    for packed in _arrays(batches, dict.fromkeys(_HISTOGRAM_PARTS, np.uint8)):
-        totals, slot_steps, counts, sums = map(_widened, packed)
-        cells = to_bins(np.cumsum(slot_steps, dtype=np.int64), counts.astype(np.int64))
-        totals = totals.reshape(-1, len(frontier.node_no))
-        yield Histogram(totals, cells, sums.reshape(len(totals), len(cells)))
+
+def unpack_bands(batches: Iterator[pa.RecordBatch], nodes: int) -> Iterator[Histogram]:
+    """The histograms of so many nodes in rows made by :func:`pack_bands`."""
+    for totals, *places, sums in _arrays(batches, dict.fromkeys(_HISTOGRAM_PARTS, np.uint8)):
+        slot_steps, counts, sizes, node = (_widened(part, np.int64) for part in places)
+        cells = np.repeat(to_bins(np.cumsum(slot_steps), counts) * nodes, sizes) + node
+        totals = _widened(totals, np.float64).reshape(-1, nodes)
+        yield Histogram(totals, cells, _widened(sums, np.float64).reshape(len(totals), len(cells)))
 
 
 def _narrowed(values: np.ndarray) -> bytes:
@@ -76,20 +100,15 @@ def _narrowed(values: np.ndarray) -> bytes:
     return narrow.tobytes() + narrow.dtype.char.encode()
 
 
-def _widened(packed: np.ndarray) -> np.ndarray:
-    return packed[:-1].view(chr(packed[-1])).astype(np.float64)
+def _widened(packed: np.ndarray, data_type: type) -> np.ndarray:
+    return packed[:-1].view(chr(packed[-1])).astype(data_type)
 
 
-def _block_sized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held = []
-    for piece in (piece for batch in batches for piece in pieces(batch)):
-        too_many = sum(map(len, held)) + len(piece) > BLOCK_ROWS
-        if too_many or sum(batch.nbytes for batch in held) > _BLOCK_BYTES:
-            yield pa.concat_batches(held)
-            held = []
-        held.append(piece)
-    if held:
-        yield pa.concat_batches(held)
+def _block_row(held: Sequence[TrainingBlock]) -> pa.RecordBatch:
+    counts, *per_row = zip(*held)
+    _, bins, starts, rows = CountBlock.joined(counts)
+    per_row = dict(zip(_PER_ROW, map(np.concatenate, per_row)))
+    return _one_row(bins=bins, starts=starts, rows=rows, **per_row)
 
 
 def _one_row(**values: np.ndarray | bytes | int) -> pa.RecordBatch:

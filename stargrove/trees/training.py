@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stargrove.operators.skew import core_count
+from stargrove.runtime.session import session_settings
 from stargrove.trees.growth import Growth
-from stargrove.trees.histograms import Frontier, Histogram, best_splits, histograms, merge
+from stargrove.trees.histograms import Frontier, RunningSum, best_splits, partial_sums
 from stargrove.trees.model import LEAF, Fitted, Forest
 from stargrove.trees.packing import (
     BLOCK_SCHEMA,
@@ -44,7 +45,8 @@ BYTES_PER_REDUCER = 2**30
 
 _BYTES_PER_CELL = 10
 _COUNTS_PER_SLOT = 4
-_UNMERGED_HISTOGRAMS = 8
+# A block or a histogram is one large row, so a limit on a batch's rows does not keep it small.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
 _SPLIT_SCHEMA = (
     "frontier bigint, node_no bigint, weight double, value array<double>, gain float, "
     "slot bigint, threshold double, left array<double>, right array<double>"
@@ -84,8 +86,9 @@ def training_set(rows: DataFrame) -> Iterator["TrainingSet"]:
         .persist(StorageLevel.MEMORY_AND_DISK_DESER)
     )
     try:
-        (entry_bytes,) = blocks.agg(F.zeroifnull(F.sum(F.length("rows")))).first()
-        yield TrainingSet(blocks, entry_bytes / BYTES_PER_ENTRY / tasks, tasks)
+        with session_settings(rows.sparkSession, _SMALL_BATCHES):
+            (entry_bytes,) = blocks.agg(F.zeroifnull(F.sum(F.length("rows")))).first()
+            yield TrainingSet(blocks, entry_bytes / BYTES_PER_ENTRY / tasks, tasks)
     finally:
         blocks.unpersist()
 
@@ -147,24 +150,20 @@ class TrainingSet:
         bands = math.ceil(reducers / len(frontiers))
 
         def sum_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            pending = defaultdict(list)
-            for block in unpack_blocks(batches):
-                for number, part in enumerate(histograms(block, frontiers)):
-                    _add(pending[number], part)
-            for number in list(pending):
-                yield from pack_bands(number, frontiers[number], merge(pending.pop(number)), bands)
+            for number, part in partial_sums(unpack_blocks(batches), frontiers):
+                yield from pack_bands(number, frontiers[number], part, bands)
 
         def choose(
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
             _, number, band = (part.as_py() for part in key)
-            frontier, pending = frontiers[number], []
-            for part in unpack_bands(batches, frontier):
-                _add(pending, part)
+            frontier, summed = frontiers[number], RunningSum()
+            for part in unpack_bands(batches, len(frontier.node_no)):
+                summed.add(part)
             columns = {
                 "frontier": np.full(len(frontier.node_no), number),
                 "node_no": frontier.node_no,
-                **best_splits(merge(pending), frontier.spec),
+                **best_splits(summed.total(), frontier.spec),
             }
             # The first band reports every node, the others only the nodes that they can split.
             reported = (columns["slot"] != LEAF) | (band == 0)
@@ -183,9 +182,3 @@ class TrainingSet:
         )
         best_last = sorted(candidates, key=lambda split: (split.gain, -split.slot))
         return {(split.frontier, split.node_no): split for split in best_last}.values()
-
-
-def _add(pending: list[Histogram], part: Histogram) -> None:
-    pending.append(part)
-    if len(pending) > _UNMERGED_HISTOGRAMS:
-        pending[:] = [merge(pending)]
