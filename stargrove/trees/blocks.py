@@ -81,6 +81,29 @@ class CountBlock(NamedTuple):
         return self.bins[chosen], self.starts[chosen + 1] - self.starts[chosen], rows
 
 
+class RowIndex(NamedTuple):
+    """A block turned round: row ``i`` fills the bins at ``bin_no[starts[i]:starts[i + 1]]``."""
+
+    starts: np.ndarray
+    bin_no: np.ndarray
+
+    @classmethod
+    def of(cls, block: CountBlock) -> "RowIndex":
+        """Index a block by row."""
+        narrow, wide = (np.uint16, np.uint32) if len(block.bins) < 2**16 else (np.uint32, np.uint64)
+        bits = np.iinfo(narrow).bits
+        keys = np.left_shift(block.rows, bits, dtype=wide)
+        keys |= np.repeat(np.arange(len(block.bins), dtype=narrow), np.diff(block.starts))
+        keys.sort()
+        starts = np.searchsorted(keys, np.arange(block.size, dtype=wide) << bits)
+        return cls(np.append(starts, len(keys)), keys.astype(narrow))
+
+    def select(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """How many bins each of some rows fills, and the positions of those bins row after row."""
+        first, end = self.starts.take(rows), self.starts.take(rows + 1)
+        return end - first, self.bin_no.take(_ranges(first, end)).astype(np.intp)
+
+
 def to_bins(slots: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
     """A bin is a slot with one count, as an integer that sorts by slot and then by count."""
     return slots << _COUNT_BITS | counts

@@ -24,7 +24,8 @@ class Growth:
         self._specs = specs
         trees = [(model, no) for model, spec in specs.items() for no in spec.tree_numbers()]
         self._nodes = {tree: {1: Node(1, [math.nan])} for tree in trees}
-        self._open_leaves = {tree: [1] for tree in trees}
+        # For each leaf, whether it is the larger of two siblings.
+        self._open_leaves = {tree: {1: False} for tree in trees}
 
     def take_frontiers(self) -> list[Frontier]:
         """The next level of all trees; empty once they are finished."""
@@ -36,13 +37,14 @@ class Growth:
             size = min(SLOTS_PER_FRONTIER // len(spec.weights), NODES_PER_FRONTIER)
             for node_no in batched(sorted(leaves), max(size, 1)):
                 draws = spec.slot_draws(tree_no, node_no)
-                frontiers.append(Frontier(model, spec, tree, np.array(node_no), draws))
-        self._open_leaves = defaultdict(list)
+                larger = np.array([leaves[leaf] for leaf in node_no])
+                frontiers.append(Frontier(model, spec, tree, np.array(node_no), draws, larger))
+        self._open_leaves = defaultdict(dict)
         return frontiers
 
     def apply(self, frontier: Frontier, split: Row) -> None:
         """Record what was found for one node of a frontier."""
-        tree, node_no = (frontier.model, frontier.tree.tree_no), split.node_no
+        tree, node_no = frontier.tree_key, split.node_no
         if not split.weight:
             # Only a root can be empty: the tree's sample holds no row.
             del self._nodes[tree]
@@ -56,7 +58,7 @@ class Growth:
         for child_no, value in enumerate((split.left, split.right), 2 * node_no):
             nodes[child_no] = Node(child_no, value)
             if child_depth < max_depth:
-                self._open_leaves[tree].append(child_no)
+                self._open_leaves[tree][child_no] = child_no % 2 == split.right_is_larger
 
     def forest(self, model: str) -> Forest:
         """The trees of one model."""

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from stargrove.trees.blocks import CountBlock, count_of, run_starts, slot_of
+from stargrove.trees.blocks import CountBlock, RowIndex, count_of, run_starts, slot_of
 from stargrove.trees.model import LEAF, Tree
 from stargrove.trees.spec import ModelSpec, SlotDraws
 
@@ -13,6 +13,8 @@ from stargrove.trees.spec import ModelSpec, SlotDraws
 _LEAST_GAIN = 1e-12
 # A task hands its sums on to the shuffle rather than hold more than this.
 HELD_BYTES = 64 * 2**20
+# Indexing a block by row pays if so many frontiers each need only a few of its rows.
+_FRONTIERS_PER_ROW_INDEX = 5
 
 
 class TrainingBlock(NamedTuple):
@@ -25,13 +27,26 @@ class TrainingBlock(NamedTuple):
 
 
 class Frontier(NamedTuple):
-    """Leaves on the deepest level of a growing tree that are to be split."""
+    """Leaves on the deepest level of a growing tree that are to be split.
+
+    ``larger`` marks the heavier of each two siblings. With ``every_slot`` the slots that a node did
+    not draw are summed too. If the level above, the ``parents``, was summed like that, the larger
+    siblings' terms are not visited: see :func:`with_larger_siblings`.
+    """
 
     model: str
     spec: ModelSpec
     tree: Tree
     node_no: np.ndarray
     draws: SlotDraws
+    larger: np.ndarray
+    every_slot: bool = False
+    parents: np.ndarray | None = None
+
+    @property
+    def tree_key(self) -> tuple[str, int]:
+        """The model and the number of the tree."""
+        return self.model, self.tree.tree_no
 
 
 class Histogram(NamedTuple):
@@ -72,11 +87,13 @@ def partial_sums(
 ) -> Iterator[tuple[int, Histogram]]:
     """Histograms by position of their frontier. One has several if they outgrow ``held_bytes``."""
     pending, held = {}, 0
+    subtracting = sum(frontier.parents is not None for frontier in frontiers)
     for block in blocks:
+        by_row = RowIndex.of(block.counts) if subtracting >= _FRONTIERS_PER_ROW_INDEX else None
         for number, frontier in enumerate(frontiers):
             own = pending.setdefault(number, RunningSum())
             held -= own.nbytes
-            own.add(histogram(block, frontier))
+            own.add(histogram(block, frontier, by_row))
             if held + own.nbytes > held_bytes:
                 yield number, pending.pop(number).total()
             else:
@@ -85,9 +102,9 @@ def partial_sums(
         yield number, pending.pop(number).total()
 
 
-def histogram(block: TrainingBlock, frontier: Frontier) -> Histogram:
+def histogram(block: TrainingBlock, frontier: Frontier, by_row: RowIndex | None) -> Histogram:
     """Sum up the block's rows that are on the frontier and in the tree's sample."""
-    _, spec, tree, node_no, draws = frontier
+    spec, tree, node_no = frontier.spec, frontier.tree, frontier.node_no
     nodes = len(node_no)
     on_frontier = np.full(len(tree.node_no), -1)
     on_frontier[np.searchsorted(tree.node_no, node_no)] = np.arange(nodes)
@@ -95,21 +112,82 @@ def histogram(block: TrainingBlock, frontier: Frontier) -> Histogram:
     times = spec.times_drawn(tree.tree_no, block.row_keys, block.parts) * (node >= 0)
     statistics = spec.statistics(block.labels) * times
 
-    multiplier, bar = draws.multiplier[node] * (times > 0), draws.bar[node]
-    cells, sums = [], []
-    for _, bins, starts, rows in block.counts.sections():
-        rows, keys = rows.astype(np.intp), np.repeat(spec.slot_keys[slot_of(bins)], np.diff(starts))
-        chosen = np.flatnonzero(multiplier.take(rows) * keys >= bar.take(rows))
-        rows, sizes = rows.take(chosen), np.diff(np.searchsorted(chosen, starts))
-        own_cell = np.repeat(np.arange(len(bins)) * nodes, sizes) + node.take(rows)
-        filled, cell_no = _renumber(own_cell, len(bins) * nodes)
-        bin_no = filled // nodes
-        cells.append(filled + (bins.take(bin_no) - bin_no) * nodes)
-        sums.append(_sum_by(cell_no, [own.take(rows) for own in statistics], len(filled)))
-    totals = _sum_by(np.maximum(node, 0), statistics, nodes)
+    totals, wanted = _sum_by(np.maximum(node, 0), statistics, nodes), times > 0
+    if frontier.parents is not None:
+        wanted &= ~frontier.larger.take(node)
+        if by_row is not None:
+            rows = np.flatnonzero(wanted)
+            sizes, places = by_row.select(rows)
+            places *= nodes
+            places += np.repeat(node.take(rows), sizes)
+            addends = (np.repeat(own.take(rows), sizes) for own in statistics)
+            return Histogram(totals, *_sum_cells(block.counts.bins, nodes, places, addends))
+    cells, sums = zip(*_sum_sections(block.counts, frontier, node, wanted, statistics))
     return Histogram(totals, np.concatenate(cells), np.hstack(sums))
 
 
+def _sum_sections(
+    counts: CountBlock,
+    frontier: Frontier,
+    node: np.ndarray,
+    wanted: np.ndarray,
+    statistics: np.ndarray,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The cells and sums of the wanted rows, for one section of a block after the other."""
+    spec, draws, nodes = frontier.spec, frontier.draws, len(frontier.node_no)
+    if not frontier.every_slot:
+        multiplier, bar = draws.multiplier.take(node) * wanted, draws.bar.take(node)
+    for _, bins, starts, rows in counts.sections():
+        rows = rows.astype(np.intp)
+        if frontier.every_slot and nodes == 1:
+            sums = np.stack([np.add.reduceat(own.take(rows), starts[:-1]) for own in statistics])
+            filled = sums.any(axis=0)
+            yield bins[filled], sums[:, filled]
+            continue
+        if frontier.every_slot:
+            chosen = np.flatnonzero(wanted.take(rows))
+        else:
+            keys = np.repeat(spec.slot_keys[slot_of(bins)], np.diff(starts))
+            chosen = np.flatnonzero(multiplier.take(rows) * keys >= bar.take(rows))
+        rows, sizes = rows.take(chosen), np.diff(np.searchsorted(chosen, starts))
+        places = np.repeat(np.arange(len(bins)) * nodes, sizes) + node.take(rows)
+        yield _sum_cells(bins, nodes, places, (own.take(rows) for own in statistics))
+
+
+def _sum_cells(
+    bins: np.ndarray, nodes: int, places: np.ndarray, addends: Iterable[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Cells and their sums. A place is like a cell, but names its bin by position in ``bins``."""
+    filled, cell_no = _renumber(places, len(bins) * nodes)
+    bin_no = filled // nodes
+    return filled + (bins.take(bin_no) - bin_no) * nodes, _sum_by(cell_no, addends, len(filled))
+
+
+def with_larger_siblings(
+    smaller: Histogram, of_parents: Histogram, frontier: Frontier
+) -> Histogram:
+    """Add the cells of each larger sibling: its parent's, less those of the smaller one.
+
+    A split on a term usually sets few rows apart, so this spares most of a level's work.
+    """
+    nodes, larger = len(frontier.node_no), np.flatnonzero(frontier.larger)
+    heir = np.full(len(frontier.parents), -1)
+    heir[np.searchsorted(frontier.parents, frontier.node_no[larger] // 2)] = larger
+    bins, parent = np.divmod(of_parents.cells, len(heir))
+    child, no_totals = heir.take(parent), np.zeros_like(smaller.totals)
+    inherited = _where(Histogram(no_totals, bins * nodes + child, of_parents.sums), child >= 0)
+    # Siblings stand side by side, so their cells differ in the lowest bit.
+    whole = merge([smaller, inherited, Histogram(no_totals, smaller.cells ^ 1, -smaller.sums)])
+    return _where(whole, frontier.spec.estimate(whole.sums)[0] > 0)
+
+
+def drawn_cells(whole: Histogram, frontier: Frontier) -> Histogram:
+    """The cells of the slots that their nodes may split on."""
+    bins, node = np.divmod(whole.cells, len(frontier.node_no))
+    multiplier, bar = (own.take(node) for own in frontier.draws)
+    return _where(whole, multiplier * frontier.spec.slot_keys.take(slot_of(bins)) >= bar)
+
+
 def merge(parts: Sequence[Histogram]) -> Histogram:
     """Add histograms of the same frontier."""
     if len(parts) == 1:
@@ -162,6 +240,7 @@ def best_splits(merged: Histogram, spec: ModelSpec) -> dict[str, np.ndarray]:
         "threshold": per_node(threshold, np.nan),
         "left": per_node(left[:, winners].T, np.nan),
         "right": per_node(right[:, winners].T, np.nan),
+        "right_is_larger": per_node((right_weight > left_weight)[winners], False),
     }
 
 
@@ -178,6 +257,10 @@ def _right_sides(
     return sums + after, next_lower
 
 
+def _where(whole: Histogram, wanted: np.ndarray) -> Histogram:
+    return Histogram(whole.totals, whole.cells[wanted], whole.sums.compress(wanted, axis=1))
+
+
 def _nbytes(part: Histogram) -> int:
     return sum(array.nbytes for array in part)
 
@@ -192,5 +275,5 @@ def _renumber(values: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct, number.take(values).astype(np.intp)
 
 
-def _sum_by(group: np.ndarray, statistics: Sequence[np.ndarray], groups: int) -> np.ndarray:
+def _sum_by(group: np.ndarray, statistics: Iterable[np.ndarray], groups: int) -> np.ndarray:
     return np.stack([np.bincount(group, row, groups) for row in statistics], dtype=float)

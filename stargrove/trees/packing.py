@@ -3,8 +3,7 @@
 Their arrays pass through Spark as binary values, which it copies instead of converting.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import pairwise
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,14 +27,14 @@ _BLOCK_TYPES = {
     "labels": np.float64,
     "parts": np.int32,
 }
-_HISTOGRAM_PARTS = ("totals", "slot_steps", "counts", "sizes", "nodes", "sums")
+HISTOGRAM_PARTS = ("totals", "slot_steps", "counts", "sizes", "nodes", "sums")
 _NARROW_TYPES = (np.uint8, np.uint16, np.float32, np.float64)
 _BLOCK_ENTRIES = 2**22
 _PER_ROW = ("row_keys", "labels", "parts")
 
 BLOCK_SCHEMA = ", ".join(f"{name} binary" for name in _BLOCK_TYPES)
 HISTOGRAM_SCHEMA = ", ".join(
-    ["frontier bigint", "band bigint", *(f"{name} binary" for name in _HISTOGRAM_PARTS)]
+    ["frontier bigint", "band bigint", *(f"{name} binary" for name in HISTOGRAM_PARTS)]
 )
 # What one filled slot of one review takes in a block's ``rows``.
 BYTES_PER_ENTRY = np.dtype(_BLOCK_TYPES["rows"]).itemsize
@@ -66,13 +65,18 @@ def pack_bands(
     number: int, frontier: Frontier, whole: Histogram, bands: int
 ) -> Iterator[pa.RecordBatch]:
     """Cut a histogram between slots into rows, so that many tasks can reduce even a single root."""
-    nodes, width = len(frontier.node_no), len(frontier.spec.weights)
-    edges = np.searchsorted(whole.cells, to_bins(np.arange(bands + 1) * width // bands, 0) * nodes)
-    for band, (first, end) in enumerate(pairwise(edges)):
-        own = Histogram(whole.totals, whole.cells[first:end], whole.sums[:, first:end])
+    for band in range(bands):
+        own = band_of(whole, len(frontier.spec.weights), band, bands)
         yield _one_row(frontier=number, band=band, **pack_histogram(own))
 
 
+def band_of(whole: Histogram, width: int, band: int, bands: int) -> Histogram:
+    """The cells in one of so many equal bands of slots, with all the totals."""
+    slots = np.array([band, band + 1]) * width // bands
+    first, end = np.searchsorted(whole.cells, to_bins(slots, 0) * whole.totals.shape[1])
+    return Histogram(whole.totals, whole.cells[first:end], whole.sums[:, first:end])
+
+
 def pack_histogram(part: Histogram) -> dict[str, bytes]:
     """A histogram's columns. Each bin is named once, with the number of nodes that fill it."""
     bins, nodes = np.divmod(part.cells, part.totals.shape[1])
@@ -80,12 +84,12 @@ def pack_histogram(part: Histogram) -> dict[str, bytes]:
     bins, sizes = bins[starts], np.diff(starts, append=len(bins))
     slot_steps = np.diff(slot_of(bins), prepend=0)
     parts = (part.totals, slot_steps, count_of(bins), sizes, nodes, part.sums)
-    return dict(zip(_HISTOGRAM_PARTS, map(_narrowed, parts)))
+    return dict(zip(HISTOGRAM_PARTS, map(_narrowed, parts)))
 
 
-def unpack_bands(batches: Iterator[pa.RecordBatch], nodes: int) -> Iterator[Histogram]:
+def unpack_bands(batches: Iterable[pa.RecordBatch], nodes: int) -> Iterator[Histogram]:
     """The histograms of so many nodes in rows made by :func:`pack_bands`."""
-    for totals, *places, sums in _arrays(batches, dict.fromkeys(_HISTOGRAM_PARTS, np.uint8)):
+    for totals, *places, sums in _arrays(batches, dict.fromkeys(HISTOGRAM_PARTS, np.uint8)):
         slot_steps, counts, sizes, node = (_widened(part, np.int64) for part in places)
         cells = np.repeat(to_bins(np.cumsum(slot_steps), counts) * nodes, sizes) + node
         totals = _widened(totals, np.float64).reshape(-1, nodes)

@@ -15,6 +15,7 @@ from stargrove.settings import Settings
 
 # A bootstrap sample holds a row once for each of these bars that the row's hash exceeds.
 _POISSON_BARS = np.array([int(share * 2**64) for share in POISSON_CDF], np.uint64)
+_COMMON_BARS = 4
 
 
 class SlotDraws(NamedTuple):
@@ -84,7 +85,7 @@ class ModelSpec:
         times = np.ones(len(row_keys), np.int64)
         if self.random_forest:
             multiplier = self._random(tree_no, 0).integers(2**64, dtype=np.uint64) | np.uint64(1)
-            times = np.searchsorted(_POISSON_BARS, row_keys * multiplier)
+            times = _bars_below(row_keys * multiplier)
         return times if self.parts is None else times * np.isin(parts, self.parts)
 
     def statistics(self, labels: np.ndarray) -> np.ndarray:
@@ -104,3 +105,11 @@ class ModelSpec:
 
     def _random(self, tree_no: int, stream: int) -> np.random.Generator:
         return np.random.default_rng([tree_no, stream, self.settings.seed % 2**64])
+
+
+def _bars_below(hashes: np.ndarray) -> np.ndarray:
+    """Comparing is quicker than searching, and few hashes exceed all the common bars."""
+    times = sum((hashes > bar).view(np.int8) for bar in _POISSON_BARS[:_COMMON_BARS])
+    rare = np.flatnonzero(times == _COMMON_BARS)
+    times[rare] = np.searchsorted(_POISSON_BARS, hashes[rare])
+    return times.astype(np.int64)

@@ -1,7 +1,8 @@
 """Growing trees level by level, as one aggregation over the cached reviews per level.
 
 Every task sums labels per node, slot and count; the sums are shuffled by tree and band of slots,
-and only each node's best split is collected. All trees of a fit share these passes.
+and only each node's best split is collected. All trees of a fit share these passes. On large inputs
+the sums are kept for one level, so that only the smaller side of each split is summed again.
 
 MLlib's learners work the same way but first expand every row to one integer per slot, which is
 32 KB for a 300-byte review at 8,192 slots. Here the cost follows the terms that a review has.
@@ -9,7 +10,7 @@ MLlib's learners work the same way but first expand every row to one integer per
 
 import math
 import time
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,18 +20,32 @@ import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stargrove.operators.skew import core_count
 from stargrove.runtime.session import session_settings
+from stargrove.runtime.storage import shared_folder, staging_folder
 from stargrove.trees.growth import Growth
-from stargrove.trees.histograms import Frontier, RunningSum, best_splits, partial_sums
+from stargrove.trees.histograms import (
+    Frontier,
+    Histogram,
+    RunningSum,
+    best_splits,
+    drawn_cells,
+    partial_sums,
+    with_larger_siblings,
+)
+from stargrove.trees.kept_level import KeptLevel
 from stargrove.trees.model import LEAF, Fitted, Forest
 from stargrove.trees.packing import (
     BLOCK_SCHEMA,
     BYTES_PER_ENTRY,
+    HISTOGRAM_PARTS,
     HISTOGRAM_SCHEMA,
+    band_of,
     pack_bands,
     pack_blocks,
+    pack_histogram,
     unpack_bands,
     unpack_blocks,
 )
@@ -42,14 +57,30 @@ PARTITIONS_PER_TASK = 16
 CELLS_PER_PASS = 16_000_000
 # Every core reduces, and there are further reducers if each would receive more than this.
 BYTES_PER_REDUCER = 2**30
+# Storing a level's sums pays once a task visits so many filled slots, in all and for each slot.
+KEEP_FROM_VISITS, KEEP_FROM_ENTRIES_PER_SLOT = 2**25, 256
 
 _BYTES_PER_CELL = 10
 _COUNTS_PER_SLOT = 4
 # A block or a histogram is one large row, so a limit on a batch's rows does not keep it small.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
-_SPLIT_SCHEMA = (
-    "frontier bigint, node_no bigint, weight double, value array<double>, gain float, "
-    "slot bigint, threshold double, left array<double>, right array<double>"
+_VALUES = pa.list_(pa.float64())
+_SPLIT = pa.struct(
+    {
+        "node_no": pa.int64(),
+        "weight": pa.float64(),
+        "value": _VALUES,
+        "gain": pa.float32(),
+        "slot": pa.int64(),
+        "threshold": pa.float64(),
+        "left": _VALUES,
+        "right": _VALUES,
+        "right_is_larger": pa.bool_(),
+    }
+)
+_REDUCED = pa.schema(
+    {"frontier": pa.int64(), "band": pa.int64(), "splits": pa.list_(_SPLIT)}
+    | dict.fromkeys(HISTOGRAM_PARTS, pa.binary())
 )
 
 
@@ -103,11 +134,14 @@ class TrainingSet:
 
     def fit(self, specs: Mapping[str, ModelSpec]) -> dict[str, Forest]:
         """Train the models in shared passes."""
-        growth = Growth(specs)
-        while level := growth.take_frontiers():
-            for frontiers in self._passes(level):
-                for split in self._find_splits(frontiers):
-                    growth.apply(frontiers[split.frontier], split)
+        growth, spark = Growth(specs), self.blocks.sparkSession
+        with staging_folder(spark, shared_folder(spark)) as folder:
+            kept = KeptLevel(folder)
+            while level := growth.take_frontiers():
+                above, kept = kept, KeptLevel(f"{folder}/depth-{level[0].tree.depth}")
+                for frontiers in self._passes(list(self._planned(level, above))):
+                    for split in self._find_splits(frontiers, above, kept):
+                        growth.apply(frontiers[split.frontier], split)
         return {model: growth.forest(model) for model in specs}
 
     def out_of_bag(self, spec: ModelSpec, forest: Forest) -> DataFrame:
@@ -130,6 +164,20 @@ class TrainingSet:
         by_size = math.ceil(self.tasks * cells_per_task * _BYTES_PER_CELL / BYTES_PER_REDUCER)
         return max(min(self.tasks, core_count(self.blocks.sparkSession)), by_size)
 
+    def _planned(self, level: Sequence[Frontier], above: KeptLevel) -> Iterator[Frontier]:
+        """The frontiers, set to sum every slot and to subtract wherever that saves work."""
+        pieces = Counter(frontier.tree_key for frontier in level)
+        for frontier in level:
+            spec, parents = frontier.spec, above.parents_of(frontier)
+            pays = (
+                self.entries_per_task * len(level) >= KEEP_FROM_VISITS
+                and self.entries_per_task >= KEEP_FROM_ENTRIES_PER_SLOT * len(spec.weights)
+                and 3 * spec.slots_per_split() >= np.count_nonzero(spec.weights)
+                and pieces[frontier.tree_key] == 1
+                and (parents is not None or _grows_on(frontier))
+            )
+            yield frontier._replace(every_slot=True, parents=parents) if pays else frontier
+
     def _passes(self, level: Sequence[Frontier]) -> Iterable[list[Frontier]]:
         """The frontiers in groups whose estimated cells fit a task."""
         passes, cells = defaultdict(list), 0.0
@@ -144,7 +192,9 @@ class TrainingSet:
         cells_per_slot = min(len(frontier.node_no) * _COUNTS_PER_SLOT, entries_per_slot)
         return frontier.spec.slots_per_split() * cells_per_slot
 
-    def _find_splits(self, frontiers: Sequence[Frontier]) -> Iterable[Row]:
+    def _find_splits(
+        self, frontiers: Sequence[Frontier], above: KeptLevel, kept: KeptLevel
+    ) -> Iterable[Row]:
         """One pass over the blocks, giving the best split of every node of the frontiers."""
         reducers = self.reducers(sum(map(self._cells, frontiers)))
         bands = math.ceil(reducers / len(frontiers))
@@ -157,28 +207,53 @@ class TrainingSet:
             key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
             _, number, band = (part.as_py() for part in key)
-            frontier, summed = frontiers[number], RunningSum()
-            for part in unpack_bands(batches, len(frontier.node_no)):
-                summed.add(part)
-            columns = {
-                "frontier": np.full(len(frontier.node_no), number),
-                "node_no": frontier.node_no,
-                **best_splits(summed.total(), frontier.spec),
-            }
+            frontier = frontiers[number]
+            whole = _reduced(batches, frontier, band, bands)
+            drawn = drawn_cells(whole, frontier) if frontier.every_slot else whole
+            columns = {"node_no": frontier.node_no, **best_splits(drawn, frontier.spec)}
             # The first band reports every node, the others only the nodes that they can split.
             reported = (columns["slot"] != LEAF) | (band == 0)
-            if reported.any():
-                yield pa.record_batch({name: list(c[reported]) for name, c in columns.items()})
+            splits = list(zip(*(columns[field.name][reported].tolist() for field in _SPLIT)))
+            row = {"frontier": number, "band": band, "splits": splits}
+            if frontier.every_slot and _grows_on(frontier):
+                row |= pack_histogram(whole)
+            yield pa.RecordBatch.from_pylist([row], _REDUCED)
 
+        sums = self.blocks.mapInArrow(sum_labels, HISTOGRAM_SCHEMA)
+        sums = sums.withColumn("of_parents", F.lit(False))
+        for rows in above.rows_for(frontiers, bands):
+            sums = sums.unionByName(rows.drop("splits").withColumn("of_parents", F.lit(True)))
         # Dealt out in turn, since hashing so few groups would leave a third of the reducers idle.
         reducer = ((F.col("frontier") * bands + F.col("band")) % reducers).cast("int")
-        candidates = (
-            self.blocks.mapInArrow(sum_labels, HISTOGRAM_SCHEMA)
-            .withColumn("reducer", reducer)
+        reduced = (
+            sums.withColumn("reducer", reducer)
             .repartitionById(reducers, "reducer")
             .groupBy("reducer", "frontier", "band")
-            .applyInArrow(choose, _SPLIT_SCHEMA)
-            .collect()
+            .applyInArrow(choose, from_arrow_schema(_REDUCED))
         )
+        if any(frontier.every_slot and _grows_on(frontier) for frontier in frontiers):
+            reduced = kept.store(reduced, frontiers, bands)
+        candidates = reduced.select("frontier", F.inline("splits")).collect()
         best_last = sorted(candidates, key=lambda split: (split.gain, -split.slot))
         return {(split.frontier, split.node_no): split for split in best_last}.values()
+
+
+def _grows_on(frontier: Frontier) -> bool:
+    """Whether the children of the frontier's nodes may be split in turn."""
+    return frontier.tree.depth + 1 < frontier.spec.settings.max_depth
+
+
+def _reduced(
+    batches: Iterator[pa.RecordBatch], frontier: Frontier, band: int, bands: int
+) -> Histogram:
+    """One band of a frontier's histogram, from the sums of all tasks and of the level above."""
+    summed, of_parents = RunningSum(), RunningSum()
+    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        if row["of_parents"][0].as_py():
+            (part,) = unpack_bands([row], len(frontier.parents))
+            of_parents.add(band_of(part, len(frontier.spec.weights), band, bands))
+        else:
+            summed.add(*unpack_bands([row], len(frontier.node_no)))
+    if frontier.parents is None:
+        return summed.total()
+    return with_larger_siblings(summed.total(), of_parents.total(), frontier)

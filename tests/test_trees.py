@@ -166,6 +166,26 @@ def test_reducers_grow_with_the_shuffle_and_change_no_model(rows, models, monkey
         assert_same_forest(cached.fit({"alone": SPECS["tree"]})["alone"], models["tree"])
 
 
+@pytest.mark.parametrize("nodes_per_frontier, cells_per_pass", [(64, 10**6), (4, 700)])
+def test_subtracting_siblings_changes_no_model(
+    rows, models, monkeypatch, nodes_per_frontier, cells_per_pass
+):
+    find_splits, subtracted = training.TrainingSet._find_splits, set()
+
+    def watched(cached, frontiers, *levels):
+        subtracted.update(own.model for own in frontiers if own.parents is not None)
+        return find_splits(cached, frontiers, *levels)
+
+    monkeypatch.setattr(training.TrainingSet, "_find_splits", watched)
+    monkeypatch.setattr(training, "KEEP_FROM_VISITS", 0)
+    monkeypatch.setattr(training, "KEEP_FROM_ENTRIES_PER_SLOT", 0)
+    monkeypatch.setattr(growth, "NODES_PER_FRONTIER", nodes_per_frontier)
+    monkeypatch.setattr(training, "CELLS_PER_PASS", cells_per_pass)
+    for name, forest in fit_together(rows, SPECS).items():
+        assert_same_forest(forest, models[name])
+    assert subtracted == SPECS.keys() - {"mean", "class_forest"}
+
+
 def test_training_survives_the_loss_of_its_cache(spark, rows, models):
     with training_set(rows) as cached:
         spark.catalog.clearCache()
