@@ -1,17 +1,20 @@
 """Gradient boosting for squared error, with either learner."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, nullcontext
 from dataclasses import replace
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stargrove.operators.features import Features
-from stargrove.settings import TREE, Settings
+from stargrove.settings import SPARSE, TREE, Settings
 from stargrove.trees.learners import fit_together
 from stargrove.trees.model import Forest, Tree
 from stargrove.trees.scoring import prediction_of
 from stargrove.trees.spec import ModelSpec
+from stargrove.trees.training import training_set
 
 LEARNING_RATE = 0.2
 
@@ -23,17 +26,35 @@ def boost(features: Features, settings: Settings, rate: float = LEARNING_RATE) -
     which for the first tree is that of the stars, and ``rate`` of each deviation from it.
     """
     spec, trees = ModelSpec(features.weights, settings, random_forest=False), []
-    for tree_no in range(settings.num_trees):
-        so_far = prediction_of(summed(trees, features.weights)) if trees else 0
-        errors = features.train.withColumn("label", F.col("label") - so_far)
-        for tree in fit_together(errors, {TREE: spec})[TREE].trees:
-            shrunk = tree.value[0] + rate * (tree.value - tree.value[0])
-            trees.append(replace(tree, tree_no=tree_no, value=shrunk))
-        if not trees:
-            break
+    with _error_learner(features.train, spec) as fit_errors:
+        for tree_no in range(settings.num_trees):
+            for tree in fit_errors(summed(trees, features.weights)).trees:
+                shrunk = tree.value[0] + rate * (tree.value - tree.value[0])
+                trees.append(replace(tree, tree_no=tree_no, value=shrunk))
+            if not trees:
+                break
     return trees
 
 
 def summed(trees: Sequence[Tree], weights: np.ndarray) -> Forest:
     """A forest whose mean is the sum of these trees, to be scored and saved like any other."""
     return Forest([replace(tree, value=tree.value * len(trees)) for tree in trees], weights)
+
+
+@contextmanager
+def _error_learner(rows: DataFrame, spec: ModelSpec) -> Iterator[Callable[[Forest], Forest]]:
+    """A function that fits a tree to a forest's errors. The sparse learner indexes rows once."""
+
+    def from_rows(so_far: Forest) -> Forest:
+        error = F.col("label") - (prediction_of(so_far) if so_far.trees else 0)
+        return fit_together(rows.withColumn("label", error), {TREE: spec})[TREE]
+
+    def from_blocks(so_far: Forest) -> Forest:
+        with training.errors_of(so_far) if so_far.trees else nullcontext(training) as errors:
+            return errors.fit({TREE: spec})[TREE]
+
+    if spec.settings.learner == SPARSE:
+        with training_set(rows) as training:
+            yield from_blocks
+    else:
+        yield from_rows

@@ -55,6 +55,13 @@ def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _block_row(held)
 
 
+def with_labels(block: TrainingBlock, labels: np.ndarray) -> pa.RecordBatch:
+    """A block's row with other labels; its index stays as it is."""
+    _, bins, starts, rows = block.counts
+    per_row = dict(zip(_PER_ROW, (block.row_keys, labels, block.parts)))
+    return _one_row(bins=bins, starts=starts, rows=rows, **per_row)
+
+
 def unpack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[TrainingBlock]:
     """The blocks in rows made by :func:`pack_blocks`."""
     for bins, starts, rows, row_keys, labels, parts in _arrays(batches, _BLOCK_TYPES):

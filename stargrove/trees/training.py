@@ -13,7 +13,7 @@ import time
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +48,7 @@ from stargrove.trees.packing import (
     pack_histogram,
     unpack_bands,
     unpack_blocks,
+    with_labels,
 )
 from stargrove.trees.spec import ModelSpec
 
@@ -144,6 +145,20 @@ class TrainingSet:
                         growth.apply(frontiers[split.frontier], split)
         return {model: growth.forest(model) for model in specs}
 
+    @contextmanager
+    def errors_of(self, forest: Forest) -> Iterator["TrainingSet"]:
+        """The same blocks, cached with the errors that a regression forest leaves as labels."""
+
+        def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in unpack_blocks(batches):
+                yield with_labels(block, block.labels - forest.predict(block.counts))
+
+        blocks = self.blocks.mapInArrow(subtract, BLOCK_SCHEMA)
+        try:
+            yield replace(self, blocks=blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+        finally:
+            blocks.unpersist()
+
     def out_of_bag(self, spec: ModelSpec, forest: Forest) -> DataFrame:
         """Each row's ``label``, and its ``prediction`` by the trees whose sample left it out."""
 
