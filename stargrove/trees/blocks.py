@@ -73,6 +73,15 @@ class CountBlock(NamedTuple):
             rows = self.rows[starts[0] : starts[-1]]
             yield CountBlock(self.size, self.bins[first:end], starts - starts[0], rows)
 
+    def only(self, slots: np.ndarray) -> "CountBlock":
+        """The index of some slots alone."""
+        first, end = np.searchsorted(self.bins, [to_bins(slots, 0), to_bins(slots + 1, 0)])
+        is_chosen, sizes = np.zeros(len(self.bins), bool), np.diff(self.starts)
+        is_chosen[_ranges(first, end)] = True
+        starts = np.append(0, np.cumsum(sizes[is_chosen]))
+        rows = self.rows[np.repeat(is_chosen, sizes)]
+        return CountBlock(self.size, self.bins[is_chosen], starts, rows)
+
     def select(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bins of some slots, the number of rows in each, and those rows bin after bin."""
         first, end = np.searchsorted(self.bins, [to_bins(slots, 0), to_bins(slots + 1, 0)])

@@ -137,6 +137,9 @@ def _sum_sections(
     spec, draws, nodes = frontier.spec, frontier.draws, len(frontier.node_no)
     if not frontier.every_slot:
         multiplier, bar = draws.multiplier.take(node) * wanted, draws.bar.take(node)
+        if spec.random_forest and nodes * spec.slots_per_split() < len(spec.weights):
+            drawn = [np.flatnonzero(own * spec.slot_keys >= least) for own, least in zip(*draws)]
+            counts = counts.only(np.concatenate(drawn))
     for _, bins, starts, rows in counts.sections():
         rows = rows.astype(np.intp)
         if frontier.every_slot and nodes == 1:

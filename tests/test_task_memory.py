@@ -63,3 +63,17 @@ def test_sums_are_handed_on_before_they_outgrow_a_task():
     early = list(histograms.partial_sums(blocks, frontiers, MIB))
     for number, whole in histograms.partial_sums(blocks, frontiers):
         np.testing.assert_equal(histograms.merge([h for no, h in early if no == number]), whole)
+
+
+def test_a_classifying_forest_visits_only_the_slots_that_it_drew(monkeypatch):
+    (block,) = unpack_blocks(pack_blocks([made_up_batch(2000, 0)]))
+    spec = ModelSpec(np.ones(WIDTH), Settings(num_trees=1), True, dict.fromkeys(range(1, 6), 1.0))
+    sections, visited = CountBlock.sections, []
+
+    def watched(counts):
+        visited.append(len(counts.rows))
+        return sections(counts)
+
+    monkeypatch.setattr(CountBlock, "sections", watched)
+    list(histograms.partial_sums([block], Growth({"model": spec}).take_frontiers()))
+    assert visited == [len(block.counts.select(spec.candidate_slots(0, 1))[2])]
