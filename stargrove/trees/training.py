@@ -58,6 +58,8 @@ PARTITIONS_PER_TASK = 16
 CELLS_PER_PASS = 16_000_000
 # Every core reduces, and there are further reducers if each would receive more than this.
 BYTES_PER_REDUCER = 2**30
+# A histogram fills up with the input, so it is reduced in bands of about this many cells.
+CELLS_PER_BAND = 2**18
 # Storing a level's sums pays once a task visits so many filled slots, in all and for each slot.
 KEEP_FROM_VISITS, KEEP_FROM_ENTRIES_PER_SLOT = 2**25, 256
 
@@ -179,6 +181,11 @@ class TrainingSet:
         by_size = math.ceil(self.tasks * cells_per_task * _BYTES_PER_CELL / BYTES_PER_REDUCER)
         return max(min(self.tasks, core_count(self.blocks.sparkSession)), by_size)
 
+    def bands(self, frontiers: Sequence[Frontier], reducers: int) -> int:
+        """Enough bands of slots to occupy all reducers, and to keep what each holds small."""
+        largest = max(self._cells(frontier, self.tasks) for frontier in frontiers)
+        return math.ceil(max(reducers / len(frontiers), largest / CELLS_PER_BAND))
+
     def _planned(self, level: Sequence[Frontier], above: KeptLevel) -> Iterator[Frontier]:
         """The frontiers, set to sum every slot and to subtract wherever that saves work."""
         pieces = Counter(frontier.tree_key for frontier in level)
@@ -201,9 +208,9 @@ class TrainingSet:
             cells += self._cells(frontier)
         return passes.values()
 
-    def _cells(self, frontier: Frontier) -> float:
-        """An estimate of the cells that one task fills for a frontier."""
-        entries_per_slot = self.entries_per_task / len(frontier.spec.weights)
+    def _cells(self, frontier: Frontier, tasks: int = 1) -> float:
+        """An estimate of the cells that so many tasks together fill for a frontier."""
+        entries_per_slot = tasks * self.entries_per_task / len(frontier.spec.weights)
         cells_per_slot = min(len(frontier.node_no) * _COUNTS_PER_SLOT, entries_per_slot)
         return frontier.spec.slots_per_split() * cells_per_slot
 
@@ -212,7 +219,7 @@ class TrainingSet:
     ) -> Iterable[Row]:
         """One pass over the blocks, giving the best split of every node of the frontiers."""
         reducers = self.reducers(sum(map(self._cells, frontiers)))
-        bands = math.ceil(reducers / len(frontiers))
+        bands = self.bands(frontiers, reducers)
 
         def sum_labels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for number, part in partial_sums(unpack_blocks(batches), frontiers):

@@ -186,6 +186,19 @@ def test_subtracting_siblings_changes_no_model(
     assert subtracted == SPECS.keys() - {"mean", "class_forest"}
 
 
+def test_fuller_histograms_are_reduced_in_more_bands_and_change_no_model(rows, models, monkeypatch):
+    wide = ModelSpec(np.ones(8192), SETTINGS, random_forest=True)
+    roots = growth.Growth({"wide": wide}).take_frontiers()
+    deep = [root._replace(node_no=np.arange(128, 256)) for root in roots]
+    with training_set(rows) as cached:
+        assert cached.bands(deep, reducers=3) == 1
+        assert replace(cached, entries_per_task=10**7).bands(deep, reducers=3) == 6
+        monkeypatch.setattr(training, "CELLS_PER_BAND", 25)
+        monkeypatch.setattr(training, "KEEP_FROM_VISITS", 0)
+        monkeypatch.setattr(training, "KEEP_FROM_ENTRIES_PER_SLOT", 0)
+        assert_same_forest(cached.fit({"alone": SPECS["forest"]})["alone"], models["forest"])
+
+
 def test_training_survives_the_loss_of_its_cache(spark, rows, models):
     with training_set(rows) as cached:
         spark.catalog.clearCache()
