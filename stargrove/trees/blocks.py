@@ -107,10 +107,13 @@ class RowIndex(NamedTuple):
         starts = np.searchsorted(keys, np.arange(block.size, dtype=wide) << bits)
         return cls(np.append(starts, len(keys)), keys.astype(narrow))
 
-    def select(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many bins each of some rows fills, and the positions of those bins row after row."""
+    def sections(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """A few of the rows at a time, how many bins each fills, and those bins' positions."""
         first, end = self.starts.take(rows), self.starts.take(rows + 1)
-        return end - first, self.bin_no.take(_ranges(first, end)).astype(np.intp)
+        sizes = end - first
+        for own in _sections(sizes):
+            bin_no = self.bin_no.take(_ranges(first[own], end[own]))
+            yield rows[own], sizes[own], bin_no.astype(np.intp)
 
 
 def to_bins(slots: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
@@ -138,6 +141,18 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=-1) != 0)
 
 
+def _sections(sizes: np.ndarray) -> Iterator[slice]:
+    """Stretches of at most ``SECTION_ENTRIES`` in all; a larger size has one to itself."""
+    ends, first = sizes.cumsum(), 0
+    while first < len(sizes):
+        fitting = int(ends.searchsorted(ends[first] - sizes[first] + SECTION_ENTRIES, "right"))
+        end = max(fitting, first + 1)
+        yield slice(first, end)
+        first = end
+
+
 def _ranges(first: np.ndarray, end: np.ndarray) -> np.ndarray:
     sizes = end - first
-    return np.arange(sizes.sum()) + np.repeat(end - np.cumsum(sizes), sizes)
+    places = (end - sizes.cumsum()).repeat(sizes)
+    places += np.arange(len(places))
+    return places

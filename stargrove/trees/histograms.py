@@ -1,6 +1,7 @@
 """The two halves of one level of training: label sums per task, and the best split from them."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -116,16 +117,37 @@ def histogram(block: TrainingBlock, frontier: Frontier, by_row: RowIndex | None)
     if frontier.parents is not None:
         wanted &= ~frontier.larger.take(node)
         if by_row is not None:
-            rows = np.flatnonzero(wanted)
-            sizes, places = by_row.select(rows)
-            places *= nodes
-            places += np.repeat(node.take(rows), sizes)
-            addends = (np.repeat(own.take(rows), sizes) for own in statistics)
-            return Histogram(totals, *_sum_cells(block.counts.bins, nodes, places, addends))
+            of_nodes = _sum_nodes(block.counts.bins, by_row, nodes, node, wanted, statistics)
+            return Histogram(totals, *of_nodes)
     cells, sums = zip(*_sum_sections(block.counts, frontier, node, wanted, statistics))
     return Histogram(totals, np.concatenate(cells), np.hstack(sums))
 
 
+def _sum_nodes(
+    bins: np.ndarray,
+    by_row: RowIndex,
+    nodes: int,
+    node: np.ndarray,
+    wanted: np.ndarray,
+    statistics: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The cells and sums of the wanted rows, taking one section of one node's rows at a time."""
+    rows = np.flatnonzero(wanted)
+    rows = rows.take(np.argsort(node.take(rows).astype(np.min_scalar_type(nodes)), kind="stable"))
+    cells, sums = [np.empty(0, np.int64)], [np.empty((len(statistics), 0))]
+    for first, end in pairwise([*run_starts(node.take(rows)).tolist(), len(rows)]):
+        per_bin = np.zeros((len(statistics), len(bins)))
+        for section, sizes, bin_no in by_row.sections(rows[first:end]):
+            for summed, own in zip(per_bin, statistics):
+                np.add.at(summed, bin_no, own.take(section).repeat(sizes))
+        filled = np.flatnonzero((per_bin != 0).any(axis=0))
+        cells.append(bins.take(filled) * nodes + node[rows[first]])
+        sums.append(per_bin.take(filled, axis=1))
+    cells = np.concatenate(cells)
+    order = np.argsort(cells, kind="stable")
+    return cells.take(order), np.hstack(sums).take(order, axis=1)
+
+
 def _sum_sections(
     counts: CountBlock,
     frontier: Frontier,

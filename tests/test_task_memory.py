@@ -1,6 +1,7 @@
 """What one task of the sparse learner holds at a time."""
 
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,16 @@ def roots(trees):
     return Growth({"model": spec}).take_frontiers()
 
 
+def halved(trees):
+    """The second level of trees whose roots send a row right if it holds slot 0."""
+    growth = Growth({"model": ModelSpec(np.ones(WIDTH), Settings(num_trees=trees), True)})
+    values = {"value": [3.0], "left": [2.0], "right": [4.0], "right_is_larger": True}
+    split = SimpleNamespace(node_no=1, weight=1.0, slot=0, threshold=0.5, gain=1.0, **values)
+    for root in growth.take_frontiers():
+        growth.apply(root, split)
+    return [own._replace(every_slot=True, parents=np.array([1])) for own in growth.take_frontiers()]
+
+
 def with_peak(items):
     tracemalloc.start()
     try:
@@ -77,3 +88,13 @@ def test_a_classifying_forest_visits_only_the_slots_that_it_drew(monkeypatch):
     monkeypatch.setattr(CountBlock, "sections", watched)
     list(histograms.partial_sums([block], Growth({"model": spec}).take_frontiers()))
     assert visited == [len(block.counts.select(spec.candidate_slots(0, 1))[2])]
+
+
+def test_a_side_with_many_rows_is_summed_in_little_memory():
+    (block,) = unpack_blocks(pack_blocks(made_up_batch(5000, seed) for seed in range(13)))
+    frontiers = halved(5)
+    summed, peak = with_peak(histograms.partial_sums([block], frontiers))
+    assert peak < 32 * MIB
+    for number, found in summed:
+        ((_, alone),) = histograms.partial_sums([block], [frontiers[number]])
+        np.testing.assert_equal(found, alone)
