@@ -102,10 +102,17 @@ class RowIndex(NamedTuple):
         narrow, wide = (np.uint16, np.uint32) if len(block.bins) < 2**16 else (np.uint32, np.uint64)
         bits = np.iinfo(narrow).bits
         keys = np.left_shift(block.rows, bits, dtype=wide)
-        keys |= np.repeat(np.arange(len(block.bins), dtype=narrow), np.diff(block.starts))
+        sizes = np.diff(block.starts)
+        for own in _sections(sizes):
+            numbers = np.arange(own.start, own.stop, dtype=narrow).repeat(sizes[own])
+            keys[block.starts[own.start] : block.starts[own.stop]] |= numbers
         keys.sort()
         starts = np.searchsorted(keys, np.arange(block.size, dtype=wide) << bits)
-        return cls(np.append(starts, len(keys)), keys.astype(narrow))
+        # The keys' lower halves move to the front of the same memory, which spares a second array.
+        bin_no = keys.view(narrow)[: len(keys)]
+        for at in range(0, len(keys), SECTION_ENTRIES):
+            bin_no[at : at + SECTION_ENTRIES] = keys[at : at + SECTION_ENTRIES].astype(narrow)
+        return cls(np.append(starts, len(keys)), bin_no)
 
     def sections(self, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """A few of the rows at a time, how many bins each fills, and those bins' positions."""

@@ -88,13 +88,11 @@ def partial_sums(
 ) -> Iterator[tuple[int, Histogram]]:
     """Histograms by position of their frontier. One has several if they outgrow ``held_bytes``."""
     pending, held = {}, 0
-    subtracting = sum(frontier.parents is not None for frontier in frontiers)
     for block in blocks:
-        by_row = RowIndex.of(block.counts) if subtracting >= _FRONTIERS_PER_ROW_INDEX else None
-        for number, frontier in enumerate(frontiers):
+        for number, part in enumerate(_histograms(block, frontiers)):
             own = pending.setdefault(number, RunningSum())
             held -= own.nbytes
-            own.add(histogram(block, frontier, by_row))
+            own.add(part)
             if held + own.nbytes > held_bytes:
                 yield number, pending.pop(number).total()
             else:
@@ -103,6 +101,14 @@ def partial_sums(
         yield number, pending.pop(number).total()
 
 
+def _histograms(block: TrainingBlock, frontiers: Sequence[Frontier]) -> Iterator[Histogram]:
+    """One block's histogram for each frontier. What they share is freed before the next block."""
+    subtracting = sum(frontier.parents is not None for frontier in frontiers)
+    by_row = RowIndex.of(block.counts) if subtracting >= _FRONTIERS_PER_ROW_INDEX else None
+    for frontier in frontiers:
+        yield histogram(block, frontier, by_row)
+
+
 def histogram(block: TrainingBlock, frontier: Frontier, by_row: RowIndex | None) -> Histogram:
     """Sum up the block's rows that are on the frontier and in the tree's sample."""
     spec, tree, node_no = frontier.spec, frontier.tree, frontier.node_no

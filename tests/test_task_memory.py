@@ -98,3 +98,10 @@ def test_a_side_with_many_rows_is_summed_in_little_memory():
     for number, found in summed:
         ((_, alone),) = histograms.partial_sums([block], [frontiers[number]])
         np.testing.assert_equal(found, alone)
+
+
+def test_further_blocks_take_no_further_memory_for_their_index():
+    (block,) = unpack_blocks(pack_blocks(made_up_batch(5000, seed) for seed in range(13)))
+    frontiers = [own._replace(larger=~own.larger) for own in halved(5)]
+    one, three = (with_peak(histograms.partial_sums([block] * n, frontiers))[1] for n in (1, 3))
+    assert three < one + 3 * MIB
