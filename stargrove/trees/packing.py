@@ -124,8 +124,16 @@ def _block_row(held: Sequence[TrainingBlock]) -> pa.RecordBatch:
 
 def _one_row(**values: np.ndarray | bytes | int) -> pa.RecordBatch:
     """Arrays pass through Spark as binary values, which it copies instead of converting."""
-    cells = {name: v.tobytes() if isinstance(v, np.ndarray) else v for name, v in values.items()}
-    return pa.RecordBatch.from_pylist([cells])
+    return pa.RecordBatch.from_arrays(list(map(_one_value, values.values())), list(values))
+
+
+def _one_value(value: np.ndarray | bytes | int) -> pa.Array:
+    """A column of one value. A binary one shares the memory of what it was made from."""
+    if isinstance(value, int):
+        return pa.array([value], pa.int64())
+    data = pa.py_buffer(value if isinstance(value, bytes) else np.ascontiguousarray(value))
+    offsets = pa.py_buffer(np.array([0, data.size], np.int32))
+    return pa.Array.from_buffers(pa.binary(), 1, [None, offsets, data])
 
 
 def _arrays(
@@ -133,4 +141,12 @@ def _arrays(
 ) -> Iterator[list[np.ndarray]]:
     for batch in batches:
         for row in range(len(batch)):
-            yield [np.frombuffer(batch[name][row].as_buffer(), t) for name, t in types.items()]
+            yield [np.frombuffer(_bytes_at(batch[name], row), t) for name, t in types.items()]
+
+
+def _bytes_at(column: pa.Array, row: int) -> memoryview:
+    """One binary value where it lies; ``column[row]`` would copy it."""
+    _, offsets, data = column.buffers()
+    offset_type = np.int64 if pa.types.is_large_binary(column.type) else np.int32
+    start, end = np.frombuffer(offsets, offset_type, column.offset + row + 2)[-2:]
+    return memoryview(data or b"")[start:end]

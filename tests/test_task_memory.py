@@ -10,7 +10,7 @@ from stargrove.settings import Settings
 from stargrove.trees import histograms
 from stargrove.trees.blocks import CountBlock
 from stargrove.trees.growth import Growth
-from stargrove.trees.packing import pack_blocks, unpack_blocks
+from stargrove.trees.packing import pack_blocks, unpack_blocks, with_labels
 from stargrove.trees.spec import ModelSpec
 
 WIDTH, FILLED, MIB = 2000, 50, 2**20
@@ -105,3 +105,10 @@ def test_further_blocks_take_no_further_memory_for_their_index():
     frontiers = [own._replace(larger=~own.larger) for own in halved(5)]
     one, three = (with_peak(histograms.partial_sums([block] * n, frontiers))[1] for n in (1, 3))
     assert three < one + 3 * MIB
+
+
+def test_a_block_is_handed_to_spark_without_a_copy():
+    (block,) = unpack_blocks(pack_blocks([made_up_batch(100, 0)]))
+    (again,) = unpack_blocks([with_labels(block, block.labels[::-1])])
+    assert np.shares_memory(again.counts.rows, block.counts.rows)
+    np.testing.assert_equal(again, block._replace(labels=block.labels[::-1]))
