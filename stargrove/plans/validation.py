@@ -94,7 +94,8 @@ def _predict_held_out_parts(
             specs[f"{model}_{held_out}"] = ModelSpec(
                 weights, settings, random_forest=model == FOREST, parts=parts
             )
-    trained = fit_together(counted, specs)
+    learnt_from = sorted({part for parts in train_parts.values() for part in parts})
+    trained = fit_together(counted.where(F.col("part").isin(learnt_from)), specs)
     own = {part: {model: trained[f"{model}_{part}"] for model in models} for part in train_parts}
     predictions = predictions_by_part(own, models).alias("predictions")
     return counted.select("*", predictions).select("row_key", "part", "label", "predictions.*")

@@ -86,7 +86,10 @@ class ModelSpec:
         if self.random_forest:
             multiplier = self._random(tree_no, 0).integers(2**64, dtype=np.uint64) | np.uint64(1)
             times = _bars_below(row_keys * multiplier)
-        return times if self.parts is None else times * np.isin(parts, self.parts)
+        if self.parts is None:
+            return times
+        # This kind compares with a few values directly, where the default builds a lookup table.
+        return times * np.isin(parts, self.parts, kind="sort")
 
     def statistics(self, labels: np.ndarray) -> np.ndarray:
         """What each row adds to a node: one row and its label, or one row of its class."""

@@ -12,7 +12,7 @@ import math
 import time
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -54,6 +54,8 @@ from stargrove.trees.spec import ModelSpec
 
 # A task sums up at most this many input partitions before anything is shuffled.
 PARTITIONS_PER_TASK = 16
+# Blocks are dealt out anew if a task has this much more than its share, as a part and in entries.
+UNEVEN_FROM_PART, UNEVEN_FROM_ENTRIES = 0.15, 2**22
 # A level whose histograms would not fit a task's memory is done in several passes.
 CELLS_PER_PASS = 16_000_000
 # Every core reduces, and there are further reducers if each would receive more than this.
@@ -65,6 +67,8 @@ KEEP_FROM_VISITS, KEEP_FROM_ENTRIES_PER_SLOT = 2**25, 256
 
 _BYTES_PER_CELL = 10
 _COUNTS_PER_SLOT = 4
+# monotonically_increasing_id counts the rows of a partition in its lowest 33 bits.
+_ROWS_PER_PARTITION = 2**33
 # A block or a histogram is one large row, so a limit on a batch's rows does not keep it small.
 _SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
 _VALUES = pa.list_(pa.float64())
@@ -117,14 +121,35 @@ def training_set(rows: DataFrame) -> Iterator["TrainingSet"]:
         )
         .coalesce(tasks)
         .mapInArrow(pack_blocks, BLOCK_SCHEMA)
-        .persist(StorageLevel.MEMORY_AND_DISK_DESER)
     )
-    try:
-        with session_settings(rows.sparkSession, _SMALL_BATCHES):
-            (entry_bytes,) = blocks.agg(F.zeroifnull(F.sum(F.length("rows")))).first()
-            yield TrainingSet(blocks, entry_bytes / BYTES_PER_ENTRY / tasks, tasks)
-    finally:
-        blocks.unpersist()
+    with session_settings(rows.sparkSession, _SMALL_BATCHES), ExitStack() as caches:
+        caches.callback(blocks.unpersist)
+        entries, most = _cache(blocks)
+        share = entries / max(tasks, cores)
+        if most - share > max(UNEVEN_FROM_PART * share, UNEVEN_FROM_ENTRIES):
+            uneven, tasks = blocks, max(tasks, cores)
+            blocks = _dealt_out(uneven, tasks)
+            caches.callback(blocks.unpersist)
+            _cache(blocks)
+            uneven.unpersist()
+        yield TrainingSet(blocks, entries / tasks, tasks)
+
+
+def _cache(blocks: DataFrame) -> tuple[float, float]:
+    """Fill the blocks' cache; gives their filled slots, in all and in the fullest partition."""
+    per_task = (
+        blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        .groupBy(F.spark_partition_id())
+        .agg((F.sum(F.length("rows")) / BYTES_PER_ENTRY).alias("entries"))
+    )
+    return per_task.agg(F.zeroifnull(F.sum("entries")), F.zeroifnull(F.max("entries"))).first()
+
+
+def _dealt_out(blocks: DataFrame, tasks: int) -> DataFrame:
+    """Each partition's blocks given to all tasks in turn, as every pass waits for the slowest."""
+    turn = F.spark_partition_id() + F.monotonically_increasing_id() % _ROWS_PER_PARTITION
+    numbered = blocks.withColumn("task", (turn % tasks).cast("int"))
+    return numbered.repartitionById(tasks, "task").drop("task")
 
 
 @dataclass(frozen=True)

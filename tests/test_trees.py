@@ -199,6 +199,20 @@ def test_fuller_histograms_are_reduced_in_more_bands_and_change_no_model(rows, m
         assert_same_forest(cached.fit({"alone": SPECS["forest"]})["alone"], models["forest"])
 
 
+def test_blocks_that_crowd_in_one_partition_are_shared_by_all_cores(spark, rows, monkeypatch):
+    copies = F.explode(F.sequence(F.lit(1), F.lit(400)))
+    crowded = rows.coalesce(1).withColumn("copy", copies)
+    stump = {"stump": replace(SPECS["tree"], settings=replace(SETTINGS, max_depth=1))}
+    monkeypatch.setattr(training, "UNEVEN_FROM_ENTRIES", 0)
+    with training_set(crowded) as cached:
+        per_task = cached.blocks.groupBy(F.spark_partition_id()).count()
+        assert [row["count"] for row in per_task.collect()] == [1] * 4
+        assert cached.blocks.storageLevel.useMemory
+        found = cached.fit(stump)
+    assert not cached.blocks.storageLevel.useMemory
+    assert_same_forest(found["stump"], fit_together(rows, stump)["stump"])
+
+
 def test_training_survives_the_loss_of_its_cache(spark, rows, models):
     with training_set(rows) as cached:
         spark.catalog.clearCache()
