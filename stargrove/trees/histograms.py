@@ -16,6 +16,9 @@ _LEAST_GAIN = 1e-12
 HELD_BYTES = 64 * 2**20
 # Indexing a block by row pays if so many frontiers each need only a few of its rows.
 _FRONTIERS_PER_ROW_INDEX = 5
+# A block's sample has under 2**21 rows. If its labels are whole quarters up to 2**7 in size, they
+# sum to less than half a tally, and tallies and labels together stay exact in one double.
+_TALLY, _LARGEST_TALLIED, _TALLIED_STEP = 2.0**29, 2.0**7, 0.25
 
 
 class TrainingBlock(NamedTuple):
@@ -105,27 +108,55 @@ def _histograms(block: TrainingBlock, frontiers: Sequence[Frontier]) -> Iterator
     """One block's histogram for each frontier. What they share is freed before the next block."""
     subtracting = sum(frontier.parents is not None for frontier in frontiers)
     by_row = RowIndex.of(block.counts) if subtracting >= _FRONTIERS_PER_ROW_INDEX else None
+    tallied = _tallied(block.labels)
     for frontier in frontiers:
-        yield histogram(block, frontier, by_row)
+        yield histogram(block, frontier, by_row, tallied)
 
 
-def histogram(block: TrainingBlock, frontier: Frontier, by_row: RowIndex | None) -> Histogram:
+def histogram(
+    block: TrainingBlock, frontier: Frontier, by_row: RowIndex | None, tallied: np.ndarray | None
+) -> Histogram:
     """Sum up the block's rows that are on the frontier and in the tree's sample."""
     spec, tree, node_no = frontier.spec, frontier.tree, frontier.node_no
-    nodes = len(node_no)
     on_frontier = np.full(len(tree.node_no), -1)
-    on_frontier[np.searchsorted(tree.node_no, node_no)] = np.arange(nodes)
+    on_frontier[np.searchsorted(tree.node_no, node_no)] = np.arange(len(node_no))
     node = on_frontier.take(tree.leaves(block.counts, spec.weights))
     times = spec.times_drawn(tree.tree_no, block.row_keys, block.parts) * (node >= 0)
-    statistics = spec.statistics(block.labels) * times
+    if tallied is None or spec.class_weights is not None:
+        statistics = spec.statistics(block.labels) * times
+        return _summed(block.counts, frontier, by_row, node, times > 0, statistics)
+    both = _summed(block.counts, frontier, by_row, node, times > 0, (tallied * times)[None])
+    return Histogram(_untallied(both.totals), both.cells, _untallied(both.sums))
+
+
+def _tallied(labels: np.ndarray) -> np.ndarray | None:
+    """Each label plus a tally, so that one sum also counts the rows; None if that is not exact."""
+    if (np.abs(labels) <= _LARGEST_TALLIED).all() and not (labels % _TALLIED_STEP).any():
+        return labels + _TALLY
+    return None
+
+
+def _untallied(sums: np.ndarray) -> np.ndarray:
+    rows = np.rint(sums / _TALLY)
+    return np.concatenate([rows, sums - rows * _TALLY])
+
 
-    totals, wanted = _sum_by(np.maximum(node, 0), statistics, nodes), times > 0
+def _summed(
+    counts: CountBlock,
+    frontier: Frontier,
+    by_row: RowIndex | None,
+    node: np.ndarray,
+    wanted: np.ndarray,
+    statistics: np.ndarray,
+) -> Histogram:
+    nodes = len(frontier.node_no)
+    totals = _sum_by(np.maximum(node, 0), statistics, nodes)
     if frontier.parents is not None:
-        wanted &= ~frontier.larger.take(node)
+        wanted = wanted & ~frontier.larger.take(node)
         if by_row is not None:
-            of_nodes = _sum_nodes(block.counts.bins, by_row, nodes, node, wanted, statistics)
+            of_nodes = _sum_nodes(counts.bins, by_row, nodes, node, wanted, statistics)
             return Histogram(totals, *of_nodes)
-    cells, sums = zip(*_sum_sections(block.counts, frontier, node, wanted, statistics))
+    cells, sums = zip(*_sum_sections(counts, frontier, node, wanted, statistics))
     return Histogram(totals, np.concatenate(cells), np.hstack(sums))
 
 

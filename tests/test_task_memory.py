@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from stargrove.settings import Settings
 from stargrove.trees import histograms
@@ -112,3 +113,14 @@ def test_a_block_is_handed_to_spark_without_a_copy():
     (again,) = unpack_blocks([with_labels(block, block.labels[::-1])])
     assert np.shares_memory(again.counts.rows, block.counts.rows)
     np.testing.assert_equal(again, block._replace(labels=block.labels[::-1]))
+
+
+@pytest.mark.parametrize("labels", [[1, 2.5, 0], [128], [-128, 0.25], [3.7, 1], [2**40, 1]])
+def test_counting_rows_and_labels_in_one_sum_is_exact(labels, monkeypatch):
+    (block,) = unpack_blocks(pack_blocks([made_up_batch(3000, 0)]))
+    blocks = [block._replace(labels=np.resize(np.array(labels, float), 3000))]
+    whole_roots = [root._replace(every_slot=True) for root in roots(6)]
+    frontiers = [*roots(2), *whole_roots, *halved(5)]
+    found = list(histograms.partial_sums(blocks, frontiers))
+    monkeypatch.setattr(histograms, "_tallied", lambda labels: None)
+    np.testing.assert_equal(found, list(histograms.partial_sums(blocks, frontiers)))
