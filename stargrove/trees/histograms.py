@@ -1,7 +1,7 @@
 """The two halves of one level of training: label sums per task, and the best split from them."""
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,8 @@ _LEAST_GAIN = 1e-12
 HELD_BYTES = 64 * 2**20
 # Indexing a block by row pays if so many frontiers each need only a few of its rows.
 _FRONTIERS_PER_ROW_INDEX = 5
+# What a row adds to so many roots is fetched from memory in one go.
+_ROOTS_AT_ONCE = 4
 # A block's sample has under 2**21 rows. If its labels are whole quarters up to 2**7 in size, they
 # sum to less than half a tally, and tallies and labels together stay exact in one double.
 _TALLY, _LARGEST_TALLIED, _TALLIED_STEP = 2.0**29, 2.0**7, 0.25
@@ -109,8 +111,32 @@ def _histograms(block: TrainingBlock, frontiers: Sequence[Frontier]) -> Iterator
     subtracting = sum(frontier.parents is not None for frontier in frontiers)
     by_row = RowIndex.of(block.counts) if subtracting >= _FRONTIERS_PER_ROW_INDEX else None
     tallied = _tallied(block.labels)
-    for frontier in frontiers:
-        yield histogram(block, frontier, by_row, tallied)
+    for are_roots, run in groupby(frontiers, _is_whole_regression_root):
+        if are_roots and tallied is not None:
+            for roots in batched(run, _ROOTS_AT_ONCE):
+                yield from _sum_roots(block, roots, tallied)
+        else:
+            yield from (histogram(block, frontier, by_row, tallied) for frontier in run)
+
+
+def _is_whole_regression_root(frontier: Frontier) -> bool:
+    return frontier.every_slot and frontier.tree.depth == 0 and frontier.spec.class_weights is None
+
+
+def _sum_roots(
+    block: TrainingBlock, roots: Sequence[Frontier], tallied: np.ndarray
+) -> Iterator[Histogram]:
+    """The histograms of several trees' roots, from one visit to the block's filled slots."""
+    times = (own.spec.times_drawn(own.tree.tree_no, block.row_keys, block.parts) for own in roots)
+    of_roots = [own * tallied for own in times]
+    of_rows = np.stack(of_roots, axis=1)
+    of_bins = [
+        np.add.reduceat(of_rows.take(section.rows, axis=0), section.starts[:-1])
+        for section in block.counts.sections()
+    ]
+    for addends, sums in zip(of_roots, np.concatenate(of_bins).T):
+        totals, filled = _untallied(np.array([[addends.sum()]])), np.flatnonzero(sums)
+        yield Histogram(totals, block.counts.bins[filled], _untallied(sums[None, filled]))
 
 
 def histogram(

@@ -124,3 +124,12 @@ def test_counting_rows_and_labels_in_one_sum_is_exact(labels, monkeypatch):
     found = list(histograms.partial_sums(blocks, frontiers))
     monkeypatch.setattr(histograms, "_tallied", lambda labels: None)
     np.testing.assert_equal(found, list(histograms.partial_sums(blocks, frontiers)))
+
+
+def test_several_roots_share_one_visit_to_a_block(monkeypatch):
+    (block,) = unpack_blocks(pack_blocks([made_up_batch(2000, 0)]))
+    sections, visits = CountBlock.sections, []
+    monkeypatch.setattr(CountBlock, "sections", lambda own: visits.append(own) or sections(own))
+    frontiers = [root._replace(every_slot=True) for root in roots(20)]
+    assert len(list(histograms.partial_sums([block], frontiers))) == 20
+    assert len(visits) == 5
