@@ -17,6 +17,8 @@ _COUNT_BITS, _ROW_BITS = 31, 16
 BLOCK_ROWS = 2**_ROW_BITS
 # Work on a block goes through about this many filled slots at a time.
 SECTION_ENTRIES = 2**17
+# Vectors are indexed with at most this many filled slots at a time, unless a single one has more.
+PIECE_ENTRIES = 2**20
 
 
 class CountBlock(NamedTuple):
@@ -138,9 +140,17 @@ def count_of(bins: np.ndarray) -> np.ndarray:
     return bins & 2**_COUNT_BITS - 1
 
 
-def pieces(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
-    """The batch in slices that fit a block."""
-    return (batch.slice(start, BLOCK_ROWS) for start in range(0, len(batch), BLOCK_ROWS))
+def pieces(batch: pa.RecordBatch | pa.StructArray) -> Iterator[pa.RecordBatch | pa.StructArray]:
+    """Vectors, or rows that have them as ``counts``, cut by :func:`piece_bounds`."""
+    vectors = batch["counts"] if isinstance(batch, pa.RecordBatch) else batch
+    return (batch[own] for own in piece_bounds(vectors))
+
+
+def piece_bounds(vectors: pa.StructArray) -> Iterator[slice]:
+    """Slices that fit a block and are indexed in little memory, however long the reviews are."""
+    for own in _sections(vectors.field("indices").value_lengths().to_numpy(), PIECE_ENTRIES):
+        for start in range(own.start, own.stop, BLOCK_ROWS):
+            yield slice(start, min(start + BLOCK_ROWS, own.stop))
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
@@ -148,11 +158,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(values, prepend=-1) != 0)
 
 
-def _sections(sizes: np.ndarray) -> Iterator[slice]:
-    """Stretches of at most ``SECTION_ENTRIES`` in all; a larger size has one to itself."""
+def _sections(sizes: np.ndarray, most: int = SECTION_ENTRIES) -> Iterator[slice]:
+    """Stretches whose sizes add up to at most so much; a larger size has one to itself."""
     ends, first = sizes.cumsum(), 0
     while first < len(sizes):
-        fitting = int(ends.searchsorted(ends[first] - sizes[first] + SECTION_ENTRIES, "right"))
+        fitting = int(ends.searchsorted(ends[first] - sizes[first] + most, "right"))
         end = max(fitting, first + 1)
         yield slice(first, end)
         first = end

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stargrove.trees.blocks import CountBlock, pieces
+from stargrove.trees.blocks import CountBlock, piece_bounds, pieces
 from stargrove.trees.model import Forest
 from stargrove.trees.slot_terms import commonest_terms
 
@@ -73,7 +73,8 @@ def slot_contributions(forest: Forest, size: int, least: float) -> Column:
     """
 
     def explain(vectors: pa.Array, terms: pa.Array) -> pa.Array:
-        return pa.concat_arrays(list(map(explain_block, pieces(vectors), pieces(terms))))
+        bounds = piece_bounds(vectors)
+        return pa.concat_arrays([explain_block(vectors[own], terms[own]) for own in bounds])
 
     def explain_block(vectors: pa.Array, terms: pa.Array) -> pa.Array:
         block = CountBlock.of(vectors)

@@ -9,7 +9,7 @@ import pytest
 
 from stargrove.settings import Settings
 from stargrove.trees import histograms
-from stargrove.trees.blocks import CountBlock
+from stargrove.trees.blocks import CountBlock, pieces
 from stargrove.trees.growth import Growth
 from stargrove.trees.packing import pack_blocks, unpack_blocks, with_labels
 from stargrove.trees.spec import ModelSpec
@@ -133,3 +133,11 @@ def test_several_roots_share_one_visit_to_a_block(monkeypatch):
     frontiers = [root._replace(every_slot=True) for root in roots(20)]
     assert len(list(histograms.partial_sums([block], frontiers))) == 20
     assert len(visits) == 5
+
+
+def test_a_batch_with_many_filled_slots_is_scored_in_pieces():
+    batch = made_up_batch(50_000, 0)
+    cut = list(pieces(batch))
+    assert max(len(piece) for piece in cut) * FILLED <= 2**20
+    assert pa.concat_batches(cut) == batch
+    assert list(pieces(batch["counts"])) == [piece["counts"] for piece in cut]
