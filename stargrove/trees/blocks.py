@@ -32,23 +32,29 @@ class CountBlock(NamedTuple):
     @classmethod
     def of(cls, vectors: pa.StructArray) -> "CountBlock":
         """Index at most ``BLOCK_ROWS`` sparse vectors."""
-        slots, counts = (
+        keys, counts = (
             vectors.field(name).flatten().to_numpy().astype(np.int64)
             for name in ("indices", "values")
         )
         filled_slots = vectors.field("indices").value_lengths().to_numpy()
-        rows = np.repeat(np.arange(len(vectors)), filled_slots)
         # Numbering the block's few different counts lets slot, count and row share one sort key.
         if (highest := counts.max(initial=0)) < 2**_ROW_BITS:
             different = np.arange(highest + 1)
         else:
             different, counts = np.unique(counts, return_inverse=True)
-        keys = (slots * len(different) + counts) << _ROW_BITS | rows
+        # The slots become keys in place, since each copy would take eight bytes per filled slot.
+        keys *= len(different)
+        keys += counts
+        del counts
+        keys <<= _ROW_BITS
+        keys |= np.arange(len(vectors), dtype=np.uint16).repeat(filled_slots)
         keys.sort()
-        starts = run_starts(keys >> _ROW_BITS)
-        slots, count_no = np.divmod(keys[starts] >> _ROW_BITS, len(different))
+        rows = keys.astype(np.uint16)
+        keys >>= _ROW_BITS
+        starts = run_starts(keys)
+        slots, count_no = np.divmod(keys[starts], len(different))
         bins = to_bins(slots, different[count_no])
-        return cls(len(vectors), bins, np.append(starts, len(keys)), keys.astype(np.uint16))
+        return cls(len(vectors), bins, np.append(starts, len(keys)), rows)
 
     @classmethod
     def joined(cls, blocks: Sequence["CountBlock"]) -> "CountBlock":
@@ -154,8 +160,10 @@ def piece_bounds(vectors: pa.StructArray) -> Iterator[slice]:
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:
-    """The position at which each run of equal, non-negative values begins."""
-    return np.flatnonzero(np.diff(values, prepend=-1) != 0)
+    """The position at which each run of equal values begins."""
+    is_new = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=is_new[1:])
+    return np.flatnonzero(is_new)
 
 
 def _sections(sizes: np.ndarray, most: int = SECTION_ENTRIES) -> Iterator[slice]:

@@ -141,3 +141,8 @@ def test_a_batch_with_many_filled_slots_is_scored_in_pieces():
     assert max(len(piece) for piece in cut) * FILLED <= 2**20
     assert pa.concat_batches(cut) == batch
     assert list(pieces(batch["counts"])) == [piece["counts"] for piece in cut]
+
+
+def test_indexing_a_batch_takes_little_more_memory_than_its_vectors():
+    vectors = made_up_batch(10_000, 0)["counts"]
+    assert with_peak(map(CountBlock.of, [vectors]))[1] < 1.5 * vectors.nbytes
