@@ -90,6 +90,11 @@ class CountBlock(NamedTuple):
         rows = self.rows[np.repeat(is_chosen, sizes)]
         return CountBlock(self.size, self.bins[is_chosen], starts, rows)
 
+    def bins_of(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Some slots' bins, by position in ``slots`` and in ``bins``, and where each slot ends."""
+        first, end = np.searchsorted(self.bins, [to_bins(slots, 0), to_bins(slots + 1, 0)])
+        return np.repeat(np.arange(len(slots)), end - first), _ranges(first, end), end
+
     def select(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The bins of some slots, the number of rows in each, and those rows bin after bin."""
         first, end = np.searchsorted(self.bins, [to_bins(slots, 0), to_bins(slots + 1, 0)])

@@ -14,6 +14,8 @@ from stargrove.trees.blocks import CountBlock, count_of, slot_of
 LEAF = -1
 # Models are collected and broadcast, so their size is limited.
 MOST_NODES = 4_000_000
+# A tree with more splits than this is walked level by level rather than split by split.
+_FEW_SPLITS = 512
 
 
 class Node(NamedTuple):
@@ -89,11 +91,40 @@ class Tree:
 
     def leaves(self, block: CountBlock, weights: np.ndarray) -> np.ndarray:
         """The position of the node at which each row ends."""
+        splits = np.flatnonzero(self.slot != LEAF)
+        if len(splits) <= _FEW_SPLITS:
+            return self._leaves_by_split(block, weights, splits)
         position = np.zeros(block.size, np.intp)
         for move in self.moves(block, weights):
             position = move.after
         return position
 
+    def _leaves_by_split(
+        self, block: CountBlock, weights: np.ndarray, splits: np.ndarray
+    ) -> np.ndarray:
+        """Visit, for each split, only the rows whose count turns them off its usual way.
+
+        Meanwhile a row rests at the leaf that it would reach if it lacked all further slots.
+        """
+        slot, threshold = self.slot[splits], self.threshold[splits]
+        left, usually_left = np.searchsorted(self.node_no, 2 * self.node_no[splits]), threshold >= 0
+        resting = np.arange(len(self.node_no))
+        resting[splits] = left + ~usually_left
+        for _ in range(self.depth.bit_length()):
+            resting = resting[resting]
+
+        split, bin_no, end = block.bins_of(slot)
+        goes_left = count_of(block.bins[bin_no]) * weights[slot[split]] <= threshold[split]
+        # Features are monotonic in the count, so the counts that turn off are a slot's highest.
+        first = end - np.bincount(split[goes_left != usually_left[split]], minlength=len(splits))
+        turns = *block.starts[[first, end]], resting[splits], resting[left + usually_left]
+        position = np.full(block.size, resting[0])
+        for start, stop, usual, other in zip(*(column.tolist() for column in turns)):
+            if start < stop:
+                rows = block.rows[start:stop].astype(np.intp)
+                position[rows.compress(position.take(rows) == usual)] = other
+        return position
+
 
 @dataclass(frozen=True)
 class Forest:

@@ -11,6 +11,7 @@ from stargrove.settings import Settings
 from stargrove.trees import histograms
 from stargrove.trees.blocks import CountBlock, pieces
 from stargrove.trees.growth import Growth
+from stargrove.trees.model import Node, Tree
 from stargrove.trees.packing import pack_blocks, unpack_blocks, with_labels
 from stargrove.trees.spec import ModelSpec
 
@@ -146,3 +147,15 @@ def test_a_batch_with_many_filled_slots_is_scored_in_pieces():
 def test_indexing_a_batch_takes_little_more_memory_than_its_vectors():
     vectors = made_up_batch(10_000, 0)["counts"]
     assert with_peak(map(CountBlock.of, [vectors]))[1] < 1.5 * vectors.nbytes
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_rows_reach_their_leaves_without_being_moved_on_every_level(seed, monkeypatch):
+    random = np.random.default_rng(seed)
+    limits = [-2.0, -0.5, 0.0, 0.5, 1.0, 2.0, 9.0, np.nan]
+    splits = [Node(no, [0.0], random.integers(9), random.choice(limits)) for no in range(1, 200)]
+    tree = Tree.of(0, [*splits, *(Node(no, [0.0]) for no in range(200, 400))])
+    block, weights = CountBlock.of(made_up_batch(3000, seed)["counts"]), np.arange(-2, 7) / 2
+    *_, last = tree.moves(block, weights)
+    monkeypatch.delattr(Tree, "moves")
+    np.testing.assert_equal(tree.leaves(block, weights), last.after)
