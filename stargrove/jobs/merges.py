Stop rereading rows in merge_review_delivery

Symptom: merge_review_delivery read 2,676,676 rows for an input of 600,000 and shuffled 495 MB.
Evidence: Two 6 s stages parsed the same lines, once for the quarantine and once for the merge; the delivered ids were scanned again for a semi join; the stored texts were scanned and shuffled twice.
Fix: Drop the repeated reads: parse once into a scratch table by outcome, prefilter the stored ids only when Spark can broadcast the delivery's, and let a later version replace a stored row without fetching that row. MergedTable.current_for now returns the wanted rows with the stored values beside them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 500 -> 359 s, shuffle 4.96 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.99 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 214 -> 180 MB; at 6 GB of input CPU 1472 -> 1148 s, shuffle 23.30 -> 12.58 GB, spill 0.00 -> 0.00 GB, read 18.78 -> 11.95 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 319 -> 252 MB; with hot keys, at 1 GB of input CPU 550 -> 365 s, shuffle 4.96 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.99 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 214 -> 180 MB.

@@ -11,10 +11,16 @@ from stargrove.functions.numbers import is_finite
 from stargrove.functions.stars import rounded_stars
 from stargrove.functions.text import fingerprint
 from stargrove.operators.ranking import latest_per_key
+from stargrove.runtime.session import session_settings
 from stargrove.runtime.storage import scratch_table
 from stargrove.sources.merged_tables import MergedTable
 from stargrove.sources.review_lines import KEPT, parse_lines, write_quarantine
 
+# With more open files allowed than there are outcomes, a task need not sort its lines by outcome.
+_WRITER_PER_OUTCOME = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# Parsed lines compress well. If their files shared tasks, each would sort several splits' texts.
+_TASK_PER_FILE = {"spark.sql.files.openCostInBytes": "1g"}
+
 
 def review_store(spark: SparkSession, output: str) -> MergedTable:
     """The training table. Texts are compared by their digests, so a merge never reads them."""
@@ -39,17 +45,15 @@ def merge_delivery(store: MergedTable, lines: DataFrame, output: str) -> None:
 
     Lines that are unusable or have no id go to ``<output>/quarantine``. Nothing is deleted.
     """
-    outcome = F.col("outcome")
-    lacks_id = (outcome == KEPT) & F.isnull("review_id")
-    parsed = parse_lines(lines).withColumn("outcome", F.when(lacks_id, "no_id").otherwise(outcome))
+    parsed = _parsed_by_outcome(lines)
     write_quarantine(parsed, output)
 
-    delivered = scratch_table(_last_versions(parsed.where(outcome == KEPT), "line_no"))
-    content = F.struct("digest", "label")
-    held = store.current_for(delivered, "digest", "label").select("review_id", content.alias("old"))
-    old = F.col("old")
+    delivered = _last_versions(parsed.where(F.col("outcome") == KEPT), "line_no")
+    compared = store.current_for(delivered, "digest", "label")
+    old, content = F.col("held"), F.struct("digest", "label")
     change = F.when(old.isNull(), "inserted").when(old == content, "unchanged").otherwise("updated")
-    store.add(delivered.join(held, "review_id", "left").withColumn("outcome", change).drop("old"))
+    with session_settings(lines.sparkSession, _TASK_PER_FILE):
+        store.add(compared.withColumn("outcome", change).drop("held"))
 
 
 def prediction_store(spark: SparkSession, output: str) -> MergedTable:
@@ -69,6 +73,17 @@ def merge_predictions(store: MergedTable, batch: DataFrame) -> None:
     store.add(newest.withColumn("prediction_rounded", rounded_stars("prediction")))
 
 
+def _parsed_by_outcome(lines: DataFrame) -> DataFrame:
+    """Parse the lines once, into a folder for each outcome. Only unusable ones keep ``line``."""
+    outcome = F.col("outcome")
+    lacks_id = (outcome == KEPT) & F.isnull("review_id")
+    parsed = parse_lines(lines).withColumn("outcome", F.when(lacks_id, "no_id").otherwise(outcome))
+    unusable_line = F.when(outcome != KEPT, F.col("line")).alias("line")
+    needed = parsed.select("line_no", "review_id", "text", "label", "outcome", unusable_line)
+    with session_settings(lines.sparkSession, _WRITER_PER_OUTCOME):
+        return scratch_table(needed, by=["outcome"])
+
+
 def _last_versions(reviews: DataFrame, order: str) -> DataFrame:
     versions = reviews.select("review_id", "text", "label", order)
     last = latest_per_key(versions, ["review_id"], [order]).drop(order)

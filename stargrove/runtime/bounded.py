@@ -30,6 +30,12 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame | None:
     return F.broadcast(rows) if count <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES else None
 
 
+def would_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's planner takes the rows to be small enough to broadcast. None is read."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

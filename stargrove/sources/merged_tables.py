@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargrove.operators.ranking import latest_per_key
+from stargrove.runtime.bounded import would_broadcast
 from stargrove.sources.versions import VersionedTable
 
+_LAST_ADDED = ("version",)
+
 
 class MergedTable:
     """One row per key: the greatest in the ``newest`` columns, by default the last one added."""
@@ -22,9 +25,9 @@ class MergedTable:
         folder: str,
         schema: str,
         keys: Sequence[str],
-        newest: Sequence[str] = ("version",),
+        newest: Sequence[str] = _LAST_ADDED,
     ) -> None:
-        self.keys, self.newest = list(keys), newest
+        self.keys, self.newest = list(keys), tuple(newest)
         self._changes, self._compacted = (
             VersionedTable(spark, f"{folder}/{name}", f"{schema}, version int")
             for name in ("changes", "compacted")
@@ -43,21 +46,37 @@ class MergedTable:
         """Each key's row, with the ``version`` that brought it."""
         base, changes = self._layers()
         changed = changes.select(*self.keys)
-        contested = base.join(changed, self.keys, "semi").unionByName(changes)
-        winners = latest_per_key(contested, self.keys, self.newest)
+        if self.newest != _LAST_ADDED:
+            # Only in an order of its own can a row of the base beat a change.
+            contested = base.join(changed, self.keys, "semi").unionByName(changes)
+            winners = latest_per_key(contested, self.keys, self.newest)
+        elif self._batches_over_base() > 1:
+            winners = latest_per_key(changes, self.keys, self.newest)
+        else:
+            winners = changes
         return base.join(changed, self.keys, "anti").unionByName(winners)
 
     def current_for(self, wanted: DataFrame, *columns: str) -> DataFrame:
-        """Some columns of the rows whose keys are wanted. No other column is read."""
+        """The wanted rows, one per key, with some columns of the key's row as the struct ``held``.
+
+        It is null for a key that the table lacks. No other column is read.
+        """
         base, changes = self._layers()
-        narrow = base.union(changes).select(*dict.fromkeys([*self.keys, *self.newest, *columns]))
-        held = narrow.join(wanted.select(*self.keys), self.keys, "semi")
-        return latest_per_key(held, self.keys, self.newest).select(*self.keys, *columns)
+        recency, held = F.struct(*self.newest).alias("recency"), F.struct(*columns).alias("held")
+        narrow = base.union(changes).select(*self.keys, recency, held)
+        if would_broadcast(keys := wanted.select(*self.keys)):
+            # A few keys thin the table out before its shuffle. Many would only be read twice.
+            narrow = narrow.join(keys, self.keys, "semi")
+        matches = wanted.join(narrow, self.keys, "left")
+        return latest_per_key(matches, self.keys, ["recency"]).drop("recency")
 
     def compact(self) -> None:
         """Fold the changes so far into a new base. Readers then no longer need them."""
-        if (batches := self.count()) > max(self._compacted.count(), 1):
-            self._compacted.write(self.current(), batches - 1)
+        if self._batches_over_base() > 0:
+            self._compacted.write(self.current(), self.count() - 1)
+
+    def _batches_over_base(self) -> int:
+        return self.count() - max(self._compacted.count(), 1)
 
     def _layers(self) -> tuple[DataFrame, DataFrame]:
         folded = self._compacted.count()

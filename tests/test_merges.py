@@ -21,6 +21,7 @@ from stargrove.plans.evaluation_sql import UPSERT_LATEST_PREDICTIONS
 from stargrove.plans.ingest import merge_review_delivery
 from stargrove.plans.ingest_sql import MERGE_REVIEW_DELIVERY
 from stargrove.runtime.bounded import local_frame
+from stargrove.runtime.session import session_settings
 from stargrove.sources import versions
 from stargrove.sources.tables import rated_reviews, read_table
 from tests.helpers import NEW_YEAR, assert_same_rows, lines_in, part_files, rows_of, run_sql
@@ -41,6 +42,37 @@ def test_a_merge_sets_aside_unusable_lines_and_those_without_an_id(spark, tables
     assert sorted(lines_in(f"{output}/quarantine")) == sorted(bad)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_nulls_copies_and_empty_values_merge_alike_at_any_size(
+    spark, tables, output, broadcast_limit
+):
+    archive = [("a", "a0"), ("a", "a1"), ("b", "b1"), ("b", None), ("", ""), (None, "n")]
+    reviews = [
+        {"record_no": no, "review_id": key, "text": text, "stars": 5.0}
+        for no, (key, text) in enumerate(archive)
+    ]
+
+    def line(key, text):
+        return json.dumps({"review_id": key, "text": text, "stars": 5})
+
+    def deliver_doubled(*texts):
+        lines = [(no, "a.json", text) for no, text in enumerate(texts)]
+        data_dir = tables(reviews=2 * reviews, review_lines=2 * lines)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            merged = rows_of(merge_review_delivery(spark, data_dir, output))
+        return [f"{text} {outcome}" for _, text, _, outcome in merged]
+
+    bad = [line(None, "n"), line("a", None), "{"]
+    first = deliver_doubled(line("", ""), line("a", "a1"), line("a", "a2"), line("c", "c1"), *bad)
+    assert first == [" unchanged", "a2 updated", "b1 kept", "c1 inserted"]
+    assert sorted(lines_in(f"{output}/quarantine")) == sorted(2 * bad)
+
+    second = deliver_doubled(line("a", "a1"), line("c", "c1"), "")
+    assert second == [" kept", "a1 updated", "b1 kept", "c1 unchanged"]
+    assert deliver_doubled() == [" kept", "a1 kept", "b1 kept", "c1 kept"]
+    assert lines_in(f"{output}/quarantine") == []
+
+
 def test_a_stop_during_a_merge_leaves_the_table_readable(spark, awkward, output, monkeypatch):
     store = review_store(spark, output)
     fill_review_store(store, rated_reviews(spark, awkward))

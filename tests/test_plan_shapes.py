@@ -18,6 +18,7 @@ from stargrove.plans.estimates import approx_distinct_terms, approx_frequent_ter
 from stargrove.plans.evaluation import score_prediction_rows
 from stargrove.plans.experiments import feature_set_comparison
 from stargrove.plans.features import hash_collision_report, hashed_term_counts, slot_idf
+from stargrove.plans.ingest import merge_review_delivery
 from stargrove.plans.runs import best_runs_per_input
 from stargrove.plans.saved_models import explain_forest_predictions
 from stargrove.plans.splits import seeded_random_split
@@ -117,6 +118,26 @@ def test_feature_sets_share_one_tokenisation(spark, tiny, stored_plans):
     assert sum(plan.count("split(") for plan in stored_plans) == 1
 
 
+def test_a_merge_parses_the_delivery_once_and_reads_each_stored_text_once(
+    spark, tiny, output, stored_plans
+):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = physical_plan(merge_review_delivery(spark, tiny, output))
+
+    *_, quarantine, merge = stored_plans
+    assert sum("from_json(" in plan for plan in stored_plans) == 1
+    assert re.search(r"PartitionFilters: .*outcome#\d+ IN \(kept,blank\)", quarantine)
+    assert [merge.count(step) for step in (") Scan parquet", ") Exchange")] == [2, 2]
+    assert len(re.findall(r"ReadSchema: .*text:string", merge)) == 1
+    assert len(re.findall(r"ReadSchema: .*text:string", result)) == 2
+    assert len(re.findall(r"\) Exchange\nInput.*text#", result)) == 1
+
+
+def test_a_small_delivery_is_brought_to_the_stored_table(spark, tiny, output, stored_plans):
+    assert "Exchange" not in steps(merge_review_delivery(spark, tiny, output))
+    assert "BroadcastHashJoin LeftSemi" in stored_plans[-1]
+
+
 def test_later_passes_read_only_their_side_and_columns(spark):
     rows = spark.range(2).selectExpr("'train' AS side", "id AS label", "array('a') AS terms")
     plan = physical_plan(hashed_features(rows, 4).train.select("label"))
