@@ -57,15 +57,16 @@ def top_terms_per_star(
 ) -> DataFrame:
     """For each rating, the common terms whose reviews most surely have it."""
     reviews = tokenized(whole_star_reviews(spark, data_dir), data_dir)
-    rows_by_star = F.map_from_arrays(
-        F.lit(list(STARS)), F.array(*(F.count_if(F.col("stars") == star) for star in STARS))
-    )
+    counts = {f"rows_{star}": F.count_if(F.col("stars") == star) for star in STARS}
+    rows_by_star = F.map_from_arrays(F.lit(list(STARS)), F.array(*counts))
     shares = (
         each_distinct_term(reviews, "stars")
         .groupBy("term")
-        .agg(F.count("*").alias("doc_freq"), rows_by_star.alias("rows_by_star"))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        # Added up afterwards, so that the shuffle carries one counter less for every term.
+        .withColumn("doc_freq", sum(map(F.col, counts)))
         .where(F.col("doc_freq") >= least_rows)
-        .select("term", "doc_freq", F.explode("rows_by_star").alias("stars", "star_rows"))
+        .select("term", "doc_freq", F.explode(rows_by_star).alias("stars", "star_rows"))
         .where(F.col("star_rows") > 0)
         .withColumn("share", F.col("star_rows") / F.col("doc_freq"))
     )

@@ -145,6 +145,12 @@ def test_later_passes_read_only_their_side_and_columns(spark):
     assert "ReadSchema: struct<label:bigint>" in plan
 
 
+def test_terms_are_shuffled_with_one_count_per_star_and_no_total(spark, tiny):
+    plan = physical_plan(top_terms_per_star(spark, tiny))
+    widths = re.findall(r"Input \[(\d+)\].*\nArguments: hashpartitioning\(term#", plan)
+    assert widths == ["6"]
+
+
 def test_explanations_need_no_shuffle(spark, tiny):
     assert "Exchange" not in steps(explain_forest_predictions(spark, tiny))
 
