@@ -3,6 +3,7 @@
 Each writer owns one named folder inside the output folder and replaces only that one.
 """
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -10,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stargrove.functions.stars import rounded_stars
+from stargrove.operators.skew import core_count, task_count
 from stargrove.runtime.bounded import collect_at_most, local_frame
+from stargrove.runtime.session import session_settings
 from stargrove.runtime.storage import claim, exists, publish, staging_folder
 
 METRICS_FOLDER = "metrics"
@@ -38,6 +41,12 @@ _CSV = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark counts every file as 4 MiB at least, so this many splits of small files fill one at most.
+_SPLITS_PER_TASK = 32
+_SMALL_FILE_BYTES = 4 * 2**20 // _SPLITS_PER_TASK
+# Left to itself, Spark starts a task for every folder that it lists.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def replace_folder(
     rows: DataFrame,
@@ -110,6 +119,19 @@ def read_predictions(
     """Read an export back exactly; ``by_schema`` declares the columns held in folder names."""
     schema = f"{EXPORT_SCHEMA}, {by_schema}" if by_schema else EXPORT_SCHEMA
     # With a null marker that never occurs, a bare empty field is null and a quoted one is empty.
-    return spark.read.csv(
-        f"{output}/{name}", schema, multiLine=True, nullValue=uuid.uuid4().hex, **_CSV
-    )
+    reader = spark.read.options(multiLine=True, nullValue=uuid.uuid4().hex, **_CSV)
+    with session_settings(spark, {_LISTING_TASKS: str(core_count(spark))}):
+        # The parser would otherwise take a new buffer of 2 MiB for every file, however small.
+        exported = reader.option("inputBufferSize", 2**16).csv(f"{output}/{name}", schema)
+    return _pack_small_files(exported)
+
+
+def _pack_small_files(scan: DataFrame) -> DataFrame:
+    """Read a scan's small files many to a task. Every file is still opened only once.
+
+    The large ones keep their splits: they come first, so merging would gather them in one task.
+    """
+    is_small = F.col("_metadata.file_size") < _SMALL_FILE_BYTES
+    small, large = scan.where(is_small), scan.where(~is_small)
+    tasks = max(math.ceil(task_count(small) / _SPLITS_PER_TASK), core_count(scan.sparkSession))
+    return large.union(small.coalesce(tasks))

@@ -133,6 +133,32 @@ def test_an_export_is_plain_csv_in_a_folder_per_run_and_model(spark, tables, out
     ]
 
 
+def test_small_exports_share_tasks_and_large_ones_stay_apart(spark, tables, output):
+    small = [(run_id, "dt", "a", 4.0, 3.5, NEW_YEAR) for run_id in range(100)]
+    large = [(no % 3, "rf", f"{no:0200}", 4.0, 3.5, NEW_YEAR) for no in range(3000)]
+    tracker = spark.sparkContext.statusTracker()
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        exported = export_predictions(spark, tables(predictions=small + large), output)
+        task_rows = exported.groupBy(F.spark_partition_id()).count().collect()
+
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier_jobs)
+    assert max(tracker.getStageInfo(no).numTasks for job in jobs for no in job.stageIds) < 10
+    assert sorted(count for _, count in task_rows) == [25] * 4 + [1000] * 3
+
+
+def test_odd_and_repeated_ids_read_back_from_files_of_any_size(spark, tables, output):
+    # Made-up ids that CSV has to quote or could take for null.
+    ids = [None, "", " ", 'a,"b"', "two\nlines"]
+    copies = {(1, ""): 2, (2, "rf"): 3000}
+    log = [(*group, key, 4.0, 2.5) for group, times in copies.items() for key in ids * times]
+    unusable = [(1, "dt", "a", None, 2.5), (1, "dt", "a", 4.0, float("nan"))]
+
+    exported = export_predictions(spark, tables(predictions=log + unusable), output)
+    assert Counter(map(tuple, exported.collect())) == Counter((*row, 3.0) for row in log)
+
+
 def test_runs_without_a_metrics_file_cause_a_warning(spark, awkward, output, caplog):
     with caplog.at_level(logging.WARNING):
         collect_run_metrics(spark, awkward, output)
